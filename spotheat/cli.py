@@ -7,7 +7,7 @@ import datetime as dt
 import logging
 import sys
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,24 @@ from spotheat.sources.inputs import Inputs
 from spotheat.sources.services import Services
 from spotheat.sources.sites import default_location_list
 from spotheat.sources.warehouse import Warehouse
+from spotheat.streaming.alerts import follow_demand
+from spotheat.streaming.costs import follow_costs
+from spotheat.streaming.health import follow_deliveries
+from spotheat.streaming.ingest import follow_corrections, follow_responses
+from spotheat.streaming.marts import follow_ledger
+from spotheat.streaming.runner import read_inbox
+from spotheat.streaming.switching import follow_actions
+
+# Each streaming job with the kind of rows that it reads.
+STREAMS = {
+    "marts": (tables.RUNS, partial(follow_ledger, clock=partial(dt.datetime.now, dt.UTC))),
+    "responses": (tables.FORECAST_RESPONSES, follow_responses),
+    "corrections": (tables.CORRECTIONS, follow_corrections),
+    "costs": (tables.STAGING, follow_costs),
+    "alerts": (tables.STAGING, follow_demand),
+    "actions": (tables.CORRECTIONS, follow_actions),
+    "health": (tables.FORECAST_RESPONSES, follow_deliveries),
+}
 
 
 class Commands:
@@ -82,6 +100,12 @@ class Commands:
         """Move superseded runs from staging to the archive."""
         self._show(upkeep.prune_staging(self._warehouse).groupBy("decision").count())
 
+    def follow(self) -> None:
+        """Run a streaming job on the Parquet files that arrive in --inbox."""
+        table, start = STREAMS[self._options.stream]
+        arrivals = read_inbox(self._spark, self._options.inbox, table)
+        start(self._warehouse, arrivals, self._options.every).awaitTermination()
+
     def query(self) -> None:
         """Run a ready-made query on --inputs, and show it or write it to --output."""
         result = all_queries()[self._options.name](self._spark, self._inputs.folder)
@@ -165,6 +189,10 @@ def _add_options(command: argparse.ArgumentParser, name: str) -> None:
     if name == "init":
         add("--jdbc-url", help="a database that holds the tables to take over")
         add("--jdbc-table", action="append", default=[], metavar="TABLE=NAME", help="a table's name there")
+    if name == "follow":
+        add("stream", choices=list(STREAMS), help="the job to run")
+        add("--inbox", metavar="FOLDER", required=True, help="the folder in which its rows arrive")
+        add("--every", metavar="INTERVAL", help="keep running at this interval, such as '1 hour'")
     if name in ("ingest", "run-all"):
         add("--services", nargs=2, metavar=("FORECAST_URL", "PRICE_URL"), help="open and fetch a new run")
         add("--forecast-days", type=int, default=2, help="the new run's horizon (default: %(default)s)")

@@ -29,6 +29,17 @@ def epoch_seconds(reading: Column, zone: str) -> Column:
     return clock_seconds(reading)
 
 
+def readings_for(epoch_second: Column, zone: str) -> Column:
+    """The inverse of ``epoch_seconds``: an array of all clock readings that it takes to this instant.
+
+    There are two in the hour after clocks jump forward and none in the hour after they fall back.
+    """
+    actual = clock_reading(F.timestamp_seconds(epoch_second), zone)
+    at_yesterdays_offset = plus_hours(clock_reading(F.timestamp_seconds(epoch_second - DAY_SECONDS), zone), 24)
+    candidates = F.array_distinct(F.array(actual, at_yesterdays_offset))
+    return F.filter(candidates, lambda reading: epoch_seconds(reading, zone) == epoch_second)
+
+
 def clock_reading(instant: Column | str, zone: str = UTC) -> Column:
     """What clocks in ``zone`` show at ``instant``."""
     utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())

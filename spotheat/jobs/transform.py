@@ -16,6 +16,7 @@ from spotheat.jobs.locations import sync_locations
 from spotheat.operators import ledger, marts
 from spotheat.operators.scaling import materialized
 from spotheat.session import side_by_side
+from spotheat.sources.files import Folder
 from spotheat.sources.warehouse import Draft, Warehouse, partitions_of
 from spotheat.tables import Table
 
@@ -56,22 +57,24 @@ def draft_marts(
 ) -> list[Draft]:
     """Write the ``targets`` for all runs or for some, and quarantine the priced rows they leave out.
 
-    Staging is joined to the dimension and gathered by run once. Each hourly table is then a plain
-    projection of that, and the daily aggregate finds a day's hours side by side.
+    For several targets, staging is joined to the dimension and gathered by run just once. Each hourly
+    table is then a plain projection of that, and the daily aggregate finds a day's hours side by side.
     """
     located = marts.located_hours(warehouse.read(tables.STAGING, run_ids), warehouse.read(tables.LOCATIONS))
-    located = materialized(located.hint("rebalance", "run_id").sortWithinPartitions(tables.HOUR_KEY))
-    left_out = marts.unscorable_hours(located, needs_temperature=list(targets) != [tables.FACT])
+    is_shared = len(targets) > 1
     set_aside = warehouse.replace if run_ids is None else warehouse.merge
-    rows = marts.from_located(located, rules)
-    return side_by_side(
-        warehouse.spark,
-        partial(set_aside, tables.UNSCORED_HOURS, left_out),
-        *(
-            partial(warehouse.replace, mart, rows[mart], run_ids, clustered=mart is not tables.DAILY)
-            for mart in targets
-        ),
-    )
+    with Folder.temporary(warehouse.spark, "transform") as scratch:
+        if is_shared:
+            by_run = located.hint("rebalance", "run_id").sortWithinPartitions(tables.HOUR_KEY)
+            located = materialized(by_run, scratch.path("located"))
+        rows = marts.from_located(located, rules)
+        left_out = marts.unscorable_hours(located, needs_temperature=list(targets) != [tables.FACT])
+
+        def write(mart: Table) -> Draft:
+            return warehouse.replace(mart, rows[mart], run_ids, clustered=is_shared and mart is not tables.DAILY)
+
+        writes = [partial(write, mart) for mart in targets]
+        return side_by_side(warehouse.spark, partial(set_aside, tables.UNSCORED_HOURS, left_out), *writes)
 
 
 def latest_run_ids(runs: DataFrame) -> list[str]:

@@ -139,37 +139,29 @@ def missing_locations(staging: DataFrame, runs: DataFrame, locations: DataFrame)
 def hour_gaps(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Holes in each run's series per location, in elapsed time, so clock changes are accounted for.
 
-    Hours are packed into one row per day before the shuffle. Holes within a day are found in that
-    array, and only each day's first and last hour go on to the window that looks between days.
+    Hours are packed into one row per day before the shuffle, and each day borrows the first hour of
+    the next. Only the few days that are not a plain hour-by-hour sequence are unpacked again.
     """
+    times = F.col("times")
+    first, last = F.element_at(times, 1), F.element_at(times, -1)
+    series = Window.partitionBy("location_id", "run_id").orderBy("forecast_date")
 
-    def timed(time: Column) -> Column:
-        return F.struct(time.alias("time"), epoch_seconds(time, rules.time_zone).alias("second"))
+    def elapsed_hours(before: Column, after: Column) -> Column:
+        return (epoch_seconds(after, rules.time_zone) - epoch_seconds(before, rules.time_zone)) / HOUR_SECONDS
 
-    def step(before: Column, after: Column) -> Column:
-        return F.struct(
-            before["time"].alias("last_before"),
-            after["time"].alias("first_after"),
-            (F.ceil((after["second"] - before["second"]) / HOUR_SECONDS) - 1).alias("missing_hours"),
-        )
-
-    steps = F.transform("hours", lambda hour, index: step(hour, F.get("hours", index + 1)))
-    days = (
-        with_date(staging)
-        .groupBy(DAY_KEY)
-        .agg(F.transform(F.sort_array(F.collect_list("forecast_time")), timed).alias("hours"))
-        .select(
-            *DAY_KEY,
-            F.element_at("hours", 1).alias("first"),
-            F.element_at("hours", -1).alias("last"),
-            F.filter(steps, lambda found: found["missing_hours"] > 0).alias("gaps"),
-        )
+    is_plain = (elapsed_hours(first, last) == F.size(times) - 1) & (
+        times == F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))
     )
-    next_day = F.lead("first").over(Window.partitionBy("run_id", "location_id").orderBy("forecast_date"))
+    neighbours = F.arrays_zip(times.alias("last_before"), F.slice(times, 2, F.size(times)).alias("first_after"))
     return (
-        days.withColumn("following", next_day)
-        .select("run_id", "location_id", F.array_append("gaps", step(F.col("last"), F.col("following"))).alias("gaps"))
-        .select("run_id", "location_id", F.inline("gaps"))
+        with_date(staging)
+        .groupBy("location_id", "run_id", "forecast_date")
+        .agg(F.sort_array(F.collect_list("forecast_time")).alias("times"))
+        .withColumn("next_day", F.lead(F.array(first)).over(series))
+        .withColumn("times", F.coalesce(F.concat(times, "next_day"), times))
+        .where(~is_plain)
+        .select("run_id", "location_id", F.inline(neighbours))
+        .withColumn("missing_hours", F.ceil(elapsed_hours(F.col("last_before"), F.col("first_after"))) - 1)
         .where(F.col("missing_hours") > 0)
     )
 

@@ -7,6 +7,8 @@ in decimals, which gives the same zones on any cluster and in any row order.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -36,19 +38,26 @@ def climate_points(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def climate_zones(points: DataFrame, zones: int = 4, tolerance_c: float = 0.001) -> DataFrame:
+def climate_zones(points: DataFrame, zones: int = 4, tolerance_c: float = 0.005) -> DataFrame:
     """``climate_points`` with their ``zone``, numbered from the coldest, and that zone's centre.
 
     Every point lies in the zone of its nearest centre, and every centre within ``tolerance_c`` of the
-    mean of its members. There are fewer zones only if there are fewer distinct points.
+    mean of its members: by default half the precision of a stored temperature. There are fewer zones
+    only if there are fewer distinct points.
     """
     points = checkpointed(points)
     centres = _starting_centres(points, zones)
     while centres:
-        moved = _improved(points, centres, zones)
-        if len(moved) == len(centres) and np.hypot(*np.subtract(moved, centres).T).max() <= tolerance_c:
+        found = _measure_zones(points, centres)
+        means = [_centre(zone.mean) for zone in found]
+        divisible = [zone for zone in found if zone.coldest != zone.warmest]
+        if len(found) < zones and divisible:
+            largest = max(divisible, key=lambda zone: zone.members)
+            means.remove(_centre(largest.mean))
+            means += [_centre(largest.coldest), _centre(largest.warmest)]
+        elif len(found) == len(centres) and max(map(math.dist, means, centres)) <= tolerance_c:
             break
-        centres = sorted(moved)
+        centres = sorted(means)
     return points.withColumn("nearest", _nearest(centres or [(0.0, 0.0)])).select(
         *points.columns, "nearest.zone", "nearest.centre_mean_c", "nearest.centre_spread_c"
     )
@@ -76,25 +85,16 @@ def _centre(point: Row) -> Centre:
     return float(point[0]), float(point[1])
 
 
-def _improved(points: DataFrame, centres: list[Centre], zones: int) -> list[Centre]:
-    """One pass over all points: move each centre to its members' mean, and split a zone if one is lacking."""
+def _measure_zones(points: DataFrame, centres: list[Centre]) -> list[Row]:
+    """One pass over all points: the mean, the extremes and the size of each zone that has members."""
     point = F.struct(*(_exact(axis) for axis in _AXES))
-    found = sorted(
-        points.groupBy(_nearest(centres)["zone"].alias("zone"))
-        .agg(
-            F.struct(*(F.avg(_exact(axis)) for axis in _AXES)).alias("mean"),
-            F.min(point).alias("coldest"),
-            F.max(point).alias("warmest"),
-            F.count("*").alias("members"),
-        )
-        .collect()
+    zones = points.groupBy(_nearest(centres)["zone"].alias("zone")).agg(
+        F.struct(*(F.avg(_exact(axis)) for axis in _AXES)).alias("mean"),
+        F.min(point).alias("coldest"),
+        F.max(point).alias("warmest"),
+        F.count("*").alias("members"),
     )
-    divisible = [zone for zone in found if zone.coldest != zone.warmest]
-    if len(found) == zones or not divisible:
-        return [_centre(zone.mean) for zone in found]
-    largest = max(divisible, key=lambda zone: zone.members)
-    others = [_centre(zone.mean) for zone in found if zone is not largest]
-    return [*others, _centre(largest.coldest), _centre(largest.warmest)]
+    return sorted(zones.collect())
 
 
 def _starting_centres(points: DataFrame, zones: int) -> list[Centre]:

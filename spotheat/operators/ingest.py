@@ -10,7 +10,7 @@ from spotheat.functions.labels import ERROR, SUCCESS
 from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.operators import ledger
 from spotheat.operators.locations import active, display_order, with_attributes
-from spotheat.operators.prices import with_spot_price
+from spotheat.operators.prices import prices_by_clock
 from spotheat.operators.responses import OK, delivery_fault
 from spotheat.operators.scaling import with_position
 from spotheat.sources.services import HORIZON_DAYS
@@ -79,24 +79,17 @@ def priced_entries(answers: DataFrame, points: DataFrame, rules: Rules = DEFAULT
     ``superseded`` marks an entry whose time comes again later in the same answer. Sorting inside the
     array finds those without shuffling the exploded rows.
     """
-    by_time = F.sort_array(
-        F.transform(
-            "hours",
-            lambda hour, index: F.struct(
-                hour["forecast_time"].alias("forecast_time"),
-                index.alias("position"),
-                hour["temperature_c"].alias("temperature_c"),
-            ),
-        )
+    by_time = F.sort_array("hours")
+    next_times = F.slice("hours.forecast_time", 2, F.size("hours")).alias("next_time")
+    return (
+        answers.withColumn("hours", by_time)
+        .select(*answers.drop("hours").columns, F.inline(F.arrays_zip("hours", next_times)))
+        .select("*", "hours.forecast_time", "hours.temperature_c")
+        .withColumn("superseded", F.col("forecast_time").eqNullSafe(F.col("next_time")))
+        .drop("hours", "next_time")
+        .join(prices_by_clock(points, rules.time_zone), ["run_id", "forecast_time"], "left")
     )
 
-    def marked(hour: Column, index: Column) -> Column:
-        following = F.get("hours", index + 1)
-        return hour.withField("superseded", hour["forecast_time"].eqNullSafe(following["forecast_time"]))
-
-    entries = answers.withColumn("hours", by_time).select("*", F.inline(F.transform("hours", marked)))
-    return with_spot_price(entries.drop("hours"), points, rules.time_zone)
-
 
 def latest_entries(entries: DataFrame) -> DataFrame:
     """One row per run, location and time: among equal times the last wins, even with a null."""

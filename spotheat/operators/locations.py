@@ -88,14 +88,9 @@ def with_county(rows: DataFrame, locations: DataFrame, how: str = "left") -> Dat
 
 def covered(locations: DataFrame, rows: DataFrame) -> DataFrame:
     """The locations that have at least one of ``rows``."""
-    return locations.join(rows.select("location_id").distinct(), "location_id")
+    return locations.join(rows.select("location_id").distinct(), "location_id", "left_semi")
 
 
 def uncovered(locations: DataFrame, rows: DataFrame) -> DataFrame:
-    """The locations that have none of ``rows``.
-
-    Catalyst strips a ``distinct`` from the far side of an anti join and would shuffle every hourly
-    row, so this counts per location first.
-    """
-    counts = rows.groupBy("location_id").agg(F.count("*").alias("_rows"))
-    return locations.join(counts, "location_id", "left").where(F.col("_rows").isNull()).drop("_rows")
+    """The locations that have none of ``rows``."""
+    return locations.join(rows.select("location_id").distinct(), "location_id", "left_anti")

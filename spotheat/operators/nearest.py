@@ -7,6 +7,8 @@ has already seen. It follows a few tiles per level however dense or remote the c
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,19 +76,16 @@ def _shortlist(origins: DataFrame, sites: DataFrame) -> DataFrame:
         )
     )
     levels = tiles.groupBy("level").agg(F.count("*").alias("tiles"), F.max("sites").alias("fullest"))
+    sizes = {row.level: row for row in levels.collect()}
 
-    root = tiles.where(level == root_level).select("child").scalar()
-    frontier = origins.withColumn("tile", root)
-    for stats in sorted(levels.collect(), reverse=True):
-        if stats.level < root_level:
-            children = tiles.where(level == stats.level)
-            small = stats.tiles <= BROADCAST_ROWS
-            frontier = _descend(frontier, F.broadcast(children) if small else children.hint("merge"))
-        if stats.fullest <= _TILES_PER_SPLIT:
-            root_level = stats.level
-            break
-    leaves = sites.select("nearest_location_id", "site", tile(F.lit(root_level)).alias("tile"))
-    return frontier.join(leaves, "tile")
+    reached = root_level
+    frontier = origins.withColumn("tile", tiles.where(level == root_level).select("child").scalar())
+    while reached in sizes and sizes[reached].fullest > _TILES_PER_SPLIT:
+        reached -= 1
+        children = tiles.where(level == reached)
+        is_small = sizes[reached].tiles <= BROADCAST_ROWS
+        frontier = _descend(frontier, F.broadcast(children) if is_small else children.hint("merge"))
+    return frontier.join(sites.select("nearest_location_id", "site", tile(F.lit(reached)).alias("tile")), "tile")
 
 
 def _descend(frontier: DataFrame, children: DataFrame) -> DataFrame:
@@ -131,5 +130,5 @@ def _arc_m(one: str, other: str) -> Column:
     return F.atan2(apart, together) * (2 * EARTH_RADIUS_M)
 
 
-def _length(parts) -> Column:
+def _length(parts: Iterable[Column]) -> Column:
     return F.sqrt(sum(part * part for part in parts))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotheat.functions.clock import HOUR_SECONDS, UTC, epoch_seconds
+from spotheat.functions.clock import HOUR_SECONDS, UTC, epoch_seconds, readings_for
 from spotheat.functions.money import cents, sum_where
 from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.operators import ledger
@@ -16,11 +16,14 @@ from spotheat.tables import DAY_KEY, HOUR_KEY
 _RUN_HOUR = ["run_id", "forecast_time"]
 
 
-def with_spot_price(hours: DataFrame, points: DataFrame, zone: str, name: str = "price_eur_mwh") -> DataFrame:
-    """Add the price of the hour's own run at exactly ``forecast_time``, read in ``zone``; a miss is null."""
-    lookup = points.select("run_id", "epoch_second", F.col("price_eur_mwh").alias(name))
-    timed = hours.withColumn("epoch_second", epoch_seconds(F.col("forecast_time"), zone))
-    return timed.join(lookup, ["run_id", "epoch_second"], "left").drop("epoch_second")
+def prices_by_clock(points: DataFrame, zone: str, name: str = "price_eur_mwh") -> DataFrame:
+    """Price points keyed by the ``forecast_time`` that means their instant on clocks in ``zone``.
+
+    Converting the few points spares converting every hour of every location. The match stays exact:
+    an hour takes the point at its very start or none.
+    """
+    forecast_time = F.explode(readings_for(F.col("epoch_second"), zone)).alias("forecast_time")
+    return points.select("run_id", forecast_time, F.col("price_eur_mwh").alias(name))
 
 
 def alignment_impact(staging: DataFrame, points: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -30,9 +33,9 @@ def alignment_impact(staging: DataFrame, points: DataFrame, rules: Rules = DEFAU
     or three hours late; the difference between the two costs is the size of that mistake.
     """
     zones = {"local": rules.time_zone, "utc": UTC}
-    hours = with_date(staging.where(F.col("temperature_c").isNotNull()))
-    for name, zone in zones.items():
-        hours = with_spot_price(hours, points, zone, name)
+    local, utc = (prices_by_clock(points, zone, name) for name, zone in zones.items())
+    both = broadcast_if_small(local.join(utc, _RUN_HOUR, "full"))
+    hours = with_date(staging.where(F.col("temperature_c").isNotNull())).join(both, _RUN_HOUR, "left")
     return hours.groupBy(DAY_KEY).agg(
         *(F.count(name).cast("int").alias(f"priced_hours_{name}") for name in zones),
         *(cents(rules.cost(sum_where(rules.acts(), name))).alias(f"rule_cost_{name}_eur") for name in zones),

@@ -52,6 +52,7 @@ def judge_forecasts(responses: DataFrame) -> DataFrame:
     values = texts.withColumns(
         {
             "forecast_time": F.transform("time_texts", parse_clock_time),
+            "position": F.transform("time_texts", lambda _, index: index),
             "temperature_c": F.transform("temperature_texts", lambda text: parse_decimal(text, CELSIUS)),
         }
     )
@@ -70,7 +71,7 @@ def judge_forecasts(responses: DataFrame) -> DataFrame:
             payload=F.when(fault.isNotNull(), F.col("payload")),
             verdict=F.coalesce(fault, F.lit(OK)),
             missing_keys=F.when(fault == "missing_keys", F.col("absent")),
-            hours=F.when(fault.isNull(), F.arrays_zip("forecast_time", "temperature_c")),
+            hours=F.when(fault.isNull(), F.arrays_zip("forecast_time", "position", "temperature_c")),
         ),
     )
 
@@ -82,9 +83,8 @@ def refused(judged: DataFrame) -> DataFrame:
 
 def forecast_entries(judged: DataFrame) -> DataFrame:
     """One row per array position of every good response, counted from 0. Repeated times all stay."""
-    return judged.select(
-        "response_id", *REQUEST_KEY, F.posexplode("hours").alias("position", "hour")
-    ).select("response_id", "position", *REQUEST_KEY, "hour.*")
+    entries = judged.select("response_id", *REQUEST_KEY, F.inline("hours"))
+    return entries.select("response_id", "position", *REQUEST_KEY, "forecast_time", "temperature_c")
 
 
 def accepted_answers(judged: DataFrame) -> DataFrame:

@@ -19,12 +19,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: better for a large result whose readers want few columns."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "intermediate")
+    path = path or scratch_folder(rows.sparkSession, "intermediate")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

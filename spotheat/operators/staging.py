@@ -16,6 +16,9 @@ from spotheat.tables import HOUR_KEY, STAGING
 IDENTITY = ["location_name", "latitude", "longitude"]
 MEASURES = ["temperature_c", "price_eur_mwh", "fetched_at", "source_url"]
 
+# Spark sorts on a prefix of the first key column, and all rows of a run would tie on theirs.
+_SORT_FRIENDLY_KEY = ["location_id", "forecast_time", "run_id"]
+
 
 def upsert_hours(stored: DataFrame, hours: DataFrame) -> DataFrame:
     """Staging with freshly loaded ``hours``, one per key, merged in."""
@@ -46,7 +49,7 @@ def net_corrections(accepted: DataFrame) -> DataFrame:
     """One row per key: the first delivery's name and position with the last delivery's measures."""
     first = F.struct(F.col("load_seq").alias("first_load_seq"), *IDENTITY)
     last = F.struct(F.col("load_seq").alias("last_load_seq"), *MEASURES)
-    ends = accepted.groupBy(HOUR_KEY).agg(F.min(first).alias("first"), F.max(last).alias("last"))
+    ends = accepted.groupBy(_SORT_FRIENDLY_KEY).agg(F.min(first).alias("first"), F.max(last).alias("last"))
     return ends.select(*HOUR_KEY, "first.*", "last.*")
 
 
@@ -81,17 +84,22 @@ def colliding_keys(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     ``value_versions`` is 1 where all their rows agree. Staged keys are unique, so only those that the
     batch also holds can collide, and the rest of staging stays out of the aggregate.
     """
-    values = F.struct("temperature_c", "price_eur_mwh").alias("values")
-    sent = corrections.dropna(subset=HOUR_KEY).select(*HOUR_KEY, values, "load_seq")
-    staged = stored.join(sent.select(HOUR_KEY).distinct(), HOUR_KEY).select(*HOUR_KEY, values)
+    sent = corrections.dropna(subset=HOUR_KEY)
+    staged = stored.join(sent.select(HOUR_KEY).distinct(), HOUR_KEY, "left_semi")
     return (
         sent.unionByName(staged, allowMissingColumns=True)
-        .groupBy(HOUR_KEY)
+        .groupBy(*HOUR_KEY, "temperature_c", "price_eur_mwh")
         .agg(
             F.count("*").alias("row_count"),
             F.bool_or(F.col("load_seq").isNull()).alias("is_staged"),
             F.count_distinct("load_seq").alias("deliveries"),
-            F.count_distinct("values").alias("value_versions"),
+        )
+        .groupBy(HOUR_KEY)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.bool_or("is_staged").alias("is_staged"),
+            F.sum("deliveries").alias("deliveries"),
+            F.count("*").alias("value_versions"),
         )
         .where(F.col("row_count") > 1)
     )
@@ -116,7 +124,7 @@ def _merge(
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*HOUR_KEY, *identity, *measures, F.lit(True).alias("present")).alias(name)
 
-    return side(old, "old").join(side(new, "new"), HOUR_KEY, "full").select(
+    return side(old, "old").join(side(new, "new"), _SORT_FRIENDLY_KEY, "full").select(
         *HOUR_KEY,
         *pick(identity, F.col("old.present").isNull() | arrived_earlier, "new", "old"),
         *pick(measures, F.col("new.present").isNull() | is_stale, "old", "new"),

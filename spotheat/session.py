@@ -28,6 +28,7 @@ SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A local disk lists a folder faster than Spark can start a task for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }

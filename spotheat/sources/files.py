@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from spotheat.session import scratch_folder
+
 
 class Folder:
     """A folder on shared storage. Names are relative to it."""
@@ -18,6 +22,17 @@ class Folder:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._storage = self._hadoop.Path(self.root).getFileSystem(self._settings)
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, purpose: str) -> Iterator[Folder]:
+        """A new, uniquely named folder in the shared folder, removed again when the block ends."""
+        folder = cls(spark, scratch_folder(spark, purpose))
+        folder.make("")
+        try:
+            yield folder
+        finally:
+            folder._storage.delete(folder._locate(""), True)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
