@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from spotheat import Warehouse, build_session
+from spotheat.tables import Table
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +54,21 @@ def cluster_like(settings) -> None:
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Make the next job that has written a table stop just before it would publish it."""
+
+    def arm(table: Table) -> None:
+        publish = Warehouse.publish
+
+        def stopping(self, *drafts, **options):
+            if any(draft.name == table.name for draft in drafts):
+                monkeypatch.setattr(Warehouse, "publish", publish)
+                raise InterruptedError("stopped by the test")
+            publish(self, *drafts, **options)
+
+        monkeypatch.setattr(Warehouse, "publish", stopping)
+
+    return arm
