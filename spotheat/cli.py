@@ -70,7 +70,7 @@ class Commands:
 
     def transform(self) -> None:
         """Rebuild the three marts from staging."""
-        transform(self._warehouse, self._location_list)
+        transform(self._warehouse, self._location_list, self._options.incremental)
 
     def test(self) -> None:
         """Store the data checks' results, then fail if any check failed."""
@@ -88,7 +88,8 @@ class Commands:
 
     def run_all(self) -> None:
         """Ingest, transform and test."""
-        self._gate(refresh(self._warehouse, self._location_list, *self._responses(), self._options.as_of))
+        now, incremental = self._options.as_of, self._options.incremental
+        self._gate(refresh(self._warehouse, self._location_list, *self._responses(), now, incremental))
 
     def correct(self) -> None:
         """Merge the re-fetched hours in --inputs into staging and the marts."""
@@ -196,6 +197,8 @@ def _add_options(command: argparse.ArgumentParser, name: str) -> None:
     if name in ("ingest", "run-all"):
         add("--services", nargs=2, metavar=("FORECAST_URL", "PRICE_URL"), help="open and fetch a new run")
         add("--forecast-days", type=int, default=2, help="the new run's horizon (default: %(default)s)")
+    if name in ("transform", "run-all"):
+        add("--incremental", action="store_true", help="rebuild only the runs whose staging changed")
     if name in ("ingest", "run-all", "test"):
         add("--as-of", type=_instant, default=dt.datetime.now(dt.UTC), help="an ISO time to use as now")
 

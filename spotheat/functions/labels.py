@@ -30,6 +30,9 @@ LOW_DEMAND = "Madal energiavajadus"
 ACTION_HOURS_PRICE, DAY_MEAN_PRICE = "Reeglipõhised tunnid", "Päeva keskmine"
 RULE_COST, SAVINGS = "Reeglipõhine kulu", "Sääst"
 NO_NEED = "Vajadus puudub"
+HOURS_CARD, HOURS_NOTE = "Tegevustunnid", "Küte %d h, ventilatsioon %d h"
+PRICE_CARD, PRICE_NOTE = "Reeglipõhine keskmine elektrihind", "Päeva keskmine %s"
+COST_CARD, COST_NOTE = "Päevane kulu", "Pidev %s, sääst %s"
 DEFAULT_COUNTRY, UNKNOWN_COUNTY, DEFAULT_LOCATION_TYPE = "Eesti", "Täpsustamata", "asula"
 WEEKDAY_LETTERS = ["E", "T", "K", "N", "R", "L", "P"]
 
@@ -67,6 +70,11 @@ def weekday_date(date: Column | str) -> Column:
     return F.concat_ws(" ", F.get(F.lit(WEEKDAY_LETTERS), F.weekday(date)), short_date(date))
 
 
+def euro_text(amount: str) -> Column:
+    """A decimal amount as ``1.10 €``."""
+    return F.concat(F.col(amount).cast("decimal(18,2)").cast("string"), F.lit(" €"))
+
+
 def unit_price_text(eur_kwh: Column) -> Column:
     """A decimal price as ``0.0420 €/kWh``; a null price means that no energy was needed."""
     amount = eur_kwh.cast("decimal(18,4)").cast("string")

@@ -38,10 +38,18 @@ class MartCounts:
     latest_daily_rows: int
 
 
-def transform(warehouse: Warehouse, location_list: DataFrame, rules: Rules = DEFAULT_RULES) -> MartCounts:
-    """Sync the locations and rebuild the three marts from all staged runs, whatever their status."""
+def transform(
+    warehouse: Warehouse, location_list: DataFrame, incremental: bool = False, rules: Rules = DEFAULT_RULES
+) -> MartCounts:
+    """Sync the locations and rebuild the three marts from all staged runs, whatever their status.
+
+    ``incremental`` rebuilds only the runs whose staging changed since the last transform, so its cost
+    does not grow with the history. New or renamed locations and other rules then reach only those runs.
+    """
     sync_locations(warehouse, location_list)
-    warehouse.publish(*draft_marts(warehouse, rules=rules))
+    built_at = warehouse.progress("transform")
+    run_ids = warehouse.changed_since(tables.STAGING, built_at) if incremental and built_at > 0 else None
+    warehouse.publish(*draft_marts(warehouse, run_ids, rules=rules), progress={"transform": warehouse.commit})
     latest = define_latest_views(warehouse)
     in_latest = F.col("run_id").isin(latest)
     counts = MartCounts(*warehouse.read(tables.DAILY).agg(F.count("*"), F.count_if(in_latest)).first())
@@ -62,19 +70,18 @@ def draft_marts(
     """
     located = marts.located_hours(warehouse.read(tables.STAGING, run_ids), warehouse.read(tables.LOCATIONS))
     is_shared = len(targets) > 1
-    set_aside = warehouse.replace if run_ids is None else warehouse.merge
     with Folder.temporary(warehouse.spark, "transform") as scratch:
         if is_shared:
-            by_run = located.hint("rebalance", "run_id").sortWithinPartitions(tables.HOUR_KEY)
-            located = materialized(by_run, scratch.path("located"))
+            located = materialized(located.orderBy(tables.HOUR_KEY), scratch.path("located"))
         rows = marts.from_located(located, rules)
-        left_out = marts.unscorable_hours(located, needs_temperature=list(targets) != [tables.FACT])
+        rows[tables.UNSCORED_HOURS] = marts.unscorable_hours(located, list(targets) != [tables.FACT])
 
-        def write(mart: Table) -> Draft:
-            return warehouse.replace(mart, rows[mart], run_ids, clustered=is_shared and mart is not tables.DAILY)
+        def write(table: Table) -> Draft:
+            clustered = is_shared and table is not tables.DAILY
+            return warehouse.replace(table, rows[table], run_ids, clustered=clustered)
 
-        writes = [partial(write, mart) for mart in targets]
-        return side_by_side(warehouse.spark, partial(set_aside, tables.UNSCORED_HOURS, left_out), *writes)
+        writes = (partial(write, table) for table in (*targets, tables.UNSCORED_HOURS))
+        return side_by_side(warehouse.spark, *writes)
 
 
 def latest_run_ids(runs: DataFrame) -> list[str]:

@@ -15,7 +15,7 @@ from spotheat.operators import ledger
 from spotheat.operators.locations import active
 from spotheat.operators.marts import with_date
 from spotheat.operators.scaling import broadcast_if_small, checkpointed
-from spotheat.tables import DAY_KEY, HOUR_KEY
+from spotheat.tables import DAY_KEY, HOUR_KEY, RUN_HOUR
 
 
 def row_counts(staging: DataFrame, runs: DataFrame, locations: DataFrame) -> DataFrame:
@@ -224,23 +224,22 @@ def peer_outliers(
     A group holds every location, so its rows are never gathered. The median is read off a histogram,
     which has at most one bin per hundredth of a degree however many locations there are.
     """
-    group = ["run_id", "forecast_time"]
     readings = staging.where(rules.plausible()).select(*HOUR_KEY, "temperature_c")
     temperature, so_far, peers = F.col("temperature_c"), F.col("so_far"), F.col("peers")
-    bins = Window.partitionBy(group).orderBy("temperature_c")
+    bins = Window.partitionBy(RUN_HOUR).orderBy("temperature_c")
     all_bins = bins.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lower_middle = F.min(F.when(so_far * 2 >= peers, temperature))
     upper_middle = F.min(F.when(so_far * 2 > peers, temperature))
     medians = (
-        readings.groupBy(*group, "temperature_c")
+        readings.groupBy(*RUN_HOUR, "temperature_c")
         .count()
         .withColumns({"so_far": F.sum("count").over(bins), "peers": F.sum("count").over(all_bins)})
         .where(peers >= min_peers)
-        .groupBy(*group, "peers")
+        .groupBy(*RUN_HOUR, "peers")
         .agg(((lower_middle + upper_middle) * F.lit(Decimal("0.5"))).alias("median_temp_c"))
     )
     return (
-        readings.join(broadcast_if_small(medians), group)
+        readings.join(broadcast_if_small(medians), RUN_HOUR)
         .withColumn("deviation_c", temperature - F.col("median_temp_c"))
         .where(F.abs("deviation_c") > max_deviation_c)
         .select(*HOUR_KEY, "temperature_c", "peers", "median_temp_c", "deviation_c")

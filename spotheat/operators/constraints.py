@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotheat.errors import ConstraintError
+from spotheat.operators.scaling import broadcast_if_small
 from spotheat.tables import STAGING, Table
 
 
@@ -55,7 +56,7 @@ def batch_violations(
     """How a batch of hours breaks the rules of staging and of the marts that are built from it."""
     parents = {"known_run": runs.select("run_id"), "known_location": locations.select("location_id")}
     unscorable = F.col("price_eur_mwh").isNotNull() & F.col("temperature_c").isNull()
-    already_staged = staging.join(batch.select(STAGING.key).distinct(), STAGING.key)
+    already_staged = staging.join(broadcast_if_small(batch.select(STAGING.key).distinct()), STAGING.key, "left_semi")
     return (
         violations(batch, STAGING, parents)
         .union(tally(batch, {"priced_has_temperature": F.count_if(unscorable)}))

@@ -12,8 +12,8 @@ from spotheat.functions.clock import DAY_SECONDS, HOUR_SECONDS, clock_seconds, p
 from spotheat.functions.labels import NO_ACTION
 from spotheat.functions.money import cents, exact_mean, sum_where
 from spotheat.functions.rules import DEFAULT_RULES, Rules
-from spotheat.operators.history import LOCATION_DAY
 from spotheat.operators.locations import with_county
+from spotheat.tables import LOCATION_DAY
 
 _BLOCK_SECONDS = 28 * DAY_SECONDS
 
@@ -157,11 +157,10 @@ def heating_response(
 def _join_up(spells: DataFrame, within: list[str]) -> DataFrame:
     """Merge each spell with the one before it if that has the same action and ends as it starts."""
     timeline = Window.partitionBy(within).orderBy("start_time")
-    continues = F.lag("end_time").over(timeline).eqNullSafe(F.col("start_time")) & F.lag(
-        "action_needed"
-    ).over(timeline).eqNullSafe(F.col("action_needed"))
+    follows_on = F.col("start_time").eqNullSafe(F.lag("end_time").over(timeline))
+    same_action = F.col("action_needed").eqNullSafe(F.lag("action_needed").over(timeline))
     return (
-        spells.withColumn("breaks", ~continues)
+        spells.withColumn("breaks", ~(follows_on & same_action))
         .withColumn("spell", F.count_if("breaks").over(timeline))
         .groupBy(*within, "spell", "action_needed")
         .agg(

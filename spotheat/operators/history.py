@@ -16,10 +16,7 @@ from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.operators import ledger
 from spotheat.operators.locations import with_county
 from spotheat.operators.marts import daily_figures, usable_hours
-from spotheat.tables import CURRENT_SERIES
-
-LOCATION_DAY = ["location_id", "forecast_date"]
-LOCATION_HOUR = ["location_id", "forecast_time"]
+from spotheat.tables import CURRENT_SERIES, LOCATION_DAY, LOCATION_HOUR
 
 
 def current_hours(staging: DataFrame, runs: DataFrame) -> DataFrame:

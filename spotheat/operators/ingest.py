@@ -14,7 +14,7 @@ from spotheat.operators.prices import prices_by_clock
 from spotheat.operators.responses import OK, delivery_fault
 from spotheat.operators.scaling import with_position
 from spotheat.sources.services import HORIZON_DAYS
-from spotheat.tables import LOAD_TOTALS
+from spotheat.tables import LOAD_TOTALS, RUN_HOUR
 
 
 def has_valid_horizon() -> Column:
@@ -87,7 +87,7 @@ def priced_entries(answers: DataFrame, points: DataFrame, rules: Rules = DEFAULT
         .select("*", "hours.forecast_time", "hours.temperature_c")
         .withColumn("superseded", F.col("forecast_time").eqNullSafe(F.col("next_time")))
         .drop("hours", "next_time")
-        .join(prices_by_clock(points, rules.time_zone), ["run_id", "forecast_time"], "left")
+        .join(prices_by_clock(points, rules.time_zone), RUN_HOUR, "left")
     )
 
 

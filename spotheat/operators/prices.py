@@ -11,9 +11,7 @@ from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.operators import ledger
 from spotheat.operators.marts import priced_hours, with_date
 from spotheat.operators.scaling import broadcast_if_small
-from spotheat.tables import DAY_KEY, HOUR_KEY
-
-_RUN_HOUR = ["run_id", "forecast_time"]
+from spotheat.tables import DAY_KEY, HOUR_KEY, RUN_HOUR
 
 
 def prices_by_clock(points: DataFrame, zone: str, name: str = "price_eur_mwh") -> DataFrame:
@@ -34,8 +32,8 @@ def alignment_impact(staging: DataFrame, points: DataFrame, rules: Rules = DEFAU
     """
     zones = {"local": rules.time_zone, "utc": UTC}
     local, utc = (prices_by_clock(points, zone, name) for name, zone in zones.items())
-    both = broadcast_if_small(local.join(utc, _RUN_HOUR, "full"))
-    hours = with_date(staging.where(F.col("temperature_c").isNotNull())).join(both, _RUN_HOUR, "left")
+    both = broadcast_if_small(local.join(utc, RUN_HOUR, "full"))
+    hours = with_date(staging.where(F.col("temperature_c").isNotNull())).join(both, RUN_HOUR, "left")
     return hours.groupBy(DAY_KEY).agg(
         *(F.count(name).cast("int").alias(f"priced_hours_{name}") for name in zones),
         *(cents(rules.cost(sum_where(rules.acts(), name))).alias(f"rule_cost_{name}_eur") for name in zones),
@@ -48,9 +46,9 @@ def quarter_hour_impact(staging: DataFrame, points: DataFrame, rules: Rules = DE
     The mean depends on run and time alone, so it is worked out once for all locations.
     """
     hours = priced_hours(staging).where(rules.acts())
-    means = _hourly_means(hours.select(_RUN_HOUR).distinct(), points, rules.time_zone)
+    means = _hourly_means(hours.select(RUN_HOUR).distinct(), points, rules.time_zone)
     return (
-        hours.join(broadcast_if_small(means), _RUN_HOUR)
+        hours.join(broadcast_if_small(means), RUN_HOUR)
         .groupBy(DAY_KEY)
         .agg(
             F.count("*").cast("int").alias("action_hours"),
@@ -68,7 +66,7 @@ def late_prices(staging: DataFrame, runs: DataFrame) -> DataFrame:
     """
     succeeded = ledger.successful(runs).select("run_id", F.lit(True).alias("succeeded"))
     run_hours = (
-        staging.groupBy(_RUN_HOUR)
+        staging.groupBy(RUN_HOUR)
         .agg(
             F.max("price_eur_mwh").alias("price"),
             F.bool_or(F.col("price_eur_mwh").isNull()).alias("lacks_price"),
@@ -86,14 +84,14 @@ def late_prices(staging: DataFrame, runs: DataFrame) -> DataFrame:
         run_hours.withColumn("source", F.min(offer).over(later_runs))
         .where(F.col("lacks_price") & F.col("source").isNotNull())
         .select(
-            *_RUN_HOUR,
+            *RUN_HOUR,
             F.col("source.price").alias("price_eur_mwh"),
             F.col("source.run_id").alias("source_run_id"),
             F.expr("(source.started - started) div 1000000").alias("wait_seconds"),
         )
     )
     unpriced = staging.where(F.col("price_eur_mwh").isNull()).select(HOUR_KEY)
-    return unpriced.join(broadcast_if_small(fills), _RUN_HOUR, "left").select(
+    return unpriced.join(broadcast_if_small(fills), RUN_HOUR, "left").select(
         *HOUR_KEY, "price_eur_mwh", "source_run_id", "wait_seconds"
     )
 
@@ -111,6 +109,6 @@ def _hourly_means(run_hours: DataFrame, points: DataFrame, zone: str) -> DataFra
     return (
         spans.join(points.withColumn("whole_hour", F.floor(second / HOUR_SECONDS)), ["run_id", "whole_hour"])
         .where(second.between(start, last))
-        .groupBy(_RUN_HOUR)
+        .groupBy(RUN_HOUR)
         .agg((F.sum("price_eur_mwh").cast("double") / F.count("*")).alias("mean_price"))
     )

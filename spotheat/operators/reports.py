@@ -111,6 +111,26 @@ def kpi_cards(days: DataFrame) -> DataFrame:
     )
 
 
+def worded_cards() -> Column:
+    """A location-day's three headline cards as an array of ``(position, title, value, note)``."""
+    rule_cost, continuous_cost, savings = map(
+        labels.euro_text, ("rule_based_cost_eur", "continuous_cost_eur", "savings_eur")
+    )
+    hours_note = F.format_string(labels.HOURS_NOTE, "heating_hours", "ventilation_hours")
+    price_note = F.format_string(labels.PRICE_NOTE, labels.unit_price_text(_day_price()))
+    cost_note = F.format_string(labels.COST_NOTE, continuous_cost, savings)
+
+    def card(position: int, title: str, value: Column, note: Column) -> Column:
+        heading = F.lit(position).alias("position"), F.lit(title).alias("title")
+        return F.struct(*heading, value.alias("value"), note.alias("note"))
+
+    return F.array(
+        card(1, labels.HOURS_CARD, F.format_string("%d h", "action_hours"), hours_note),
+        card(2, labels.PRICE_CARD, labels.unit_price_text(_action_price()), price_note),
+        card(3, labels.COST_CARD, rule_cost, cost_note),
+    )
+
+
 def activity_ranking(days: DataFrame) -> DataFrame:
     """Each date's locations, numbered by their action hours, most first."""
     hours = days.select(

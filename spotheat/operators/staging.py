@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotheat.functions.labels import names_that_apply
+from spotheat.operators.scaling import broadcast_if_small
 from spotheat.tables import HOUR_KEY, STAGING
 
 IDENTITY = ["location_name", "latitude", "longitude"]
@@ -85,7 +86,7 @@ def colliding_keys(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     batch also holds can collide, and the rest of staging stays out of the aggregate.
     """
     sent = corrections.dropna(subset=HOUR_KEY)
-    staged = stored.join(sent.select(HOUR_KEY).distinct(), HOUR_KEY, "left_semi")
+    staged = stored.join(broadcast_if_small(sent.select(HOUR_KEY).distinct()), HOUR_KEY, "left_semi")
     return (
         sent.unionByName(staged, allowMissingColumns=True)
         .groupBy(*HOUR_KEY, "temperature_c", "price_eur_mwh")

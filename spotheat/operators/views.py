@@ -15,7 +15,9 @@ from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.operators import ledger
 from spotheat.operators.locations import display_order
 from spotheat.operators.marts import location_days
-from spotheat.operators.scaling import checkpointed
+from spotheat.operators.reports import worded_cards
+from spotheat.operators.scaling import broadcast_if_small, checkpointed
+from spotheat.tables import LOCATION_DAY
 
 
 def default_locations(views: DataFrame, offered: DataFrame, fallback_size: int = 5) -> DataFrame:
@@ -77,22 +79,19 @@ def daily_comparison(views: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def temperature_detail(views: DataFrame, hours: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The outside and inside temperatures of each view's detail location and date, with both limits.
+def headline_cards(views: DataFrame, days: DataFrame) -> DataFrame:
+    """The three cards at the top of each view, worded for its detail location and date."""
+    days = checkpointed(days)
+    shown = _detail(views, days).join(days, LOCATION_DAY)
+    return shown.select("view_id", "location_id", "forecast_date", F.inline(worded_cards()))
 
-    A detail location that is not among the view's locations gives way to the first that is.
-    """
-    is_other = ~F.col("location_id").eqNullSafe(F.col("detail_location_id"))
-    shown = (
-        _choices(views)
-        .join(hours.select("location_id", "forecast_date").distinct(), "location_id")
-        .groupBy("view_id")
-        .agg(
-            F.min_by("location_id", F.struct(is_other, "list_index")).alias("location_id"),
-            F.min_by("forecast_date", _date_preference()).alias("forecast_date"),
-        )
-    )
-    return shown.join(hours, ["location_id", "forecast_date"]).select(
+
+def temperature_detail(views: DataFrame, hours: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The outside and inside temperatures of each view's detail location and date, with both limits."""
+    shown = checkpointed(_detail(views, hours.select(LOCATION_DAY).distinct()))
+    wanted = hours.join(shown.select(LOCATION_DAY).distinct(), LOCATION_DAY, "left_semi")
+    series = broadcast_if_small(wanted.select(*LOCATION_DAY, "forecast_time", "temperature_c"))
+    return shown.join(series, LOCATION_DAY).select(
         "view_id",
         "forecast_time",
         "location_id",
@@ -124,6 +123,23 @@ def _choices(views: DataFrame) -> DataFrame:
     return views.select("view_id", "view_date", "detail_location_id", entry)
 
 
+def _detail(views: DataFrame, days: DataFrame) -> DataFrame:
+    """The location and date that each view shows in detail.
+
+    A detail location that is not among the view's locations gives way to the first that is.
+    """
+    is_other = ~F.col("location_id").eqNullSafe(F.col("detail_location_id"))
+    return (
+        _choices(views)
+        .join(days, "location_id")
+        .groupBy("view_id")
+        .agg(
+            F.min_by("location_id", F.struct(is_other, "list_index")).alias("location_id"),
+            F.min_by("forecast_date", _date_preference()).alias("forecast_date"),
+        )
+    )
+
+
 def _date_preference() -> Column:
     """Least for the date that the view asked for, and after that for the earliest."""
     return F.struct(~F.col("forecast_date").eqNullSafe(F.col("view_date")), "forecast_date")

@@ -25,6 +25,12 @@ def view_available_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.available_dates(inputs.dashboard_views, latest_days(inputs))
 
 
+def view_headline_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each view's three headline cards as its user reads them: hours, price and cost of one location-day."""
+    inputs = Inputs(spark, data_dir)
+    return views.headline_cards(inputs.dashboard_views, latest_days(inputs))
+
+
 def view_daily_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view's comparison panel: its locations on its date, ranked by action hours."""
     inputs = Inputs(spark, data_dir)

@@ -1,4 +1,4 @@
-"""The master list for a warehouse that has not been given one of its own."""
+"""The master list for a warehouse that has not been given one, and a what-if schedule to go with it."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from spotheat.functions.labels import DEFAULT_COUNTRY, DEFAULT_LOCATION_TYPE
-from spotheat.tables import LOCATION_LIST
+from spotheat.tables import LOCATION_LIST, SCENARIO_PLANS
 
 # Five Estonian towns: id, name, county, latitude, longitude and display order.
 TOWNS = [
@@ -18,6 +18,15 @@ TOWNS = [
     ("kuressaare", "Kuressaare", "Saare maakond", "58.2520", "22.4869", 50),
 ]
 
+# A demonstration day for each town: its heating hours, its ventilation hours and its tariff offset.
+DEMONSTRATION = {
+    "tallinn": (range(0, 5), range(13, 17), 0),
+    "tartu": (range(0, 7), (), 2),
+    "parnu": ((), range(11, 18), -2),
+    "kohtla-jarve": (range(0, 8), range(14, 17), 4),
+    "kuressaare": (range(4, 6), range(15, 19), -4),
+}
+
 
 def default_location_list(spark: SparkSession) -> DataFrame:
     """The five towns as an all-active master list."""
@@ -26,3 +35,12 @@ def default_location_list(spark: SparkSession) -> DataFrame:
         for key, name, county, north, east, order in TOWNS
     ]
     return spark.createDataFrame(rows, LOCATION_LIST.schema)
+
+
+def demonstration_plans(spark: SparkSession) -> DataFrame:
+    """Scenario plans that give the default towns some of every action, whatever the weather."""
+    rows = [
+        (key, list(heating), list(ventilation), Decimal(offset))
+        for key, (heating, ventilation, offset) in DEMONSTRATION.items()
+    ]
+    return spark.createDataFrame(rows, SCENARIO_PLANS.schema)

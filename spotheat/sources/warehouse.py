@@ -73,7 +73,7 @@ class Warehouse:
             else:
                 step //= 2
         if newest != self.commit:
-            state = json.loads(self.folder.read_text(_commit_file(newest)))
+            state = self._state(newest)
             self.commit, self._tables, self._progress = newest, state["tables"], state["progress"]
 
     def has(self, table: Table) -> bool:
@@ -106,9 +106,14 @@ class Warehouse:
         }
         return sorted(label for label, names in stored.items() if outdated.intersection(map(_version, names)))
 
-    def last_batch(self, stream: str) -> int:
-        """The last micro-batch that ``stream`` published, or -1."""
-        return self._progress.get(stream, -1)
+    def progress(self, job: str) -> int:
+        """How far ``job`` said it had come when it last published, or -1."""
+        return self._progress.get(job, -1)
+
+    def changed_since(self, table: Table, commit: int) -> list[str]:
+        """The partitions that were added, rewritten or removed after an earlier ``commit``."""
+        then = self._state(commit)["tables"] if commit > 0 else {}
+        return Draft(table.name, then.get(table.name), self._tables.get(table.name, {})).changed_partitions
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions, in which case no other is even listed."""
@@ -171,7 +176,7 @@ class Warehouse:
         return [Draft(name, self._tables.get(name), {}) for name in names]
 
     def publish(self, *drafts: Draft, progress: Mapping[str, int] | None = None) -> None:
-        """Make all drafts visible in one step, along with the stream batch that they complete."""
+        """Make all drafts visible in one step, along with the ``progress`` that they stand for."""
         self.refresh()
         tables = dict(self._tables)
         for draft in drafts:
@@ -186,6 +191,9 @@ class Warehouse:
         else:
             self.commit, self._tables, self._progress = self.commit + 1, tables, state["progress"]
 
+    def _state(self, commit: int) -> dict:
+        return json.loads(self.folder.read_text(_commit_file(commit)))
+
     def _is_inherited(self, table: Table) -> bool:
         return table.name in self._initial and not self.has(table)
 
@@ -209,19 +217,19 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, clustered: bool) -> dict[str, str]:
         """Write a new version folder and return the folder of each partition in it.
 
-        The rebalance hint lets adaptive execution split a large partition over many tasks and gather
-        small ones, so there is neither one straggler nor a file per task in every partition.
+        A range sort by partition and key spreads a large partition over many tasks and keeps a small
+        one in a single file, so there is neither one straggler nor a file per task in every partition.
         """
         version = f"version=v{uuid.uuid4().hex}"
         rows = enforce_not_null(conform(rows, table), table)
-        folder_columns = [table.partitioning.column] if table.partitioning else []
-        if table.partitioning:
-            rows = rows.withColumn(table.partitioning.column, table.partitioning.label())
-        if not clustered:
-            rows = rows.hint("rebalance", *folder_columns).sortWithinPartitions(*folder_columns, *table.key)
-        rows.write.partitionBy(*folder_columns).parquet(self._path(table, version))
         if not table.partitioning:
+            rows.hint("rebalance").write.parquet(self._path(table, version))
             return {"": version}
+        column = table.partitioning.column
+        rows = rows.withColumn(column, table.partitioning.label())
+        if not clustered:
+            rows = rows.orderBy(column, *(name for name in table.key if name != column))
+        rows.write.partitionBy(column).parquet(self._path(table, version))
         children = self.folder.children(f"{_table_folder(table)}/{version}")
         return {_label(child): f"{version}/{child}" for child in children}
 

@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from spotheat import tables
 from spotheat.functions.clock import week_of
 from spotheat.functions.rules import DEFAULT_RULES, Rules
-from spotheat.operators.history import LOCATION_HOUR
 from spotheat.sources.warehouse import Draft, Warehouse
 from spotheat.streaming.runner import publish_batches
 from spotheat.streaming.summaries import append_and_summarize
-from spotheat.tables import Partitioning, Table, required
+from spotheat.tables import LOCATION_HOUR, Partitioning, Table, required
 
 _BY_WEEK = Partitioning("week", lambda: week_of(F.col("forecast_time").cast("date")))
 

@@ -24,6 +24,9 @@ EUROS = T.DecimalType(10, 2)
 
 HOUR_KEY = ["run_id", "location_id", "forecast_time"]
 DAY_KEY = ["run_id", "location_id", "forecast_date"]
+LOCATION_HOUR = ["location_id", "forecast_time"]
+LOCATION_DAY = ["location_id", "forecast_date"]
+RUN_HOUR = ["run_id", "forecast_time"]
 
 
 @dataclass(frozen=True)
@@ -340,7 +343,7 @@ UNSCORED_HOURS = Table(
     "quarantine.unscored_hours",
     [*STAGING.fields, required("reasons", TEXT)],
     key=HOUR_KEY,
-    partitioning=BY_FORECAST_MONTH,
+    partitioning=BY_RUN,
 )
 
 FLAGGED_HOURS = Table(

@@ -10,6 +10,7 @@ from spotheat.functions import labels
 from spotheat.operators import marts, reports, scenarios
 from spotheat.plans.marts import latest_daily_summary
 from spotheat.plans.reports import dashboard_kpi_cards, latest_hourly_feed
+from spotheat.sources.sites import demonstration_plans
 from spotheat.tables import LOCATIONS, RUNS, SCENARIO_PLANS, STAGING
 from tests.rows import day, frame, hour, listed, location, run, values, write_inputs
 
@@ -73,29 +74,24 @@ def test_the_caller_is_told_when_there_is_nothing_to_show(spark, tmp_path, query
 
 
 def overlaid(plans, **options):
-    staging = frame(STAGING, [hour(h, location_id=plan[0]) for plan in plans for h in range(24)])
-    rows = [dict(zip(SCENARIO_PLANS.columns, plan)) for plan in plans]
-    return scenarios.overlay(marts.usable_hours(staging), frame(SCENARIO_PLANS, rows), **options)
+    staging = frame(STAGING, [hour(h, location_id=key) for key in values(plans, "location_id") for h in range(24)])
+    return scenarios.overlay(marts.usable_hours(staging), plans, **options)
 
 
-def test_a_scheduled_day_under_the_tariff(spark):
-    plans = [
-        ("a", [0, 1, 2, 3, 4], [13, 14, 15, 16], 0),
-        ("b", list(range(7)), None, 2),
-        ("c", [], list(range(11, 18)), -2),
-        ("d", [4, 5, 5, None, 99], [5, 15, 16, 17, 18], -4),
-    ]
+def test_the_demonstration_day_under_the_tariff(spark):
     shown = ["heating_hours", "ventilation_hours", "avg_price_eur_mwh", "rule_based_cost_eur", "savings_eur"]
-    assert values(scenarios.scenario_days(overlaid(plans)), "location_id", *shown) == [
-        ("a", 5, 4, 59.29, 2.06, 5.06),
-        ("b", 7, 0, 61.29, 1.50, 5.86),
-        ("c", 0, 7, 57.29, 2.05, 4.83),
-        ("d", 2, 4, 55.29, 1.85, 4.79),
+    assert values(scenarios.scenario_days(overlaid(demonstration_plans(spark))), "location_id", *shown) == [
+        ("kohtla-jarve", 8, 3, 63.29, 2.96, 4.64),
+        ("kuressaare", 2, 4, 55.29, 1.85, 4.79),
+        ("parnu", 0, 7, 57.29, 2.05, 4.83),
+        ("tallinn", 5, 4, 59.29, 2.06, 5.06),
+        ("tartu", 7, 0, 61.29, 1.50, 5.86),
     ]
 
 
-def test_a_schedule_holds_under_other_limits_and_another_tariff(spark):
+def test_an_untidy_schedule_holds_under_other_limits_and_another_tariff(spark):
     rules = Rules(low_limit_c=25, high_limit_c=30)
-    hours = overlaid([("a", [0, 1], [2, 3, 4], None)], tariff=[(0, 200)], rules=rules)
+    plan = {"location_id": "a", "heating_at": [0, 1, 1, None, 99], "ventilation_at": [1, 2, 3, 4]}
+    hours = overlaid(frame(SCENARIO_PLANS, [plan]), tariff=[(0, 200)], rules=rules)
     shown = ["heating_hours", "ventilation_hours", "rule_based_cost_eur"]
     assert values(scenarios.scenario_days(hours, rules), *shown) == [(2, 3, 5)]

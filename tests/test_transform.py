@@ -38,8 +38,8 @@ def filled(warehouse):
     return warehouse
 
 
-def rebuild(warehouse, name="A"):
-    return transform(warehouse, frame(LOCATION_LIST, [location(location_name=name)]))
+def rebuild(warehouse, name="A", **options):
+    return transform(warehouse, frame(LOCATION_LIST, [location(location_name=name)]), **options)
 
 
 def contents(warehouse, *listed):
@@ -67,6 +67,18 @@ def test_a_stopped_rebuild_leaves_the_earlier_marts(filled, stop_before_publishi
     assert set(values(filled.read(tables.DAILY), "location_name")) == {"Renamed"}
 
 
+def test_an_incremental_transform_builds_only_changed_runs_and_equals_a_full_one(filled):
+    rebuild(filled, incremental=True)
+    untouched = filled.folders(tables.DAILY)["r1"]
+    filled.publish(filled.replace(STAGING, frame(STAGING, [hour(0, None, run_id="new")]), ["failed", "new"]))
+
+    rebuild(filled, incremental=True)
+    assert filled.folders(tables.DAILY) == {"r1": untouched}
+    built = contents(filled, *MARTS, tables.UNSCORED_HOURS)
+    rebuild(filled)
+    assert contents(filled, *MARTS, tables.UNSCORED_HOURS) == built
+
+
 def test_corrections_replace_measures_and_keep_the_first_name(filled):
     untouched = filled.folders(STAGING)["failed"]
     merge_corrections(filled, frame(CORRECTIONS, BATCH))

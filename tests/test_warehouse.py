@@ -98,7 +98,7 @@ def test_two_jobs_may_publish_different_tables_but_not_the_same(warehouse):
 def test_the_newest_of_many_commits_is_found(warehouse):
     for batch in range(11):
         warehouse.publish(progress={"stream": batch})
-        assert reopened(warehouse).last_batch("stream") == batch
+        assert reopened(warehouse).progress("stream") == batch
 
 
 def test_a_file_is_never_replaced(spark, tmp_path):
