@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotheat import tables
 from spotheat.errors import JobError
+from spotheat.functions.money import as_doubles
 from spotheat.jobs import checks, corrections, upkeep
 from spotheat.jobs.fetch import fetch
 from spotheat.jobs.ingest import ingest, open_runs
 from spotheat.jobs.refresh import refresh
+from spotheat.jobs.report import report_panels
 from spotheat.jobs.transform import transform
 from spotheat.operators.locations import fill_defaults
 from spotheat.plans.catalog import all_queries
@@ -24,7 +26,7 @@ from spotheat.session import build_session
 from spotheat.sources.database import Database
 from spotheat.sources.inputs import Inputs
 from spotheat.sources.services import Services
-from spotheat.sources.sites import default_location_list
+from spotheat.sources.sites import default_location_list, demonstration_plans
 from spotheat.sources.warehouse import Warehouse
 from spotheat.streaming.alerts import follow_demand
 from spotheat.streaming.costs import follow_costs
@@ -91,6 +93,15 @@ class Commands:
         now, incremental = self._options.as_of, self._options.incremental
         self._gate(refresh(self._warehouse, self._location_list, *self._responses(), now, incremental))
 
+    def report(self) -> None:
+        """Show the latest run's report panels, or write them to --output."""
+        options, plans = self._options, None
+        if options.what_if:
+            has_plans = options.inputs and self._inputs.has(tables.SCENARIO_PLANS)
+            plans = self._inputs.scenario_plans if has_plans else demonstration_plans(self._spark)
+        for name, panel in report_panels(self._warehouse, options.locations, options.date, plans).items():
+            self._deliver(name, as_doubles(panel))
+
     def correct(self) -> None:
         """Merge the re-fetched hours in --inputs into staging and the marts."""
         corrections.merge_corrections(self._warehouse, self._inputs.corrections)
@@ -109,11 +120,8 @@ class Commands:
 
     def query(self) -> None:
         """Run a ready-made query on --inputs, and show it or write it to --output."""
-        result = all_queries()[self._options.name](self._spark, self._inputs.folder)
-        if self._options.output:
-            result.write.parquet(self._options.output)
-        else:
-            self._show(result)
+        name = self._options.name
+        self._deliver(name, all_queries()[name](self._spark, self._inputs.folder))
 
     @cached_property
     def _warehouse(self) -> Warehouse:
@@ -147,6 +155,13 @@ class Commands:
         self._show(report.results)
         report.require_passed()
 
+    def _deliver(self, name: str, rows: DataFrame) -> None:
+        if self._options.output:
+            rows.write.parquet(f"{self._options.output}/{name}")
+        else:
+            print(name)
+            self._show(rows)
+
     def _show(self, rows: DataFrame) -> None:
         rows.show(self._options.rows, truncate=80)
 
@@ -184,9 +199,14 @@ def _add_options(command: argparse.ArgumentParser, name: str) -> None:
     add("--rows", type=int, default=50, help="how many rows to print (default: %(default)s)")
     if name == "query":
         add("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-        add("--output", metavar="FOLDER", help="a new folder for the whole result, as Parquet")
     else:
         add("--warehouse", metavar="FOLDER", required=True, help="the warehouse, on shared storage")
+    if name in ("query", "report"):
+        add("--output", metavar="FOLDER", help="write each whole result to a new Parquet folder in here")
+    if name == "report":
+        add("--locations", nargs="+", metavar="ID", help="the locations to compare (default: all)")
+        add("--date", type=dt.date.fromisoformat, help="the date to show (default: all)")
+        add("--what-if", action="store_true", help="overlay the scenario plans and the tariff")
     if name == "init":
         add("--jdbc-url", help="a database that holds the tables to take over")
         add("--jdbc-table", action="append", default=[], metavar="TABLE=NAME", help="a table's name there")

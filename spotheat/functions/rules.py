@@ -84,7 +84,7 @@ class Rules:
         return price_eur_mwh * F.lit(self.equipment_kw * MWH_PER_KWH)
 
     def demand_band(self, action_hours: Column) -> Column:
-        """A day's demand in words. Partial days are judged by the same absolute counts."""
+        """A day's demand in words. Partial days are held to the same absolute counts."""
         return (
             F.when(action_hours >= self.high_demand_hours, labels.HIGH_DEMAND)
             .when(action_hours >= self.moderate_demand_hours, labels.MODERATE_DEMAND)

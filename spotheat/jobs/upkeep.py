@@ -23,7 +23,7 @@ HISTORY = (tables.RUNS, tables.STAGING, tables.LOCATIONS)
 
 
 def create_tables(warehouse: Warehouse) -> None:
-    """Create, empty, whichever of the seven tables are missing, and define the latest-run views."""
+    """Create whichever of the seven tables are missing, and define the latest-run views."""
     missing = [table for table in tables.CORE_TABLES if not warehouse.has(table)]
     _publish_all(warehouse, {table: warehouse.read(table) for table in missing})
     define_latest_views(warehouse)

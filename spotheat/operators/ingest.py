@@ -1,4 +1,4 @@
-"""From requests and judged responses to priced staging rows and the outcome of each run."""
+"""From requests and validated responses to priced staging rows and the outcome of each run."""
 
 from __future__ import annotations
 

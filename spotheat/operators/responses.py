@@ -29,7 +29,7 @@ def delivery_fault() -> Column:
     return F.when(failed, HTTP_ERROR).when(~is_json(F.col("payload")), NOT_JSON)
 
 
-def judge_forecasts(responses: DataFrame) -> DataFrame:
+def validate_forecasts(responses: DataFrame) -> DataFrame:
     """One row per response with its ``verdict``, ``missing_keys`` and, when it is ``ok``, its ``hours``.
 
     The verdict names the first thing that is wrong, from the outside in. ``hours`` pairs the payload's
@@ -76,18 +76,18 @@ def judge_forecasts(responses: DataFrame) -> DataFrame:
     )
 
 
-def refused(judged: DataFrame) -> DataFrame:
-    """The judged responses that must not be loaded."""
-    return judged.where(F.col("verdict") != OK)
+def refused(validated: DataFrame) -> DataFrame:
+    """The validated responses that must not be loaded."""
+    return validated.where(F.col("verdict") != OK)
 
 
-def forecast_entries(judged: DataFrame) -> DataFrame:
+def forecast_entries(validated: DataFrame) -> DataFrame:
     """One row per array position of every good response, counted from 0. Repeated times all stay."""
-    entries = judged.select("response_id", *REQUEST_KEY, F.inline("hours"))
+    entries = validated.select("response_id", *REQUEST_KEY, F.inline("hours"))
     return entries.select("response_id", "position", *REQUEST_KEY, "forecast_time", "temperature_c")
 
 
-def accepted_answers(judged: DataFrame) -> DataFrame:
+def accepted_answers(validated: DataFrame) -> DataFrame:
     """The answer that counts for each request: the readable one of the earliest attempt.
 
     Retrying stops at the first readable answer, so a later one never stands in for an answer that
@@ -95,7 +95,7 @@ def accepted_answers(judged: DataFrame) -> DataFrame:
     """
     answer = F.struct("attempt", "response_id", "source_url", "verdict", "hours")
     return (
-        judged.where(~F.col("verdict").isin(HTTP_ERROR, NOT_JSON))
+        validated.where(~F.col("verdict").isin(HTTP_ERROR, NOT_JSON))
         .groupBy(REQUEST_KEY)
         .agg(F.min_by(answer, F.struct("attempt", "response_id")).alias("answer"))
         .select(*REQUEST_KEY, "answer.*")
@@ -136,7 +136,7 @@ def settle_attempts(responses: DataFrame, max_attempts: int = FORECAST_ATTEMPTS)
     )
 
 
-def judge_prices(responses: DataFrame) -> DataFrame:
+def validate_prices(responses: DataFrame) -> DataFrame:
     """Price responses with a ``verdict``. Any complete JSON is ``ok``, even if it holds no prices."""
     return responses.select("*", evaluated_once(verdict=F.coalesce(delivery_fault(), F.lit(OK))))
 

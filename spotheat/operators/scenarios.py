@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spotheat.functions.clock import month_of
 from spotheat.functions.money import cents, sum_where
 from spotheat.functions.rules import DEFAULT_RULES, Rules
-from spotheat.operators.marts import daily_figures
+from spotheat.operators.marts import location_days
 
 # A tariff lists the first hour of each band, from midnight on, with its price in EUR/MWh.
 type Tariff = Sequence[tuple[int, int | Decimal]]
@@ -55,9 +55,9 @@ def overlay(
     )
 
 
-def scenario_days(overlaid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Daily figures of an ``overlay``. Its savings come from the exact costs, not from the shown ones."""
-    days = daily_figures(overlaid, ["run_id", "location_id", "forecast_date"], rules)
+def scenario_days(overlaid: DataFrame, locations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``location_days`` of an ``overlay``. Its savings come from the exact costs, not from the shown ones."""
+    days = location_days(overlaid, locations, rules)
     return days.withColumn("savings_eur", cents(rules.cost(F.col("price_sum") - F.col("action_price_sum"))))
 
 

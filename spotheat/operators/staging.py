@@ -5,14 +5,13 @@ On a known key the measures are replaced, even by nulls, while name and position
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotheat.functions.labels import names_that_apply
 from spotheat.operators.scaling import broadcast_if_small
-from spotheat.tables import HOUR_KEY, STAGING
+from spotheat.sources.layout import conform
+from spotheat.tables import HOUR_KEY, SEQUENCED_STAGING, STAGING
 
 IDENTITY = ["location_name", "latitude", "longitude"]
 MEASURES = ["temperature_c", "price_eur_mwh", "fetched_at", "source_url"]
@@ -21,12 +20,31 @@ MEASURES = ["temperature_c", "price_eur_mwh", "fetched_at", "source_url"]
 _SORT_FRIENDLY_KEY = ["location_id", "forecast_time", "run_id"]
 
 
-def upsert_hours(stored: DataFrame, hours: DataFrame) -> DataFrame:
-    """Staging with freshly loaded ``hours``, one per key, merged in."""
-    return _merge(stored, hours, IDENTITY, MEASURES, arrived_earlier=F.lit(False), is_stale=F.lit(False))
+def upsert_hours(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Sequenced staging with ``changes``, one per key, merged in.
+
+    Each row remembers which deliveries shaped it, so batches of ``net_corrections`` may come in any
+    order, or twice, and leave the same table as if every delivery had been applied once in
+    ``load_seq`` order. Changes without sequence numbers, as from an ingest, count as the newest.
+    """
+    old, new = (
+        conform(rows, SEQUENCED_STAGING).withColumn("present", F.lit(True)).alias(name)
+        for rows, name in ((stored, "old"), (changes, "new"))
+    )
+    came_first = F.col("old.present").isNull() | (F.col("new.first_load_seq") < F.col("old.first_load_seq"))
+    is_stale = F.col("new.present").isNull() | (F.col("new.last_load_seq") < F.col("old.last_load_seq"))
+
+    def pick(name: str, condition: Column, then: str, otherwise: str) -> Column:
+        return F.when(condition, F.col(f"{then}.{name}")).otherwise(F.col(f"{otherwise}.{name}")).alias(name)
+
+    return old.join(new, _SORT_FRIENDLY_KEY, "full").select(
+        *HOUR_KEY,
+        *(pick(name, came_first, "new", "old") for name in (*IDENTITY, "first_load_seq")),
+        *(pick(name, is_stale, "old", "new") for name in (*MEASURES, "last_load_seq")),
+    )
 
 
-def judge_corrections(corrections: DataFrame, runs: DataFrame) -> DataFrame:
+def validate_corrections(corrections: DataFrame, runs: DataFrame) -> DataFrame:
     """Re-fetched hours with the ``reasons`` for refusing them; empty text for an acceptable row."""
     faults = {f"null_{column}": F.col(column).isNull() for column in STAGING.required_columns}
     faults["unknown_run"] = F.col("run_id").isNotNull() & F.col("in_ledger").isNull()
@@ -38,7 +56,7 @@ def judge_corrections(corrections: DataFrame, runs: DataFrame) -> DataFrame:
 
 def rejected_corrections(corrections: DataFrame, runs: DataFrame) -> DataFrame:
     """The deliveries that staging cannot take, once each, with their ``reasons``."""
-    return judge_corrections(corrections, runs).where(F.col("reasons") != "").distinct()
+    return validate_corrections(corrections, runs).where(F.col("reasons") != "").distinct()
 
 
 def accepted_corrections(corrections: DataFrame, runs: DataFrame) -> DataFrame:
@@ -54,22 +72,6 @@ def net_corrections(accepted: DataFrame) -> DataFrame:
     return ends.select(*HOUR_KEY, "first.*", "last.*")
 
 
-def apply_corrections(stored: DataFrame, net: DataFrame) -> DataFrame:
-    """Sequenced staging with ``net_corrections`` merged in.
-
-    Each row remembers which deliveries shaped it, so batches may come in any order, or twice, and
-    leave the same table as if every delivery had been applied once in ``load_seq`` order.
-    """
-    return _merge(
-        stored,
-        net,
-        [*IDENTITY, "first_load_seq"],
-        [*MEASURES, "last_load_seq"],
-        arrived_earlier=F.col("new.first_load_seq") < F.col("old.first_load_seq"),
-        is_stale=F.col("new.last_load_seq") < F.col("old.last_load_seq"),
-    )
-
-
 def correction_outcome() -> Column:
     """What corrections did to a row of sequenced staging: ``inserted``, ``updated`` or ``kept``."""
     return (
@@ -104,29 +106,3 @@ def colliding_keys(stored: DataFrame, corrections: DataFrame) -> DataFrame:
         )
         .where(F.col("row_count") > 1)
     )
-
-
-def _merge(
-    old: DataFrame,
-    new: DataFrame,
-    identity: Sequence[str],
-    measures: Sequence[str],
-    arrived_earlier: Column,
-    is_stale: Column,
-) -> DataFrame:
-    """Join two tables with unique keys and take each group of columns, whole, from one side."""
-
-    def pick(columns: Sequence[str], condition: Column, then: str, otherwise: str) -> list[Column]:
-        return [
-            F.when(condition, F.col(f"{then}.{name}")).otherwise(F.col(f"{otherwise}.{name}")).alias(name)
-            for name in columns
-        ]
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*HOUR_KEY, *identity, *measures, F.lit(True).alias("present")).alias(name)
-
-    return side(old, "old").join(side(new, "new"), _SORT_FRIENDLY_KEY, "full").select(
-        *HOUR_KEY,
-        *pick(identity, F.col("old.present").isNull() | arrived_earlier, "new", "old"),
-        *pick(measures, F.col("new.present").isNull() | is_stale, "old", "new"),
-    )

@@ -158,7 +158,7 @@ price_points AS (
     GROUP BY run_id, epoch_second
 ),
 
-judged_responses AS (
+validated_responses AS (
     SELECT *,
         CASE
             WHEN coalesce(http_status, 400) >= 400 THEN 'http_error'
@@ -188,7 +188,7 @@ response_entries AS (
         generate_subscripts(times, 1) - 1 AS place,
         try_cast(unnest(times) AS TIMESTAMP) AS forecast_time,
         try_cast(unnest(temperatures) AS DECIMAL(6, 2)) AS temperature_c
-    FROM judged_responses
+    FROM validated_responses
     WHERE verdict = 'ok'
 ),
 
@@ -204,7 +204,7 @@ local_instants AS (
 
 loaded_responses AS (
     SELECT response_id, run_id, location_id, source_url
-    FROM judged_responses
+    FROM validated_responses
     WHERE verdict NOT IN ('http_error', 'not_json')
         AND run_id IN (SELECT run_id FROM load_runs JOIN readable_prices USING (run_id) WHERE status = 'running')
         AND location_id IN (SELECT location_id FROM location_list WHERE is_active)
@@ -246,6 +246,35 @@ ingested_staging AS (
     FROM weather_hourly_raw ANTI JOIN loaded_entries USING (run_id, location_id, forecast_time)
 ),
 
+ingested_sums AS (
+    SELECT run_id, location_id, forecast_time::DATE AS forecast_date, count(*) AS n,
+        (sum(temperature_c) * 100)::BIGINT AS temperature_cents, max(temperature_c) AS warmest,
+        count_if(temperature_c < 7)::INT AS heating_hours, count_if(temperature_c > 23)::INT AS ventilation_hours,
+        (sum(price_eur_mwh) * 100)::BIGINT AS price_cents,
+        round(sum(if(temperature_c BETWEEN 7 AND 23, 0, price_eur_mwh)) * 0.005, 2) AS rule_cost,
+        round(sum(price_eur_mwh) * 0.005, 2) AS full_cost
+    FROM ingested_staging
+    WHERE price_eur_mwh IS NOT NULL AND temperature_c IS NOT NULL
+    GROUP BY ALL
+),
+
+ingested_daily_mart AS (
+    SELECT run_id, location_id, coalesce(listed.location_name, stored.location_name) AS location_name,
+        forecast_date, n::INT AS forecast_hours,
+        (2 * temperature_cents + sign(temperature_cents) * n) // (2 * n) / 100 AS avg_temp_c,
+        warmest::DOUBLE AS max_temp_c, heating_hours, ventilation_hours,
+        (2 * price_cents + sign(price_cents) * n) // (2 * n) / 100 AS avg_price_eur_mwh,
+        rule_cost::DOUBLE AS rule_based_cost_eur, full_cost::DOUBLE AS avg_price_cost_eur,
+        (full_cost - rule_cost)::DOUBLE AS estimated_savings_eur,
+        if(heating_hours + ventilation_hours < 6, 'Madal energiavajadus',
+            if(heating_hours + ventilation_hours < 12, 'Mõõdukas energiavajadus', 'Kõrgem energiavajadus'))
+            AS weather_risk_level
+    FROM ingested_sums
+    LEFT JOIN location_list listed USING (location_id)
+    LEFT JOIN dim_location stored USING (location_id)
+    WHERE listed.location_name IS NOT NULL OR stored.location_name IS NOT NULL
+),
+
 -- The three checks on the marts' own consistency count 0 for marts that are built correctly.
 check_counts (test_name, failed_rows) AS (
     VALUES

@@ -1,11 +1,11 @@
 WITH requests AS (
     SELECT run_id, location_id, count(*) AS responses, max(attempt) AS last_attempt,
         count(*) FILTER (verdict IN ('http_error', 'not_json')) AS unreadable
-    FROM judged_responses
+    FROM validated_responses
     GROUP BY run_id, location_id
 ),
 accepted AS (
-    SELECT * FROM judged_responses
+    SELECT * FROM validated_responses
     WHERE verdict NOT IN ('http_error', 'not_json')
     QUALIFY row_number() OVER (PARTITION BY run_id, location_id ORDER BY attempt, response_id) = 1
 )

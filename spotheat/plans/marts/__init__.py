@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotheat import tables
 from spotheat.functions.money import as_doubles
+from spotheat.jobs.ingest import ingest
 from spotheat.jobs.refresh import refresh
 from spotheat.jobs.transform import draft_marts, transform
-from spotheat.jobs.upkeep import HISTORY
+from spotheat.jobs.upkeep import HISTORY, create_tables
 from spotheat.operators import audits, ledger, marts
 from spotheat.plans.common import latest_days, latest_staging, warn_if_failed
 from spotheat.sources.inputs import Inputs
@@ -30,6 +31,19 @@ def rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(warehouse.read(tables.DAILY))
 
 
+def refresh_new_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly step on a built warehouse: ingest, transform only what that changed, and return those days."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.working_copy(*HISTORY)
+    create_tables(warehouse)
+    transform(warehouse, inputs.location_list)
+
+    built_at = warehouse.commit
+    ingest(warehouse, inputs.location_list, inputs.forecast_responses, inputs.price_responses)
+    transform(warehouse, inputs.location_list, incremental=True)
+    return as_doubles(warehouse.read(tables.DAILY, warehouse.changed_since(tables.STAGING, built_at)))
+
+
 def forecast_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact mart: every staged hour that has a price and a known location."""
     return as_doubles(_built(Inputs(spark, data_dir), tables.FACT))

@@ -1,26 +1,2 @@
-WITH sums AS (
-    SELECT run_id, location_id, forecast_time::DATE AS forecast_date, count(*) AS n,
-        (sum(temperature_c) * 100)::BIGINT AS temperature_cents, max(temperature_c) AS warmest,
-        count_if(temperature_c < 7)::INT AS heating_hours, count_if(temperature_c > 23)::INT AS ventilation_hours,
-        (sum(price_eur_mwh) * 100)::BIGINT AS price_cents,
-        round(sum(if(temperature_c BETWEEN 7 AND 23, 0, price_eur_mwh)) * 0.005, 2) AS rule_cost,
-        round(sum(price_eur_mwh) * 0.005, 2) AS full_cost
-    FROM ingested_staging
-    WHERE price_eur_mwh IS NOT NULL AND temperature_c IS NOT NULL
-        AND run_id = (SELECT arg_max(run_id, (fetched_at, run_id)) FROM closed_ledger WHERE status = 'success')
-    GROUP BY ALL
-)
-SELECT run_id, location_id, coalesce(listed.location_name, stored.location_name) AS location_name,
-    forecast_date, n::INT AS forecast_hours,
-    (2 * temperature_cents + sign(temperature_cents) * n) // (2 * n) / 100 AS avg_temp_c,
-    warmest::DOUBLE AS max_temp_c, heating_hours, ventilation_hours,
-    (2 * price_cents + sign(price_cents) * n) // (2 * n) / 100 AS avg_price_eur_mwh,
-    rule_cost::DOUBLE AS rule_based_cost_eur, full_cost::DOUBLE AS avg_price_cost_eur,
-    (full_cost - rule_cost)::DOUBLE AS estimated_savings_eur,
-    if(heating_hours + ventilation_hours < 6, 'Madal energiavajadus',
-        if(heating_hours + ventilation_hours < 12, 'Mõõdukas energiavajadus', 'Kõrgem energiavajadus'))
-        AS weather_risk_level
-FROM sums
-LEFT JOIN location_list listed USING (location_id)
-LEFT JOIN dim_location stored USING (location_id)
-WHERE listed.location_name IS NOT NULL OR stored.location_name IS NOT NULL
+SELECT * FROM ingested_daily_mart
+WHERE run_id = (SELECT arg_max(run_id, (fetched_at, run_id)) FROM closed_ledger WHERE status = 'success')

@@ -11,7 +11,7 @@ from spotheat.sources.inputs import Inputs
 
 
 def latest_hourly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour's decision, in display order. An empty feed raises a ``DataWarning``."""
+    """Every hour's decision, in display order. An empty feed issues a ``DataWarning``."""
     inputs = Inputs(spark, data_dir)
     warn_if_nothing_to_show(inputs)
     return as_doubles(reports.hourly_feed(latest_hours(inputs), inputs.locations))
@@ -34,7 +34,7 @@ def available_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three headline figures of every location-day. Having none raises a ``DataWarning``."""
+    """The three headline figures of every location-day. Having none issues a ``DataWarning``."""
     inputs = Inputs(spark, data_dir)
     warn_if_nothing_to_show(inputs)
     return as_doubles(reports.kpi_cards(latest_days(inputs)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotheat.functions.money import as_doubles
 from spotheat.operators import marts, reports, scenarios
-from spotheat.operators.locations import known, with_attributes
+from spotheat.operators.locations import known
 from spotheat.plans.common import current_hours, latest_hours
 from spotheat.sources.inputs import Inputs
 
@@ -33,9 +33,9 @@ def scenario_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily feed as it would be under that schedule and tariff."""
     inputs = Inputs(spark, data_dir)
-    days = scenarios.scenario_days(scenarios.overlay(latest_hours(inputs), inputs.scenario_plans))
-    named = marts.as_daily_mart(with_attributes(days, inputs.locations, "location_name"))
-    return as_doubles(named.select(reports.DAILY_FEED_COLUMNS))
+    hours = scenarios.overlay(latest_hours(inputs), inputs.scenario_plans)
+    days = marts.as_daily_mart(scenarios.scenario_days(hours, inputs.locations))
+    return as_doubles(days.select(reports.DAILY_FEED_COLUMNS))
 
 
 def tariff_versus_spot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Calling the forecast and price services from Spark tasks.
 
-Answers are recorded as they came, good or bad, and judged later. The calls are plain GETs, so a task
+Answers are recorded as they came, good or bad, and validated later. The calls are plain GETs, so a task
 that is lost and run again does no harm.
 """
 

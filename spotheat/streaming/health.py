@@ -75,6 +75,6 @@ def follow_deliveries(warehouse: Warehouse, responses: DataFrame, every: str | N
     """
 
     def draft(batch: DataFrame) -> list[Draft]:
-        return append_and_summarize(warehouse, DELIVERIES, deliveries(batch), FETCH_HEALTH, fetch_health)
+        return append_and_summarize(warehouse, DELIVERIES, deliveries(batch).distinct(), FETCH_HEALTH, fetch_health)
 
     return publish_batches(warehouse, "health", responses, draft, every)

@@ -83,7 +83,7 @@ def follow_actions(
     """
 
     def draft(batch: DataFrame) -> list[Draft]:
-        readings = action_readings(batch, rules)
+        readings = action_readings(batch, rules).distinct()
         return append_and_summarize(warehouse, READINGS, readings, ACTION_CHANGES, action_changes)
 
     return publish_batches(warehouse, "actions", corrections, draft, every)

@@ -1,7 +1,7 @@
 """A small made-up data set that is as awkward as the inputs' guarantees allow.
 
 It has both clock changes, runs that start together, values on every limit, ids that are hard to use as
-folder names, dangling references, copies, and deliberately corrupted payloads.
+folder names, unknown runs and locations, copies, and deliberately corrupted payloads.
 """
 
 from __future__ import annotations

@@ -13,8 +13,13 @@ from spotheat.tables import Table
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with clock changes of its own exposes any result that depends on the session's zone.
-    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "6g"}
+    settings = {
+        # A zone with clock changes of its own exposes any result that depends on the session's zone.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        # Jobs this short end before the optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

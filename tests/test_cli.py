@@ -77,11 +77,17 @@ def test_a_broken_stage_stops_the_rest_and_a_rerun_doubles_nothing(
     assert savings() == [("r1", 0.2)]
 
 
-def test_a_new_warehouse_fetches_the_default_towns(monkeypatch, command, savings):
+def test_a_new_warehouse_fetches_and_reports_the_default_towns(spark, monkeypatch, command, savings, tmp_path):
+    assert command("report") == 1
     monkeypatch.setattr(cli, "Services", partial(Services, transport=stand_in_transport()))
     assert command("run-all", "--services", FORECAST_URL, PRICE_URL, *BEFORE_THE_FORECAST) == 0
     assert [amount for _, amount in savings()] == [0.2] * 5
 
+    for name, options, expected in (("real", [], (1, 0.5)), ("what-if", ["--what-if"], (2, 0.37))):
+        assert command("report", "--locations", "tartu", "--output", str(tmp_path / name), *options) == 0
+        cards = spark.read.parquet(f"{tmp_path}/{name}/cards")
+        assert values(cards, "heating_hours", "rule_based_cost_eur") == [expected]
+
 
 def test_a_streaming_job_works_off_its_inbox(warehouse, command, tmp_path):
     write_file(tmp_path / "inbox" / "1.parquet", tables.RUNS, [run(status="running")])
@@ -91,7 +97,7 @@ def test_a_streaming_job_works_off_its_inbox(warehouse, command, tmp_path):
 
 def test_a_query_is_written_whole(spark, inputs, tmp_path):
     assert cli.main(["query", "parse_price_points", *inputs, "--output", str(tmp_path / "out")], spark) == 0
-    assert values(spark.read.parquet(str(tmp_path / "out")), "price_eur_mwh") == [40, 100]
+    assert values(spark.read.parquet(f"{tmp_path}/out/parse_price_points"), "price_eur_mwh") == [40, 100]
 
 
 def test_a_missing_option_is_explained(command, capsys):

@@ -73,14 +73,16 @@ def test_the_caller_is_told_when_there_is_nothing_to_show(spark, tmp_path, query
         assert query(spark, str(tmp_path)).isEmpty()
 
 
-def overlaid(plans, **options):
-    staging = frame(STAGING, [hour(h, location_id=key) for key in values(plans, "location_id") for h in range(24)])
-    return scenarios.overlay(marts.usable_hours(staging), plans, **options)
+def scheduled_days(plans, rules=Rules(), **options):
+    keys = values(plans, "location_id")
+    hours = marts.usable_hours(frame(STAGING, [hour(h, location_id=key) for key in keys for h in range(24)]))
+    overlaid = scenarios.overlay(hours, plans, rules=rules, **options)
+    return scenarios.scenario_days(overlaid, frame(LOCATIONS, list(map(location, keys))), rules)
 
 
 def test_the_demonstration_day_under_the_tariff(spark):
     shown = ["heating_hours", "ventilation_hours", "avg_price_eur_mwh", "rule_based_cost_eur", "savings_eur"]
-    assert values(scenarios.scenario_days(overlaid(demonstration_plans(spark))), "location_id", *shown) == [
+    assert values(scheduled_days(demonstration_plans(spark)), "location_id", *shown) == [
         ("kohtla-jarve", 8, 3, 63.29, 2.96, 4.64),
         ("kuressaare", 2, 4, 55.29, 1.85, 4.79),
         ("parnu", 0, 7, 57.29, 2.05, 4.83),
@@ -92,6 +94,6 @@ def test_the_demonstration_day_under_the_tariff(spark):
 def test_an_untidy_schedule_holds_under_other_limits_and_another_tariff(spark):
     rules = Rules(low_limit_c=25, high_limit_c=30)
     plan = {"location_id": "a", "heating_at": [0, 1, 1, None, 99], "ventilation_at": [1, 2, 3, 4]}
-    hours = overlaid(frame(SCENARIO_PLANS, [plan]), tariff=[(0, 200)], rules=rules)
+    days = scheduled_days(frame(SCENARIO_PLANS, [plan]), rules, tariff=[(0, 200)])
     shown = ["heating_hours", "ventilation_hours", "rule_based_cost_eur"]
-    assert values(scenarios.scenario_days(hours, rules), *shown) == [(2, 3, 5)]
+    assert values(days, *shown) == [(2, 3, 5)]

@@ -1,4 +1,4 @@
-"""Judging and reading service responses. All payloads here, broken or not, are made up for the tests."""
+"""Validating and reading service responses. All payloads here, broken or not, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ VERDICTS = {
     ],
     "no_hourly": ["null", "12", '"text"', "{}", f"[{GOOD}]", '{"hourly": null}', '{"hourly": []}', GOOD.upper()],
     "missing_keys": ['{"hourly": {}}', '{"hourly": {"time": null}}', '{"hourly": {"temperature_2m": []}}'],
-    "not_arrays": ['{"hourly": {"time": [], "temperature_2m": null}}', '{"hourly": {"time": "[]", "temperature_2m": []}}'],
+    "not_arrays": [forecast_payload([], None), '{"hourly": {"time": "[]", "temperature_2m": []}}'],
     "length_mismatch": [forecast_payload([0, 1], [1]), forecast_payload(["soon"], [])],
     "bad_time": [
         forecast_payload([time], ["also bad"])
@@ -73,24 +73,24 @@ VERDICTS = {
 }
 
 
-def judged(payloads):
-    return responses.judge_forecasts(frame(FORECAST_RESPONSES, [forecast(*pair) for pair in enumerate(payloads)]))
+def validated(payloads):
+    return responses.validate_forecasts(frame(FORECAST_RESPONSES, [forecast(*pair) for pair in enumerate(payloads)]))
 
 
 def test_the_verdict_names_the_first_fault(spark):
     cases = [(payload, verdict) for verdict, payloads in VERDICTS.items() for payload in payloads]
-    verdicts = values(judged(payload for payload, _ in cases), "response_id", "verdict")
+    verdicts = values(validated(payload for payload, _ in cases), "response_id", "verdict")
     assert [(cases[number][0], verdict) for number, verdict in verdicts] == cases
 
 
 def test_missing_keys_are_listed(spark):
-    found = values(judged([*VERDICTS["missing_keys"], "{}"]), "response_id", "missing_keys")
+    found = values(validated([*VERDICTS["missing_keys"], "{}"]), "response_id", "missing_keys")
     assert found == [(0, "time, temperature_2m"), (1, "temperature_2m"), (2, "time"), (3, None)]
 
 
 def test_temperatures_are_read_as_written(spark):
     payload = with_temperatures("6.995", '"-6.995"', "6.99499999999999999999", "1.005", "7", "null", "25e-1")
-    entries = values(responses.forecast_entries(judged([payload])), "position", "temperature_c")
+    entries = values(responses.forecast_entries(validated([payload])), "position", "temperature_c")
     assert entries == list(enumerate([7, -7, 6.99, 1.01, 7, None, 2.5]))
 
 
