@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An hourly row compresses to about two bytes, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "131072",
+    # One refresh generates several hundred classes, and each micro-batch needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

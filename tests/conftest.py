@@ -9,6 +9,7 @@ import pytest
 
 from spotheat import Warehouse, build_session
 from spotheat.tables import Table
+from tests.physical import CLUSTER_LIKE
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +18,7 @@ def spark():
         # A zone with clock changes of its own exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        # Jobs this short end before the optimising compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms2g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -52,13 +52,8 @@ def settings(spark):
 
 @pytest.fixture
 def cluster_like(settings) -> None:
-    """Make small inputs behave like large ones: nothing is broadcast unasked, no shuffle shrinks to one task."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
+    """Make small inputs behave like large ones for the length of one test."""
+    settings(CLUSTER_LIKE)
 
 
 @pytest.fixture

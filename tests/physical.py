@@ -7,6 +7,12 @@ import io
 
 from pyspark.sql import DataFrame
 
+# As with large inputs, nothing is broadcast unasked and no shuffle shrinks to a single task.
+CLUSTER_LIKE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 def physical_plan(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
