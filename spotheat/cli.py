@@ -81,8 +81,10 @@ class Commands:
     def check(self) -> None:
         """Show the newest runs, the active locations and the stored check results."""
         report = checks.status(self._warehouse)
-        for section in ("runs", "locations", "checks"):
-            self._show(report.where(report.section == section).orderBy("position"))
+        details = {"runs": ["fetched_at", "note"], "locations": ["note", "latitude", "longitude"], "checks": ["amount"]}
+        for section, columns in details.items():
+            print(section)
+            self._show(report.where(report.section == section).orderBy("position").select("item", "label", *columns))
 
     def reset(self) -> None:
         """Empty every table but the location dimension."""

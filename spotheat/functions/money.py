@@ -22,13 +22,12 @@ def exact_mean(total: Column | str, count: Column | str) -> Column:
     Spark's decimal ``avg`` keeps only four extra places, which can tip a later half-cent. The
     quotient keeps enough places to decide every such tie correctly.
     """
-    return F.try_divide(total, count)
+    return F.try_divide(total, _column(count).cast("bigint"))
 
 
 def sum_where(condition: Column, amount: Column | str) -> Column:
     """The sum of ``amount`` over the rows that meet ``condition``, 0 if there are none."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
+    return F.coalesce(F.sum(F.when(condition, _column(amount))), F.lit(0))
 
 
 def per_kwh(price_eur_mwh: Column) -> Column:
@@ -40,3 +39,7 @@ def as_doubles(rows: DataFrame) -> DataFrame:
     """The same rows with every decimal column as a double, for charting and BI tools."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
     return rows.withColumns({name: F.col(name).cast("double") for name in decimals}) if decimals else rows
+
+
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column

@@ -16,7 +16,8 @@ BROADCAST_ROWS = 1_000_000
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Without fresh column identities, Spark can fail to join a checkpoint to the table it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
