@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from spotheat import tables
 from spotheat.errors import JobError
 from spotheat.functions.money import as_doubles
+from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.jobs import checks, corrections, upkeep
 from spotheat.jobs.fetch import fetch
 from spotheat.jobs.ingest import ingest, open_runs
@@ -36,16 +39,18 @@ from spotheat.streaming.marts import follow_ledger
 from spotheat.streaming.runner import read_inbox
 from spotheat.streaming.switching import follow_actions
 
-# Each streaming job with the kind of rows that it reads.
-STREAMS = {
-    "marts": (tables.RUNS, partial(follow_ledger, clock=partial(dt.datetime.now, dt.UTC))),
-    "responses": (tables.FORECAST_RESPONSES, follow_responses),
-    "corrections": (tables.CORRECTIONS, follow_corrections),
-    "costs": (tables.STAGING, follow_costs),
-    "alerts": (tables.STAGING, follow_demand),
-    "actions": (tables.CORRECTIONS, follow_actions),
-    "health": (tables.FORECAST_RESPONSES, follow_deliveries),
-}
+
+def streaming_jobs(rules: Rules = DEFAULT_RULES) -> dict[str, tuple[tables.Table, Callable[..., StreamingQuery]]]:
+    """Each streaming job by name, with the kind of rows that it reads."""
+    return {
+        "marts": (tables.RUNS, partial(follow_ledger, clock=partial(dt.datetime.now, dt.UTC), rules=rules)),
+        "responses": (tables.FORECAST_RESPONSES, partial(follow_responses, rules=rules)),
+        "corrections": (tables.CORRECTIONS, follow_corrections),
+        "costs": (tables.STAGING, partial(follow_costs, rules=rules)),
+        "alerts": (tables.STAGING, partial(follow_demand, rules=rules)),
+        "actions": (tables.CORRECTIONS, partial(follow_actions, rules=rules)),
+        "health": (tables.FORECAST_RESPONSES, follow_deliveries),
+    }
 
 
 class Commands:
@@ -54,6 +59,7 @@ class Commands:
     def __init__(self, spark: SparkSession, options: argparse.Namespace) -> None:
         self._spark = spark
         self._options = options
+        self._rules = options.rules
 
     def init(self) -> None:
         """Create missing tables and take over history from --inputs or --jdbc-url."""
@@ -62,21 +68,21 @@ class Commands:
         if options.jdbc_url:
             names = dict(pair.split("=", 1) for pair in options.jdbc_table)
             upkeep.import_database(self._warehouse, Database(options.jdbc_url, table_names=names))
-        elif options.inputs:
-            present = filter(self._inputs.has, upkeep.HISTORY)
+        else:
+            present = filter(self._has_input, upkeep.HISTORY)
             upkeep.take_over(self._warehouse, {table: self._inputs.read_checked(table) for table in present})
 
     def ingest(self) -> None:
         """Load the open runs into staging and close them."""
-        ingest(self._warehouse, self._location_list, *self._responses())
+        ingest(self._warehouse, self._location_list, *self._responses(), rules=self._rules)
 
     def transform(self) -> None:
         """Rebuild the three marts from staging."""
-        transform(self._warehouse, self._location_list, self._options.incremental)
+        transform(self._warehouse, self._location_list, self._options.incremental, self._rules)
 
     def test(self) -> None:
         """Store the data checks' results, then fail if any check failed."""
-        self._gate(checks.run_checks(self._warehouse, self._options.as_of))
+        self._gate(checks.run_checks(self._warehouse, self._options.as_of, self._rules))
 
     def check(self) -> None:
         """Show the newest runs, the active locations and the stored check results."""
@@ -93,21 +99,22 @@ class Commands:
     def run_all(self) -> None:
         """Ingest, transform and test."""
         now, incremental = self._options.as_of, self._options.incremental
-        self._gate(refresh(self._warehouse, self._location_list, *self._responses(), now, incremental))
+        self._gate(refresh(self._warehouse, self._location_list, *self._responses(), now, incremental, self._rules))
 
     def report(self) -> None:
         """Show the latest run's report panels, or write them to --output."""
         options, plans = self._options, None
         if options.what_if:
-            has_plans = options.inputs and self._inputs.has(tables.SCENARIO_PLANS)
+            has_plans = self._has_input(tables.SCENARIO_PLANS)
             plans = self._inputs.scenario_plans if has_plans else demonstration_plans(self._spark)
-        for name, panel in report_panels(self._warehouse, options.locations, options.date, plans).items():
+        panels = report_panels(self._warehouse, options.locations, options.date, plans, self._rules)
+        for name, panel in panels.items():
             self._deliver(name, as_doubles(panel))
 
     def correct(self) -> None:
         """Merge the re-fetched hours in --inputs into staging and the marts."""
         corrections.merge_corrections(self._warehouse, self._inputs.corrections)
-        changes = corrections.refresh_changed_days(self._warehouse, self._inputs.corrections)
+        changes = corrections.refresh_changed_days(self._warehouse, self._inputs.corrections, rules=self._rules)
         self._show(changes.groupBy("outcome").count())
 
     def prune(self) -> None:
@@ -116,7 +123,9 @@ class Commands:
 
     def follow(self) -> None:
         """Run a streaming job on the Parquet files that arrive in --inbox."""
-        table, start = STREAMS[self._options.stream]
+        if self._options.stream == "responses" and self._options.inputs:
+            open_runs(self._warehouse, self._inputs.runs, self._inputs.price_responses)
+        table, start = streaming_jobs(self._rules)[self._options.stream]
         arrivals = read_inbox(self._spark, self._options.inbox, table)
         start(self._warehouse, arrivals, self._options.every).awaitTermination()
 
@@ -138,20 +147,28 @@ class Commands:
     @cached_property
     def _location_list(self) -> DataFrame:
         """The master list in --inputs, else the dimension as it stands, else the default towns."""
-        if self._options.inputs and self._inputs.has(tables.LOCATION_LIST):
+        if self._has_input(tables.LOCATION_LIST):
             return self._inputs.read_checked(tables.LOCATION_LIST)
         stored = self._warehouse.read(tables.LOCATIONS)
         return default_location_list(self._spark) if stored.isEmpty() else fill_defaults(stored)
 
+    def _has_input(self, table: tables.Table) -> bool:
+        return bool(self._options.inputs) and self._inputs.has(table)
+
     def _responses(self) -> tuple[DataFrame, DataFrame]:
-        """Forecast and price responses: fetched for a new run, or landed in --inputs by someone else."""
+        """Forecast and price responses: those fetched into the warehouse and those handed over in --inputs."""
         options = self._options
+        handed_over = self._has_input(tables.FORECAST_RESPONSES)
+        if not (options.services or handed_over):
+            raise JobError(f"{options.command} needs --services, or --inputs with responses.")
         if options.services:
-            services = Services(*options.services)
-            fetch(self._warehouse, self._location_list, services, options.forecast_days, now=options.as_of)
-            return self._warehouse.read(tables.FORECAST_RESPONSES), self._warehouse.read(tables.PRICE_RESPONSES)
-        open_runs(self._warehouse, self._inputs.runs)
-        return self._inputs.forecast_responses, self._inputs.price_responses
+            services, days = Services(*options.services), options.forecast_days
+            fetch(self._warehouse, self._location_list, services, days, now=options.as_of, rules=self._rules)
+        forecasts = self._warehouse.read(tables.FORECAST_RESPONSES)
+        if handed_over:
+            open_runs(self._warehouse, self._inputs.runs, self._inputs.price_responses)
+            forecasts = forecasts.union(self._inputs.forecast_responses)
+        return forecasts, self._warehouse.read(tables.PRICE_RESPONSES)
 
     def _gate(self, report: checks.CheckReport) -> None:
         self._show(report.results)
@@ -189,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
             continue
         name = method_name.replace("_", "-")
         command = commands.add_parser(name, help=method.__doc__, description=method.__doc__)
-        command.set_defaults(run=method)
+        command.set_defaults(run=method, rules=DEFAULT_RULES)
         _add_options(command, name)
     return parser
 
@@ -203,6 +220,7 @@ def _add_options(command: argparse.ArgumentParser, name: str) -> None:
         add("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     else:
         add("--warehouse", metavar="FOLDER", required=True, help="the warehouse, on shared storage")
+        add("--rules", type=_rules, metavar="JSON", help='other assumptions, such as {"equipment_kw": 12}')
     if name in ("query", "report"):
         add("--output", metavar="FOLDER", help="write each whole result to a new Parquet folder in here")
     if name == "report":
@@ -213,7 +231,7 @@ def _add_options(command: argparse.ArgumentParser, name: str) -> None:
         add("--jdbc-url", help="a database that holds the tables to take over")
         add("--jdbc-table", action="append", default=[], metavar="TABLE=NAME", help="a table's name there")
     if name == "follow":
-        add("stream", choices=list(STREAMS), help="the job to run")
+        add("stream", choices=list(streaming_jobs()), help="the job to run")
         add("--inbox", metavar="FOLDER", required=True, help="the folder in which its rows arrive")
         add("--every", metavar="INTERVAL", help="keep running at this interval, such as '1 hour'")
     if name in ("ingest", "run-all"):
@@ -225,6 +243,13 @@ def _add_options(command: argparse.ArgumentParser, name: str) -> None:
         add("--as-of", type=_instant, default=dt.datetime.now(dt.UTC), help="an ISO time to use as now")
 
 
+def _rules(text: str) -> Rules:
+    try:
+        return Rules(**json.loads(text))
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _instant(text: str) -> dt.datetime:
     moment = dt.datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=dt.UTC)

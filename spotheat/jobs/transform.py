@@ -65,22 +65,20 @@ def draft_marts(
 ) -> list[Draft]:
     """Write the ``targets`` for all runs or for some, and quarantine the priced rows they leave out.
 
-    For several targets, staging is joined to the dimension and gathered by run just once. Each hourly
-    table is then a plain projection of that, and the daily aggregate finds a day's hours side by side.
+    Staging is joined to the dimension and sorted by run just once. Each hourly table is then a plain
+    projection of that, and the daily aggregate finds a day's hours side by side.
     """
-    located = marts.located_hours(warehouse.read(tables.STAGING, run_ids), warehouse.read(tables.LOCATIONS))
-    is_shared = len(targets) > 1
+    staging, locations = warehouse.read(tables.STAGING, run_ids), warehouse.read(tables.LOCATIONS)
     with Folder.temporary(warehouse.spark, "transform") as scratch:
-        if is_shared:
-            located = materialized(located.orderBy(tables.HOUR_KEY), scratch.path("located"))
+        by_run = marts.located_hours(staging, locations).orderBy(tables.HOUR_KEY)
+        located = materialized(by_run, scratch.path("located"))
         rows = marts.from_located(located, rules)
-        rows[tables.UNSCORED_HOURS] = marts.unscorable_hours(located, list(targets) != [tables.FACT])
-
-        def write(table: Table) -> Draft:
-            clustered = is_shared and table is not tables.DAILY
-            return warehouse.replace(table, rows[table], run_ids, clustered=clustered)
-
-        writes = (partial(write, table) for table in (*targets, tables.UNSCORED_HOURS))
+        scores_hours = any(mart is not tables.FACT for mart in targets)
+        rows[tables.UNSCORED_HOURS] = marts.unscorable_hours(located, needs_temperature=scores_hours)
+        writes = (
+            partial(warehouse.replace, table, rows[table], run_ids, clustered=table is not tables.DAILY)
+            for table in (*targets, tables.UNSCORED_HOURS)
+        )
         return side_by_side(warehouse.spark, *writes)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotheat.functions.clock import DAY_SECONDS, date_at
+from spotheat.functions.clock import UTC, date_at, epoch_seconds
 from spotheat.functions.labels import ERROR, SUCCESS
 from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.operators import ledger
@@ -22,14 +22,16 @@ def has_valid_horizon() -> Column:
     return F.col("forecast_days").between(*HORIZON_DAYS)
 
 
-def with_price_window(runs: DataFrame) -> DataFrame:
-    """Add ``start_utc`` and ``end_utc``: the run's horizon, counted from UTC midnight of its start."""
-    start = F.unix_date(date_at("fetched_at")).cast("bigint") * DAY_SECONDS
-    end = start + F.col("forecast_days").cast("bigint") * DAY_SECONDS
-    return runs.withColumns({"start_utc": F.timestamp_seconds(start), "end_utc": F.timestamp_seconds(end)})
+def with_price_window(runs: DataFrame, zone: str = UTC) -> DataFrame:
+    """Add ``start_utc`` and ``end_utc``: the run's horizon in whole days of ``zone``, from the day of its start."""
+    first_day = date_at("fetched_at", zone)
+    days = {"start_utc": first_day, "end_utc": F.date_add(first_day, F.col("forecast_days"))}
+    return runs.withColumns(
+        {name: F.timestamp_seconds(epoch_seconds(day.cast("timestamp_ntz"), zone)) for name, day in days.items()}
+    )
 
 
-def fetch_requests(runs: DataFrame, locations: DataFrame) -> DataFrame:
+def fetch_requests(runs: DataFrame, locations: DataFrame, price_zone: str = UTC) -> DataFrame:
     """What each open run must fetch: its prices at position 0, then every active location in order.
 
     Locations are numbered once. The open runs, a handful of ledger rows, reach them as one array, so
@@ -44,9 +46,8 @@ def fetch_requests(runs: DataFrame, locations: DataFrame) -> DataFrame:
         .select("position", "location_id", "latitude", "longitude", F.inline("due_runs"))
         .withColumn("kind", F.lit("forecast"))
     )
-    prices = (
-        with_price_window(due.where(sites.exists()))
-        .withColumns({"position": F.lit(0).cast("bigint"), "kind": F.lit("price")})
+    prices = with_price_window(due.where(sites.exists()), price_zone).withColumns(
+        {"position": F.lit(0).cast("bigint"), "kind": F.lit("price")}
     )
     return prices.unionByName(forecasts, allowMissingColumns=True).select(
         "run_id",

@@ -8,6 +8,7 @@ import pytest
 
 from spotheat import cli, tables
 from spotheat.sources.services import Services
+from spotheat.streaming.ingest import LIVE_HOURS
 from tests.rows import (
     forecast,
     forecast_payload,
@@ -16,6 +17,7 @@ from tests.rows import (
     prices,
     reopened,
     run,
+    store,
     values,
     write_file,
     write_inputs,
@@ -60,6 +62,8 @@ def test_each_stage_runs_alone_on_what_the_others_wrote(command, inputs, savings
     assert savings() == [("old", 0.25), ("r1", 0.2)]
     assert command("correct", *inputs) == 0
     assert savings() == [("old", 0.25), ("r1", 2)]
+    assert command("transform", "--rules", '{"equipment_kw": 10}') == 0
+    assert savings() == [("old", 0.5), ("r1", 4)]
     assert [command("prune"), command("reset")] == [0, 0]
     assert savings() == []
 
@@ -89,10 +93,11 @@ def test_a_new_warehouse_fetches_and_reports_the_default_towns(spark, monkeypatc
         assert values(cards, "heating_hours", "rule_based_cost_eur") == [expected]
 
 
-def test_a_streaming_job_works_off_its_inbox(warehouse, command, tmp_path):
-    write_file(tmp_path / "inbox" / "1.parquet", tables.RUNS, [run(status="running")])
-    assert command("follow", "marts", "--inbox", str(tmp_path / "inbox")) == 0
-    assert values(reopened(warehouse).read(tables.RUNS), "run_id") == ["r1"]
+def test_a_streaming_job_works_off_its_inbox(warehouse, command, inputs, tmp_path):
+    store(warehouse, {tables.LOCATIONS: [location()]})
+    write_file(tmp_path / "inbox" / "1.parquet", tables.FORECAST_RESPONSES, [forecast(7, forecast_payload([2], [1]))])
+    assert command("follow", "responses", "--inbox", str(tmp_path / "inbox"), *inputs) == 0
+    assert values(reopened(warehouse).read(LIVE_HOURS), "response_id", "price_eur_mwh") == [(7, 100)]
 
 
 def test_a_query_is_written_whole(spark, inputs, tmp_path):
@@ -102,4 +107,4 @@ def test_a_query_is_written_whole(spark, inputs, tmp_path):
 
 def test_a_missing_option_is_explained(command, capsys):
     assert command("ingest") == 1
-    assert capsys.readouterr().err == "spotheat: ingest needs --inputs.\n"
+    assert capsys.readouterr().err == "spotheat: ingest needs --services, or --inputs with responses.\n"

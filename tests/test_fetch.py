@@ -7,9 +7,11 @@ import urllib.error
 import urllib.request
 import urllib.response
 from unittest.mock import Mock
+from urllib.parse import urlencode
 
 import pytest
 
+from spotheat import Rules
 from spotheat.errors import DataWarning, JobError, NoActiveLocations
 from spotheat.jobs.fetch import fetch, plan_requests
 from spotheat.sources.services import http_get
@@ -44,9 +46,14 @@ def test_forecasts_are_tried_three_times_and_every_answer_is_landed(warehouse, s
     )
 
 
-def test_prices_are_asked_for_once_from_utc_midnight(warehouse, sites):
-    window = "start=2026-01-15T00%3A00%3A00%2B00%3A00&end=2026-01-17T00%3A00%3A00%2B00%3A00"
-    fetch(warehouse, sites, stand_in_services({window: [(500, "try later")]}), now=utc(2))
+@pytest.mark.parametrize(
+    ("zone", "start", "end"),
+    [("Europe/Tallinn", "2026-01-15T22", "2026-01-17T22"), ("UTC", "2026-01-15T00", "2026-01-17T00")],
+)
+def test_prices_are_asked_for_once_and_for_the_forecasts_own_days(warehouse, sites, zone, start, end):
+    window = urlencode({"start": f"{start}:00:00+00:00", "end": f"{end}:00:00+00:00"})
+    services = stand_in_services({window: [(500, "try later")]})
+    fetch(warehouse, sites, services, now=utc(23), rules=Rules(time_zone=zone))
     assert values(warehouse.read(PRICE_RESPONSES), "http_status", "payload") == [(500, "try later")]
 
 
