@@ -39,14 +39,15 @@ class MartCounts:
 
 
 def transform(
-    warehouse: Warehouse, location_list: DataFrame, incremental: bool = False, rules: Rules = DEFAULT_RULES
+    warehouse: Warehouse, location_list: DataFrame | None, incremental: bool = False, rules: Rules = DEFAULT_RULES
 ) -> MartCounts:
-    """Sync the locations and rebuild the three marts from all staged runs, whatever their status.
+    """Sync the locations, given a list, and rebuild the three marts from all staged runs of any status.
 
     ``incremental`` rebuilds only the runs whose staging changed since the last transform, so its cost
     does not grow with the history. New or renamed locations and other rules then reach only those runs.
     """
-    sync_locations(warehouse, location_list)
+    if location_list is not None:
+        sync_locations(warehouse, location_list)
     built_at = warehouse.progress("transform")
     run_ids = warehouse.changed_since(tables.STAGING, built_at) if incremental and built_at > 0 else None
     warehouse.publish(*draft_marts(warehouse, run_ids, rules=rules), progress={"transform": warehouse.commit})

@@ -40,7 +40,7 @@ def refresh_new_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     built_at = warehouse.commit
     ingest(warehouse, inputs.location_list, inputs.forecast_responses, inputs.price_responses)
-    transform(warehouse, inputs.location_list, incremental=True)
+    transform(warehouse, location_list=None, incremental=True)
     return as_doubles(warehouse.read(tables.DAILY, warehouse.changed_since(tables.STAGING, built_at)))
 
 

@@ -86,14 +86,16 @@ class Warehouse:
         return {label: [self._path(table, name) for name in names] for label, names in stored.items()}
 
     def unused_folders(self, table: Table) -> list[str]:
-        """The table's version folders that hold no current rows.
+        """The table's folders that hold no current rows.
 
         They are left from earlier commits and stopped jobs, and may be removed while no job is running.
         """
-        if not self.folder.exists(_table_folder(table)):
-            return []
-        used = {_version(name) for names in self._tables.get(table.name, {}).values() for name in names}
-        return [self._path(table, name) for name in self.folder.children(_table_folder(table)) if name not in used]
+        root = _table_folder(table)
+        written = self.folder.children(root) if self.folder.exists(root) else []
+        if table.partitioning:
+            written = [f"{name}/{child}" for name in written for child in self.folder.children(f"{root}/{name}")]
+        used = {name for names in self._tables.get(table.name, {}).values() for name in names}
+        return [self._path(table, name) for name in written if name not in used]
 
     def outdated_partitions(self, table: Table) -> list[str]:
         """The partitions with files that lack one of the table's columns. One file per write is opened."""

@@ -47,10 +47,11 @@ def test_a_reader_keeps_its_rows_when_the_table_is_replaced(warehouse):
 
 def test_replacing_partitions_leaves_the_others_files_alone(warehouse):
     warehouse.publish(warehouse.replace(STAGING, staged("kept", "changed", "emptied")))
-    untouched = warehouse.folders(STAGING)["kept"]
+    before = warehouse.folders(STAGING)
     warehouse.publish(warehouse.replace(STAGING, staged("changed", temperature=0), ["changed", "emptied"]))
     assert values(warehouse.read(STAGING), "run_id", "temperature_c") == [("changed", 0), ("kept", 10)]
-    assert warehouse.folders(STAGING)["kept"] == untouched
+    assert warehouse.folders(STAGING)["kept"] == before["kept"]
+    assert warehouse.unused_folders(STAGING) == before["changed"] + before["emptied"]
 
 
 @pytest.mark.parametrize("run_id", ["", "007", "1e3", "2026-01-15", "a/b=c", "50% [x] {y}*", "it's", " "])
