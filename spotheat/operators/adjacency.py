@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotheat.operators.scaling import checkpointed
+from spotheat.operators.scaling import broadcast_if_small, checkpointed
 
 
 def adjacent_groups(
@@ -33,7 +33,8 @@ def adjacent_groups(
     groups = chained.groupBy("component").agg(
         F.min("least_id").alias("group_id"), F.sum("size").alias("group_size")
     )
-    return placed.join(chained.join(groups, "component"), "node").select("location_id", "group_id", "group_size")
+    grouped_cells = chained.join(broadcast_if_small(groups), "component")
+    return placed.join(grouped_cells, "node").select("location_id", "group_id", "group_size")
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotheat.operators.scaling import BROADCAST_ROWS, checkpointed
+from spotheat.operators.scaling import BROADCAST_ROWS, broadcast_if_small, checkpointed
 
 EARTH_RADIUS_M = 6_371_000
 STEPS_PER_DEGREE = 10_000
@@ -46,7 +46,7 @@ def nearest_locations(searchers: DataFrame, candidates: DataFrame) -> DataFrame:
         .groupBy(_POSITION)
         .agg(F.min(F.struct(distance, "nearest_location_id")).alias("nearest"))
     )
-    return searchers.join(nearest, _POSITION, "left").select(
+    return searchers.join(broadcast_if_small(nearest), _POSITION, "left").select(
         "location_id", "nearest.nearest_location_id", "nearest.distance_m"
     )
 

@@ -31,7 +31,8 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
     """Compute and count a join side; broadcast it up to ``max_rows``, else sort-merge it.
 
     Spark sizes an aggregate by its input. Left alone, it would shuffle all of staging before it
-    learns that the other side of the join came out tiny.
+    learns that the other side of the join came out tiny. A large side gains too: adaptive execution
+    splits a hot key only between two fresh shuffles, not where one side comes straight from an aggregate.
     """
     lookup = checkpointed(lookup)
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup.hint("merge")

@@ -2,7 +2,7 @@
 
 A view's list of locations is exploded and joined to the run's figures. Per-view windows hold no more
 than that one list times the days of the horizon. A location that very many views name makes a hot
-join key, which adaptive execution splits.
+join key, which ``broadcast_if_small`` takes care of.
 """
 
 from __future__ import annotations
@@ -22,10 +22,9 @@ from spotheat.tables import LOCATION_DAY
 
 def default_locations(views: DataFrame, offered: DataFrame, fallback_size: int = 5) -> DataFrame:
     """Each view's preferred locations that are on offer, in its order; else the first few on offer."""
-    offered = checkpointed(offered)
-    kept = _choices(views).join(offered, "location_id")
+    offered = broadcast_if_small(offered)
     position = F.row_number().over(Window.partitionBy("view_id").orderBy("list_index"))
-    preferred = kept.select("view_id", position.alias("position"), "location_id", "location_name")
+    preferred = _chosen(views, offered).select("view_id", position.alias("position"), "location_id", "location_name")
 
     in_order = F.struct(F.col("display_order").isNull(), "display_order", "location_name", "location_id")
     first_few = offered.orderBy(display_order()).limit(fallback_size).agg(F.sort_array(F.collect_list(in_order)))
@@ -43,8 +42,7 @@ def default_locations(views: DataFrame, offered: DataFrame, fallback_size: int =
 def available_dates(views: DataFrame, days: DataFrame) -> DataFrame:
     """The dates on which a view's locations have hours, marking the one that the view opens on."""
     dates = (
-        _choices(views)
-        .join(days, "location_id")
+        _chosen(views, broadcast_if_small(days.select(LOCATION_DAY)))
         .groupBy("view_id", "view_date", "forecast_date")
         .agg(F.count("*").alias("locations"))
     )
@@ -60,35 +58,26 @@ def available_dates(views: DataFrame, days: DataFrame) -> DataFrame:
 
 def daily_comparison(views: DataFrame, days: DataFrame) -> DataFrame:
     """Each view's locations on the date it shows, numbered by action hours, most first."""
+    figures = [*LOCATION_DAY, "action_hours", "rule_based_cost_eur", "continuous_cost_eur", "savings_eur"]
     by_need = Window.partitionBy("view_id").orderBy(F.desc("action_hours"), "location_id")
     return (
-        _choices(views)
-        .join(days, "location_id")
+        _chosen(views, broadcast_if_small(days.select(figures)))
         .withColumn("is_shown", _is_shown_date())
         .where("is_shown")
-        .select(
-            "view_id",
-            "location_id",
-            "forecast_date",
-            "action_hours",
-            "rule_based_cost_eur",
-            "continuous_cost_eur",
-            "savings_eur",
-            F.row_number().over(by_need).alias("position"),
-        )
+        .select("view_id", *figures, F.row_number().over(by_need).alias("position"))
     )
 
 
 def headline_cards(views: DataFrame, days: DataFrame) -> DataFrame:
     """The three cards at the top of each view, worded for its detail location and date."""
-    days = checkpointed(days)
+    days = broadcast_if_small(days)
     shown = _detail(views, days).join(days, LOCATION_DAY)
     return shown.select("view_id", "location_id", "forecast_date", F.inline(worded_cards()))
 
 
 def temperature_detail(views: DataFrame, hours: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The outside and inside temperatures of each view's detail location and date, with both limits."""
-    shown = checkpointed(_detail(views, hours.select(LOCATION_DAY).distinct()))
+    shown = checkpointed(_detail(views, broadcast_if_small(hours.select(LOCATION_DAY).distinct())))
     wanted = hours.join(shown.select(LOCATION_DAY).distinct(), LOCATION_DAY, "left_semi")
     series = broadcast_if_small(wanted.select(*LOCATION_DAY, "forecast_time", "temperature_c"))
     return shown.join(series, LOCATION_DAY).select(
@@ -117,10 +106,10 @@ def as_opened(
     return opened.join(shown, "view_id", "left").select("view_id", "run_id", "shown.*")
 
 
-def _choices(views: DataFrame) -> DataFrame:
-    """One row per view and distinct entry of its list. A repeated id keeps its first place."""
+def _chosen(views: DataFrame, by_location: DataFrame) -> DataFrame:
+    """Each view with the rows of the locations in its list. A repeated id keeps its first ``list_index``."""
     entry = F.posexplode(F.array_distinct("location_ids")).alias("list_index", "location_id")
-    return views.select("view_id", "view_date", "detail_location_id", entry)
+    return views.select("view_id", "view_date", "detail_location_id", entry).join(by_location, "location_id")
 
 
 def _detail(views: DataFrame, days: DataFrame) -> DataFrame:
@@ -130,8 +119,7 @@ def _detail(views: DataFrame, days: DataFrame) -> DataFrame:
     """
     is_other = ~F.col("location_id").eqNullSafe(F.col("detail_location_id"))
     return (
-        _choices(views)
-        .join(days, "location_id")
+        _chosen(views, days)
         .groupBy("view_id")
         .agg(
             F.min_by("location_id", F.struct(is_other, "list_index")).alias("location_id"),

@@ -51,6 +51,26 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark, max_rows, join):
     assert joined.count() == 10
 
 
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, cluster_like, settings):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.shuffle.partitions": 32,
+        }
+    )
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS filler")
+    sizes = rows.groupBy("key").count()
+
+    def is_split(lookup):
+        joined = rows.join(lookup, "key")
+        assert joined.toArrow().num_rows == 90_000
+        return "skew=true" in physical_plan(joined)
+
+    assert is_split(broadcast_if_small(sizes, max_rows=100))
+    assert not is_split(sizes)
+
+
 def session_on(master, folder):
     session = Mock()
     session.sparkContext.master = master
