@@ -29,16 +29,20 @@ def create_tables(warehouse: Warehouse) -> None:
     define_latest_views(warehouse)
 
 
-def take_over(warehouse: Warehouse, history: Mapping[Table, DataFrame]) -> None:
+def take_over(warehouse: Warehouse, history: Mapping[Table, DataFrame], clustered: bool = False) -> None:
     """Copy existing tables in unchanged. A table that already has rows is left as it is."""
-    _publish_all(warehouse, {table: rows for table, rows in history.items() if warehouse.read(table).isEmpty()})
+    wanted = {table: rows for table, rows in history.items() if warehouse.read(table).isEmpty()}
+    _publish_all(warehouse, wanted, clustered)
 
 
 def import_database(
     warehouse: Warehouse, database: Database, wanted: Sequence[Table] = (*HISTORY, *tables.MARTS)
 ) -> None:
-    """``take_over`` ledger, staging, dimension and marts from a relational database."""
-    take_over(warehouse, {table: database.read(warehouse.spark, table) for table in wanted})
+    """``take_over`` ledger, staging, dimension and marts from a relational database that nobody is writing to.
+
+    The database's slices are already even and gathered by run, so each is read once and written as it is.
+    """
+    take_over(warehouse, {table: database.read(warehouse.spark, table) for table in wanted}, clustered=True)
 
 
 def migrate(warehouse: Warehouse, table: Table) -> list[str]:
@@ -92,7 +96,7 @@ def inventory(warehouse: Warehouse, listed: Sequence[Table] = tables.CORE_TABLES
     return reduce(DataFrame.union, map(describe, listed))
 
 
-def _publish_all(warehouse: Warehouse, contents: Mapping[Table, DataFrame]) -> None:
+def _publish_all(warehouse: Warehouse, contents: Mapping[Table, DataFrame], clustered: bool = False) -> None:
     if contents:
-        writes = (partial(warehouse.replace, table, rows) for table, rows in contents.items())
+        writes = (partial(warehouse.replace, table, rows, clustered=clustered) for table, rows in contents.items())
         warehouse.publish(*side_by_side(warehouse.spark, *writes))

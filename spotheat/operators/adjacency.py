@@ -30,9 +30,7 @@ def adjacent_groups(
     cells = placed.groupBy("node").agg(F.min("location_id").alias("least_id"), F.count("*").alias("size"))
     chained = cells.join(components(_touching_cells(placed, latitude_reach, longitude_reach)), "node", "left")
     chained = checkpointed(chained.withColumn("component", F.coalesce("component", "node")))
-    groups = chained.groupBy("component").agg(
-        F.min("least_id").alias("group_id"), F.sum("size").alias("group_size")
-    )
+    groups = chained.groupBy("component").agg(F.min("least_id").alias("group_id"), F.sum("size").alias("group_size"))
     grouped_cells = chained.join(broadcast_if_small(groups), "component")
     return placed.join(grouped_cells, "node").select("location_id", "group_id", "group_size")
 

@@ -84,9 +84,7 @@ def quality_by_run(
     )
 
 
-def flagged_hours(
-    staging: DataFrame, runs: DataFrame, locations: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def flagged_hours(staging: DataFrame, runs: DataFrame, locations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every staged row that something is wrong with, whole, with all its ``reasons``.
 
     ``blocks_scoring`` marks the priced rows that the hourly mart has to leave out.
@@ -211,9 +209,7 @@ def attribute_history(staging: DataFrame, runs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("runs"), F.min("fetched_at").alias("valid_from"))
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy("location_id").orderBy("version"))
-    return versions.select(
-        "location_id", "version", "values.*", "runs", "valid_from", valid_to.alias("valid_to")
-    )
+    return versions.select("location_id", "version", "values.*", "runs", "valid_from", valid_to.alias("valid_to"))
 
 
 def peer_outliers(

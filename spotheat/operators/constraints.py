@@ -40,19 +40,15 @@ def violations(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame] |
     return reduce(DataFrame.union, counts)
 
 
-def require_constraints(
-    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame] | None = None
-) -> None:
+def require_constraints(rows: DataFrame, table: Table) -> None:
     """Raise ``ConstraintError``, naming every broken rule, unless ``rows`` may be stored in ``table``."""
-    broken = violations(rows, table, parents).where(F.col("failed_rows") > 0).collect()
+    broken = violations(rows, table).where(F.col("failed_rows") > 0).collect()
     if broken:
         details = ", ".join(f"{name} ({count})" for name, count in sorted(broken))
         raise ConstraintError(f"{table.name} refused: {details}")
 
 
-def batch_violations(
-    batch: DataFrame, staging: DataFrame, runs: DataFrame, locations: DataFrame
-) -> DataFrame:
+def batch_violations(batch: DataFrame, staging: DataFrame, runs: DataFrame, locations: DataFrame) -> DataFrame:
     """How a batch of hours breaks the rules of staging and of the marts that are built from it."""
     parents = {"known_run": runs.select("run_id"), "known_location": locations.select("location_id")}
     unscorable = F.col("price_eur_mwh").isNotNull() & F.col("temperature_c").isNull()

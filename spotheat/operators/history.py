@@ -172,9 +172,7 @@ def drift_by_lead(revised: DataFrame, band_hours: int = 6, rules: Rules = DEFAUL
 
 def plan_review(staging: DataFrame, runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per location-day, how the last plan made before the day began compares with the final forecast."""
-    order = ledger.run_order(ledger.successful(runs)).withColumn(
-        "run_date", date_at("run_fetched_at", rules.time_zone)
-    )
+    order = ledger.run_order(ledger.successful(runs)).withColumn("run_date", date_at("run_fetched_at", rules.time_zone))
     newest = {
         "final": F.col("run_order"),
         "planned": F.when(F.col("run_date") < F.col("forecast_date"), F.col("run_order")),

@@ -135,9 +135,7 @@ def _learn_price(training: DataFrame) -> Column:
     return _fit(LinearRegression(regParam=1e-2, solver="normal"), summary, features)
 
 
-def _fit(
-    estimator: LinearRegression | LogisticRegression, summary: DataFrame, features: Sequence[Column]
-) -> Column:
+def _fit(estimator: LinearRegression | LogisticRegression, summary: DataFrame, features: Sequence[Column]) -> Column:
     """Fit ``label`` with ``weight`` and return the linear predictor as a column; null with nothing to fit.
 
     As a plain expression the model runs inside Spark's generated code when it is applied.

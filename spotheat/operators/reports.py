@@ -35,9 +35,7 @@ DAILY_FEED_COLUMNS = [
 ]
 
 
-def selection(
-    rows: DataFrame, location_ids: Collection[str] | None = None, date: dt.date | None = None
-) -> DataFrame:
+def selection(rows: DataFrame, location_ids: Collection[str] | None = None, date: dt.date | None = None) -> DataFrame:
     """Narrow hours or days to one user's choice. An empty choice of locations shows nothing."""
     if location_ids is not None:
         rows = rows.where(F.col("location_id").isin(list(location_ids)))
@@ -164,9 +162,7 @@ def price_comparison(days: DataFrame) -> DataFrame:
     action_leads = _action_price() >= _day_price()
 
     def bar(kind: str, price: Column, position: Column) -> Column:
-        return F.struct(
-            F.lit(kind).alias("kind"), price.cast("double").alias("eur_kwh"), position.alias("position")
-        )
+        return F.struct(F.lit(kind).alias("kind"), price.cast("double").alias("eur_kwh"), position.alias("position"))
 
     bars = F.array(
         bar(labels.ACTION_HOURS_PRICE, _action_price(), F.when(action_leads, 1).otherwise(2)),
@@ -211,9 +207,7 @@ def savings_ranking(days: DataFrame) -> DataFrame:
 def active_locations(locations: DataFrame) -> DataFrame:
     """The locations in service, numbered in display order."""
     shown = ["location_id", "location_name", "county", "latitude", "longitude"]
-    return with_position(active(locations).select(*shown, "display_order"), display_order()).select(
-        "position", *shown
-    )
+    return with_position(active(locations).select(*shown, "display_order"), display_order()).select("position", *shown)
 
 
 def status_report(runs: DataFrame, locations: DataFrame, check_results: DataFrame) -> DataFrame:

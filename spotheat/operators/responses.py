@@ -43,9 +43,7 @@ def validate_forecasts(responses: DataFrame) -> DataFrame:
             {
                 "time_texts": hourly["time"].try_cast("array<string>"),
                 "temperature_texts": hourly["temperature_2m"].try_cast("array<string>"),
-                "absent": names_that_apply(
-                    {key: hourly[key].isNull() for key in ("time", "temperature_2m")}, ", "
-                ),
+                "absent": names_that_apply({key: hourly[key].isNull() for key in ("time", "temperature_2m")}, ", "),
             }
         )
     )

@@ -34,9 +34,7 @@ def default_locations(views: DataFrame, offered: DataFrame, fallback_size: int =
         .select("view_id", F.posexplode("first_few").alias("index", "option"))
         .select("view_id", (F.col("index") + 1).alias("position"), "option.location_id", "option.location_name")
     )
-    return preferred.withColumn("is_fallback", F.lit(False)).union(
-        fallback.withColumn("is_fallback", F.lit(True))
-    )
+    return preferred.withColumn("is_fallback", F.lit(False)).union(fallback.withColumn("is_fallback", F.lit(True)))
 
 
 def available_dates(views: DataFrame, days: DataFrame) -> DataFrame:

@@ -53,9 +53,7 @@ class Warehouse:
     to such a table takes all of them over, which saves copying it beforehand.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, initial: Mapping[Table, DataFrame] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, initial: Mapping[Table, DataFrame] | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.commit = 0
@@ -140,8 +138,9 @@ class Warehouse:
     ) -> Draft:
         """Write ``rows`` in place of the whole table, or of the given partitions.
 
-        A partition that gets no rows ends up empty. ``clustered`` promises that the rows already lie
-        together by partition, which saves their shuffle.
+        A given partition that gets no rows ends up empty, and rows of other partitions are added to
+        theirs. ``clustered`` promises that the rows already lie together by partition, which saves their
+        shuffle.
         """
         before = self._tables.get(table.name)
         after: Partitions = {}
