@@ -52,11 +52,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         unfinished = f"{name}.{uuid.uuid4().hex}.tmp"
         stream = self._storage.create(self._locate(unfinished), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(unfinished, name)
