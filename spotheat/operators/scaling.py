@@ -6,18 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spotheat.session import scratch_folder, shared_folder
 
-# About 100 MB for the narrow lookup rows that this package broadcasts.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    # Without fresh column identities, Spark can fail to join a checkpoint to the table it came from.
-    return rows.toDF(*rows.columns).checkpoint()
+    # A generator gives fresh columns with no inferred constraints. Spark can otherwise fail to join a
+    # checkpoint to the table it came from, or to put the checkpoint of a union into another union.
+    return rows.select(F.inline(F.array(F.struct("*")))).checkpoint()
 
 
 def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -27,15 +29,25 @@ def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute and count a join side; broadcast it up to ``max_rows``, else sort-merge it.
+def fits_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure computed rows: eight bytes for each value, and the length of those that vary in size."""
+    varying = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+    texts = [F.col(field.name).cast("string") for field in rows.schema if isinstance(field.dataType, varying)]
+    count, size = rows.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts)))).first()
+    return count <= max_rows and (size or 0) + 8 * len(rows.columns) * count <= max_bytes
+
+
+def broadcast_if_small(
+    lookup: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Compute and measure a join side; broadcast it within both bounds, else sort-merge it.
 
     Spark sizes an aggregate by its input. Left alone, it would shuffle all of staging before it
     learns that the other side of the join came out tiny. A large side gains too: adaptive execution
     splits a hot key only between two fresh shuffles, not where one side comes straight from an aggregate.
     """
     lookup = checkpointed(lookup)
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup.hint("merge")
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_rows, max_bytes) else lookup.hint("merge")
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:

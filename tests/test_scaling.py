@@ -89,3 +89,8 @@ def test_only_a_single_machine_may_do_without_one():
     assert Path(shared_folder(session_on("local[2]", None))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_on("yarn", None))
+
+
+def test_few_rows_are_not_broadcast_if_they_are_long(spark):
+    lookup = spark.range(10).withColumn("name", F.repeat(F.lit("x"), 1000))
+    assert "SortMergeJoin" in physical_plan(spark.range(100).join(broadcast_if_small(lookup, max_bytes=10_000), "id"))
