@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spotheat import tables
@@ -18,6 +19,7 @@ from spotheat.errors import JobError
 from spotheat.functions.money import as_doubles
 from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.jobs import checks, corrections, upkeep
+from spotheat.jobs.archive import prune_staging
 from spotheat.jobs.fetch import fetch
 from spotheat.jobs.ingest import ingest, open_runs
 from spotheat.jobs.refresh import refresh
@@ -77,20 +79,20 @@ class Commands:
         ingest(self._warehouse, self._location_list, *self._responses(), rules=self._rules)
 
     def transform(self) -> None:
-        """Rebuild the three marts from staging."""
-        transform(self._warehouse, self._location_list, self._options.incremental, self._rules)
+        """Bring the three marts up to date with staging and the locations."""
+        transform(self._warehouse, self._location_list, not self._options.full, self._rules)
 
     def test(self) -> None:
         """Store the data checks' results, then fail if any check failed."""
         self._gate(checks.run_checks(self._warehouse, self._options.as_of, self._rules))
 
     def check(self) -> None:
-        """Show the newest runs, the active locations and the stored check results."""
+        """Show the newest runs, all active locations and the stored check results, or write them to --output."""
         report = checks.status(self._warehouse)
         details = {"runs": ["fetched_at", "note"], "locations": ["note", "latitude", "longitude"], "checks": ["amount"]}
         for section, columns in details.items():
-            print(section)
-            self._show(report.where(report.section == section).orderBy("position").select("item", "label", *columns))
+            lines = report.where(report.section == section).orderBy("position")
+            self._deliver(section, lines.select("position", "item", "label", *columns))
 
     def reset(self) -> None:
         """Empty every table but the location dimension."""
@@ -98,7 +100,7 @@ class Commands:
 
     def run_all(self) -> None:
         """Ingest, transform and test."""
-        now, incremental = self._options.as_of, self._options.incremental
+        now, incremental = self._options.as_of, not self._options.full
         self._gate(refresh(self._warehouse, self._location_list, *self._responses(), now, incremental, self._rules))
 
     def report(self) -> None:
@@ -112,14 +114,18 @@ class Commands:
             self._deliver(name, as_doubles(panel))
 
     def correct(self) -> None:
-        """Merge the re-fetched hours in --inputs into staging and the marts."""
-        corrections.merge_corrections(self._warehouse, self._inputs.corrections)
-        changes = corrections.refresh_changed_days(self._warehouse, self._inputs.corrections, rules=self._rules)
+        """Merge the re-fetched hours in --inputs into staging, the archive and the marts."""
+        changes = corrections.correct(self._warehouse, self._inputs.corrections, self._rules)
         self._show(changes.groupBy("outcome").count())
 
     def prune(self) -> None:
         """Move superseded runs from staging to the archive."""
-        self._show(upkeep.prune_staging(self._warehouse).groupBy("decision").count())
+        self._show(prune_staging(self._warehouse).groupBy("decision").count())
+
+    def unused(self) -> None:
+        """List the folders that no retained commit needs. They may be removed while no job is running."""
+        for folder in self._warehouse.unused_folders(retain=self._options.retain):
+            print(folder)
 
     def follow(self) -> None:
         """Run a streaming job on the Parquet files that arrive in --inbox."""
@@ -136,7 +142,7 @@ class Commands:
 
     @cached_property
     def _warehouse(self) -> Warehouse:
-        return Warehouse(self._spark, self._options.warehouse)
+        return Warehouse(self._spark, self._options.warehouse, buckets=self._options.buckets)
 
     @property
     def _inputs(self) -> Inputs:
@@ -156,10 +162,10 @@ class Commands:
         return bool(self._options.inputs) and self._inputs.has(table)
 
     def _responses(self) -> tuple[DataFrame, DataFrame]:
-        """Forecast and price responses: those fetched into the warehouse and those handed over in --inputs."""
+        """Forecast and price responses: those landed in the warehouse and those handed over in --inputs."""
         options = self._options
         handed_over = self._has_input(tables.FORECAST_RESPONSES)
-        if not (options.services or handed_over):
+        if not (options.services or handed_over or self._warehouse.has(tables.FORECAST_RESPONSES)):
             raise JobError(f"{options.command} needs --services, or --inputs with responses.")
         if options.services:
             services, days = Services(*options.services), options.forecast_days
@@ -182,7 +188,13 @@ class Commands:
             self._show(rows)
 
     def _show(self, rows: DataFrame) -> None:
-        rows.show(self._options.rows, truncate=80)
+        """Print --rows rows as a table, or all of them line by line. No text is cut."""
+        if self._options.rows is not None:
+            rows.show(self._options.rows, truncate=False)
+            return
+        print(*rows.columns, sep="\t")
+        for row in rows.select([F.col(name).cast("string") for name in rows.columns]).fillna("").toLocalIterator():
+            print(*row, sep="\t")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -215,13 +227,17 @@ def _add_options(command: argparse.ArgumentParser, name: str) -> None:
     add = command.add_argument
     add("--inputs", metavar="FOLDER", help="a folder of <table>.parquet inputs")
     add("--master", help="the Spark master, if not set by spark-submit")
-    add("--rows", type=int, default=50, help="how many rows to print (default: %(default)s)")
+    preview = 50 if name in ("query", "report") else None
+    add("--rows", type=int, default=preview, help=f"how many rows to print (default: {preview or 'all'})")
     if name == "query":
         add("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     else:
         add("--warehouse", metavar="FOLDER", required=True, help="the warehouse, on shared storage")
         add("--rules", type=_rules, metavar="JSON", help='other assumptions, such as {"equipment_kw": 12}')
-    if name in ("query", "report"):
+        add("--buckets", type=int, help="for a new warehouse, into how many parts locations are divided")
+    if name == "unused":
+        add("--retain", type=int, default=1, help="how many of the last commits stay readable (default: %(default)s)")
+    if name in ("query", "report", "check"):
         add("--output", metavar="FOLDER", help="write each whole result to a new Parquet folder in here")
     if name == "report":
         add("--locations", nargs="+", metavar="ID", help="the locations to compare (default: all)")
@@ -238,7 +254,8 @@ def _add_options(command: argparse.ArgumentParser, name: str) -> None:
         add("--services", nargs=2, metavar=("FORECAST_URL", "PRICE_URL"), help="open and fetch a new run")
         add("--forecast-days", type=int, default=2, help="the new run's horizon (default: %(default)s)")
     if name in ("transform", "run-all"):
-        add("--incremental", action="store_true", help="rebuild only the runs whose staging changed")
+        add("--full", action="store_true", help="rebuild all runs, not just those that are out of date")
+        add("--incremental", dest="full", action="store_false", default=False, help="the opposite, and the default")
     if name in ("ingest", "run-all", "test"):
         add("--as-of", type=_instant, default=dt.datetime.now(dt.UTC), help="an ISO time to use as now")
 

@@ -33,6 +33,8 @@ NO_NEED = "Vajadus puudub"
 HOURS_CARD, HOURS_NOTE = "Tegevustunnid", "Küte %d h, ventilatsioon %d h"
 PRICE_CARD, PRICE_NOTE = "Reeglipõhine keskmine elektrihind", "Päeva keskmine %s"
 COST_CARD, COST_NOTE = "Päevane kulu", "Pidev %s, sääst %s"
+CHECKS = "Andmekvaliteedi kontrollid"
+CHECKS_WITH_PROBLEMS = "Andmekvaliteedi kontrollid (%d probleemset testi)"
 DEFAULT_COUNTRY, UNKNOWN_COUNTY, DEFAULT_LOCATION_TYPE = "Eesti", "Täpsustamata", "asula"
 WEEKDAY_LETTERS = ["E", "T", "K", "N", "R", "L", "P"]
 

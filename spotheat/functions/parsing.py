@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+# A longer exponent could make the cast build a number with billions of digits.
 _DECIMAL_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\z"
 _CLOCK_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d)?\z"
 
@@ -24,6 +26,11 @@ def is_json(text: Column) -> Column:
     return F.coalesce(complete & (F.json_array_length(as_element) == 1), F.lit(False))
 
 
+def is_number(text: Column) -> Column:
+    """Whether ``text`` is a decimal number of any size; never null."""
+    return F.coalesce(text.rlike(_NUMBER), F.lit(False))
+
+
 def parse_decimal(text: Column, decimal_type: DecimalType) -> Column:
     """A number as written, brought to the type's scale with halves away from zero.
 

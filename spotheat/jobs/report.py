@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spotheat import tables
-from spotheat.errors import JobError
+from spotheat.errors import DataWarning, JobError
 from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.jobs.transform import latest_run_ids
-from spotheat.operators import marts, reports, scenarios
+from spotheat.operators import marts, reports, scenarios, views
 from spotheat.operators.scaling import checkpointed
+from spotheat.session import side_by_side
 from spotheat.sources.warehouse import Warehouse
 
 
@@ -28,8 +32,8 @@ def report_panels(
     All panels come from the same hours of the latest run, so they agree with one another. With
     ``what_if`` plans they show that schedule and the tariff instead; nothing is stored either way.
     """
-    locations = warehouse.read(tables.LOCATIONS)
-    hours = warehouse.read(tables.HOURLY, latest_run_ids(warehouse.read(tables.RUNS)))
+    runs, locations, checks = map(warehouse.read, (tables.RUNS, tables.LOCATIONS, tables.CHECK_RESULTS))
+    hours = warehouse.read(tables.HOURLY, latest_run_ids(runs))
     if hours.isEmpty():
         raise JobError("The latest successful run has no hourly decisions. Run ingest and transform first.")
     hours = reports.selection(hours, location_ids, date)
@@ -38,10 +42,49 @@ def report_panels(
     daily = marts.location_days if what_if is None else scenarios.scenario_days
     days = checkpointed(daily(hours, locations, rules))
     return {
+        "run": reports.run_caption(runs, checks),
         "cards": reports.kpi_cards(days),
         "action_hours": reports.action_hours_long(days),
         "prices": reports.price_comparison(days),
         "costs": reports.cost_breakdown(days),
         "ranking": reports.savings_ranking(days),
         "hours": reports.hourly_feed(hours, locations, rules),
+        "checks": checks.orderBy("test_name"),
     }
+
+
+def publish_pages(warehouse: Warehouse, logged_views: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+    """Replace the published report with a page for every view, all from the warehouse's current commit.
+
+    Failed checks are shown and withhold nothing. If the latest run has no usable hours, the pages have
+    only their headers and the caller gets a ``DataWarning``.
+    """
+    runs, locations, checks = map(warehouse.read, (tables.RUNS, tables.LOCATIONS, tables.CHECK_RESULTS))
+    hours = warehouse.read(tables.HOURLY, latest_run_ids(runs))
+    if hours.isEmpty():
+        warnings.warn("The latest successful run has no usable hours.", DataWarning, stacklevel=2)
+    days = checkpointed(marts.location_days(hours, locations, rules))
+    caption = checkpointed(reports.run_caption(runs, checks)).select(F.struct("*")).scalar()
+    pages = {
+        tables.PAGE_HEADERS: views.captions(logged_views, days).withColumn("run", caption).select("*", "run.*"),
+        tables.PAGE_CARDS: views.headline_cards(logged_views, days),
+        tables.PAGE_COMPARISON: views.daily_comparison(logged_views, days),
+        tables.PAGE_DETAIL: views.temperature_detail(logged_views, hours, rules),
+        tables.PAGE_CHECKS: checks,
+    }
+    writes = (partial(warehouse.replace, table, rows) for table, rows in pages.items())
+    warehouse.publish(*side_by_side(warehouse.spark, *writes))
+
+
+def published_headers(warehouse: Warehouse) -> DataFrame:
+    """The header of every published page, with the number of rows in each of its panels."""
+    panels = {
+        "card_rows": tables.PAGE_CARDS,
+        "comparison_rows": tables.PAGE_COMPARISON,
+        "detail_rows": tables.PAGE_DETAIL,
+    }
+    headers = warehouse.read(tables.PAGE_HEADERS)
+    for name, panel in panels.items():
+        sizes = warehouse.read(panel).groupBy("view_id").agg(F.count("*").cast("int").alias(name))
+        headers = headers.join(sizes, "view_id", "left")
+    return headers.fillna(0, list(panels)).select(*tables.PAGE_HEADERS.columns[:-1], *panels, "quality_label")

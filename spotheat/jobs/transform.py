@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 
 from spotheat import tables
 from spotheat.functions.rules import DEFAULT_RULES, Rules
+from spotheat.jobs import archive
 from spotheat.jobs.locations import sync_locations
 from spotheat.operators import ledger, marts
-from spotheat.operators.scaling import materialized
+from spotheat.operators.scaling import broadcast_if_small, fits_broadcast
 from spotheat.session import side_by_side
-from spotheat.sources.files import Folder
 from spotheat.sources.warehouse import Draft, Warehouse, partitions_of
 from spotheat.tables import Table
 
@@ -41,19 +42,25 @@ class MartCounts:
 def transform(
     warehouse: Warehouse, location_list: DataFrame | None, incremental: bool = False, rules: Rules = DEFAULT_RULES
 ) -> MartCounts:
-    """Sync the locations, given a list, and rebuild the three marts from all staged runs of any status.
+    """Sync the locations, given a list, and rebuild the three marts from all runs, staged or archived.
 
-    ``incremental`` rebuilds only the runs whose staging changed since the last transform, so its cost
-    does not grow with the history. New or renamed locations and other rules then reach only those runs.
+    ``incremental`` gives the same marts but rebuilds only the runs whose hours changed since the last
+    transform, or that hold a location which was added or renamed. Other ``rules`` rebuild everything.
     """
     if location_list is not None:
         sync_locations(warehouse, location_list)
-    built_at = warehouse.progress("transform")
-    run_ids = warehouse.changed_since(tables.STAGING, built_at) if incremental and built_at > 0 else None
-    warehouse.publish(*draft_marts(warehouse, run_ids, rules=rules), progress={"transform": warehouse.commit})
-    latest = define_latest_views(warehouse)
-    in_latest = F.col("run_id").isin(latest)
-    counts = MartCounts(*warehouse.read(tables.DAILY).agg(F.count("*"), F.count_if(in_latest)).first())
+    progress = {"transform": warehouse.commit, "transform rules": zlib.crc32(repr(rules).encode())}
+    follows_on = incremental and warehouse.progress("transform rules") == progress["transform rules"]
+    drafts, names = side_by_side(
+        warehouse.spark,
+        lambda: draft_marts(warehouse, _outdated_runs(warehouse) if follows_on else None, rules=rules),
+        lambda: warehouse.replace(tables.BUILT_LOCATIONS, warehouse.read(tables.LOCATIONS), clustered=True),
+    )
+    warehouse.publish(*drafts, names, progress=progress)
+    define_latest_views(warehouse)
+    in_latest = ledger.is_run(ledger.latest_run(warehouse.read(tables.RUNS)))
+    daily = warehouse.read(tables.DAILY).select(in_latest.alias("in_latest"))
+    counts = MartCounts(*daily.agg(F.count("*"), F.count_if("in_latest")).first())
     log.info("Daily mart: %d rows, %d of the latest run.", counts.daily_rows, counts.latest_daily_rows)
     return counts
 
@@ -66,21 +73,27 @@ def draft_marts(
 ) -> list[Draft]:
     """Write the ``targets`` for all runs or for some, and quarantine the priced rows they leave out.
 
-    Staging is joined to the dimension and sorted by run just once. Each hourly table is then a plain
-    projection of that, and the daily aggregate finds a day's hours side by side.
+    Stored staging lies by run already, so the hourly tables are projections of its scan and only the
+    daily aggregate's partial sums are shuffled. Hours from a flat input or from the archive are first
+    gathered by run, as all hours are after a join with a dimension that is too large to broadcast.
     """
-    staging, locations = warehouse.read(tables.STAGING, run_ids), warehouse.read(tables.LOCATIONS)
-    with Folder.temporary(warehouse.spark, "transform") as scratch:
-        by_run = marts.located_hours(staging, locations).orderBy(tables.HOUR_KEY)
-        located = materialized(by_run, scratch.path("located"))
-        rows = marts.from_located(located, rules)
-        scores_hours = any(mart is not tables.FACT for mart in targets)
-        rows[tables.UNSCORED_HOURS] = marts.unscorable_hours(located, needs_temperature=scores_hours)
-        writes = (
-            partial(warehouse.replace, table, rows[table], run_ids, clustered=table is not tables.DAILY)
-            for table in (*targets, tables.UNSCORED_HOURS)
-        )
-        return side_by_side(warehouse.spark, *writes)
+    names = warehouse.read(tables.LOCATIONS).select(tables.BUILT_LOCATIONS.columns)
+    is_broadcast = fits_broadcast(names)
+
+    def located_by_run(hours: DataFrame, lies_by_run: bool) -> DataFrame:
+        joined = marts.located_hours(hours.select(tables.STAGING.columns), F.broadcast(names) if is_broadcast else names)
+        return joined if lies_by_run and is_broadcast else warehouse.gathered(tables.STAGING, joined)
+
+    staged = located_by_run(warehouse.read(tables.STAGING, run_ids), warehouse.has(tables.STAGING))
+    located = staged.union(located_by_run(archive.archived_hours(warehouse, run_ids), lies_by_run=False))
+    rows = marts.from_located(located, rules)
+    scores_hours = any(mart is not tables.FACT for mart in targets)
+    rows[tables.UNSCORED_HOURS] = marts.unscorable_hours(located, needs_temperature=scores_hours)
+    writes = (
+        partial(warehouse.replace, table, rows[table], run_ids, clustered=table is not tables.DAILY)
+        for table in (*targets, tables.UNSCORED_HOURS)
+    )
+    return side_by_side(warehouse.spark, *writes)
 
 
 def latest_run_ids(runs: DataFrame) -> list[str]:
@@ -88,11 +101,32 @@ def latest_run_ids(runs: DataFrame) -> list[str]:
     return partitions_of(tables.STAGING, ledger.latest_run(runs))
 
 
-def define_latest_views(warehouse: Warehouse) -> list[str]:
-    """Point the session's four ``latest_*`` SQL views at the latest run, and return its partition."""
-    runs = warehouse.read(tables.RUNS)
-    ledger.latest_run(runs).createOrReplaceTempView(LATEST_RUN_VIEW)
-    latest = latest_run_ids(runs)
-    for mart, view in LATEST_VIEWS.items():
-        warehouse.read(mart, latest).createOrReplaceTempView(view)
-    return latest
+def define_latest_views(warehouse: Warehouse, prefix: str = "") -> None:
+    """Point the session's four ``latest_*`` SQL views at the latest run, now and whenever that changes.
+
+    They follow all that is published through this ``warehouse`` object. To see the work of another
+    process, refresh it and call this again. A ``prefix`` tells the views of several warehouses apart.
+    """
+
+    def define(changed: set[str]) -> None:
+        if changed & {table.name for table in (tables.RUNS, *tables.MARTS)}:
+            runs = warehouse.read(tables.RUNS)
+            ledger.latest_run(runs).createOrReplaceTempView(prefix + LATEST_RUN_VIEW)
+            latest = latest_run_ids(runs)
+            for mart, view in LATEST_VIEWS.items():
+                warehouse.read(mart, latest).createOrReplaceTempView(prefix + view)
+
+    define({tables.RUNS.name})
+    warehouse.listeners[prefix + LATEST_RUN_VIEW] = define
+
+
+def _outdated_runs(warehouse: Warehouse) -> list[str]:
+    built_at = warehouse.progress("transform")
+    outdated = {*warehouse.changed_since(tables.STAGING, built_at), *archive.changed_in_archive(warehouse, built_at)}
+    then = warehouse.read(tables.BUILT_LOCATIONS)
+    both = then.union(warehouse.read(tables.LOCATIONS).select(then.columns))
+    changed = broadcast_if_small(both.groupBy(then.columns).count().where("count = 1").select("location_id"))
+    if not changed.isEmpty():
+        for hours in map(warehouse.read, (tables.STAGING, tables.ARCHIVE)):
+            outdated.update(partitions_of(tables.STAGING, hours.join(changed, "location_id", "left_semi")))
+    return sorted(outdated)

@@ -1,4 +1,4 @@
-"""Looking after the warehouse itself: creating, filling, migrating, pruning and resetting it."""
+"""Looking after the warehouse itself: creating, filling, migrating, tidying and resetting it."""
 
 from __future__ import annotations
 
@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from spotheat import tables
 from spotheat.jobs.locations import sync_locations
 from spotheat.jobs.transform import define_latest_views
-from spotheat.operators import ledger
-from spotheat.operators.scaling import checkpointed
+from spotheat.operators.constraints import require_constraints
 from spotheat.session import side_by_side
 from spotheat.sources.database import Database
-from spotheat.sources.layout import empty
-from spotheat.sources.warehouse import Warehouse, partitions_of
+from spotheat.sources.warehouse import Warehouse
 from spotheat.tables import Table
 
 HISTORY = (tables.RUNS, tables.STAGING, tables.LOCATIONS)
@@ -25,24 +23,32 @@ HISTORY = (tables.RUNS, tables.STAGING, tables.LOCATIONS)
 def create_tables(warehouse: Warehouse) -> None:
     """Create whichever of the seven tables are missing, and define the latest-run views."""
     missing = [table for table in tables.CORE_TABLES if not warehouse.has(table)]
-    _publish_all(warehouse, {table: warehouse.read(table) for table in missing})
+    warehouse.publish(*_draft_all(warehouse, {table: warehouse.read(table) for table in missing}))
     define_latest_views(warehouse)
 
 
-def take_over(warehouse: Warehouse, history: Mapping[Table, DataFrame], clustered: bool = False) -> None:
-    """Copy existing tables in unchanged. A table that already has rows is left as it is."""
+def take_over(warehouse: Warehouse, history: Mapping[Table, DataFrame]) -> None:
+    """Copy existing tables in unchanged. A table that already has rows is left as it is.
+
+    If any table repeats a key or lacks a required value, nothing is written. References may dangle.
+    """
     wanted = {table: rows for table, rows in history.items() if warehouse.read(table).isEmpty()}
-    _publish_all(warehouse, wanted, clustered)
+    _require_constraints(warehouse, wanted)
+    warehouse.publish(*_draft_all(warehouse, wanted))
 
 
 def import_database(
     warehouse: Warehouse, database: Database, wanted: Sequence[Table] = (*HISTORY, *tables.MARTS)
 ) -> None:
-    """``take_over`` ledger, staging, dimension and marts from a relational database that nobody is writing to.
+    """Take over ledger, staging, dimension and marts from a relational database that nobody is writing to.
 
-    The database's slices are already even and gathered by run, so each is read once and written as it is.
+    The database's slices are already even and gathered by run, so each is read once and written as it
+    is. Keys are then checked on the copies, before these are published.
     """
-    take_over(warehouse, {table: database.read(warehouse.spark, table) for table in wanted}, clustered=True)
+    missing = [table for table in wanted if warehouse.read(table).isEmpty()]
+    drafts = _draft_all(warehouse, {table: database.read(warehouse.spark, table) for table in missing}, clustered=True)
+    _require_constraints(warehouse, {table: warehouse.preview(*drafts).read(table) for table in missing})
+    warehouse.publish(*drafts)
 
 
 def migrate(warehouse: Warehouse, table: Table) -> list[str]:
@@ -57,22 +63,18 @@ def migrate(warehouse: Warehouse, table: Table) -> list[str]:
     return outdated
 
 
-def prune_staging(warehouse: Warehouse) -> DataFrame:
-    """Move superseded runs from staging to the monthly archive, and return the decision for each run.
+def reclaim_space(warehouse: Warehouse, listed: Sequence[Table], retain: int = 1) -> DataFrame:
+    """Free what ``Warehouse.reclaim`` may, and report what is measured on storage for the ``listed`` tables."""
 
-    The rows leave one table and enter the other in the same commit, so a rerun finds nothing to move.
-    The kept runs' files stay where they are.
-    """
-    runs, staging = warehouse.read(tables.RUNS), warehouse.read(tables.STAGING)
-    decisions = checkpointed(ledger.retention_decisions(runs, staging))
-    superseded = partitions_of(tables.STAGING, decisions.where(F.col("decision") == "archive"))
-    drafts = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.append(tables.ARCHIVE, warehouse.read(tables.STAGING, superseded)),
-        lambda: warehouse.replace(tables.STAGING, empty(warehouse.spark, tables.STAGING), superseded),
-    )
-    warehouse.publish(*drafts)
-    return decisions
+    def measured() -> list[tuple[int, int]]:
+        return side_by_side(warehouse.spark, *(partial(warehouse.stored_size, table) for table in listed))
+
+    before = measured()
+    warehouse.reclaim(retain)
+    sizes = [(table.name, rows, earlier, size) for table, (_, earlier), (rows, size) in zip(listed, before, measured())]
+    layout = "table_name string, stored_rows bigint, bytes_before bigint, bytes_after bigint"
+    current = inventory(warehouse, listed).drop("column_count")
+    return current.join(warehouse.spark.createDataFrame(sizes, layout), "table_name")
 
 
 def reset(warehouse: Warehouse, location_list: DataFrame) -> None:
@@ -96,7 +98,10 @@ def inventory(warehouse: Warehouse, listed: Sequence[Table] = tables.CORE_TABLES
     return reduce(DataFrame.union, map(describe, listed))
 
 
-def _publish_all(warehouse: Warehouse, contents: Mapping[Table, DataFrame], clustered: bool = False) -> None:
-    if contents:
-        writes = (partial(warehouse.replace, table, rows, clustered=clustered) for table, rows in contents.items())
-        warehouse.publish(*side_by_side(warehouse.spark, *writes))
+def _require_constraints(warehouse: Warehouse, contents: Mapping[Table, DataFrame]) -> None:
+    side_by_side(warehouse.spark, *(partial(require_constraints, rows, table) for table, rows in contents.items()))
+
+
+def _draft_all(warehouse: Warehouse, contents: Mapping[Table, DataFrame], clustered: bool = False) -> list[Draft]:
+    writes = (partial(warehouse.replace, table, rows, clustered=clustered) for table, rows in contents.items())
+    return side_by_side(warehouse.spark, *writes)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from spotheat.functions.clock import UTC, date_at, epoch_seconds
 from spotheat.functions.labels import ERROR, SUCCESS
 from spotheat.functions.rules import DEFAULT_RULES, Rules
-from spotheat.operators import ledger
-from spotheat.operators.locations import active, display_order, with_attributes
+from spotheat.operators import ledger, responses
+from spotheat.operators.locations import active, display_order, known, with_attributes
 from spotheat.operators.prices import prices_by_clock
-from spotheat.operators.responses import OK, delivery_fault
+from spotheat.operators.responses import HTTP_ERROR, NOT_JSON, OK, REQUEST_KEY, delivery_fault, fault_text
 from spotheat.operators.scaling import with_position
 from spotheat.sources.services import HORIZON_DAYS
 from spotheat.tables import LOAD_TOTALS, RUN_HOUR
@@ -99,8 +99,9 @@ def latest_entries(entries: DataFrame) -> DataFrame:
 
 def run_outcomes(
     runs: DataFrame,
-    loadable_runs: DataFrame,
     locations: DataFrame,
+    price_verdicts: DataFrame,
+    validated: DataFrame,
     answers: DataFrame,
     entries: DataFrame,
     points: DataFrame,
@@ -108,29 +109,41 @@ def run_outcomes(
     """Load totals, ``status`` and ``message`` for every open run.
 
     A run succeeds if every active location loaded; missing prices alone fail nothing. Entries are
-    counted as sent, before equal times collapse.
+    counted as sent, before equal times collapse. The message of a failed run quotes what went wrong.
     """
+    is_unreadable = F.col("verdict").isin(HTTP_ERROR, NOT_JSON)
+    price_faults = price_verdicts.select(
+        "run_id", (~is_unreadable).alias("has_prices"), F.when(is_unreadable, fault_text()).alias("price_fault")
+    )
+    last_fault = F.min_by(F.concat_ws(": ", "location_id", fault_text()), F.struct("location_id", -F.col("attempt")))
+    forecast_faults = (
+        known(responses.refused(validated), active(locations))
+        .join(answers, REQUEST_KEY, "left_anti")
+        .groupBy("run_id")
+        .agg(last_fault.alias("forecast_fault"))
+    )
     entry_totals = entries.groupBy("run_id").agg(
         F.count("*").alias("rows_loaded"),
         F.count_if(F.col("price_eur_mwh").isNull()).alias("missing_price_rows"),
     )
     totals = (
         ledger.still_open(runs)
-        .select("run_id", active(locations).agg(F.count("*")).scalar().alias("locations"))
-        .join(loadable_runs.select("run_id", F.lit(True).alias("has_prices")), "run_id", "left")
+        .select("run_id", "forecast_days", active(locations).agg(F.count("*")).scalar().alias("locations"))
+        .join(price_faults, "run_id", "left")
+        .join(forecast_faults, "run_id", "left")
         .join(answers.groupBy("run_id").agg(F.count("*").alias("loaded_locations")), "run_id", "left")
         .join(points.groupBy("run_id").agg(F.count("*").alias("price_points")), "run_id", "left")
         .join(entry_totals, "run_id", "left")
         .fillna(0)
+        .fillna(False)
         .withColumn("failed_locations", F.col("locations") - F.col("loaded_locations"))
     )
+    failures = F.format_string("%d of %d locations have no usable forecast.", "failed_locations", "locations")
     cause = (
         F.when(F.col("locations") == 0, "No location is active.")
-        .when(F.col("has_prices").isNull(), "The price service gave no readable answer.")
-        .when(
-            F.col("failed_locations") > 0,
-            F.format_string("%d of %d locations have no usable forecast.", "failed_locations", "locations"),
-        )
+        .when(~F.col("has_prices") & ~has_valid_horizon(), F.format_string("No forecast has %d days.", "forecast_days"))
+        .when(~F.col("has_prices"), F.concat_ws(" ", F.lit("The price service gave no readable answer."), "price_fault"))
+        .when(F.col("failed_locations") > 0, F.concat_ws(" ", failures, "forecast_fault"))
     )
     summary = F.format_string(
         "Loaded %d locations: %d rows, %d without a price.", "locations", "rows_loaded", "missing_price_rows"
@@ -140,3 +153,38 @@ def run_outcomes(
         F.when(cause.isNull(), SUCCESS).otherwise(ERROR).alias("status"),
         F.coalesce(cause, summary).alias("message"),
     )
+
+
+def fetch_outcomes(runs: DataFrame, locations: DataFrame, prices: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """For each open run, from the answers fetched for it: the ``cause`` of a failure, and the forecast calls made.
+
+    The cause is the first of ``setup``, ``prices`` and ``forecast`` that applies. ``failed_location_id`` is the
+    first location, in the order of the requests, that got no valid answer.
+    """
+    priced = priced_runs(runs, prices).select("run_id", F.lit(True).alias("has_prices"))
+    valid = responses.validate_forecasts(forecasts).where(F.col("verdict") == OK)
+    failures = (
+        fetch_requests(runs.join(priced, "run_id", "left_semi"), locations)
+        .where(F.col("kind") == "forecast")
+        .join(valid, REQUEST_KEY, "left_anti")
+        .groupBy("run_id")
+        .agg(F.min_by("location_id", "position").alias("failed_location_id"))
+    )
+    calls = forecasts.groupBy("run_id").agg(
+        F.count("*").alias("forecast_calls"), F.count_if(F.col("http_status").isNull()).alias("raised_calls")
+    )
+    cause = (
+        F.when(~F.col("is_possible"), "setup")
+        .when(F.col("has_prices").isNull(), "prices")
+        .when(F.col("failed_location_id").isNotNull(), "forecast")
+    )
+    is_possible = has_valid_horizon() & (active(locations).agg(F.count("*")).scalar() > 0)
+    return (
+        ledger.still_open(runs)
+        .select("run_id", is_possible.alias("is_possible"))
+        .join(priced, "run_id", "left")
+        .join(calls, "run_id", "left")
+        .join(failures, "run_id", "left")
+        .select("run_id", cause.alias("cause"), "forecast_calls", "raised_calls", "failed_location_id")
+        .fillna(0)
+    )

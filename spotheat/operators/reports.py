@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spotheat.functions import labels
 from spotheat.functions.money import per_kwh
 from spotheat.functions.rules import DEFAULT_RULES, Rules
-from spotheat.operators import ledger
+from spotheat.operators import ledger, quality
 from spotheat.operators.locations import active, covered, display_order, with_attributes
 from spotheat.operators.marts import with_decision
 from spotheat.operators.scaling import with_position
@@ -34,6 +34,18 @@ DAILY_FEED_COLUMNS = [
     "weather_risk_level",
 ]
 
+# The daily figures that ``worded_cards`` reads.
+CARD_FIGURES = [
+    "heating_hours",
+    "ventilation_hours",
+    "action_hours",
+    "avg_price_eur_mwh",
+    "avg_action_price_eur_mwh",
+    "rule_based_cost_eur",
+    "continuous_cost_eur",
+    "savings_eur",
+]
+
 
 def selection(rows: DataFrame, location_ids: Collection[str] | None = None, date: dt.date | None = None) -> DataFrame:
     """Narrow hours or days to one user's choice. An empty choice of locations shows nothing."""
@@ -210,6 +222,15 @@ def active_locations(locations: DataFrame) -> DataFrame:
     return with_position(active(locations).select(*shown, "display_order"), display_order()).select("position", *shown)
 
 
+def run_caption(runs: DataFrame, check_results: DataFrame) -> DataFrame:
+    """One row: the run that the report shows, if any, and how many of the checks need attention."""
+    shown = ledger.latest_run(runs).select(F.struct("run_id", "fetched_at", "forecast_days", "message"))
+    problems = quality.problems(check_results).agg(F.count("*").alias("problem_checks"))
+    warning = F.format_string(labels.CHECKS_WITH_PROBLEMS, "problem_checks")
+    label = F.when(F.col("problem_checks") > 0, warning).otherwise(labels.CHECKS).alias("quality_label")
+    return problems.withColumn("run", shown.scalar()).select("run.*", "problem_checks", label)
+
+
 def status_report(runs: DataFrame, locations: DataFrame, check_results: DataFrame) -> DataFrame:
     """What an operator looks at first, in three sections: newest runs, active locations and checks."""
     run_lines = ledger.recent_runs(runs).selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from spotheat.functions.labels import names_that_apply
-from spotheat.functions.parsing import evaluated_once, is_json, parse_clock_time, parse_decimal
+from spotheat.functions.parsing import evaluated_once, is_json, is_number, parse_clock_time, parse_decimal
 from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.sources.services import FIRST_ERROR_STATUS, FORECAST_ATTEMPTS
 from spotheat.tables import CELSIUS, EUROS
@@ -15,9 +15,11 @@ from spotheat.tables import CELSIUS, EUROS
 OK, HTTP_ERROR, NOT_JSON = "ok", "http_error", "not_json"
 REQUEST_KEY = ["run_id", "location_id"]
 
-# Variants keep numbers as written and tell a null member from a missing one.
+# Variants keep numbers as written. They refuse an object that repeats a member's name, so a payload that
+# gives none is read once more as text.
 _FORECAST_PAYLOAD = "hourly struct<time: variant, temperature_2m: variant>"
-_PRICE_PAYLOAD = "data struct<`{area}`: array<variant>>"
+_SERIES = ("time", "temperature_2m")
+_POINT = ("timestamp", "price")
 
 # Twelve digits of epoch seconds always fit a timestamp; the rest keeps a fraction from carrying over.
 _EPOCH_SECONDS = DecimalType(38, 26)
@@ -36,26 +38,34 @@ def validate_forecasts(responses: DataFrame) -> DataFrame:
     two arrays by position. ``payload`` is kept only where it was refused, for the quarantine.
     """
     hourly = F.col("hourly")
+    is_regular = hourly["time"].isNotNull() & hourly["temperature_2m"].isNotNull()
+
+    def entries(name: str) -> Column:
+        as_text = F.from_json("payload", f"hourly struct<{name}: array<string>>")["hourly"][name]
+        return F.when(is_regular, hourly[name].try_cast("array<string>")).otherwise(as_text)
+
+    members = F.map_keys(F.from_json("payload", "hourly map<string, string>")["hourly"])
     texts = (
         responses.dropDuplicates(["response_id"])
         .withColumn("hourly", F.from_json("payload", _FORECAST_PAYLOAD)["hourly"])
         .withColumns(
             {
-                "time_texts": hourly["time"].try_cast("array<string>"),
-                "temperature_texts": hourly["temperature_2m"].try_cast("array<string>"),
-                "absent": names_that_apply({key: hourly[key].isNull() for key in ("time", "temperature_2m")}, ", "),
+                "time_texts": entries("time"),
+                "temperature_texts": entries("temperature_2m"),
+                "members": F.when(is_regular, F.lit(list(_SERIES))).otherwise(members),
             }
         )
     )
     values = texts.withColumns(
         {
+            "absent": names_that_apply({name: ~F.array_contains("members", name) for name in _SERIES}, ", "),
             "forecast_time": F.transform("time_texts", parse_clock_time),
             "position": F.transform("time_texts", lambda _, index: index),
             "temperature_c": F.transform("temperature_texts", lambda text: parse_decimal(text, CELSIUS)),
         }
     )
     content_fault = (
-        F.when(hourly.isNull(), "no_hourly")
+        F.when(F.col("members").isNull(), "no_hourly")
         .when(F.col("absent") != "", "missing_keys")
         .when(F.col("time_texts").isNull() | F.col("temperature_texts").isNull(), "not_arrays")
         .when(F.size("time_texts") != F.size("temperature_texts"), "length_mismatch")
@@ -134,39 +144,74 @@ def settle_attempts(responses: DataFrame, max_attempts: int = FORECAST_ATTEMPTS)
     )
 
 
-def validate_prices(responses: DataFrame) -> DataFrame:
-    """Price responses with a ``verdict``. Any complete JSON is ``ok``, even if it holds no prices."""
-    return responses.select("*", evaluated_once(verdict=F.coalesce(delivery_fault(), F.lit(OK))))
+def fault_text() -> Column:
+    """Why a response with a ``verdict`` was refused, in words. One without a status holds its exception's text."""
+    return (
+        F.when(F.col("http_status").isNull(), F.coalesce("payload", F.lit("no answer")))
+        .when(F.col("verdict") == HTTP_ERROR, F.format_string("HTTP status %d", "http_status"))
+        .otherwise(F.col("verdict"))
+    )
 
 
-def price_points(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each run's spot prices for the home area, by ``epoch_second``.
+def validate_prices(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Price responses with a ``verdict``. Complete JSON without a series for the home area is ``ok``.
 
-    Points without a numeric time or price are skipped; of the rest, the last for each time wins.
-    Points within the hour all stay, and nothing is averaged or filled.
+    Two verdicts keep no run from loading, but put on record that it got less than was sent: ``not_array``
+    for a series that is no array, and ``out_of_range`` for a time or a price that staging cannot hold.
     """
-    area = rules.price_area
-    series = F.from_json("payload", _PRICE_PAYLOAD.format(area=area))["data"][area]
 
-    def member(name: str, decimal_type: DecimalType) -> Column:
-        return parse_decimal(F.try_variant_get("point", f"$.{name}", "string"), decimal_type)
+    def is_out_of_range(point: Column) -> Column:
+        return _epoch_second(point["timestamp"]).isNull() | parse_decimal(point["price"], EUROS).isNull()
 
+    content_fault = F.when(F.col("points").isNull() & _series(rules, "string").isNotNull(), "not_array").when(
+        F.exists("points", is_out_of_range), "out_of_range"
+    )
+    verdict = evaluated_once(verdict=F.coalesce(delivery_fault(), content_fault, F.lit(OK)))
+    return responses.withColumn("points", _numeric_points(rules)).select(*responses.columns, verdict)
+
+
+def stated_prices(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each run's ``price`` for the home area as written, however large, by ``epoch_second``.
+
+    Points without a numeric time or price are skipped; of the rest, the last for each time wins.
+    Points within the hour all stay, and nothing is averaged or filled. A time of more than twelve
+    digits is on no calendar; ``validate_prices`` reports it.
+    """
     return (
         responses.where(delivery_fault().isNull())
-        .select("run_id", F.posexplode(series).alias("position", "point"))
-        .select(
-            "run_id",
-            "position",
-            evaluated_once(
-                epoch_second=member("timestamp", _EPOCH_SECONDS).cast("bigint"),
-                price=member("price", EUROS),
-            ),
-        )
-        .dropna()
-        .groupBy("run_id", "epoch_second")
-        .agg(F.max_by("price", "position").alias("price_eur_mwh"))
+        .select("run_id", F.posexplode(_numeric_points(rules)).alias("position", "point"))
+        .groupBy("run_id", _epoch_second(F.col("point.timestamp")).alias("epoch_second"))
+        .agg(F.max_by("point.price", "position").alias("price"))
+        .where(F.col("epoch_second").isNotNull())
     )
 
 
+def price_points(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``stated_prices`` as staging holds them. One that is too large is null; no earlier point stands in for it."""
+    price = parse_decimal(F.col("price"), EUROS).alias("price_eur_mwh")
+    return stated_prices(responses, rules).select("run_id", "epoch_second", price)
+
+
+def _series(rules: Rules, read_as: str) -> Column:
+    return F.from_json("payload", f"data struct<`{rules.price_area}`: {read_as}>")["data"][rules.price_area]
+
+
+def _numeric_points(rules: Rules) -> Column:
+    """The texts of time and price, for the points in which both are numbers."""
+
+    def members(point: Column) -> Column:
+        return F.struct(*(F.try_variant_get(point, f"$.{name}", "string").alias(name) for name in _POINT))
+
+    points = F.coalesce(
+        F.transform(_series(rules, "array<variant>"), members),
+        F.transform(_series(rules, "array<string>"), lambda text: F.from_json(text, "timestamp string, price string")),
+    )
+    return F.filter(points, lambda point: is_number(point["timestamp"]) & is_number(point["price"]))
+
+
+def _epoch_second(text: Column) -> Column:
+    return parse_decimal(text, _EPOCH_SECONDS).cast("bigint")
+
+
 def _filled(array: str) -> Column:
     return F.size(F.array_compact(array))

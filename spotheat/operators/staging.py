@@ -25,7 +25,7 @@ def upsert_hours(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
     Each row remembers which deliveries shaped it, so batches of ``net_corrections`` may come in any
     order, or twice, and leave the same table as if every delivery had been applied once in
-    ``load_seq`` order. Changes without sequence numbers, as from an ingest, count as the newest.
+    ``load_seq`` order. Changes without sequence numbers count as the newest.
     """
     old, new = (
         conform(rows, SEQUENCED_STAGING).withColumn("present", F.lit(True)).alias(name)
@@ -44,6 +44,13 @@ def upsert_hours(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def with_stored_identity(hours: DataFrame, stored: DataFrame) -> DataFrame:
+    """Newly loaded ``hours`` as they are to be stored: on a known key, with its first name and position."""
+    first = stored.select(*HOUR_KEY, "first_load_seq", F.struct(*IDENTITY).alias("first"))
+    identity = {name: F.coalesce(f"first.{name}", name) for name in IDENTITY}
+    return hours.join(first, _SORT_FRIENDLY_KEY, "left").withColumns(identity).drop("first")
+
+
 def validate_corrections(corrections: DataFrame, runs: DataFrame) -> DataFrame:
     """Re-fetched hours with the ``reasons`` for refusing them; empty text for an acceptable row."""
     faults = {f"null_{column}": F.col(column).isNull() for column in STAGING.required_columns}

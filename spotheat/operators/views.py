@@ -15,14 +15,14 @@ from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.operators import ledger
 from spotheat.operators.locations import display_order
 from spotheat.operators.marts import location_days
-from spotheat.operators.reports import worded_cards
+from spotheat.operators.reports import CARD_FIGURES, worded_cards
 from spotheat.operators.scaling import broadcast_if_small, checkpointed
 from spotheat.tables import LOCATION_DAY
 
 
 def default_locations(views: DataFrame, offered: DataFrame, fallback_size: int = 5) -> DataFrame:
     """Each view's preferred locations that are on offer, in its order; else the first few on offer."""
-    offered = broadcast_if_small(offered)
+    offered = broadcast_if_small(offered.select("location_id", "location_name", "display_order"))
     position = F.row_number().over(Window.partitionBy("view_id").orderBy("list_index"))
     preferred = _chosen(views, offered).select("view_id", position.alias("position"), "location_id", "location_name")
 
@@ -68,7 +68,7 @@ def daily_comparison(views: DataFrame, days: DataFrame) -> DataFrame:
 
 def headline_cards(views: DataFrame, days: DataFrame) -> DataFrame:
     """The three cards at the top of each view, worded for its detail location and date."""
-    days = broadcast_if_small(days)
+    days = broadcast_if_small(days.select(*LOCATION_DAY, *CARD_FIGURES))
     shown = _detail(views, days).join(days, LOCATION_DAY)
     return shown.select("view_id", "location_id", "forecast_date", F.inline(worded_cards()))
 
@@ -89,17 +89,30 @@ def temperature_detail(views: DataFrame, hours: DataFrame, rules: Rules = DEFAUL
     )
 
 
+def captions(views: DataFrame, days: DataFrame) -> DataFrame:
+    """Each view's two labels: what it shows in detail, and whom it compares. Both are null if it has no location."""
+    names = broadcast_if_small(days.select("location_id", "location_name").distinct())
+    detail = _detail(views, broadcast_if_small(days.select(LOCATION_DAY))).join(names, "location_id")
+    view_label = F.concat_ws(", ", "location_name", long_date("forecast_date")).alias("view_label")
+    in_order = F.sort_array(F.collect_list(F.struct("list_index", "location_name")))["location_name"]
+    compared = _chosen(views, names).groupBy("view_id").agg(F.array_join(in_order, ", ").alias("compared_label"))
+    labels = detail.select("view_id", view_label).join(compared, "view_id")
+    return views.select("view_id").join(labels, "view_id", "left")
+
+
 def as_opened(
     views: DataFrame, staging: DataFrame, runs: DataFrame, locations: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The headline figures that each view showed, from the run that was the latest when it was opened."""
-    figures = F.struct("forecast_date", "action_hours", "rule_based_cost_eur", "continuous_cost_eur")
-    opened = ledger.with_run_as_of(views.drop("location_ids"), "opened_at", runs)
+    figures = ["forecast_date", "action_hours", "rule_based_cost_eur", "continuous_cost_eur"]
+    key = ["run_id", "location_id"]
+    asked = views.select("view_id", "opened_at", "view_date", F.col("detail_location_id").alias("location_id"))
+    opened = checkpointed(ledger.with_run_as_of(asked, "opened_at", runs))
+    wanted = staging.join(broadcast_if_small(opened.select(key).dropna().distinct()), key, "left_semi")
     shown = (
-        opened.withColumnRenamed("detail_location_id", "location_id")
-        .join(location_days(staging, locations, rules), ["run_id", "location_id"])
+        opened.join(broadcast_if_small(location_days(wanted, locations, rules).select(*key, *figures)), key)
         .groupBy("view_id")
-        .agg(F.min_by(figures, _date_preference()).alias("shown"))
+        .agg(F.min_by(F.struct(*figures), _date_preference()).alias("shown"))
     )
     return opened.join(shown, "view_id", "left").select("view_id", "run_id", "shown.*")
 

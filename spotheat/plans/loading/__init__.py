@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from spotheat import tables
 from spotheat.functions.money import as_doubles
+from spotheat.functions.parsing import parse_decimal
 from spotheat.jobs import screening
-from spotheat.jobs.fetch import plan_requests
-from spotheat.jobs.ingest import ingest, load_open_runs
+from spotheat.jobs.fetch import fetch_open_runs, plan_requests
+from spotheat.jobs.ingest import ingest, load_open_runs, store_open_runs
 from spotheat.jobs.locations import sync_locations
 from spotheat.jobs.upkeep import HISTORY
 from spotheat.operators import ledger, responses
+from spotheat.operators.ingest import fetch_outcomes
 from spotheat.sources.inputs import Inputs
 from spotheat.sources.landing import land
+from spotheat.sources.services import Recording, Services
 from spotheat.sources.warehouse import Warehouse
 
 
@@ -56,7 +60,9 @@ def parse_price_points(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     points = screening.screen_prices(inputs.working_copy(), inputs.price_responses)
     price_time = F.timestamp_seconds("epoch_second").alias("price_time")
-    return as_doubles(points.select("run_id", price_time, "price_eur_mwh"))
+    in_cents = parse_decimal(F.col("price"), DecimalType(38, 2)).cast("double")
+    price = F.coalesce(in_cents, F.col("price").cast("double")).alias("price_eur_mwh")
+    return points.select("run_id", price_time, price)
 
 
 def ingest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +84,13 @@ def close_open_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_stopped_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging totals per run after an ingest that stops halfway and is finished by a second one.
 
-    The second is given nothing but the warehouse's folder.
+    The first closes half of the runs, stores the rows of one more and stops before it closes that. The
+    second is given nothing but the warehouse's folder.
     """
     inputs = Inputs(spark, data_dir)
     stopped = inputs.working_copy(*HISTORY)
     _ingest(stopped, inputs, max_runs=ledger.still_open(inputs.runs).count() // 2)
+    store_open_runs(stopped, inputs.forecast_responses, inputs.price_responses, max_runs=1)
     resumed = Warehouse(spark, stopped.folder.root)
     _ingest(resumed, inputs)
 
@@ -95,5 +103,21 @@ def resume_stopped_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(resumed.read(tables.RUNS).select("run_id", "status").join(totals, "run_id", "right"))
 
 
+def close_broken_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch, load and close every open run against its recorded answers: how each ended, why, and its calls."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.working_copy(*HISTORY)
+    locations = sync_locations(warehouse, inputs.location_list)
+    services = Services("recorded://forecasts", "recorded://prices", retry_pause_seconds=0)
+    recording = Recording(inputs.price_responses, inputs.forecast_responses)
+    fetch_open_runs(warehouse, warehouse.read(tables.RUNS), services, recording)
+    forecasts, prices = map(warehouse.read, (tables.FORECAST_RESPONSES, tables.PRICE_RESPONSES))
+    load_open_runs(warehouse, forecasts, prices)
+
+    outcomes = fetch_outcomes(inputs.runs, locations, prices, forecasts)
+    closed = outcomes.join(warehouse.read(tables.RUNS), "run_id")
+    return closed.select("run_id", "status", *outcomes.columns[1:], "message")
+
+
 def _ingest(warehouse: Warehouse, inputs: Inputs, max_runs: int | None = None) -> DataFrame:
     return ingest(warehouse, inputs.location_list, inputs.forecast_responses, inputs.price_responses, max_runs)

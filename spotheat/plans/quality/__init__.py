@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spotheat import tables
 from spotheat.functions.money import as_doubles
@@ -38,9 +37,7 @@ def status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_problem_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's one-line verdict: the run it shows, and how many of that run's checks need attention."""
     inputs = Inputs(spark, data_dir)
-    problems = quality.problems(_check_results(inputs)).agg(F.count("*").alias("problem_checks"))
-    shown_run = ledger.latest_run(inputs.runs).select(F.struct("run_id", "fetched_at", "forecast_days", "message"))
-    return problems.withColumn("run", shown_run.scalar()).select("run.*", "problem_checks")
+    return reports.run_caption(inputs.runs, _check_results(inputs)).drop("quality_label")
 
 
 def quality_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from spotheat import tables
 from spotheat.functions.money import as_doubles
 from spotheat.jobs.locations import sync_locations
 from spotheat.sources.inputs import Inputs
+from spotheat.sources.warehouse import BUCKETS_SETTING
 from spotheat.streaming import alerts, costs, health, ingest, marts, switching
 from spotheat.streaming.replay import replay
 
@@ -20,25 +21,25 @@ def stream_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.working_copy(tables.STAGING, tables.LOCATIONS)
     sync_locations(warehouse, inputs.location_list)
-    replay(inputs.runs, tables.RUNS, "fetched_at", partial(marts.follow_ledger, warehouse))
+    replay(inputs.runs, tables.RUNS, partial(marts.follow_ledger, warehouse))
     return as_doubles(warehouse.read(tables.DAILY))
 
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open runs' priced hours, loaded as their responses land."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.working_copy(tables.RUNS, tables.PRICE_RESPONSES)
+    warehouse = inputs.working_copy(tables.RUNS, tables.PRICE_RESPONSES, buckets=_buckets(spark))
     sync_locations(warehouse, inputs.location_list)
     follow = partial(ingest.follow_responses, warehouse)
-    replay(inputs.forecast_responses, tables.FORECAST_RESPONSES, "received_at", follow)
+    replay(inputs.forecast_responses, tables.FORECAST_RESPONSES, follow)
     return as_doubles(warehouse.read(ingest.LIVE_HOURS))
 
 
 def stream_upsert_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that a stream of re-fetched hours inserted or updated."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.working_copy(tables.RUNS, tables.STAGING)
-    replay(inputs.corrections, tables.CORRECTIONS, "fetched_at", partial(ingest.follow_corrections, warehouse))
+    warehouse = inputs.working_copy(tables.RUNS, tables.STAGING, buckets=_buckets(spark))
+    replay(inputs.corrections, tables.CORRECTIONS, partial(ingest.follow_corrections, warehouse))
     merged = warehouse.read(tables.SEQUENCED_STAGING)
     return as_doubles(merged.where(F.col("last_load_seq").isNotNull()).drop("first_load_seq"))
 
@@ -47,23 +48,23 @@ def stream_daily_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's daily demand and cost per county, added up as its rows arrive."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.working_copy(tables.LOCATIONS)
-    replay(inputs.staging, tables.STAGING, "fetched_at", partial(costs.follow_costs, warehouse))
+    replay(inputs.staging, tables.STAGING, partial(costs.follow_costs, warehouse))
     return as_doubles(warehouse.read(costs.COUNTY_COSTS))
 
 
 def stream_energy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per location, day and kind, for high demand or dear action hours."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.working_copy(tables.RUNS)
-    replay(inputs.staging, tables.STAGING, "fetched_at", partial(alerts.follow_demand, warehouse))
+    warehouse = inputs.working_copy(tables.RUNS, buckets=_buckets(spark))
+    replay(inputs.staging, tables.STAGING, partial(alerts.follow_demand, warehouse))
     return as_doubles(warehouse.read(alerts.ALERTS))
 
 
 def stream_action_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location-hours whose action changed between fetches, and how often."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.working_copy()
-    replay(inputs.corrections, tables.CORRECTIONS, "fetched_at", partial(switching.follow_actions, warehouse))
+    warehouse = inputs.working_copy(buckets=_buckets(spark))
+    replay(inputs.corrections, tables.CORRECTIONS, partial(switching.follow_actions, warehouse))
     return warehouse.read(switching.ACTION_CHANGES)
 
 
@@ -72,5 +73,10 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.working_copy()
     follow = partial(health.follow_deliveries, warehouse)
-    replay(inputs.forecast_responses, tables.FORECAST_RESPONSES, "received_at", follow)
+    replay(inputs.forecast_responses, tables.FORECAST_RESPONSES, follow)
     return warehouse.read(health.FETCH_HEALTH)
+
+
+def _buckets(spark: SparkSession) -> int:
+    """A job that rewrites state per location has it divided, unless the session says otherwise."""
+    return int(spark.conf.get(BUCKETS_SETTING, "4"))

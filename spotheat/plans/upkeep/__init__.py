@@ -1,14 +1,18 @@
-"""Queries that create, prune and reset a warehouse, and report what it then holds."""
+"""Queries that create, prune, tidy and reset a warehouse, and report what it then holds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotheat import tables
-from spotheat.jobs import upkeep
+from spotheat.jobs import corrections, upkeep
+from spotheat.jobs.archive import prune_staging
 from spotheat.jobs.checks import draft_checks
-from spotheat.jobs.transform import draft_marts
+from spotheat.jobs.transform import LATEST_VIEWS, define_latest_views, draft_marts, transform
 from spotheat.operators.locations import active
 from spotheat.sources.inputs import Inputs
 
@@ -48,8 +52,51 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_superseded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all but the open runs and each day's newest success; the rows kept and archived per run."""
     warehouse = Inputs(spark, data_dir).working_copy(tables.RUNS, tables.STAGING)
-    report = upkeep.prune_staging(warehouse)
-    for table, name in ((tables.STAGING, "kept_rows"), (tables.ARCHIVE, "archived_rows")):
-        rows = warehouse.read(table).groupBy("run_id").agg(F.count("*").alias(name))
-        report = report.join(rows, "run_id", "left")
-    return report.fillna(0)
+    decisions = prune_staging(warehouse)
+    counted = {"kept_rows": tables.STAGING, "archived_rows": tables.ARCHIVE}
+    return _with_totals(decisions, {name: (warehouse.read(table), F.count("*")) for name, table in counted.items()})
+
+
+def correct_pruned_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and prune a warehouse, then correct it: each run's rows and savings in every table and view."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, prefix = inputs.working_copy(), f"w{uuid.uuid4().hex}_"
+    upkeep.take_over(warehouse, {table: inputs.read_checked(table) for table in upkeep.HISTORY})
+    warehouse.publish(*draft_marts(warehouse))
+    define_latest_views(warehouse, prefix)
+    every_run = prune_staging(warehouse).select("run_id")
+    corrections.correct(warehouse, inputs.corrections)
+
+    rows, savings = F.count("*"), F.sum("estimated_savings_eur").cast("double")
+    views = {mart: spark.table(prefix + view) for mart, view in LATEST_VIEWS.items()}
+    totals = {
+        "kept_rows": (warehouse.read(tables.STAGING), rows),
+        "archived_rows": (warehouse.read(tables.ARCHIVE), rows),
+        "fact_rows": (warehouse.read(tables.FACT), rows),
+        "hourly_rows": (warehouse.read(tables.HOURLY), rows),
+        "daily_rows": (warehouse.read(tables.DAILY), rows),
+        "savings_eur": (warehouse.read(tables.DAILY), savings),
+        "view_fact_rows": (views[tables.FACT], rows),
+        "view_hourly_rows": (views[tables.HOURLY], rows),
+        "view_savings_eur": (views[tables.DAILY], savings),
+    }
+    return _with_totals(every_run, totals)
+
+
+def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transform, merge, transform again and prune, then free all that this superseded: what is left on storage."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.working_copy()
+    upkeep.take_over(warehouse, {table: inputs.read_checked(table) for table in upkeep.HISTORY})
+    transform(warehouse, inputs.location_list)
+    corrections.merge_corrections(warehouse, inputs.corrections)
+    transform(warehouse, inputs.location_list)
+    prune_staging(warehouse)
+    return upkeep.reclaim_space(warehouse, (tables.STAGING, tables.ARCHIVE, *tables.MARTS))
+
+
+def _with_totals(runs: DataFrame, totals: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
+    """Add to each run the named aggregates of its rows in other tables; 0 where it has none."""
+    for name, (rows, total) in totals.items():
+        runs = runs.join(rows.groupBy("run_id").agg(total.alias(name)), "run_id", "left")
+    return runs.fillna(0)

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spotheat.functions.money import as_doubles
+from spotheat.jobs.checks import run_checks
+from spotheat.jobs.report import publish_pages, published_headers
+from spotheat.jobs.transform import draft_marts, latest_run_ids
+from spotheat.jobs.upkeep import HISTORY
 from spotheat.operators import views
 from spotheat.operators.locations import known
 from spotheat.operators.reports import offered_locations
@@ -48,3 +52,13 @@ def view_as_opened(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures that each view's user saw, from the run that was newest at the time."""
     inputs = Inputs(spark, data_dir)
     return as_doubles(views.as_opened(inputs.dashboard_views, inputs.staging, inputs.runs, inputs.locations))
+
+
+def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and check the newest run's marts, publish every view's page, and return the pages' headers."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.working_copy(*HISTORY)
+    warehouse.publish(*draft_marts(warehouse, latest_run_ids(inputs.runs)))
+    run_checks(warehouse)
+    publish_pages(warehouse, inputs.dashboard_views)
+    return published_headers(warehouse)

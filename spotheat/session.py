@@ -69,7 +69,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that the tail of one does not idle the cluster."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 

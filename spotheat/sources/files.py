@@ -21,6 +21,7 @@ class Folder:
         self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._storage = self._hadoop.Path(self.root).getFileSystem(self._settings)
+        self._own: set[str] = set()
 
     @classmethod
     @contextmanager
@@ -79,5 +80,21 @@ class Folder:
                 raise FileExistsError(self.path(target)) from error
             raise
 
+    def fresh_name(self, prefix: str) -> str:
+        """A name that nothing has used before, for a subfolder that the caller is about to write."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._own.add(name)
+        return name
+
+    def discard(self, name: str, part: str = "") -> None:
+        """Remove a subfolder that got its ``fresh_name`` from this object, or a ``part`` of it. Nothing else can go."""
+        if name not in self._own or ".." in part.split("/"):
+            raise PermissionError(f"{self.path(name)}/{part} was not made here.")
+        self._storage.delete(self._locate(f"{name}/{part}"), True)
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._storage.getContentSummary(self._locate(name)).getLength() if self.exists(name) else 0
+
     def _locate(self, name: str):
         return self._hadoop.Path(self.path(name))

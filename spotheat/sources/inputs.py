@@ -33,10 +33,10 @@ class Inputs:
         require_layout(self.spark.read.parquet(f"{self.folder}/{_file_name(table)}"), table)
         return self.read(table)
 
-    def working_copy(self, *starting_from: Table) -> Warehouse:
+    def working_copy(self, *starting_from: Table, buckets: int | None = None) -> Warehouse:
         """A new warehouse in the shared folder whose given tables start out as these inputs."""
         initial = {table: self.read(table) for table in starting_from}
-        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), initial)
+        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), initial, buckets)
 
     @property
     def runs(self) -> DataFrame:

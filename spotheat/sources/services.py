@@ -1,14 +1,14 @@
 """Calling the forecast and price services from Spark tasks.
 
-Answers are recorded as they came, good or bad, and validated later. The calls are plain GETs, so a task
-that is lost and run again does no harm.
+Answers are recorded as they came, good or bad, and validated later. A call that raises is recorded
+without a status and with the exception's text as its payload. The calls are plain GETs, so a task that is
+lost and run again does no harm.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import http.client
 import json
 import sys
 import time
@@ -18,10 +18,12 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spotheat.tables import FORECAST_RESPONSES, PRICE_RESPONSES, Table
@@ -30,21 +32,21 @@ FIRST_ERROR_STATUS = 400
 FORECAST_ATTEMPTS = 3
 HORIZON_DAYS = (1, 16)
 
-# (url, timeout in seconds) -> (HTTP status, body); both are None if no answer came.
+# So many requests' answers are held at once by a task.
+_REQUESTS_PER_BATCH = 256
+
+# (url, timeout in seconds) -> (HTTP status, body). It may raise if no answer comes.
 type Transport = Callable[[str, float], tuple[int | None, str | None]]
 
 
-def http_get(url: str, timeout_seconds: float) -> tuple[int | None, str | None]:
+def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
     """The default transport."""
     try:
-        try:
-            answer = urllib.request.urlopen(url, timeout=timeout_seconds)
-        except urllib.error.HTTPError as refusal:
-            answer = refusal
-        with answer:
-            return answer.status, answer.read().decode(errors="replace")
-    except (OSError, http.client.HTTPException):
-        return None, None
+        answer = urllib.request.urlopen(url, timeout=timeout_seconds)
+    except urllib.error.HTTPError as refusal:
+        answer = refusal
+    with answer:
+        return answer.status, answer.read().decode(errors="replace")
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,32 @@ class Services:
         return " + ".join(urllib.parse.urlsplit(url).hostname for url in (self.forecast_url, self.price_url))
 
 
+@dataclass(frozen=True)
+class Recording:
+    """Answers that the services once gave, to rehearse a load without calling them.
+
+    Each request carries its own answers to its task. A call for which there is none raises, as does one
+    that was recorded without a status.
+    """
+
+    prices: DataFrame
+    forecasts: DataFrame
+
+    def attached_to(self, requests: DataFrame) -> DataFrame:
+        answer, key = F.struct("http_status", "payload"), ["run_id", "kind", "location_id"]
+        prices = self.prices.withColumns({"kind": F.lit("price"), "attempt": F.lit(1), "response_id": F.lit(0)})
+        answers = (
+            self.forecasts.withColumn("kind", F.lit("forecast"))
+            .unionByName(prices.withColumn("location_id", F.lit("")), allowMissingColumns=True)
+            .where(F.col("attempt").between(1, FORECAST_ATTEMPTS))
+            .groupBy(*key, "attempt")
+            .agg(F.min_by(answer, "response_id").alias("answer"))
+            .groupBy(key)
+            .agg(F.collect_list(F.struct("attempt", "answer.*")).alias("recorded"))
+        )
+        return requests.fillna("", ["location_id"]).join(answers, key, "left")
+
+
 def fetch_forecasts(requests: DataFrame, services: Services, time_zone: str) -> DataFrame:
     """One response per attempt. A request is repeated until its answer is JSON, three times at most."""
 
@@ -85,14 +113,13 @@ def fetch_forecasts(requests: DataFrame, services: Services, time_zone: str) ->
         for attempt in range(1, FORECAST_ATTEMPTS + 1):
             time.sleep(services.retry_pause_seconds * (attempt - 1))
             identity = _response_id(request["run_id"], request["location_id"], attempt)
-            answer = _ask(services, url)
+            answer = _ask(services, url, request, attempt)
             responses.append(request | answer | {"response_id": identity, "attempt": attempt, "source_url": url})
             if _is_readable(answer):
                 break
         return responses
 
-    needed = requests.select("run_id", "location_id", "latitude", "longitude", "forecast_days")
-    return _call_for_each(needed, call, services, FORECAST_RESPONSES)
+    return _call_for_each(requests, call, services, FORECAST_RESPONSES)
 
 
 def fetch_prices(requests: DataFrame, services: Services) -> DataFrame:
@@ -100,9 +127,9 @@ def fetch_prices(requests: DataFrame, services: Services) -> DataFrame:
 
     def call(request: dict) -> list[dict]:
         start, end = (request[edge].astimezone(dt.UTC).isoformat() for edge in ("start_utc", "end_utc"))
-        return [request | _ask(services, _with_query(services.price_url, start=start, end=end))]
+        return [request | _ask(services, _with_query(services.price_url, start=start, end=end), request)]
 
-    return _call_for_each(requests.select("run_id", "start_utc", "end_utc"), call, services, PRICE_RESPONSES)
+    return _call_for_each(requests, call, services, PRICE_RESPONSES)
 
 
 def _call_for_each(
@@ -113,21 +140,34 @@ def _call_for_each(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(services.calls_per_task) as pool:
-            for batch in batches:
-                responses = [response for found in pool.map(call, batch.to_pylist()) for response in found]
+            for some in batched((row for batch in batches for row in batch.to_pylist()), _REQUESTS_PER_BATCH):
+                responses = [response for found in pool.map(call, some) for response in found]
                 yield pa.RecordBatch.from_pylist(responses, arrow_schema)
 
     # This module travels with the task, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     tasks = services.tasks or requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(tasks, *requests.columns).mapInArrow(run, schema)
+    return requests.repartition(tasks, "run_id", "location_id").mapInArrow(run, schema)
 
 
-def _ask(services: Services, url: str) -> dict:
-    status, body = services.transport(url, services.timeout_seconds)
+def _ask(services: Services, url: str, request: dict, attempt: int = 1) -> dict:
+    try:
+        if "recorded" in request:
+            status, body = _played_back(request["recorded"] or [], attempt)
+        else:
+            status, body = services.transport(url, services.timeout_seconds)
+    except Exception as error:
+        status, body = None, f"{type(error).__name__}: {error}"
     return {"http_status": status, "payload": body, "received_at": dt.datetime.now(dt.UTC)}
 
 
+def _played_back(recorded: list[dict], attempt: int) -> tuple[int, str | None]:
+    for answer in recorded:
+        if answer["attempt"] == attempt and answer["http_status"] is not None:
+            return answer["http_status"], answer["payload"]
+    raise TimeoutError(f"no answer to attempt {attempt}")
+
+
 def _with_query(url: str, **parameters: object) -> str:
     return f"{url}{'&' if '?' in url else '?'}{urllib.parse.urlencode(parameters)}"
 
@@ -138,7 +178,7 @@ def _is_readable(answer: dict) -> bool:
     try:
         # ``int`` refuses NaN and Infinity, which Python would otherwise accept as JSON.
         json.loads(answer["payload"] or "", parse_constant=int)
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
     return True
 

@@ -2,22 +2,24 @@
 
 A job writes its results to new folders, then publishes one small commit file that names the folders
 of every table. Readers follow the newest commit, so a job that stops midway changes nothing they
-see. No folder is ever overwritten or deleted::
+see. No folder is ever overwritten::
 
-    <root>/mart/daily_weather_summary/version=v3f9c.../run_id=.../part-00000.parquet
+    <root>/mart/daily_weather_summary/version=v3f9c.../run_id=.../bucket=2/part-00000.parquet
     <root>/_commits/0000000007.json
+
+The ``bucket`` level exists in a warehouse with more than one location bucket.
 """
 
 from __future__ import annotations
 
 import copy
 import json
-import uuid
-from collections.abc import Collection, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from spotheat.errors import ConcurrentUpdate
@@ -28,6 +30,12 @@ from spotheat.tables import Table
 # Partition label -> the folders that hold its rows. An unpartitioned table has the one label "".
 type Partitions = dict[str, list[str]]
 
+# What a job reads or replaces: a whole partition by its label, or one location bucket of it.
+type Slice = str | tuple[str, int]
+
+BUCKETS_SETTING = "spark.spotheat.locationBuckets"
+MAX_APPENDED_FOLDERS = 8
+
 _EMPTY_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -51,12 +59,27 @@ class Warehouse:
     The view moves on only through ``publish`` and ``refresh``, so all reads in between agree with
     one another. ``initial`` gives the rows of tables that were never written here; the first change
     to such a table takes all of them over, which saves copying it beforehand.
+
+    Partitions that grow with the locations are divided into ``buckets``, so that a change to a few
+    locations rewrites little. The first commit fixes their number, by default from ``BUCKETS_SETTING``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, initial: Mapping[Table, DataFrame] | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        initial: Mapping[Table, DataFrame] | None = None,
+        buckets: int | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.commit = 0
+        self.buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, "1"))
+        # Each is called with the names of the changed tables whenever this object has published.
+        self.listeners: dict[str, Callable[[set[str]], object]] = {}
+        # The version folders that this object wrote, each with its parts, and those that it published.
+        self._written: dict[str, set[str]] = {}
+        self._published: set[str] = set()
         self._initial = {table.name: rows for table, rows in (initial or {}).items()}
         self._tables: dict[str, Partitions] = {}
         self._progress: dict[str, int] = {}
@@ -73,6 +96,7 @@ class Warehouse:
         if newest != self.commit:
             state = self._state(newest)
             self.commit, self._tables, self._progress = newest, state["tables"], state["progress"]
+            self.buckets = state.get("buckets", 1)
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever published here, with or without rows."""
@@ -83,17 +107,42 @@ class Warehouse:
         stored = self._tables.get(table.name, {})
         return {label: [self._path(table, name) for name in names] for label, names in stored.items()}
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """The table's folders that hold no current rows.
+    def unused_folders(self, table: Table | None = None, retain: int = 1) -> list[str]:
+        """The folders, of one table or of all, that none of the last ``retain`` commits names.
 
         They are left from earlier commits and stopped jobs, and may be removed while no job is running.
         """
-        root = _table_folder(table)
-        written = self.folder.children(root) if self.folder.exists(root) else []
-        if table.partitioning:
-            written = [f"{name}/{child}" for name in written for child in self.folder.children(f"{root}/{name}")]
-        used = {name for names in self._tables.get(table.name, {}).values() for name in names}
-        return [self._path(table, name) for name in written if name not in used]
+        needed = self._needed(retain)
+        names = [table.name] if table else sorted(self._tables)
+        written = (leaf for name in names for leaf in self._leaves(_folder_of(name)) if "=" in leaf)
+        return [self.folder.path(leaf) for leaf in written if leaf not in needed]
+
+    def reclaim(self, retain: int = 1) -> int:
+        """Remove the folders that this object published and none of the last ``retain`` commits names; count them.
+
+        Drafts that are not yet published stay, and so does all that another process wrote: that is only
+        listed by ``unused_folders``. A stop midway leaves every retained commit whole.
+        """
+        self.refresh()
+        needed, removed = self._needed(retain), 0
+        for version in sorted(self._published):
+            unused = {part for part in self._written[version] if version + part not in needed}
+            self._written[version] -= unused
+            for part in unused if self._written[version] else [""]:
+                self.folder.discard(version, part)
+            if not self._written[version]:
+                self._published.remove(version)
+                del self._written[version]
+            removed += len(unused)
+        return removed
+
+    def stored_size(self, table: Table) -> tuple[int, int]:
+        """The rows and bytes in all of the table's files, current or not."""
+        root = _folder_of(table.name)
+        if not self.folder.exists(root):
+            return 0, 0
+        files = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        return files.parquet(self._path(table)).count(), self.folder.size(root)
 
     def outdated_partitions(self, table: Table) -> list[str]:
         """The partitions with files that lack one of the table's columns. One file per write is opened."""
@@ -115,12 +164,28 @@ class Warehouse:
         then = self._state(commit)["tables"] if commit > 0 else {}
         return Draft(table.name, then.get(table.name), self._tables.get(table.name, {})).changed_partitions
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+    def slices(self, table: Table, rows: DataFrame) -> list[Slice]:
+        """The smallest parts of a partitioned table that ``rows`` fall into."""
+        if not self._is_divided(table):
+            return partitions_of(table, rows)
+        return sorted(map(tuple, rows.select(*self._placement(table).values()).dropna().distinct().collect()))
+
+    def read(self, table: Table, partitions: Collection[Slice] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions, in which case no other is even listed."""
         if not self._is_inherited(table):
-            return self._scan(table, self._tables.get(table.name, {}), partitions)
+            stored = self._tables.get(table.name, {})
+            return self._scan(table, stored if partitions is None else _split(stored, partitions)[0])
         rows = conform(self._initial[table.name], table)
-        return rows if partitions is None else rows.where(table.partitioning.label().isin(list(partitions)))
+        return rows if partitions is None else rows.where(self._falls_into(table, partitions))
+
+    def gathered(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` so that they lie together as the table's folders do.
+
+        Adaptive execution spreads a large partition over many tasks and lets small ones share a task, so
+        there is neither one straggler nor a file per task in every folder. Nothing is sampled or sorted.
+        """
+        places = {f"_{name}": value for name, value in self._placement(table).items()}
+        return rows.withColumns(places).hint("rebalance", *places).drop(*places)
 
     def preview(self, *drafts: Draft) -> Warehouse:
         """The warehouse as it will read once ``drafts`` are published, to build further drafts on."""
@@ -132,7 +197,7 @@ class Warehouse:
         self,
         table: Table,
         rows: DataFrame,
-        partitions: Collection[str] | None = None,
+        partitions: Collection[Slice] | None = None,
         *,
         clustered: bool = False,
     ) -> Draft:
@@ -142,32 +207,38 @@ class Warehouse:
         theirs. ``clustered`` promises that the rows already lie together by partition, which saves their
         shuffle.
         """
-        before = self._tables.get(table.name)
+        before, rows = self._tables.get(table.name), conform(rows, table)
+        if not clustered:
+            rows = self.gathered(table, rows)
         after: Partitions = {}
         if partitions is not None:
-            replaced = set(partitions)
-            after = {label: names for label, names in (before or {}).items() if label not in replaced}
+            _, after = _split(before or {}, partitions)
             if self._is_inherited(table):
-                rest = self.read(table)
-                if replaced:
-                    rest = rest.where(~table.partitioning.label().isin(replaced))
-                rows, clustered = rest.unionByName(conform(rows, table)), False
-        for label, name in self._write(table, rows, clustered).items():
-            after[label] = [*after.get(label, []), name]
+                rest = self.read(table).where(~self._falls_into(table, partitions))
+                rows = self.gathered(table, rest).union(rows)
+        for name in self._write(table, rows):
+            after.setdefault(_label(name), []).append(name)
         return Draft(table.name, before, after)
 
-    def append(self, table: Table, rows: DataFrame) -> Draft:
-        """Write ``rows`` beside those that the table holds."""
-        return self.replace(table, rows, partitions=[])
+    def append(self, table: Table, rows: DataFrame, dropping: Collection[Slice] = ()) -> Draft:
+        """Write ``rows`` beside those that the table holds, less the partitions to drop.
+
+        A slice that has collected ``MAX_APPENDED_FOLDERS`` is rewritten into one along with them.
+        """
+        _, staying = _split(self._tables.get(table.name, {}), dropping)
+        counts = Counter((label, _bucket(name)) for label, names in staying.items() for name in names)
+        scattered = [part for part, count in counts.items() if count >= MAX_APPENDED_FOLDERS]
+        rows = conform(rows, table)
+        return self.replace(table, rows.union(self.read(table, scattered)), [*dropping, *scattered])
 
     def merge(self, table: Table, rows: DataFrame) -> Draft:
         """Write ``rows``, one per key, in place of stored rows with the same key.
 
-        Only the partitions that they fall into are rewritten.
+        Only the slices that they fall into are rewritten.
         """
         if not self._tables.get(table.name) and not self._is_inherited(table):
             return self.replace(table, rows)
-        touched = partitions_of(table, rows) if table.partitioning else None
+        touched = self.slices(table, rows) if table.partitioning else None
         others = self.read(table, touched).join(rows.select(table.key), table.key, "left_anti")
         return self.replace(table, others.unionByName(conform(rows, table)), touched)
 
@@ -178,61 +249,89 @@ class Warehouse:
 
     def publish(self, *drafts: Draft, progress: Mapping[str, int] | None = None) -> None:
         """Make all drafts visible in one step, along with the ``progress`` that they stand for."""
+        written_for = self.buckets
         self.refresh()
+        if self.buckets != written_for:
+            raise ConcurrentUpdate(f"Another job created this warehouse with {self.buckets} location buckets.")
         tables = dict(self._tables)
         for draft in drafts:
             if tables.get(draft.name) != draft.before:
                 raise ConcurrentUpdate(f"{draft.name} changed while this job was writing it.")
             tables[draft.name] = draft.after
-        state = {"tables": tables, "progress": {**self._progress, **(progress or {})}}
+        state = {"tables": tables, "progress": {**self._progress, **(progress or {})}, "buckets": self.buckets}
         try:
             self.folder.create_text(_commit_file(self.commit + 1), json.dumps(state))
         except FileExistsError:
             self.publish(*drafts, progress=progress)
         else:
             self.commit, self._tables, self._progress = self.commit + 1, tables, state["progress"]
+            self._published |= self._written.keys() & _named({draft.name: draft.after for draft in drafts}, _version)
+            for listener in self.listeners.values():
+                listener({draft.name for draft in drafts})
 
     def _state(self, commit: int) -> dict:
         return json.loads(self.folder.read_text(_commit_file(commit)))
 
+    def _needed(self, retain: int) -> set[str]:
+        earlier = (self._state(commit)["tables"] for commit in range(max(self.commit - retain + 1, 1), self.commit))
+        return _named(self._tables).union(*map(_named, earlier))
+
+    def _leaves(self, name: str, depth: int | None = None) -> list[str]:
+        """The folders with data files under ``name``, or those exactly ``depth`` levels down."""
+        if depth == 0:
+            return [name]
+        inner = [child for child in self.folder.children(name) if "=" in child] if self.folder.exists(name) else []
+        if not inner and depth is None:
+            return [name]
+        return [leaf for child in inner for leaf in self._leaves(f"{name}/{child}", depth and depth - 1)]
+
+    def _is_divided(self, table: Table) -> bool:
+        return table.is_bucketed and self.buckets > 1
+
+    def _placement(self, table: Table) -> dict[str, Column]:
+        """The folder levels of a table, each with the expression that places a row."""
+        levels = {table.partitioning.column: table.partitioning.label()} if table.partitioning else {}
+        if self._is_divided(table):
+            levels["bucket"] = F.pmod(F.xxhash64("location_id"), self.buckets)
+        return levels
+
+    def _falls_into(self, table: Table, slices: Collection[Slice]) -> Column:
+        whole = [part for part in slices if isinstance(part, str)]
+        divided = ["{}/{}".format(*part) for part in slices if not isinstance(part, str)]
+        falls = table.partitioning.label().isin(whole) if whole else F.lit(False)
+        return falls | F.concat_ws("/", *self._placement(table).values()).isin(divided) if divided else falls
+
     def _is_inherited(self, table: Table) -> bool:
         return table.name in self._initial and not self.has(table)
 
     def _path(self, table: Table, name: str = "") -> str:
-        return self.folder.path(f"{_table_folder(table)}/{name}")
+        return self.folder.path(f"{_folder_of(table.name)}/{name}")
 
     def _reader(self, table: Table) -> DataFrameReader:
         return self.spark.read.option("basePath", self._path(table))
 
-    def _scan(self, table: Table, stored: Partitions, wanted: Collection[str] | None) -> DataFrame:
-        labels = stored.keys() if wanted is None else stored.keys() & set(wanted)
-        paths = [self._path(table, name) for label in sorted(labels) for name in stored[label]]
+    def _scan(self, table: Table, stored: Partitions) -> DataFrame:
+        paths = [self._path(table, name) for label in sorted(stored) for name in stored[label]]
         if not paths:
             return empty(self.spark, table)
         rows = self._reader(table).schema(table.schema).parquet(*paths).select(table.columns)
-        if "" in labels and table.partitioning and not table.partitioning.derive:
+        if "" in stored and table.partitioning and not table.partitioning.derive:
             # Spark reads the folder of an empty text value back as null.
             rows = rows.fillna("", [table.partitioning.column])
         return rows
 
-    def _write(self, table: Table, rows: DataFrame, clustered: bool) -> dict[str, str]:
-        """Write a new version folder and return the folder of each partition in it.
-
-        A range sort by partition and key spreads a large partition over many tasks and keeps a small
-        one in a single file, so there is neither one straggler nor a file per task in every partition.
-        """
-        version = f"version=v{uuid.uuid4().hex}"
-        rows = enforce_not_null(conform(rows, table), table)
-        if not table.partitioning:
-            rows.hint("rebalance").write.parquet(self._path(table, version))
-            return {"": version}
-        column = table.partitioning.column
-        rows = rows.withColumn(column, table.partitioning.label())
-        if not clustered:
-            rows = rows.orderBy(column, *(name for name in table.key if name != column))
-        rows.write.partitionBy(column).parquet(self._path(table, version))
-        children = self.folder.children(f"{_table_folder(table)}/{version}")
-        return {_label(child): f"{version}/{child}" for child in children}
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write a new version folder and return the folders in it that hold rows."""
+        root, levels = f"{_folder_of(table.name)}/", self._placement(table)
+        version = self.folder.fresh_name(f"{root}version=v")
+        placed = enforce_not_null(rows, table).withColumns(levels)
+        placed.write.parquet(self.folder.path(version), partitionBy=list(levels))
+        leaves = self._leaves(version, len(levels))
+        if leaves:
+            self._written[version] = {leaf.removeprefix(version) for leaf in leaves}
+        else:
+            self.folder.discard(version)
+        return [leaf.removeprefix(root) for leaf in leaves]
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list[str]:
@@ -241,8 +340,28 @@ def partitions_of(table: Table, rows: DataFrame) -> list[str]:
     return sorted(row.label for row in labels.where(F.col("label").isNotNull()).collect())
 
 
-def _table_folder(table: Table) -> str:
-    return table.name.replace(".", "/")
+def _split(stored: Partitions, slices: Collection[Slice]) -> tuple[Partitions, Partitions]:
+    """The folders inside ``slices``, and the others."""
+    wanted, inside, outside = set(slices), {}, {}
+    for label, names in stored.items():
+        for name in names:
+            side = inside if label in wanted or (label, _bucket(name)) in wanted else outside
+            side.setdefault(label, []).append(name)
+    return inside, outside
+
+
+def _named(tables: Mapping[str, Partitions], part: Callable[[str], str] = str) -> set[str]:
+    """The folders of these tables, or a leading ``part`` of each, relative to the warehouse."""
+    return {
+        f"{_folder_of(table)}/{part(name)}"
+        for table, stored in tables.items()
+        for names in stored.values()
+        for name in names
+    }
+
+
+def _folder_of(table_name: str) -> str:
+    return table_name.replace(".", "/")
 
 
 def _commit_file(number: int) -> str:
@@ -253,6 +372,10 @@ def _version(folder: str) -> str:
     return folder.partition("/")[0]
 
 
-def _label(folder_name: str) -> str:
-    value = folder_name.partition("=")[2]
+def _label(folder: str) -> str:
+    value = f"{folder}/".split("/")[1].partition("=")[2]
     return "" if value == _EMPTY_LABEL else unquote(value)
+
+
+def _bucket(folder: str) -> int:
+    return int(folder.partition("/bucket=")[2] or 0)

@@ -10,7 +10,8 @@ from spotheat import tables
 from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.operators import ledger
 from spotheat.operators.marts import priced_hours
-from spotheat.sources.warehouse import Draft, Warehouse
+from spotheat.operators.scaling import checkpointed
+from spotheat.sources.warehouse import Draft, Warehouse, partitions_of
 from spotheat.streaming.runner import publish_batches
 from spotheat.streaming.summaries import append_and_summarize
 from spotheat.tables import Table, required
@@ -29,6 +30,8 @@ DEMAND_SHARES = Table(
     partitioning=tables.BY_FORECAST_WEEK,
 )
 
+WAITING_SHARES = Table("monitor.waiting_demand_shares", DEMAND_SHARES.fields, DEMAND_SHARES.key, tables.BY_RUN)
+
 ALERTS = Table(
     "monitor.energy_alerts",
     [
@@ -77,12 +80,19 @@ def alerts(shares: DataFrame, runs: DataFrame, rules: Rules = DEFAULT_RULES) ->
 def follow_demand(
     warehouse: Warehouse, staged: DataFrame, every: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Keep ``ALERTS`` current from a stream of staged rows. A day's hours may come in several batches."""
+    """Keep ``ALERTS`` current from a stream of staged rows. A day's hours may come in several batches.
+
+    Rows usually arrive while their run is still open. Their shares wait until the ledger reports its success.
+    """
 
     def draft(batch: DataFrame) -> list[Draft]:
-        runs = warehouse.read(tables.RUNS)
-        return append_and_summarize(
-            warehouse, DEMAND_SHARES, demand_shares(batch, rules), ALERTS, lambda known: alerts(known, runs, rules)
-        )
+        runs, shares = warehouse.read(tables.RUNS), checkpointed(demand_shares(batch, rules))
+        successes, waiting = ledger.successful(runs), list(warehouse.folders(WAITING_SHARES))
+        released = partitions_of(WAITING_SHARES, successes.where(F.col("run_id").isin(waiting)))
+        due = shares.join(successes, "run_id", "left_semi").unionByName(warehouse.read(WAITING_SHARES, released))
+        return [
+            warehouse.append(WAITING_SHARES, shares.join(successes, "run_id", "left_anti"), dropping=released),
+            *append_and_summarize(warehouse, DEMAND_SHARES, due, ALERTS, lambda known: alerts(known, runs, rules)),
+        ]
 
-    return publish_batches(warehouse, "alerts", staged, draft, every)
+    return publish_batches(warehouse, "alerts", staged, draft, every, waits_for=[tables.RUNS])

@@ -10,11 +10,13 @@ from pyspark.sql.types import DecimalType
 from spotheat import tables
 from spotheat.functions.money import sum_where
 from spotheat.functions.rules import DEFAULT_RULES, Rules
-from spotheat.operators.locations import with_county
+from spotheat.operators.locations import fill_defaults, with_attributes
 from spotheat.operators.marts import usable_hours
 from spotheat.operators.scaling import checkpointed
-from spotheat.sources.warehouse import Warehouse
-from spotheat.streaming.runner import publish_batches
+from spotheat.session import side_by_side
+from spotheat.sources.layout import conform
+from spotheat.sources.warehouse import Draft, Warehouse, partitions_of
+from spotheat.streaming.runner import has_changed, publish_batches
 from spotheat.tables import Table, required
 
 COUNTY_COSTS = Table(
@@ -33,12 +35,21 @@ COUNTY_COSTS = Table(
     partitioning=tables.BY_FORECAST_WEEK,
 )
 
+_FIGURES = COUNTY_COSTS.fields[len(COUNTY_COSTS.key) :]
 
-def county_costs(staging: DataFrame, locations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Hours and exact costs per run, county and date, for a table or a stream of staged rows."""
+# The figures of locations that the dimension does not know yet. Each batch adds its own rows.
+UNPLACED_COSTS = Table(
+    "monitor.unplaced_costs",
+    [*(field for field in tables.DAILY.fields if field.name in tables.DAY_KEY), *_FIGURES],
+    key=tables.DAY_KEY,
+)
+
+
+def location_costs(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Hours and exact costs per run, location and date. Those of several batches can be added up."""
     return (
-        with_county(usable_hours(staging), locations, how="inner")
-        .groupBy(COUNTY_COSTS.key)
+        usable_hours(staging)
+        .groupBy(tables.DAY_KEY)
         .agg(
             F.count("*").alias("forecast_hours"),
             F.count_if(rules.heats()).alias("heating_hours"),
@@ -52,12 +63,32 @@ def county_costs(staging: DataFrame, locations: DataFrame, rules: Rules = DEFAUL
 def follow_costs(
     warehouse: Warehouse, staged: DataFrame, every: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Keep ``COUNTY_COSTS`` current from a stream of staged rows.
+    """Keep ``COUNTY_COSTS`` current from a stream of staged rows, adding each batch to the stored totals.
 
-    The totals do not grow with the number of locations, so Spark's state store holds them. Each batch
-    emits the totals that it changed.
+    Hours count for the county that their location has when they arrive. Those of an unknown location wait
+    in ``UNPLACED_COSTS`` until the dimension has it.
     """
-    totals = county_costs(staged, warehouse.read(tables.LOCATIONS), rules)
-    return publish_batches(
-        warehouse, "costs", totals, lambda changed: [warehouse.merge(COUNTY_COSTS, checkpointed(changed))], every
-    )
+
+    def draft(batch: DataFrame) -> list[Draft]:
+        days, keep_unplaced = conform(location_costs(batch, rules), UNPLACED_COSTS), warehouse.append
+        if has_changed(warehouse, "costs", [tables.LOCATIONS]):
+            days, keep_unplaced = days.union(warehouse.read(UNPLACED_COSTS)), warehouse.replace
+        counties = fill_defaults(warehouse.read(tables.LOCATIONS))
+        located = with_attributes(days, counties, "county", how="left")
+        unknown_id = F.when(F.col("county").isNull(), F.col("location_id"))
+        sums = checkpointed(_added_up(located.withColumn("location_id", unknown_id), "location_id"))
+
+        added = sums.where(F.col("county").isNotNull()).drop("location_id")
+        weeks = partitions_of(COUNTY_COSTS, added)
+        totals = _added_up(warehouse.read(COUNTY_COSTS, weeks).unionByName(added))
+        return side_by_side(
+            warehouse.spark,
+            lambda: warehouse.replace(COUNTY_COSTS, totals, weeks),
+            lambda: keep_unplaced(UNPLACED_COSTS, sums.where(F.col("county").isNull())),
+        )
+
+    return publish_batches(warehouse, "costs", staged, draft, every, waits_for=[tables.LOCATIONS])
+
+
+def _added_up(shares: DataFrame, *also_by: str) -> DataFrame:
+    return shares.groupBy(*COUNTY_COSTS.key, *also_by).agg(*(F.sum(field.name).alias(field.name) for field in _FIGURES))

@@ -40,4 +40,5 @@ def follow_ledger(
             drafts += draft_marts(warehouse, succeeded, rules=rules)
         return [*drafts, draft_checks(warehouse.preview(*drafts), clock(), rules)]
 
-    return publish_batches(warehouse, "marts", ledger_entries, draft, every, lambda: define_latest_views(warehouse))
+    define_latest_views(warehouse)
+    return publish_batches(warehouse, "marts", ledger_entries, draft, every)

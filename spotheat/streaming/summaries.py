@@ -6,6 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from spotheat.jobs.updates import Selection
+from spotheat.operators.scaling import checkpointed
+from spotheat.session import side_by_side
+from spotheat.sources.layout import conform
 from spotheat.sources.warehouse import Draft, Warehouse
 from spotheat.tables import Table
 
@@ -17,12 +21,16 @@ def append_and_summarize(
     summary: Table,
     summarize: Callable[[DataFrame], DataFrame],
 ) -> list[Draft]:
-    """Add a batch's facts to their table and recompute the summary of the partitions they fall into.
+    """Add a batch's facts to their table and recompute the summary rows that they bear on.
 
-    Both tables must be partitioned alike, with all facts of a summary row in one partition. A batch
-    then costs as much as the periods it touches, however long the history is and however late it comes.
+    Those are the rows that agree with a new fact in the columns of the summary's key that facts have.
+    Both tables must be partitioned by these. Only the facts of such keys are summed again, and only
+    their slices of the summary are rewritten, however long the history is and however late they come.
     """
-    appended = warehouse.append(facts, new_facts)
-    touched = appended.changed_partitions
-    known = warehouse.preview(appended).read(facts, touched)
-    return [appended, warehouse.replace(summary, summarize(known), touched)]
+    new_facts = checkpointed(conform(new_facts, facts))
+    touched = Selection(warehouse, new_facts.select([name for name in summary.key if name in facts.columns]))
+    return side_by_side(
+        warehouse.spark,
+        lambda: warehouse.append(facts, new_facts),
+        lambda: touched.replace(summary, summarize(touched.read(facts).union(new_facts))),
+    )

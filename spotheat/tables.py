@@ -62,6 +62,11 @@ class Table:
     def required_columns(self) -> list[str]:
         return [field.name for field in self.fields if not field.nullable]
 
+    @property
+    def is_bucketed(self) -> bool:
+        """Whether its partitions grow with the locations, and are therefore divided by a hash of these."""
+        return self.partitioning is not None and "location_id" in self.key
+
     @property
     def short_name(self) -> str:
         """The name without its area, as used for input files."""
@@ -294,7 +299,13 @@ LOAD_TOTALS = Table(
     key=["run_id"],
 )
 
-ARCHIVE = Table("archive.weather_hourly_raw", STAGING.fields, HOUR_KEY, BY_FORECAST_MONTH)
+ARCHIVE = Table("archive.weather_hourly_raw", SEQUENCED_STAGING.fields, HOUR_KEY, BY_FORECAST_MONTH)
+
+# The runs whose hours belong in the archive, with the commit after which these last changed.
+ARCHIVED_RUNS = Table("archive.runs", [required("run_id", TEXT), required("changed_after", BIGINT)], key=["run_id"])
+
+# The names with which the marts were last transformed.
+BUILT_LOCATIONS = Table("mart.built_locations", LOCATIONS.fields[:2], LOCATIONS.key)
 
 CURRENT_SERIES = Table(
     "mart.current_hourly_series",
@@ -311,6 +322,60 @@ CURRENT_SERIES = Table(
     partitioning=BY_FORECAST_MONTH,
 )
 
+# The published report: for each logged view a header and three panels, and the checks of the run shown.
+
+PAGE_HEADERS = Table(
+    "report.headers",
+    [
+        required("view_id", BIGINT),
+        optional("run_id", TEXT),
+        optional("fetched_at", INSTANT),
+        optional("message", TEXT),
+        optional("view_label", TEXT),
+        optional("compared_label", TEXT),
+        required("quality_label", TEXT),
+    ],
+    key=["view_id"],
+)
+
+PAGE_CARDS = Table(
+    "report.cards",
+    [
+        required("view_id", BIGINT),
+        required("location_id", TEXT),
+        required("forecast_date", DATE),
+        required("position", INT),
+        *(required(name, TEXT) for name in ("title", "value", "note")),
+    ],
+    key=["view_id", "position"],
+)
+
+PAGE_COMPARISON = Table(
+    "report.comparison",
+    [
+        *PAGE_CARDS.fields[:4],
+        required("action_hours", INT),
+        *(required(name, EUROS) for name in ("rule_based_cost_eur", "continuous_cost_eur", "savings_eur")),
+    ],
+    key=["view_id", "position"],
+)
+
+PAGE_DETAIL = Table(
+    "report.detail",
+    [
+        required("view_id", BIGINT),
+        required("forecast_time", CLOCK_TIME),
+        required("location_id", TEXT),
+        *(
+            required(name, T.DecimalType(7, 2))
+            for name in ("outside_temp_c", "inside_temp_c", "low_limit_c", "high_limit_c")
+        ),
+    ],
+    key=["view_id", "forecast_time"],
+)
+
+PAGE_CHECKS = replace(CHECK_RESULTS, name="report.checks")
+
 # Quarantine: rows that a job set aside, whole and with the reason.
 
 REJECTED_FORECASTS = Table(

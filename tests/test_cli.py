@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 import pytest
@@ -108,3 +109,30 @@ def test_a_query_is_written_whole(spark, inputs, tmp_path):
 def test_a_missing_option_is_explained(command, capsys):
     assert command("ingest") == 1
     assert capsys.readouterr().err == "spotheat: ingest needs --services, or --inputs with responses.\n"
+
+
+def test_check_delivers_every_location_uncut(spark, warehouse, command, tmp_path, capsys):
+    names = [f"{n} {'long ' * 30}name" for n in range(70)]
+    store(warehouse, {tables.LOCATIONS: [location(str(n), location_name=name) for n, name in enumerate(names)]})
+    assert [command("check"), command("check", "--output", str(tmp_path / "out"))] == [0, 0]
+    printed = capsys.readouterr().out
+    assert all(f"\t{name}\t" in printed for name in names)
+    assert values(spark.read.parquet(f"{tmp_path}/out/locations"), "label") == sorted(names)
+
+
+def test_the_report_names_its_run_and_shows_a_failed_check(command, inputs, capsys):
+    assert command("run-all", *inputs, "--as-of", "2027-01-01") == 1
+    capsys.readouterr()
+    assert command("report") == 0
+    printed = capsys.readouterr().out
+    assert "Loaded 1 locations" in printed and "(1 probleemset testi)" in printed
+    assert re.search(r"forecast_time_not_stale *\|failed", printed)
+
+
+def test_unused_folders_are_listed_and_left_alone(warehouse, command, capsys):
+    store(warehouse, {tables.STAGING: [hour()]})
+    (superseded,) = warehouse.folders(tables.STAGING)["r1"]
+    store(warehouse, {tables.STAGING: [hour()]})
+    assert [command("unused", "--retain", "2"), command("unused")] == [0, 0]
+    assert capsys.readouterr().out == f"{superseded}\n"
+    assert warehouse.stored_size(tables.STAGING)[0] == 2

@@ -6,6 +6,7 @@ import io
 import urllib.error
 import urllib.request
 import urllib.response
+from dataclasses import replace
 from unittest.mock import Mock
 from urllib.parse import urlencode
 
@@ -14,10 +15,12 @@ import pytest
 from spotheat import Rules
 from spotheat.errors import DataWarning, JobError, NoActiveLocations
 from spotheat.jobs.fetch import fetch, plan_requests
-from spotheat.sources.services import http_get
-from spotheat.tables import FORECAST_RESPONSES, LOCATION_LIST, PRICE_RESPONSES, RUNS
-from tests.rows import frame, location, run, store, utc, values
-from tests.stand_in import FORECAST_URL, stand_in_services
+from spotheat.jobs.ingest import load_open_runs
+from spotheat.plans.loading import close_broken_loads
+from spotheat.sources.services import Services, _ask
+from spotheat.tables import FORECAST_RESPONSES, LOCATION_LIST, LOCATIONS, PRICE_RESPONSES, RUNS, STAGING
+from tests.rows import forecast, forecast_payload, frame, location, prices, run, store, utc, values, write_inputs
+from tests.stand_in import FORECAST_URL, PRICE_URL, stand_in_services, stand_in_transport
 
 
 @pytest.fixture
@@ -88,10 +91,67 @@ def test_planning_reports_what_keeps_a_run_from_making_requests(sites):
     [
         (urllib.response.addinfourl(io.BytesIO("°C".encode()), {}, FORECAST_URL, 200), (200, "°C")),
         (urllib.error.HTTPError(FORECAST_URL, 429, "", {}, io.BytesIO(b"slow down")), (429, "slow down")),
-        (urllib.error.URLError("no route"), (None, None)),
-        (TimeoutError(), (None, None)),
+        (urllib.error.URLError("no route"), (None, "URLError: <urlopen error no route>")),
+        (TimeoutError("too slow"), (None, "TimeoutError: too slow")),
     ],
 )
 def test_the_http_transport_turns_failures_into_answers(monkeypatch, outcome, expected):
     monkeypatch.setattr(urllib.request, "urlopen", Mock(side_effect=[outcome]))
-    assert http_get(FORECAST_URL, 30) == expected
+    answer = _ask(Services(FORECAST_URL, PRICE_URL), FORECAST_URL, request={})
+    assert (answer["http_status"], answer["payload"]) == expected
+
+
+@pytest.mark.parametrize(("broken", "calls"), [(PRICE_URL, 0), ("latitude=59", 5)])
+def test_a_transport_that_raises_ends_its_run_with_the_text(warehouse, sites, broken, calls):
+    working = stand_in_transport()
+
+    def transport(url, timeout_seconds):
+        if broken in url:
+            raise ConnectionError("cable cut")
+        return working(url, timeout_seconds)
+
+    fetch(warehouse, sites, replace(stand_in_services(), transport=transport))
+    load_open_runs(warehouse, *map(warehouse.read, (FORECAST_RESPONSES, PRICE_RESPONSES)))
+    ((status, message),) = values(warehouse.read(RUNS), "status", "message")
+    assert status == "error" and message.endswith("ConnectionError: cable cut")
+    assert warehouse.read(FORECAST_RESPONSES).count() == calls
+
+
+def test_a_fetch_that_breaks_down_leaves_no_run_open(warehouse, sites):
+    # The status is deliberately of a type that cannot be stored.
+    with pytest.raises(Exception, match="not a status"):
+        fetch(warehouse, sites, replace(stand_in_services(), transport=lambda url, timeout: ("not a status", "")))
+    ((status, message),) = values(warehouse.read(RUNS), "status", "message")
+    assert status == "error" and "not a status" in message
+
+
+def test_recorded_answers_close_each_run_with_its_own_cause(spark, tmp_path):
+    good, names = forecast_payload([2], [1]), ("r1", "fine", "silent", "refused")
+    contents = {
+        RUNS: [*(run(name, status="running") for name in names), run("long", 0, "running", forecast_days=17), run("old")],
+        LOCATION_LIST: [location("a"), location("b", display_order=1), location("c"), location("d", is_active=False)],
+        LOCATIONS: [],
+        STAGING: [],
+        PRICE_RESPONSES: [prices({}), prices({}, "fine"), prices({}, "long"), prices({}, "refused", http_status=400)],
+        FORECAST_RESPONSES: [
+            *(forecast(n, good, run_id="fine", location_id=key) for n, key in enumerate("abc")),
+            forecast(10, good, run_id="refused"),
+            forecast(11, good, http_status=None),
+            forecast(12, good),
+            forecast(13, "{}", attempt=2),
+            forecast(14, good, attempt=3),
+            forecast(15, good, location_id="b", attempt=4),
+            forecast(16, good, location_id="c", attempt=3),
+        ],
+    }
+    closed = close_broken_loads(spark, str(write_inputs(tmp_path, contents)))
+    assert values(closed.drop("message")) == [
+        ("fine", "success", None, 3, 0, None),
+        ("long", "error", "setup", 0, 0, None),
+        ("r1", "error", "forecast", 8, 6, "b"),
+        ("refused", "error", "prices", 0, 0, None),
+        ("silent", "error", "prices", 0, 0, None),
+    ]
+    messages = dict(values(closed, "run_id", "message"))
+    reasons = {"long": "17 days", "r1": "a: no_hourly", "refused": "HTTP status 400", "silent": "TimeoutError"}
+    assert all(reason in messages[run_id] for run_id, reason in reasons.items())

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from spotheat.operators import ledger, responses
+from spotheat.operators.marts import location_days
 from spotheat.plans import equipment, history, marts, models, prices, reports, scenarios, views
 from spotheat.plans.catalog import all_queries
 from spotheat.sources.inputs import Inputs
@@ -64,3 +66,10 @@ def test_the_latest_run_is_read_without_opening_other_runs(warehouse):
     for file in Path(warehouse.folders(STAGING)["old"][0]).glob("*.parquet"):
         file.write_text("not Parquet")
     assert values(ledger.of_latest_run(warehouse.read(STAGING), warehouse.read(RUNS)), "temperature_c") == [10]
+
+
+def test_only_hours_that_some_view_opened_are_summed(plan_of, monkeypatch):
+    summed = Mock(wraps=location_days)
+    monkeypatch.setattr("spotheat.operators.views.location_days", summed)
+    plan_of(views.view_as_opened)
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(summed.call_args.args[0])

@@ -12,9 +12,10 @@ from spotheat import Rules, tables
 from spotheat.functions.parsing import is_json
 from spotheat.jobs import screening
 from spotheat.operators import responses
+from spotheat.plans.loading import parse_price_points
 from spotheat.sources.landing import land, read_landed
 from spotheat.tables import FORECAST_RESPONSES, PRICE_RESPONSES
-from tests.rows import at, forecast, forecast_payload, frame, prices, utc, values
+from tests.rows import at, forecast, forecast_payload, frame, prices, utc, values, write_inputs
 
 GOOD = forecast_payload([0], [1])
 
@@ -175,3 +176,46 @@ def test_a_damaged_line_does_not_stop_the_others(warehouse, tmp_path):
     entries = responses.forecast_entries(screening.screen_landing_folder(warehouse, str(inbox)))
     assert values(entries) == [(1, 0, "r1", "a", at(0), 1)]
     assert values(warehouse.read(tables.DAMAGED_LINES), "line") == damaged
+
+
+def test_a_repeated_member_loses_no_point(spark):
+    points = '{"timestamp":0,"price":1},{"timestamp":60,"x":1,"x":2,"price":6.995},7,{"timestamp":"120","price":3}'
+    rows = frame(PRICE_RESPONSES, [prices({}, payload='{"data":{"ee":[%s]}}' % points)])
+    assert values(responses.price_points(rows)) == [("r1", 0, 1), ("r1", 60, 7), ("r1", 120, 3)]
+    assert values(responses.validate_prices(rows), "verdict") == ["ok"]
+
+
+def test_a_price_too_large_for_staging_still_wins_and_is_quarantined(spark, warehouse, tmp_path):
+    def series(run_id, *points):
+        listed = ",".join('{"timestamp":%s,"price":%s}' % point for point in points)
+        return prices({}, run_id, payload='{"data":{"ee":[%s]}}' % listed)
+
+    sent = [
+        series("dear", (0, 1), (0, 123456789.005)),
+        series("vast", (0, 1), (0, "1e50")),
+        series("far", (10**13, 1), (0, 2)),
+        prices({}, "odd", payload='{"data":{"ee":{"timestamp":0}}}'),
+    ]
+    rows = frame(PRICE_RESPONSES, sent)
+    assert values(responses.price_points(rows)) == [("dear", 0, None), ("far", 0, 2), ("vast", 0, None)]
+    parsed = parse_price_points(spark, str(write_inputs(tmp_path, {PRICE_RESPONSES: sent})))
+    assert values(parsed, "price_eur_mwh") == [2, 123456789.01, 1e50]
+    screening.screen_prices(warehouse, rows)
+    assert values(warehouse.read(tables.REJECTED_PRICES), "verdict") == ["not_array", *["out_of_range"] * 3]
+
+
+def test_an_entry_that_repeats_a_member_is_a_bad_value_and_not_a_missing_key(spark):
+    odd = '[{"a":1,"a":2}]'
+    hourly = [
+        '{"time":%s,"temperature_2m":[1]}' % odd,
+        '{"temperature_2m":%s,"time":["2026-01-15T00:00"]}' % odd,
+        '{"time":{"a":1,"a":2},"temperature_2m":[]}',
+        '{"time":%s}' % odd,
+    ]
+    rows = frame(FORECAST_RESPONSES, [forecast(n, '{"hourly":%s}' % text) for n, text in enumerate(hourly)])
+    assert values(responses.validate_forecasts(rows), "response_id", "verdict", "missing_keys") == [
+        (0, "bad_time", None),
+        (1, "bad_temperature", None),
+        (2, "not_arrays", None),
+        (3, "missing_keys", "temperature_2m"),
+    ]

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from spotheat import tables
-from spotheat.jobs.corrections import merge_corrections, refresh_changed_days
+from spotheat import Warehouse, tables
+from spotheat.jobs.archive import prune_staging
+from spotheat.jobs.corrections import correct, merge_corrections, refresh_changed_days
+from spotheat.jobs.ingest import ingest
 from spotheat.jobs.transform import LATEST_RUN_VIEW, LATEST_VIEWS, MartCounts, transform
 from spotheat.operators.staging import correction_outcome
 from spotheat.tables import CORRECTIONS, LOCATION_LIST, MARTS, RUNS, STAGING
-from tests.rows import at, day, frame, hour, location, reopened, run, store, values
+from tests.physical import physical_plan
+from tests.rows import at, day, forecast, forecast_payload, frame, hour, location, prices, reopened, run, store, values
 
 STAGED = [
     hour(0, 1),
@@ -113,3 +116,59 @@ def test_refreshing_the_changed_days_equals_a_full_rebuild(filled):
     assert contents(filled, *MARTS, tables.UNSCORED_HOURS) == refreshed
     rebuild(filled)
     assert contents(filled, *MARTS, tables.UNSCORED_HOURS) == refreshed
+
+
+@pytest.mark.parametrize(
+    "steps", ["prune correct prune rename", "correct prune rename correct", "rename prune merge rename"]
+)
+def test_pruning_correcting_and_transforming_agree_in_any_order(spark, tmp_path, steps):
+    staged = [hour(time, run_id=name, location_id=key) for time in range(24) for name in ("old", "r1") for key in "ab"]
+    batch = frame(CORRECTIONS, [hour(0, 0, load_seq=1, run_id="old"), hour(0, 0, load_seq=2)])
+    renamed = frame(LOCATION_LIST, [location("a", location_name="Renamed"), location("b")])
+    warehouse = Warehouse(spark, str(tmp_path), buckets=2)
+    store(warehouse, {RUNS: [run("old", 0), run("r1", 1)], STAGING: staged})
+    rebuild(warehouse)
+    jobs = {
+        "prune": lambda: prune_staging(warehouse),
+        "correct": lambda: correct(warehouse, batch),
+        "merge": lambda: merge_corrections(warehouse, batch),
+        "rename": lambda: transform(warehouse, renamed, incremental=True),
+    }
+    for step in steps.split():
+        jobs[step]()
+        assert values(spark.table(LATEST_VIEWS[tables.DAILY])) == values(warehouse.read(tables.DAILY, ["r1"]))
+
+    assert values(warehouse.read(tables.DAILY), "location_name", "forecast_hours", "estimated_savings_eur") == [
+        *[("B", 24, 6)] * 2,
+        *[("Renamed", 24, 5.75)] * 2,
+    ]
+    assert [values(warehouse.read(table), "run_id") for table in (STAGING, tables.ARCHIVE)] == [["r1"] * 48, ["old"] * 48]
+    built = contents(warehouse, *MARTS, tables.UNSCORED_HOURS)
+    transform(warehouse, renamed)
+    assert contents(warehouse, *MARTS, tables.UNSCORED_HOURS) == built
+
+
+def test_an_archived_run_that_is_loaded_again_returns_to_staging(warehouse):
+    store(warehouse, {STAGING: [hour(1), hour(2)]})
+    prune_staging(warehouse)
+    store(warehouse, {RUNS: [run(status="running")]})
+    answers = frame(tables.FORECAST_RESPONSES, [forecast(1, forecast_payload([2], [3]))])
+    ingest(warehouse, frame(LOCATION_LIST, [location()]), answers, frame(tables.PRICE_RESPONSES, [prices({})]))
+    assert values(warehouse.read(STAGING), "temperature_c", "location_name") == [(3, "As staged"), (10, "As staged")]
+    assert contents(warehouse, tables.ARCHIVE, tables.ARCHIVED_RUNS) == [[], []]
+
+
+def test_stored_hours_reach_their_new_files_without_a_shuffle(filled, monkeypatch):
+    plans, write = {}, Warehouse._write
+
+    def recording(self, table, rows):
+        plans[table.name] = physical_plan(rows)
+        return write(self, table, rows)
+
+    monkeypatch.setattr(Warehouse, "_write", recording)
+    rebuild(filled)
+    merge_corrections(filled, frame(CORRECTIONS, BATCH))
+    assert not any("rangepartitioning" in plan for plan in plans.values())
+    assert not any(" Exchange" in plans[mart.name] for mart in (tables.FACT, tables.HOURLY))
+    neighbours, changed_days = plans[STAGING.name].split("\n\n")[0].split("+- Exchange")
+    assert "Scan parquet" in neighbours and "Scan parquet" not in changed_days

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pytest
+
 from spotheat import tables
+from spotheat.errors import ConstraintError
 from spotheat.jobs import upkeep
-from spotheat.jobs.transform import LATEST_VIEWS, draft_marts
+from spotheat.jobs.archive import prune_staging
+from spotheat.jobs.transform import LATEST_VIEWS, draft_marts, transform
 from spotheat.operators.marts import daily_summary
+from spotheat.plans.upkeep import reclaim_storage
 from spotheat.tables import ARCHIVE, DAILY, LOCATIONS, RUNS, STAGING
-from tests.rows import frame, hour, location, reopened, run, store, values
+from tests.rows import frame, hour, location, reopened, run, store, values, write_inputs
 
 
 def row_counts(warehouse):
@@ -48,7 +53,7 @@ def test_pruning_archives_by_month_and_a_rerun_moves_nothing(warehouse):
     store(warehouse, {RUNS: runs, STAGING: [hour(time, run_id=name) for name in names for time in (0, 500)]})
     files = warehouse.folders(STAGING)
     for _ in range(2):
-        upkeep.prune_staging(warehouse)
+        prune_staging(warehouse)
         assert warehouse.folders(STAGING) == {name: files[name] for name in ("eve", "dusk", "open")}
         for month in ("2026-01", "2026-02"):
             assert values(warehouse.read(ARCHIVE, [month]), "run_id") == ["dawn", "failed", "unlisted"]
@@ -63,3 +68,40 @@ def test_reset_keeps_nothing_but_the_synced_dimension(spark, warehouse):
         assert values(warehouse.read(LOCATIONS), "location_id", "is_active") == [("a", False), ("b", True)]
     assert warehouse.read(tables.UNSCORED_HOURS).isEmpty()
     assert spark.table(LATEST_VIEWS[DAILY]).isEmpty()
+
+
+def test_taking_over_refuses_a_repeated_key_but_not_a_dangling_reference(warehouse):
+    history = {RUNS: frame(RUNS, [run()]), STAGING: frame(STAGING, [hour(0, 1), hour(0, 2)])}
+    with pytest.raises(ConstraintError, match="weather_hourly_raw refused: key_unique"):
+        upkeep.take_over(warehouse, history)
+    assert not warehouse.folder.exists("")
+    upkeep.take_over(warehouse, history | {STAGING: frame(STAGING, [hour(run_id="unknown", location_id="unknown")])})
+    assert row_counts(warehouse) == {RUNS.name: 1, STAGING.name: 1}
+
+
+def test_storage_stays_bounded_over_rebuilds_and_resets(spark, warehouse):
+    sizes, sites = [], frame(LOCATIONS, [location()])
+    for _ in range(2):
+        upkeep.reset(warehouse, sites)
+        store(warehouse, {RUNS: [run()], STAGING: [hour()]})
+        transform(warehouse, sites)
+        warehouse.reclaim()
+        sizes.append([warehouse.stored_size(table) for table in (STAGING, LOCATIONS, *tables.MARTS)])
+    assert sizes[0] == sizes[1] and {rows for rows, _ in sizes[1]} == {1}
+    assert warehouse.unused_folders() == [] and warehouse.reclaim() == 0
+    assert spark.table(LATEST_VIEWS[DAILY]).count() == 1
+
+
+def test_after_freeing_the_files_hold_just_the_current_rows(spark, tmp_path):
+    contents = {
+        RUNS: [run("old", 0), run("r1", 1)],
+        STAGING: [hour(0), hour(1, None), hour(2, price=None), hour(0, run_id="old")],
+        LOCATIONS: [],
+        tables.LOCATION_LIST: [location()],
+        tables.CORRECTIONS: [hour(3, load_seq=1), hour(0, load_seq=2, run_id="old")],
+    }
+    report = reclaim_storage(spark, str(write_inputs(tmp_path, contents)))
+    expected = {STAGING: 4, ARCHIVE: 1, tables.FACT: 4, tables.HOURLY: 3, DAILY: 2}
+    assert values(report.selectExpr("table_name", "row_count", "stored_rows", "bytes_after < bytes_before")) == sorted(
+        (table.name, rows, rows, table is not ARCHIVE) for table, rows in expected.items()
+    )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from spotheat import Inputs, Warehouse
 from spotheat.errors import ConcurrentUpdate, SchemaError
 from spotheat.sources.files import Folder
+from spotheat.sources.warehouse import MAX_APPENDED_FOLDERS
 from spotheat.tables import ARCHIVE, LOCATIONS, RUNS, STAGING, TEXT, optional
 from tests.rows import frame, hour, location, reopened, run, store, values, write_inputs
 
@@ -128,3 +130,49 @@ def test_inputs_from_before_a_column_was_added_are_accepted(spark, tmp_path):
     older = replace(LOCATIONS, fields=[field for field in LOCATIONS.fields if not field.nullable])
     write_inputs(tmp_path, {older: [location()]})
     assert values(Inputs(spark, str(tmp_path)).read_checked(LOCATIONS), "location_id", "county") == [("a", None)]
+
+
+def test_freeing_spares_retained_commits_drafts_and_what_others_wrote(warehouse):
+    store(reopened(warehouse), {STAGING: [hour(temperature=0)]})
+    warehouse.refresh()
+    states = [warehouse.read(STAGING)]
+    for temperature in (1, 2, 3):
+        store(warehouse, {STAGING: [hour(temperature=temperature)]})
+        states.append(warehouse.read(STAGING))
+    under_way = warehouse.replace(RUNS, frame(RUNS, [run()]))
+
+    assert reopened(warehouse).reclaim() == 0
+    assert [warehouse.reclaim(retain=2) for _ in range(2)] == [1, 0]
+    assert warehouse.stored_size(STAGING)[0] == 3
+    assert [values(states[age], "temperature_c") for age in (0, 2, 3)] == [[0], [2], [3]]
+    warehouse.publish(under_way)
+    assert warehouse.read(RUNS).count() == 1
+    (left_by_another,) = warehouse.unused_folders(retain=3)
+    assert left_by_another in states[0].inputFiles()[0]
+
+
+def test_a_folder_discards_only_what_it_named_itself(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.make("theirs")
+    for name, part in (("theirs", ""), (folder.fresh_name("own"), "../theirs")):
+        with pytest.raises(PermissionError):
+            folder.discard(name, part)
+    assert folder.exists("theirs")
+
+
+def test_appended_folders_are_compacted(warehouse):
+    counts = []
+    for time in range(MAX_APPENDED_FOLDERS + 2):
+        warehouse.publish(warehouse.append(ARCHIVE, frame(STAGING, [hour(time)])))
+        counts.append(len(warehouse.folders(ARCHIVE)["2026-01"]))
+    assert counts == [*range(1, MAX_APPENDED_FOLDERS + 1), 1, 2]
+    assert warehouse.read(ARCHIVE).count() == len(counts)
+
+
+def test_a_hot_run_is_written_by_many_tasks_and_a_small_one_by_one(spark, warehouse, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.shuffle.partitions": 64})
+    keys = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 1000 = 0, 'small', 'hot') AS run_id", "id AS location_id")
+    others = {name: F.lit(value) for name, value in hour().items() if name not in keys.columns}
+    warehouse.publish(warehouse.replace(STAGING, keys.withColumns(others)))
+    assert len(warehouse.read(STAGING, ["hot"]).inputFiles()) >= 8
+    assert len(warehouse.read(STAGING, ["small"]).inputFiles()) == 1
