@@ -79,9 +79,10 @@ def draft_marts(
     """
     names = warehouse.read(tables.LOCATIONS).select(tables.BUILT_LOCATIONS.columns)
     is_broadcast = fits_broadcast(names)
+    lookup = F.broadcast(names) if is_broadcast else names
 
     def located_by_run(hours: DataFrame, lies_by_run: bool) -> DataFrame:
-        joined = marts.located_hours(hours.select(tables.STAGING.columns), F.broadcast(names) if is_broadcast else names)
+        joined = marts.located_hours(hours.select(tables.STAGING.columns), lookup)
         return joined if lies_by_run and is_broadcast else warehouse.gathered(tables.STAGING, joined)
 
     staged = located_by_run(warehouse.read(tables.STAGING, run_ids), warehouse.has(tables.STAGING))

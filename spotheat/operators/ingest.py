@@ -115,7 +115,8 @@ def run_outcomes(
     price_faults = price_verdicts.select(
         "run_id", (~is_unreadable).alias("has_prices"), F.when(is_unreadable, fault_text()).alias("price_fault")
     )
-    last_fault = F.min_by(F.concat_ws(": ", "location_id", fault_text()), F.struct("location_id", -F.col("attempt")))
+    quote = F.concat_ws(": ", "location_id", fault_text()).alias("quote")
+    last_fault = F.min(F.struct("location_id", -F.col("attempt").cast("bigint"), quote))["quote"]
     forecast_faults = (
         known(responses.refused(validated), active(locations))
         .join(answers, REQUEST_KEY, "left_anti")
@@ -138,11 +139,12 @@ def run_outcomes(
         .fillna(False)
         .withColumn("failed_locations", F.col("locations") - F.col("loaded_locations"))
     )
+    unpriced = F.lit("The price service gave no readable answer.")
     failures = F.format_string("%d of %d locations have no usable forecast.", "failed_locations", "locations")
     cause = (
         F.when(F.col("locations") == 0, "No location is active.")
         .when(~F.col("has_prices") & ~has_valid_horizon(), F.format_string("No forecast has %d days.", "forecast_days"))
-        .when(~F.col("has_prices"), F.concat_ws(" ", F.lit("The price service gave no readable answer."), "price_fault"))
+        .when(~F.col("has_prices"), F.concat_ws(" ", unpriced, "price_fault"))
         .when(F.col("failed_locations") > 0, F.concat_ws(" ", failures, "forecast_fault"))
     )
     summary = F.format_string(

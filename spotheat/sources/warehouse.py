@@ -77,9 +77,9 @@ class Warehouse:
         self.buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, "1"))
         # Each is called with the names of the changed tables whenever this object has published.
         self.listeners: dict[str, Callable[[set[str]], object]] = {}
-        # The version folders that this object wrote, each with its parts, and those that it published.
+        # The version folders that this object wrote, with their parts, and the commit that published each.
         self._written: dict[str, set[str]] = {}
-        self._published: set[str] = set()
+        self._published: dict[str, int] = {}
         self._initial = {table.name: rows for table, rows in (initial or {}).items()}
         self._tables: dict[str, Partitions] = {}
         self._progress: dict[str, int] = {}
@@ -112,7 +112,8 @@ class Warehouse:
 
         They are left from earlier commits and stopped jobs, and may be removed while no job is running.
         """
-        needed = self._needed(retain)
+        earlier = (self._state(commit)["tables"] for commit in range(max(self.commit - retain + 1, 1), self.commit))
+        needed = _named(self._tables).union(*map(_named, earlier))
         names = [table.name] if table else sorted(self._tables)
         written = (leaf for name in names for leaf in self._leaves(_folder_of(name)) if "=" in leaf)
         return [self.folder.path(leaf) for leaf in written if leaf not in needed]
@@ -124,15 +125,16 @@ class Warehouse:
         listed by ``unused_folders``. A stop midway leaves every retained commit whole.
         """
         self.refresh()
-        needed, removed = self._needed(retain), 0
-        for version in sorted(self._published):
+        oldest = self.commit - max(retain, 1) + 1
+        # A folder that a commit drops never returns, so the oldest retained commit decides.
+        needed, removed = _named(self._state(oldest)["tables"]) if oldest > 0 else set(), 0
+        for version in [version for version, commit in self._published.items() if commit < oldest]:
             unused = {part for part in self._written[version] if version + part not in needed}
             self._written[version] -= unused
             for part in unused if self._written[version] else [""]:
                 self.folder.discard(version, part)
             if not self._written[version]:
-                self._published.remove(version)
-                del self._written[version]
+                del self._written[version], self._published[version]
             removed += len(unused)
         return removed
 
@@ -265,17 +267,14 @@ class Warehouse:
             self.publish(*drafts, progress=progress)
         else:
             self.commit, self._tables, self._progress = self.commit + 1, tables, state["progress"]
-            self._published |= self._written.keys() & _named({draft.name: draft.after for draft in drafts}, _version)
+            for version in self._written.keys() & _named({draft.name: draft.after for draft in drafts}, _version):
+                self._published.setdefault(version, self.commit)
             for listener in self.listeners.values():
                 listener({draft.name for draft in drafts})
 
     def _state(self, commit: int) -> dict:
         return json.loads(self.folder.read_text(_commit_file(commit)))
 
-    def _needed(self, retain: int) -> set[str]:
-        earlier = (self._state(commit)["tables"] for commit in range(max(self.commit - retain + 1, 1), self.commit))
-        return _named(self._tables).union(*map(_named, earlier))
-
     def _leaves(self, name: str, depth: int | None = None) -> list[str]:
         """The folders with data files under ``name``, or those exactly ``depth`` levels down."""
         if depth == 0:

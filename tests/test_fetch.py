@@ -127,8 +127,9 @@ def test_a_fetch_that_breaks_down_leaves_no_run_open(warehouse, sites):
 
 def test_recorded_answers_close_each_run_with_its_own_cause(spark, tmp_path):
     good, names = forecast_payload([2], [1]), ("r1", "fine", "silent", "refused")
+    too_long = run("long", status="running", forecast_days=17)
     contents = {
-        RUNS: [*(run(name, status="running") for name in names), run("long", 0, "running", forecast_days=17), run("old")],
+        RUNS: [*(run(name, status="running") for name in names), too_long, run("old")],
         LOCATION_LIST: [location("a"), location("b", display_order=1), location("c"), location("d", is_active=False)],
         LOCATIONS: [],
         STAGING: [],

@@ -142,7 +142,8 @@ def test_pruning_correcting_and_transforming_agree_in_any_order(spark, tmp_path,
         *[("B", 24, 6)] * 2,
         *[("Renamed", 24, 5.75)] * 2,
     ]
-    assert [values(warehouse.read(table), "run_id") for table in (STAGING, tables.ARCHIVE)] == [["r1"] * 48, ["old"] * 48]
+    assert values(warehouse.read(STAGING), "run_id") == ["r1"] * 48
+    assert values(warehouse.read(tables.ARCHIVE), "run_id") == ["old"] * 48
     built = contents(warehouse, *MARTS, tables.UNSCORED_HOURS)
     transform(warehouse, renamed)
     assert contents(warehouse, *MARTS, tables.UNSCORED_HOURS) == built

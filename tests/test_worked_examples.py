@@ -142,7 +142,7 @@ def test_the_rollup_counts_a_location_once_and_adds_rounded_days(query):
 
 
 def test_the_trend_looks_back_six_calendar_days(query):
-    staging = [of("a", 0, 0), of("a", 1, 0), of("a", 24), of("a", 6 * 24, 0), of("a", 7 * 24, 0), of("a", 7 * 24 + 1, 0)]
+    staging = [of("a", 24), *(of("a", time, 0) for time in (0, 1, 6 * 24, 7 * 24, 7 * 24 + 1))]
     assert values(query("rolling_demand_trend", staging=staging).drop("location_id")) == [
         (day(0), 2, 0, None, 1, 2, 0),
         (day(1), 0, 1, -2, 2, 1, 1),
@@ -175,7 +175,7 @@ def test_drift_rounds_the_local_lead_down(query):
 
 def test_the_plan_is_the_last_run_before_local_midnight(query):
     runs = [run("older", -9), run("eve", -2.01), run("midnight", -2)]
-    planned = [of("a", 0, 0, 900, "older"), of("a", 0, 10, 200, "eve"), of("a", 1, 0, 200, "eve"), of("a", 2, 0, 2, "eve")]
+    planned = [of("a", 0, 0, 900, "older"), *(of("a", *row, run_id="eve") for row in ((0, 10), (1, 0), (2, 0, 2)))]
     final = [of("a", time, temperature, 400, "midnight") for time, temperature in ((0, 0), (1, 10), (3, 0))]
     review = query("day_ahead_plan_review", runs=runs, staging=planned + final)
     assert values(review) == [("a", TODAY, 3, 1, 1, 1.01, 2.01)]
