@@ -100,7 +100,7 @@ def _minimizers(data: np.ndarray, count: int, length: int) -> np.ndarray:
         stop = min(start + _HASHED_AT_ONCE, count)
         heads = arrays.mix(loads[start : stop + length - width] << np.uint64(64 - 8 * width))
         hashes = arrays.window_hashes(heads, substring, width)
-        for step in arrays.doubling_steps(substring, length):
+        for step in arrays.doubling_steps(1, _fragment_suffixes(length)):
             hashes = np.minimum(hashes[:-step], hashes[step:])
         least[start:stop] = hashes
     return least

@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spotheat.llm.repeated_bytes import remove_repeated_bytes
+from spotheat.llm.repeated_bytes import _minimizers, remove_repeated_bytes
 from spotheat.llm.repeated_words import remove_repeated_words
 from spotheat.llm.suffix_array import longest_previous_factors, sort_suffixes
 from tests.llm.samples import bag, covered_by_earlier, edited, frame, odd_docs, prose
@@ -91,3 +91,9 @@ def test_suffix_order_and_previous_factors(text, shortest):
     assert order.tolist() == sorted(starts, key=lambda start: text[start:])
     longest = [max([len(os.path.commonprefix([text[at:], text[before:]])) for before in range(at)] + [0]) for at in order]
     assert longest_previous_factors(order, shared, shortest).tolist() == [size * (size >= shortest) for size in longest]
+
+
+def test_neighbouring_suffixes_share_a_minimizer():
+    text = prose(1, 20_000).encode()
+    least = _minimizers(np.frombuffer(text + bytes(116), np.uint8), len(text), 50)
+    assert np.mean(least[1:] != least[:-1]) == pytest.approx(2 / 27, rel=0.05)
