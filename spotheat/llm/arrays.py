@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -134,8 +135,15 @@ def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def unpacked(cells: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
+def compressed(cells: pa.Array) -> list[bytes]:
+    """Entropy-code each cell. The shuffle's own codec finds little in scraps of text."""
+    return list(map(zstandard.ZstdCompressor(level=1).compress, cells.to_numpy(zero_copy_only=False)))
+
+
+def unpacked(cells: pa.Array | pa.ChunkedArray, dtype, are_compressed: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of ``packed``: all items, and the bounds of the cells."""
     parts = cells.to_numpy(zero_copy_only=False)
+    if are_compressed:
+        parts = list(map(zstandard.ZstdDecompressor().decompress, parts))
     values = np.frombuffer(b"".join(parts), dtype)
     return values, bounds_of([len(part) for part in parts]) // values.itemsize

@@ -171,8 +171,8 @@ def _fragments(rows: pa.Table, replies: pa.Table, length: int, buckets: int) ->
     return {
         "bucket": bucket[heads],
         "block": np.full(len(heads), rows["block"][0].as_py()),
-        "text": arrays.packed(text, arrays.bounds_of(sizes[sent])[bounds]),
-        "origins": arrays.packed(origins, bounds),
+        "text": arrays.compressed(arrays.packed(text, arrays.bounds_of(sizes[sent])[bounds])),
+        "origins": arrays.compressed(arrays.packed(origins, bounds)),
         "settled": arrays.packed(settled, np.linspace(0, len(settled), len(bounds)).astype(np.int64)),
     }
 
@@ -204,8 +204,9 @@ def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def _factors(sent: pa.Table, length: int) -> Columns:
     """For each block that sent a bucket fragments, the spans of them that an earlier document holds."""
-    origins, cells = arrays.unpacked(sent["origins"], _ORIGIN)
-    text = np.append(arrays.unpacked(sent["text"], np.uint8)[0], np.zeros(2 * length + 16, np.uint8))
+    origins, cells = arrays.unpacked(sent["origins"], _ORIGIN, are_compressed=True)
+    text, _ = arrays.unpacked(sent["text"], np.uint8, are_compressed=True)
+    text = np.append(text, np.zeros(2 * length + 16, np.uint8))
     suffixes = origins["suffixes"].astype(np.int64)
     bounds = arrays.bounds_of(suffixes + length - 1)
     found = []
