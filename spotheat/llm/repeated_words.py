@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from spotheat.llm import arrays, corpus, exchange
 from spotheat.llm.corpus import Columns, Scratch
 from spotheat.llm.words import AS_WRITTEN, Words
+from spotheat.operators.scaling import broadcast_if_small
 
 _SPANS = "array<struct<start: long, end: long>>"
 _STRETCHES = f"doc_id long, digest long, first_word long, text binary, later {_SPANS}"
@@ -58,7 +59,7 @@ def remove_repeated_words(
             stretches = scratch.table(_level(candidates, length, 2 * length, block_bytes))
             findings.append(stretches.withColumn("length", F.lit(length)))
             length *= 2
-        marks = corpus.stored(
+        marks = broadcast_if_small(
             reduce(DataFrame.union, findings)
             .groupBy(F.col("doc_id").alias("marked_id"), F.col("digest").alias("marked_digest"))
             .agg(
