@@ -68,24 +68,24 @@ class Groups:
     """The entries of an array of 64-bit hashes, grouped by value. Groups are in ascending order."""
 
     def __init__(self, keys: np.ndarray) -> None:
-        self._order = hash_order(keys)
-        self._heads = run_starts(keys[self._order])
+        self.order = hash_order(keys)
+        self._heads = run_starts(keys[self.order])
         self.sizes = np.diff(self._heads, append=len(keys))
-        self.first = self._order[self._heads]
+        self.first = self.order[self._heads]
         self.keys = keys[self.first]
 
     @property
     def last(self) -> np.ndarray:
-        return self._order[self._heads + self.sizes - 1]
+        return self.order[self._heads + self.sizes - 1]
 
     def reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
         """One value per group from one per entry."""
-        return operation.reduceat(values[self._order], self._heads)
+        return operation.reduceat(values[self.order], self._heads)
 
     def spread(self, values: np.ndarray) -> np.ndarray:
         """One value per entry from one per group."""
-        entries = np.empty(len(self._order), values.dtype)
-        entries[self._order] = np.repeat(values, self.sizes)
+        entries = np.empty(len(self.order), values.dtype)
+        entries[self.order] = np.repeat(values, self.sizes)
         return entries
 
 

@@ -196,7 +196,8 @@ def _tile_links(tiled: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
 def _spanning_links(rows: pa.Table, similarity: Similarity) -> Columns:
     shingles = rows["shingles"].combine_chunks()
     sizes = shingles.value_lengths().to_numpy().astype(np.int64)
-    linked = similarity.holds(_common_counts(shingles.flatten().to_numpy().view(np.uint64), sizes), sizes[:, None], sizes)
+    common = _common_counts(shingles.flatten().to_numpy().view(np.uint64), sizes)
+    linked = similarity.holds(common, sizes[:, None], sizes)
     components = rows["component_id"].to_numpy()
     roots, waiting = components.copy(), np.ones(len(sizes), bool)
     for seed in np.argsort(components):
@@ -211,12 +212,12 @@ def _common_counts(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The intersection size of any two different sets, as a product over the elements that several sets have."""
     groups = arrays.Groups(elements)
     is_shared = groups.sizes > 1
-    columns = groups.spread(np.where(is_shared, np.cumsum(is_shared) - 1, -1))
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    common = np.zeros((len(sizes), len(sizes)), np.int64)
-    for first in range(0, is_shared.sum(), _MULTIPLIED_AT_ONCE):
-        chosen = (columns >= first) & (columns < first + _MULTIPLIED_AT_ONCE)
-        incidence = np.zeros((len(sizes), min(is_shared.sum() - first, _MULTIPLIED_AT_ONCE)), np.float32)
-        incidence[owners[chosen], columns[chosen] - first] = 1
+    owners = np.repeat(np.arange(len(sizes)), sizes)[groups.order][np.repeat(is_shared, groups.sizes)]
+    holders = groups.sizes[is_shared]
+    bounds, common = arrays.bounds_of(holders), np.zeros((len(sizes), len(sizes)), np.int64)
+    for first in range(0, len(holders), _MULTIPLIED_AT_ONCE):
+        some = holders[first : first + _MULTIPLIED_AT_ONCE]
+        incidence = np.zeros((len(sizes), len(some)), np.float32)
+        incidence[owners[bounds[first] : bounds[first + len(some)]], np.repeat(np.arange(len(some)), some)] = 1
         np.add(common, incidence @ incidence.T, out=common, casting="unsafe")
     return common

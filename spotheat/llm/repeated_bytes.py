@@ -6,8 +6,8 @@ that agree on ``min_length`` bytes have the same minimizer, so no long match is
 
 1. Blocks ask which of their minimizers occur elsewhere. The other suffixes cannot match and stay home.
 2. Neighbouring suffixes with one minimizer travel together as a short *fragment* of text. A block sends
-   equal fragments once. Suffixes with a very frequent minimizer are dealt by their whole first
-   ``min_length`` bytes instead, so boilerplate is spread over all parts.
+   equal fragments once. Where a minimizer occurs in very many different fragments, its suffixes are dealt
+   by their whole first ``min_length`` bytes instead, so a stock phrase is spread over all parts.
 3. Each part sorts its suffixes and takes their longest previous factors, where "previous" means in a
    document with a smaller id. Long factors go back to their blocks, which cut them out.
 """
@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +29,12 @@ from spotheat.llm.corpus import Columns
 from spotheat.llm.suffix_array import longest_previous_factors, sort_suffixes
 
 _RESULT = "doc_id long, text binary, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>"
-_FRAGMENTS = "bucket int, block int, text binary, origins binary, settled binary"
-_FACTORS = "block int, spans binary"
+_FRAGMENTS = "bucket int, block int, text binary, origins binary, settled binary, twins binary"
+_FACTORS = "block int, spans binary, twins binary"
 _ORIGIN = np.dtype([("rank", "<i8"), ("suffixes", "<u2"), ("part", "u1"), ("offset", "<u4")])
-_SPAN = np.dtype([("start", "<u4"), ("size", "<u4")])
+_SPAN = np.dtype([("offset", "<u4"), ("start", "<u2"), ("end", "<u4")])
+# A fragment that its document has twice loses whatever the one at ``source`` loses.
+_TWIN = np.dtype([("offset", "<u4"), ("source", "<u4")])
 _ALONE, _REPEATED, _FREQUENT = range(3)
 # Both keep a step's arrays within the processor's cache.
 _HASHED_AT_ONCE, _SORTED_AT_ONCE = 1 << 15, 1 << 16
@@ -49,8 +52,8 @@ def remove_repeated_bytes(
 
     Strings are judged on the input, never cross documents, and are compared byte by byte. The first
     document keeps its copy, and repeats within one document stay. With ``whole_characters`` a character
-    that is only partly covered stays, so the text remains valid UTF-8. A minimizer that occurs more
-    than ``frequent`` times is split up, which changes no result. Returns a row for each input row:
+    that is only partly covered stays, so the text remains valid UTF-8. A minimizer is split up beyond
+    one fragment per block and ``frequent`` more, which changes no result. Returns a row for each input row:
 
     ``doc_id``, ``text``  the remaining bytes
     ``n_bytes``, ``n_removed``
@@ -65,9 +68,9 @@ def remove_repeated_bytes(
     texts = corpus.texts_of(docs, keep)
     blocks = exchange.Blocks.of(texts, block_bytes)
     verdicts = blocks.consult(
-        lambda rows: _Runs(rows, min_length).questions(), partial(_how_common, frequent=frequent), np.uint32
+        lambda rows: _Fragments(rows, min_length).questions(), partial(_how_common, frequent=frequent), np.uint32
     )
-    fragments = blocks.meet(verdicts, partial(_fragments, length=min_length, buckets=blocks.count), _FRAGMENTS)
+    fragments = blocks.meet(verdicts, partial(_to_send, length=min_length, buckets=blocks.count), _FRAGMENTS)
     table = corpus.table_maker(docs.sparkSession, _FACTORS)
     factors = fragments.groupBy("bucket").applyInArrow(lambda sent: table(_factors(sent, min_length)), _FACTORS)
     cut = partial(_cut, whole_characters=whole_characters)
@@ -106,74 +109,93 @@ def _minimizers(data: np.ndarray, count: int, length: int) -> np.ndarray:
     return least
 
 
-class _Runs:
-    """A block's suffixes that have ``length`` bytes within their text, as runs with one minimizer each."""
+class _Fragments:
+    """A block's suffixes that have ``length`` bytes within their text, in short runs with one minimizer each."""
 
     def __init__(self, rows: pa.Table, length: int) -> None:
         self.data, bounds = _joined(rows, padding=2 * length + 16)
-        least = _minimizers(self.data, bounds[-1], length)
+        least, most = _minimizers(self.data, bounds[-1], length), _fragment_suffixes(length)
         too_short = np.maximum(bounds[1:] - length, bounds[:-1])
         begins = np.zeros(bounds[-1] + 1, bool)
         begins[1:-1] = least[1:] != least[:-1]
         begins[bounds] = begins[too_short] = True
         edges = np.flatnonzero(begins)
-        row = arrays.part_of(bounds, edges[:-1])
-        usable = edges[:-1] < too_short[row]
-        self.starts, self.sizes = edges[:-1][usable], np.diff(edges)[usable]
+        _, starts, suffixes = _divided(edges[:-1], np.diff(edges), np.full(len(edges) - 1, most))
+        row = arrays.part_of(bounds, starts)
+        usable = starts < too_short[row]
+        self.starts, self.suffixes = starts[usable], suffixes[usable]
         self.ranks = exchange.ranks_of(rows)[row[usable]]
         self.keys = arrays.mix(least[self.starts])
-        self.groups = arrays.Groups(self.keys)
+        self._length, self._groups = length, arrays.Groups(self.keys)
 
     def questions(self) -> exchange.Questions:
-        return exchange.Questions(
-            self.groups.keys, self.groups.keys.astype(np.uint32), self.groups.sizes.astype(np.uint32)
-        )
+        """Each minimizer, with the number of its different fragments beyond the first."""
+        groups = self._groups
+        crowded = np.flatnonzero(groups.spread(groups.sizes > 1))
+        contents = _content_hashes(self.data, self.starts[crowded], self.suffixes[crowded] + self._length - 1)
+        is_new = np.zeros(len(self.keys), np.int64)
+        is_new[crowded[arrays.Groups(contents).first]] = 1
+        further = np.maximum(groups.reduce(np.add, is_new) - 1, 0)
+        return exchange.Questions(groups.keys, groups.keys.astype(np.uint32), further.astype(np.uint32))
 
     def verdicts(self, elsewhere: np.ndarray) -> np.ndarray:
-        in_two_documents = self.ranks[self.groups.first] != self.ranks[self.groups.last]
-        return self.groups.spread(np.maximum(elsewhere, in_two_documents))
+        in_two_documents = self.ranks[self._groups.first] != self.ranks[self._groups.last]
+        return self._groups.spread(np.maximum(elsewhere, in_two_documents))
+
+
+def _divided(starts: np.ndarray, sizes: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut each range into pieces of at most its limit. Returns every piece's range, start and size."""
+    pieces = -(-sizes // limits)
+    whole = np.repeat(np.arange(len(pieces)), pieces)
+    skipped = arrays.ranges(np.zeros_like(pieces), pieces) * limits[whole]
+    return whole, starts[whole] + skipped, np.minimum(sizes[whole] - skipped, limits[whole])
 
 
 def _how_common(questions: pa.Table, frequent: int) -> np.ndarray:
     groups = exchange.asked_keys(questions, np.uint32)
-    occurrences = groups.reduce(np.add, arrays.unpacked(questions["details"], np.uint32)[0].astype(np.int64))
-    verdicts = np.select([occurrences > frequent, groups.sizes > 1], [_FREQUENT, _REPEATED], _ALONE)
+    further = groups.reduce(np.add, arrays.unpacked(questions["details"], np.uint32)[0].astype(np.int64))
+    verdicts = np.select([further > frequent, groups.sizes > 1], [_FREQUENT, _REPEATED], _ALONE)
     return groups.spread(verdicts.astype(np.uint8))
 
 
-def _fragments(rows: pa.Table, replies: pa.Table, length: int, buckets: int) -> Columns:
-    """The distinct fragments of a block that may match, by bucket. Its own later copies are ``settled`` here."""
-    runs = _Runs(rows, length)
-    verdicts = runs.verdicts(exchange.answers_in_order(replies, np.uint8))
-    stride = np.where(verdicts == _FREQUENT, 1, _fragment_suffixes(length))
-    pieces = np.where(verdicts == _ALONE, 0, -(-runs.sizes // stride))
-    run = np.repeat(np.arange(len(pieces)), pieces)
-    skipped = arrays.ranges(np.zeros_like(pieces), pieces) * stride[run]
-    starts, ranks = runs.starts[run] + skipped, runs.ranks[run]
-    sizes = np.minimum(runs.sizes[run] - skipped, stride[run]) + length - 1
-    hashes = _content_hashes(runs.data, starts, sizes)
+def _to_send(rows: pa.Table, replies: pa.Table, length: int, buckets: int) -> Columns:
+    """The distinct fragments of a block that may match, by bucket.
+
+    What the block knows of its other fragments only passes through the buckets: copies in a later
+    document are ``settled``, and those in the same one are ``twins``.
+    """
+    block = _Fragments(rows, length)
+    verdicts = block.verdicts(exchange.answers_in_order(replies, np.uint8))
+    limits = np.where(verdicts == _FREQUENT, 1, block.suffixes)
+    whole, starts, suffixes = _divided(block.starts, block.suffixes * (verdicts != _ALONE), limits)
+    ranks, sizes = block.ranks[whole], suffixes + length - 1
+    hashes = _content_hashes(block.data, starts, sizes)
 
     equal = arrays.Groups(hashes)
-    copies = np.flatnonzero(ranks > equal.spread(ranks[equal.first]))
-    originals = equal.spread(equal.first)[copies]
-    copies = copies[_same_bytes(runs.data, starts[copies], starts[originals], sizes[copies])]
-    settled = _spans(*arrays.merge_spans(starts[copies], starts[copies] + sizes[copies]))
-
-    route = np.where(verdicts[run] == _FREQUENT, hashes, runs.keys[run])
-    sent = np.delete(np.arange(len(run)), copies)
-    sent = sent[arrays.hash_order(route[sent])]
-    origins = np.rec.fromarrays([ranks[sent], sizes[sent] - length + 1, route[sent], starts[sent]], _ORIGIN)
+    first = equal.spread(equal.first)
+    is_copy = first != np.arange(len(first))
+    is_copy[is_copy] = _same_bytes(block.data, starts[is_copy], starts[first[is_copy]], sizes[is_copy])
+    is_later, is_twin = is_copy & (ranks > ranks[first]), is_copy & (ranks == ranks[first])
+    begins, ends = arrays.merge_spans(starts[is_later], (starts + sizes)[is_later])
+    known = {
+        "settled": np.rec.fromarrays([begins, np.zeros_like(begins), ends - begins], _SPAN),
+        "twins": np.rec.fromarrays([starts[is_twin], starts[first[is_twin]]], _TWIN),
+    }
+
+    route = np.where(verdicts[whole] == _FREQUENT, hashes, block.keys[whole])
+    sent = np.flatnonzero(~is_copy)[arrays.hash_order(route[~is_copy])]
+    origins = np.rec.fromarrays([ranks[sent], suffixes[sent], route[sent], starts[sent]], _ORIGIN)
     bucket = exchange.bucket_of(route[sent], buckets)
     heads = arrays.run_starts(bucket)
     bounds = np.append(heads, len(sent))
     columns = np.arange(length + _fragment_suffixes(length) - 1)
-    text = sliding_window_view(runs.data, len(columns))[starts[sent]][columns < sizes[sent, None]]
+    text = sliding_window_view(block.data, len(columns))[starts[sent]][columns < sizes[sent, None]]
     return {
         "bucket": bucket[heads],
         "block": np.full(len(heads), rows["block"][0].as_py()),
         "text": arrays.compressed(arrays.packed(text, arrays.bounds_of(sizes[sent])[bounds])),
         "origins": arrays.compressed(arrays.packed(origins, bounds)),
-        "settled": arrays.packed(settled, np.linspace(0, len(settled), len(bounds)).astype(np.int64)),
+        **{name: arrays.packed(own, np.linspace(0, len(own), len(bounds), dtype=int)) for name, own in known.items()},
     }
 
 
@@ -198,10 +220,6 @@ def _words_of(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
         yield loads[depth:][starts] & arrays.LOW_BYTES[np.clip(sizes - depth, 0, 8)]
 
 
-def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return np.rec.fromarrays([starts, ends - starts], _SPAN)
-
-
 def _factors(sent: pa.Table, length: int) -> Columns:
     """For each block that sent a bucket fragments, the spans of them that an earlier document holds."""
     origins, cells = arrays.unpacked(sent["origins"], _ORIGIN, are_compressed=True)
@@ -213,15 +231,13 @@ def _factors(sent: pa.Table, length: int) -> Columns:
     for parts in arrays.slabs(np.bincount(origins["part"], suffixes), _SORTED_AT_ONCE):
         chosen = np.flatnonzero((origins["part"] >= parts.start) & (origins["part"] < parts.stop))
         fragment, start, end = _earlier_matches(text, bounds[chosen], suffixes[chosen], origins["rank"][chosen], length)
-        offset = origins["offset"][chosen[fragment]]
-        found.append((chosen[fragment], offset + start, offset + end))
+        found.append((chosen[fragment], start, end))
     fragment, starts, ends = map(np.concatenate, zip(*found))
     order = np.argsort(fragment)
-    spans = arrays.packed(_spans(starts[order], ends[order]), np.searchsorted(fragment[order], cells))
-    return {
-        "block": pa.chunked_array(sent["block"].chunks * 2),
-        "spans": pa.chunked_array([spans.cast(sent["settled"].type), *sent["settled"].chunks]),
-    }
+    spans = np.rec.fromarrays([origins["offset"][fragment], starts, ends], _SPAN)[order]
+    by_block = arrays.packed(spans, np.searchsorted(fragment[order], cells))
+    with_settled = corpus.as_bytes(by_block) + corpus.as_bytes(sent["settled"])
+    return {"block": sent["block"], "spans": with_settled, "twins": sent["twins"]}
 
 
 def _earlier_matches(text: np.ndarray, starts: np.ndarray, suffixes: np.ndarray, ranks: np.ndarray, length: int):
@@ -236,11 +252,18 @@ def _earlier_matches(text: np.ndarray, starts: np.ndarray, suffixes: np.ndarray,
     return begin // width, begin % width, end % width
 
 
+def _covered(factors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal spans of a block that its factors cover, in the fragments that were sent and in their twins."""
+    (spans, _), (twins, _) = arrays.unpacked(factors["spans"], _SPAN), arrays.unpacked(factors["twins"], _TWIN)
+    source = pc.index_in(twins["source"], pa.array(spans["offset"])).fill_null(-1).to_numpy()
+    offsets = np.append(spans["offset"], twins["offset"][source >= 0]).astype(np.int64)
+    spans = np.append(spans, spans[source[source >= 0]])
+    return arrays.merge_spans(offsets + spans["start"], offsets + spans["end"])
+
+
 def _cut(rows: pa.Table, factors: pa.Table, whole_characters: bool) -> Columns:
-    data, bounds = _joined(rows)
-    spans, _ = arrays.unpacked(factors["spans"], _SPAN)
-    sizes, starts = np.diff(bounds) - 1, spans["start"].astype(np.int64)
-    starts, ends = arrays.merge_spans(starts, starts + spans["size"])
+    (data, bounds), (starts, ends) = _joined(rows), _covered(factors)
+    sizes = np.diff(bounds) - 1
     if whole_characters:
         for _ in range(3):
             starts = starts + (data[starts] >> 6 == 0b10)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -154,9 +155,8 @@ def _cut(rows: pa.RecordBatch) -> Columns:
         if later:
             starts, ends = (np.array([span[edge] for span in later]) for edge in ("start", "end"))
             spans = list(zip(*arrays.merge_spans(starts, ends)))
-            for start, end in reversed(spans):
-                del words[start:end]
-        kept.append(b" ".join(words))
+        edges = [0, *chain.from_iterable(spans), len(words)]
+        kept.append(b" ".join(chain.from_iterable(words[start:end] for start, end in batched(edges, 2))))
         removed.append(spans)
     return corpus.columns_of(rows) | {
         "text": kept,

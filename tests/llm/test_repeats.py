@@ -7,12 +7,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spotheat.llm.repeated_bytes import _minimizers, remove_repeated_bytes
+from spotheat.llm import arrays
+from spotheat.llm.repeated_bytes import _Fragments, _minimizers, _to_send, remove_repeated_bytes
 from spotheat.llm.repeated_words import remove_repeated_words
 from spotheat.llm.suffix_array import longest_previous_factors, sort_suffixes
 from tests.llm.samples import bag, covered_by_earlier, edited, frame, odd_docs, prose
@@ -31,8 +33,8 @@ def without(items, positions):
 
 
 def spans_of(positions):
-    starts, ends = ([at + end for at in sorted(positions) if at + step not in positions] for step, end in ((-1, 0), (1, 1)))
-    return tuple(zip(starts, ends))
+    after = {at + 1 for at in positions}
+    return tuple(zip(sorted(positions - after), sorted(after - positions)))
 
 
 def rows_with_spans(result, *columns):
@@ -59,7 +61,7 @@ def test_doubling_goes_on_until_nothing_is_repeated(spark):
 
 @pytest.mark.parametrize(
     ("docs", "length", "frequent"),
-    [(odd_docs(), 50, 4096), (overlapping_docs(), 50, 4096), (overlapping_docs(), 50, 20), (overlapping_docs(), 9, 50)],
+    [(odd_docs(), 50, 4096), (overlapping_docs(), 50, 4096), (overlapping_docs(), 50, 5), (overlapping_docs(), 9, 50)],
 )
 def test_bytes_match_brute_force(spark, docs, length, frequent):
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in docs]
@@ -67,7 +69,8 @@ def test_bytes_match_brute_force(spark, docs, length, frequent):
         (doc_id, bytes(without(data, gone)), len(data), len(gone), spans_of(gone))
         for (doc_id, data), gone in zip(encoded, covered_by_earlier(encoded, length))
     )
-    result = remove_repeated_bytes(frame(spark, docs), length, whole_characters=False, block_bytes=20_000, frequent=frequent)
+    options = {"whole_characters": False, "block_bytes": 20_000, "frequent": frequent}
+    result = remove_repeated_bytes(frame(spark, docs), length, **options)
     assert rows_with_spans(result, "doc_id", F.col("text").cast("binary"), "n_bytes", "n_removed") == expected
 
 
@@ -89,7 +92,8 @@ def test_suffix_order_and_previous_factors(text, shortest):
     data, starts = np.frombuffer(text.encode() + bytes(len(text) + 16), np.uint8), np.arange(len(text))
     order, shared = sort_suffixes(data, starts, len(text) - starts)
     assert order.tolist() == sorted(starts, key=lambda start: text[start:])
-    longest = [max([len(os.path.commonprefix([text[at:], text[before:]])) for before in range(at)] + [0]) for at in order]
+    matches = ([len(os.path.commonprefix([text[at:], text[before:]])) for before in range(at)] for at in order)
+    longest = [max(sizes, default=0) for sizes in matches]
     assert longest_previous_factors(order, shared, shortest).tolist() == [size * (size >= shortest) for size in longest]
 
 
@@ -97,3 +101,10 @@ def test_neighbouring_suffixes_share_a_minimizer():
     text = prose(1, 20_000).encode()
     least = _minimizers(np.frombuffer(text + bytes(116), np.uint8), len(text), 50)
     assert np.mean(least[1:] != least[:-1]) == pytest.approx(2 / 27, rel=0.05)
+
+
+def test_a_block_sends_a_string_once_however_often_it_holds_it():
+    rows = pa.table({"doc_id": [1, 2], "text": [b"=" * (49 + 26 * 4000)] * 2, "block": [0, 0]})
+    assert _Fragments(rows, 50).questions().details.tolist() == [0]
+    sent = _to_send(rows, pa.table({"bucket": [0], "answers": [b"\x01"]}), length=50, buckets=8)
+    assert arrays.unpacked(pa.array(sent["text"]), np.uint8, are_compressed=True)[0].tobytes() == b"=" * 75
