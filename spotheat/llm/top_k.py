@@ -33,6 +33,7 @@ _CLASS_RATIO = 1.1
 # Every bound is loosened by this much, so that rounding can prune nothing.
 _SLACK = 1e-6
 _FOCUS_COORDINATES = 3
+_PAIRS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -168,29 +169,37 @@ class _Search:
         return {"query_id": self._query_ids[query], "vec_id": ids, "score": scores}
 
     def _by_length(self, asking: np.ndarray, bucket: np.ndarray, cosines: np.ndarray) -> None:
-        self._verify(asking, bucket, self._norms[bucket] >= cosines[asking, None] * self._norms[bucket[0]])
+        """Only the longest vectors of the bucket can reach a threshold; they are multiplied as one matrix."""
+        if not len(asking):
+            return
+        longest = self._norms[bucket[0]]
+        bucket = bucket[self._norms[bucket] >= cosines[asking].min() * longest]
+        exact = np.float64 if self._query_norms[asking].max() * longest < 2**52 else np.int64
+        scores = (self._queries[asking].astype(exact) @ self._items[bucket].T.astype(exact)).astype(np.int64)
+        row, column = np.nonzero(scores >= self.thresholds[asking, None])
+        self._offer(asking[row], bucket[column], scores[row, column])
 
     def _by_coordinates(self, asking: np.ndarray, bucket: np.ndarray, cosines: np.ndarray) -> None:
-        """A vector within an angle of the query is as close to it in its angle to any axis."""
+        """A vector within an angle of the query is as close to it in its angle to any axis. Such pairs are verified."""
+        if not len(asking):
+            return
         directions = self._items[bucket].T / np.maximum(self._norms[bucket], 1)
         angles, allowed = np.arccos(directions.clip(-1, 1)), np.arccos(cosines[asking, None]) + _SLACK
         feasible = np.ones((len(asking), len(bucket)), bool)
         for axis in self._focus[asking].T:
             own = np.arccos((self._queries[asking, axis] / self._query_norms[asking]).clip(-1, 1))
             feasible &= np.abs(angles[axis] - own[:, None]) <= allowed
-        self._verify(asking, bucket, feasible)
-
-    def _verify(self, asking: np.ndarray, bucket: np.ndarray, feasible: np.ndarray) -> None:
-        """Multiply the queries and items that have a feasible partner, and keep what enters a top ``k``."""
-        asking, bucket = asking[feasible.any(axis=1)], bucket[feasible.any(axis=0)]
-        if not len(asking):
-            return
-        exact = np.float64 if self._query_norms[asking].max() * self._norms[bucket[0]] < 2**52 else np.int64
-        scores = (self._queries[asking].astype(exact) @ self._items[bucket].T.astype(exact)).astype(np.int64)
-        ids, bar = self._item_ids[bucket], self.thresholds[asking, None]
-        enters = (scores > bar) | (scores == bar) & (ids <= self._last_ids[asking, None])
-        row, column = np.nonzero(enters & (ids != self._query_ids[asking, None]))
-        best = np.hstack([self._best, [asking[row], ids[column], scores[row, column]]])
+        pairs = np.argwhere(feasible)
+        for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+            row, column = pairs[start : start + _PAIRS_AT_ONCE].T
+            query, item = asking[row], bucket[column]
+            self._offer(query, item, np.einsum("ij,ij->i", self._queries[query], self._items[item]))
+
+    def _offer(self, query: np.ndarray, item: np.ndarray, scores: np.ndarray) -> None:
+        """Keep the verified products that enter a top ``k``, and raise the thresholds."""
+        ids, bar = self._item_ids[item], self.thresholds[query]
+        enters = ((scores > bar) | (scores == bar) & (ids <= self._last_ids[query])) & (ids != self._query_ids[query])
+        best = np.hstack([self._best, [query[enters], ids[enters], scores[enters]]])
         best = best[:, np.lexsort((best[1], -best[2], best[0]))]
         rank = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
         query, last_ids, last_scores = best[:, rank == self._k]

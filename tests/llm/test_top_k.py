@@ -17,12 +17,14 @@ def vectors(spark, rows):
 
 
 def by_brute_force(queries, items, k):
+    def best(query_id, query):
+        others = ((vec_id, item) for vec_id, item in items if vec_id != query_id)
+        return sorted((-sum(a * b for a, b in zip(query, item)), vec_id) for vec_id, item in others)[:k]
+
     return sorted(
         (query_id, place, vec_id, -negated)
         for query_id, query in queries
-        for place, (negated, vec_id) in enumerate(
-            sorted((-sum(a * b for a, b in zip(query, item)), vec_id) for vec_id, item in items if vec_id != query_id)[:k], 1
-        )
+        for place, (negated, vec_id) in enumerate(best(query_id, query), 1)
     )
 
 
@@ -41,7 +43,8 @@ def test_odd_vectors(spark):
     rows = vectors(spark, [*usable, (6, [2, 3]), (6, [1, 9]), (None, [9, 9]), (7, None), (8, [1, None]), (9, [2**62])])
     assert sorted(map(tuple, largest_inner_products(rows, rows, 20).collect())) == by_brute_force(usable, usable, 20)
     nothing = vectors(spark, [])
-    assert largest_inner_products(rows, nothing, 3).collect() == largest_inner_products(nothing, rows, 3).collect() == []
+    assert largest_inner_products(rows, nothing, 3).collect() == []
+    assert largest_inner_products(nothing, rows, 3).collect() == []
 
 
 def test_quantizing_floors_and_refuses_what_is_not_finite(spark):
