@@ -61,7 +61,7 @@ def pack_documents(
     last sequence of a range can be left short. A text of any length is encoded whole.
 
     A null or empty text is just the end id. Every row is packed, also one with a null id (first) or a
-    repeated id (in a fixed order). Other columns are ignored. Only the driver reads ``tokenizer_path``.
+    repeated id (in a fixed order). Other columns are ignored. Executors need not see ``tokenizer_path``.
     """
     if rules.length < 1 or rules.forced_step < 1:
         raise ValueError("The length and the step of forced cuts must be positive.")
@@ -81,6 +81,15 @@ def pack_documents(
     return ranged.sortWithinPartitions(*order).mapInArrow(pack, _PIECES)
 
 
+def assemble_sequences(pieces: DataFrame, length: int = PackingRules.length, pad_id: int = 0) -> DataFrame:
+    """Join pieces into rows of ``sequence_id``, ``doc_ids``, ``n_tokens`` and ``ids``, padded to ``length``."""
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
+    padded = F.rpad(joined, 4 * length, F.lit(pad_id.to_bytes(4, "little")))
+    sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
+    return sequences.select("sequence_id", F.col("pieces.doc_id").alias("doc_ids"), "n_tokens", padded.alias("ids"))
+
+
 def cheapest_cuts(positions: list[int], penalties: list[int], length: int, is_final: bool = True) -> list[int]:
     """The cheapest way from the first position to the last in steps of at most ``length``, as positions.
 

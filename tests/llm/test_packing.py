@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from spotheat.llm.packing import PackingRules, cheapest_cuts, pack_documents, tokenizer_file
+from spotheat.llm.packing import PackingRules, assemble_sequences, cheapest_cuts, pack_documents, tokenizer_file
 from spotheat.llm.queries import TOKENIZER, read_table
 from spotheat.llm.tokenizing import encoder_for
 from tests.llm.samples import frame, odd_docs
@@ -41,8 +41,9 @@ def assert_round_trip(sequences, docs, path, length):
         for piece in pieces:
             if piece.start == 0:
                 rebuilt.append((piece.doc_id, piece.doc_tokens, []))
-            assert (piece.doc_id, piece.start, 4 * piece.length) == (rebuilt[-1][0], len(rebuilt[-1][2]), len(piece.ids))
-            rebuilt[-1][2].extend(np.frombuffer(piece.ids, "<u4").tolist())
+            doc_id, _, ids = rebuilt[-1]
+            assert (piece.doc_id, piece.start, 4 * piece.length) == (doc_id, len(ids), len(piece.ids))
+            ids.extend(np.frombuffer(piece.ids, "<u4").tolist())
     encoded = Tokenizer.from_file(path).encode_batch([text or "" for _, text in docs], add_special_tokens=False)
     assert Counter((doc_id, size, tuple(ids)) for doc_id, size, ids in rebuilt) == Counter(
         (doc_id, len(own.ids) + 1, (*own.ids, 1)) for (doc_id, _), own in zip(docs, encoded)
@@ -75,6 +76,13 @@ def test_cuts_prefer_documents_then_sentences(spark, path):
     ]
 
 
+def test_sequences_are_joined_and_padded(spark, path):
+    pieces = pack_documents(frame(spark, [(2, "a"), (1, None)]), path, PackingRules(length=5))
+    (row,) = assemble_sequences(pieces, length=5, pad_id=300).collect()
+    letter = Tokenizer.from_file(path).token_to_id("a</w>")
+    assert (row.doc_ids, row.n_tokens, np.frombuffer(row.ids, "<u4").tolist()) == ([1, 2], 3, [1, letter, 1, 300, 300])
+
+
 def test_an_empty_table_has_no_pieces(spark, path):
     assert pack_documents(frame(spark, []), path).collect() == []
 
