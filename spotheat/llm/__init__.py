@@ -1,13 +1,14 @@
 """Preparing a text corpus for training language models. Nothing else in the library depends on this package.
 
-Operators take a DataFrame with an integer ``doc_id`` and a ``text``:
+The text operators take a DataFrame with an integer ``doc_id`` and a ``text``.
 
 ``licenses``         find licence notices despite typing errors
 ``language``         identify languages by compression
 ``near_duplicates``  group documents whose shingle sets are nearly equal
 ``repeated_words``   remove word passages that an earlier document holds
 ``repeated_bytes``   the same for bytes, with suffix arrays
-``phrase_index``     search phrases, and measure overlap with a benchmark
+``phrase_index``     search exact and nearby phrases
+``decontamination``  measure overlap with a benchmark
 ``language_model``   score texts with a probabilistic suffix tree
 ``packing``          cut token streams into training sequences
 ``sharding``         store a corpus in shards and rebalance them

@@ -29,20 +29,21 @@ def benchmark_overlap(
     A null text has no words. A repeated item counts once. An item without an id hits words but is not
     listed. Against an empty benchmark everything is clean. Other columns are ignored.
     """
-    items = benchmark.select(F.col("item_id").alias("query_id"), terms_of("text").alias("words")).where("size(words) > 0")
+    items = benchmark.select(F.col("item_id").alias("query_id"), terms_of("text").alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     windows = F.explode(F.transform(starts, lambda start: F.slice("words", start, window)))
-    matches = index.search(items.select("query_id", windows.alias("terms")), slop)
+    matches = index.search(items.where("size(words) > 0").select("query_id", windows.alias("terms")), slop)
 
     earlier = Window.partitionBy(_ROW).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     new_words = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
+    passage = F.struct("start", "end", F.col("query_id").alias("item_id"))
     hits = (
         matches.withColumn("new_words", new_words)
         .groupBy(_ROW)
         .agg(
             F.sum("new_words").alias("n_hit"),
             F.array_sort(F.collect_set("query_id")).alias("item_ids"),
-            F.array_sort(F.collect_list(F.struct("start", "end", F.col("query_id").alias("item_id")))).alias("passages"),
+            F.array_sort(F.collect_list(passage)).alias("passages"),
         )
     )
     n_hit = F.coalesce("n_hit", F.lit(0))

@@ -87,7 +87,7 @@ def learn_languages(labelled: DataFrame, order: int = 4, sample_bytes: int = 8 <
     """Count byte contexts in the rows that have both a ``lang`` and a text.
 
     The languages share ``sample_bytes`` equally. Each takes whole texts, in the order of a hash, until
-    its share is reached. That bounds the models, which the driver holds and broadcasts: they have at most
+    its share is reached. That bounds the models, which are collected and broadcast: they have at most
     one gram per sampled byte. A repeated row counts again. Without any usable row no language is learned.
     """
     if not 0 <= order <= 7:
@@ -98,7 +98,8 @@ def learn_languages(labelled: DataFrame, order: int = 4, sample_bytes: int = 8 <
         for language in pc.unique(rows["lang"]):
             texts = corpus.as_bytes(rows["text"].filter(pc.equal(rows["lang"], language)))
             grams, counts = np.unique(_grams(texts, order), return_counts=True)
-            tables.append(pa.table({"lang": pa.repeat(language, len(grams)), "gram": grams.view(np.int64), "n": counts}))
+            columns = {"lang": pa.repeat(language, len(grams)), "gram": grams.view(np.int64), "n": counts}
+            tables.append(pa.table(columns))
         return corpus.columns_of(pa.concat_tables(tables))
 
     partial_counts = corpus.map_texts(_sample(labelled, sample_bytes), count, "lang string, gram long, n long")
@@ -147,9 +148,8 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
 
 def _grams(texts: Sequence[bytes], order: int) -> np.ndarray:
     """For each byte of the texts, that byte and the ``order`` before it."""
-    sizes = np.array([len(text) for text in texts])
     data = (_BEFORE_TEXT * order).join([b"", *texts, bytes(8)])
-    is_text = np.repeat(np.tile([True, False], len(texts)), np.column_stack([sizes, np.full_like(sizes, order)]).ravel())
+    is_text = np.repeat([True, False] * len(texts), [size for text in texts for size in (len(text), order)])
     grams = arrays.eight_bytes(data)[: len(is_text)][is_text].byteswap(inplace=True)
     grams >>= np.uint64(8 * (7 - order))
     return grams

@@ -5,7 +5,7 @@ A *context* is a run of preceding words. Frequent contexts are candidates, and a
 is scored in the longest state that ends its history. The root is the add-half unigram distribution, and
 every other state is smoothed towards its suffix by absolute discounting.
 
-Only the states are held by the driver: fewer than ``1 / min_share`` of each length can exist. The
+Only the states are collected and broadcast: at most ``1 / min_share`` of each length can exist. The
 vocabulary and the counts of next words grow with the corpus and remain a table. Words and contexts are
 64-bit hashes; a count's key is its context XOR its word, and that key, mixed, is the longer context.
 """
@@ -56,7 +56,7 @@ class TreeRules:
 
 @dataclass(frozen=True)
 class Tree:
-    """``states[d - 1]`` lists the states of ``d`` words: ``context``, ``parent``, ``total`` and ``kinds`` of next words."""
+    """``states[d - 1]`` has the states of ``d`` words, each with the ``total`` and ``kinds`` of its next words."""
 
     tokens: int
     vocabulary: int
@@ -222,7 +222,8 @@ class _Reading:
 
     def scores(self, answers: np.ndarray) -> dict[str, np.ndarray]:
         tree, starts, n_tokens = self._tree, self._bounds[:-1], np.diff(self._bounds)
-        at_root, *deeper = np.split(self._needed.spread(answers), np.cumsum([len(at) for at, _ in self._steps[:-1]], dtype=int))
+        level_bounds = arrays.bounds_of([len(at) for at, _ in self._steps])
+        at_root, *deeper = np.split(self._needed.spread(answers), level_bounds[1:-1])
         unigram = (at_root + 0.5) / (tree.tokens + 0.5 * (tree.vocabulary + 1))
         probability, depth = unigram.copy(), np.zeros(len(unigram), np.int64)
         for level, (at, state), counts in zip(tree.states, self._steps[1:], deeper):

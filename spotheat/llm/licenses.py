@@ -97,7 +97,8 @@ def _verified(spelling: str, max_edits: int, context: str) -> tuple[tuple[int, i
     found = []
     for start in (gap + 1 for gap in gaps):
         for end in (gap for gap in gaps if abs(gap - start - len(spelling)) <= max_edits):
-            fitting = (edits for edits in range(max_edits + 1) if _within(spelling, edits).fullmatch(context[start:end]))
+            words = context[start:end]
+            fitting = (edits for edits in range(max_edits + 1) if _within(spelling, edits).fullmatch(words))
             if (edits := next(fitting, None)) is not None:
                 found.append((edits, start, end))
     return tuple(found)

@@ -5,7 +5,7 @@ unless there are so many that they would fill half a shard; such a block is spli
 ranges of blocks, so a transfer affects few of them. A manifest names the files of each state. A new state
 refers to the unaffected files where they lie, and the old state stays readable.
 
-The driver sees only the sizes of shards and the names of files.
+Only the sizes of shards and the names of files are collected.
 """
 
 from __future__ import annotations
@@ -115,7 +115,8 @@ class ShardedCorpus:
         ranged = _with_block(rows).withColumn("in_shard", F.col("shard"))
         ranged = ranged.repartitionByRange(size // self.file_bytes + 1, *order).sortWithinPartitions(*order)
         with corpus.freeing_shuffles(self.spark):
-            ranged.drop("block", "spread").write.parquet(folder.path("data"), partitionBy="in_shard", compression="zstd")
+            writer = ranged.drop("block", "spread").write.partitionBy("in_shard")
+            writer.parquet(folder.path("data"), compression="zstd")
         files = kept + sorted(map(unquote, self._scan([folder.path("data")]).inputFiles()))
         state = {"files": files, "schema": self.schema.jsonValue(), "file_bytes": self.file_bytes}
         folder.create_text(_MANIFEST, json.dumps(state))

@@ -54,7 +54,8 @@ def test_cut_texts_get_their_new_length(spark):
 
 def test_contamination_is_judged_text_by_text(spark, data_dir):
     docs = documents(spark, [(1, ITEM, "en"), (1, "clean", "en"), (None, ITEM, "en"), (None, None, None)])
-    assert bag(corpus_pipeline.decontaminate(spark, docs, data_dir), "doc_id", "text") == {(1, "clean"): 1, (None, None): 1}
+    kept = corpus_pipeline.decontaminate(spark, docs, data_dir)
+    assert bag(kept, "doc_id", "text") == {(1, "clean"): 1, (None, None): 1}
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])

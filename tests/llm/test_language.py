@@ -72,7 +72,8 @@ def test_the_next_byte_has_a_proper_distribution(spark):
 
 def test_held_out_documents_are_recognised(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    judged = predicted_languages(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "documents"), "doc_id")
+    held_out = predicted_languages(spark, data_dir).where("held_out")
+    judged = held_out.join(read_table(spark, data_dir, "documents"), "doc_id")
     assert judged.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 

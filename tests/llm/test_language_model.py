@@ -72,7 +72,8 @@ def test_scores_match_the_plain_tree(spark, training):
     rules, docs = TreeRules(min_count=5, min_divergence=0.05), patterned_docs() + odd_docs()
     plain, model = PlainTree([text for _, text in training], rules), learn_suffix_tree(frame(spark, training), rules)
     assert [1, *(level.num_rows for level in model.tree.states)] == [*Counter(sorted(map(len, plain.states))).values()]
-    found = sorted((rank(row[0]), *row[1:]) for row in score_texts(frame(spark, docs), model, block_bytes=30_000).collect())
+    scored = score_texts(frame(spark, docs), model, block_bytes=30_000)
+    found = sorted((rank(row[0]), *row[1:]) for row in scored.collect())
     expected = sorted((rank(doc_id), *plain.figures(text)) for doc_id, text in docs)
     assert found == [pytest.approx(row) for row in expected]
     assert score_texts(frame(spark, []), model, keep=["block"]).collect() == []
