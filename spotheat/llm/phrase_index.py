@@ -22,7 +22,8 @@ from spotheat.llm import arrays, corpus
 from spotheat.llm.corpus import Columns, Scratch
 from spotheat.llm.words import LOWER_ALPHANUMERIC, Words
 
-_POSTINGS = "segment long, term binary, frequency long, gaps binary, documents array<struct<doc_id: long, n_words: long>>"
+_DOCUMENT = "struct<doc_id: long, n_words: long>"
+_POSTINGS = f"segment long, term binary, frequency long, gaps binary, documents array<{_DOCUMENT}>"
 _MATCHES = "segment long, place long, doc_id long, query_id string, start long, end long, n_matches long"
 # No word is empty, so this term is free to name the row that lists a segment's documents.
 _DIRECTORY = b""
@@ -78,18 +79,20 @@ class PhraseIndex:
         """
         spark = phrases.sparkSession
         phrases = phrases.select(F.col("query_id").cast("string"), F.col("terms").cast("array<binary>"))
-        uses = phrases.withColumn("term", F.explode(F.array_distinct("terms")))
+        keys = F.transform("terms", lambda term: F.xxhash64(term))
+        uses = phrases.withColumn("key", F.explode(F.array_distinct(keys)))
         with Scratch.open(spark, "phrase-search") as scratch:
-            terms = uses.select("term").union(spark.range(1).select(F.lit(_DIRECTORY)))
-            wanted = scratch.lookup(terms.select(F.xxhash64("term").alias("wanted")).distinct())
-            lists = self.postings.join(wanted, F.xxhash64("term") == F.col("wanted"), "left_semi")
-            homes = scratch.table(lists.where(F.col("term") != _DIRECTORY).select("term", "segment", "frequency"))
+            # Hashes of terms only choose what to visit; the segments compare the terms themselves.
+            wanted = uses.select("key").union(spark.range(1).select(F.xxhash64(F.lit(_DIRECTORY)))).distinct()
+            lists = self.postings.withColumn("key", F.xxhash64("term")).join(scratch.lookup(wanted), "key", "left_semi")
+            homes = scratch.table(lists.groupBy("key", "segment").agg(F.sum("frequency").alias("frequency")))
+            totals = scratch.lookup(homes.groupBy("key").agg(F.sum("frequency").alias("total")))
             rarest = (
-                uses.join(homes.groupBy("term").agg(F.sum("frequency").alias("total")), "term", "left")
+                uses.join(totals, "key", "left")
                 .groupBy("query_id", "terms")
-                .agg(F.min(F.struct("total", "term"))["term"].alias("term"))
+                .agg(F.min(F.struct("total", "key"))["key"].alias("key"))
             )
-            visits = scratch.table(rarest.join(homes, "term").select("segment", "query_id", "terms"))
+            visits = scratch.table(rarest.join(homes, "key").select("segment", "query_id", "terms"))
             visited = lists.join(scratch.lookup(visits.select("segment").distinct()), "segment", "left_semi")
             table = corpus.table_maker(spark, _MATCHES)
             together = visited.groupBy("segment").cogroup(visits.toDF(*visits.columns).groupBy("segment"))
