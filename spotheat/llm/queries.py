@@ -1,7 +1,7 @@
 """Each operator applied to a folder that holds ``documents``, ``benchmark`` and ``embeddings`` as Parquet.
 
 Every function is ``(spark, data_dir) -> DataFrame`` and reports on all rows, with digests in place of
-long outputs. A ``.sql`` file of the same name states the columns that SQL can state, for DuckDB.
+long outputs. The ``.sql`` files beside this module state results, or parts of them, for DuckDB.
 """
 
 from __future__ import annotations
@@ -33,9 +33,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def sql_definition(query: Callable) -> str | None:
-    """The statement in the ``.sql`` file named after ``query``, or None if there is none."""
-    path = Path(__file__).with_name(f"{query.__name__}.sql")
+def sql_definition(query: Callable | str) -> str | None:
+    """The statement in the ``.sql`` file with this name, or named after this query; None if there is none."""
+    path = Path(__file__).with_name(f"{query if isinstance(query, str) else query.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None
 
 

@@ -1,23 +1,37 @@
-"""The ready-made queries against their SQL in DuckDB."""
+"""The ready-made queries against their SQL in DuckDB, or against brute force."""
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 import pytest
 
 from spotheat.llm import queries
 from tests.comparison import assert_matches_sql
+from tests.llm.samples import covered_by_earlier
 
 
 @pytest.mark.parametrize(
-    ("query", "beyond_sql"),
+    ("query", "sql", "beyond_sql"),
     [
-        (queries.license_notices, ["labels", "score"]),
-        (queries.repeated_word_removal, ["longest_repeat"]),
-        (queries.nearest_vectors, []),
-        (queries.near_duplicate_groups, []),
-        (queries.benchmark_contamination, []),
+        (queries.license_notices, "base_notice_places", ["labels", "score"]),
+        (queries.repeated_word_removal, "kept_words", ["longest_repeat"]),
+        (queries.nearest_vectors, "nearest_vectors", []),
+        (queries.near_duplicate_groups, "near_duplicate_groups", []),
+        (queries.benchmark_contamination, "benchmark_contamination", []),
     ],
 )
-def test_a_query_matches_its_sql(spark, data_root, cluster_like, query, beyond_sql):
+def test_a_query_matches_its_sql(spark, data_root, cluster_like, query, sql, beyond_sql):
     data_dir = data_root / "sf0.01"
-    assert_matches_sql(query(spark, str(data_dir)).drop(*beyond_sql), queries.sql_definition(query), data_dir)
+    assert_matches_sql(query(spark, str(data_dir)).drop(*beyond_sql), queries.sql_definition(sql), data_dir)
+
+
+def test_the_digests_of_the_kept_bytes(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    docs = sorted((row.doc_id, row.text.encode()) for row in queries.read_table(spark, data_dir, "documents").collect())
+    expected = []
+    for (doc_id, data), gone in zip(docs, covered_by_earlier(docs, 50)):
+        kept = bytes(byte for at, byte in enumerate(data) if at not in gone)
+        spans = sum(at - 1 not in gone for at in gone)
+        expected.append((doc_id, len(data), len(gone), spans, sha256(kept).hexdigest()))
+    assert sorted(queries.repeated_byte_removal(spark, data_dir).collect()) == expected
