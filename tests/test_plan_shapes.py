@@ -57,7 +57,10 @@ def test_distinct_counts_shuffle_sketches_and_not_locations(plan_of):
 
 def test_filtering_on_the_verdict_does_not_parse_a_payload_again(spark, data_root):
     validated = responses.validate_forecasts(Inputs(spark, str(data_root / "sf0.001")).forecast_responses)
-    assert physical_plan(responses.refused(validated)).count("from_json(StructField(hourly") == 1
+    parses = re.findall(r"from_json\(StructField\(hourly,(.*?), payload#", physical_plan(responses.refused(validated)))
+    # One parse serves every regular payload. The three others are the branches for irregular ones.
+    assert sum("VariantType" in schema for schema in parses) == 1
+    assert len(parses) == len(set(parses)) == 4
 
 
 def test_the_latest_run_is_read_without_opening_other_runs(warehouse):
