@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotheat.functions.money import as_doubles
 from spotheat.jobs.checks import run_checks
 from spotheat.jobs.report import publish_pages, published_headers
-from spotheat.jobs.transform import draft_marts, latest_run_ids
+from spotheat.jobs.transform import draft_marts
 from spotheat.jobs.upkeep import HISTORY
 from spotheat.operators import views
 from spotheat.operators.locations import known
@@ -55,10 +55,10 @@ def view_as_opened(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and check the newest run's marts, publish every view's page, and return the pages' headers."""
+    """Build and check the marts, publish every view's page, and return the pages' headers."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.working_copy(*HISTORY)
-    warehouse.publish(*draft_marts(warehouse, latest_run_ids(inputs.runs)))
+    warehouse.publish(*draft_marts(warehouse))
     run_checks(warehouse)
     publish_pages(warehouse, inputs.dashboard_views)
     return published_headers(warehouse)
