@@ -31,6 +31,7 @@ ROW_BYTES = 256
 CARRIED = "carried"
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _contexts_with_package = weakref.WeakSet()
 
 
@@ -64,13 +65,15 @@ def as_bytes(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def text_slabs(texts: pa.Array | pa.ChunkedArray, limit: int = BATCH_BYTES) -> Iterator[slice]:
-    """Consecutive rows that hold ``limit`` bytes at most, or one longer text."""
-    return arrays.slabs(pc.binary_length(texts).to_numpy() + ROW_BYTES, limit)
+    """Consecutive rows that hold ``limit`` bytes at most, or one longer text. Memory is handed back after each."""
+    for rows in arrays.slabs(pc.binary_length(texts).to_numpy() + ROW_BYTES, limit):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def table_maker(spark: SparkSession, schema: str | StructType) -> Callable[[Columns], pa.Table]:
     """A function for tasks that puts named arrays into a table of ``schema``. Other names are left out."""
-    ship_package(spark)
+    prepare_executors(spark)
     layout = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     return lambda columns: pa.table({name: columns[name] for name in layout.names}, layout)
 
@@ -89,8 +92,10 @@ def map_texts(
     return texts.mapInArrow(apply, schema)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import this library, unless it was submitted as an archive already."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Limit the batches that Python is sent, unless the session does, and let executors import this library."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "7m")
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context in _contexts_with_package or not package.is_dir():
         return

@@ -28,6 +28,7 @@ _RESULT = "doc_id long, language string, confidence double, bits_per_byte double
 # UTF-8 never has this byte, so it can stand for what precedes a text.
 _BEFORE_TEXT = b"\xff"
 _DRAWS = 1 << 40
+_CODED_AT_ONCE = 2 << 20
 
 
 class _Level(NamedTuple):
@@ -126,7 +127,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels, keep: Sequence[s
     texts = corpus.texts_of(docs, keep).withColumn("has_letter", F.col("text").cast("string").rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(models)
     schema = corpus.schema_carrying(_RESULT, texts)
-    return corpus.with_carried_columns(corpus.map_texts(texts, lambda rows: _identify(rows, shared.value), schema))
+    judged = corpus.map_texts(texts, lambda rows: _identify(rows, shared.value), schema, _CODED_AT_ONCE)
+    return corpus.with_carried_columns(judged)
 
 
 def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:

@@ -6,20 +6,21 @@ import re
 import string
 from array import array
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from spotheat.llm import arrays, corpus
 from spotheat.llm.words import AS_WRITTEN, Words
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 64
+_REMEMBERED_BYTES = 24 << 20
 _LATIN_1_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LATIN_1_LETTERS}]+)([{_MARKS}]?)")
+# Each of several words as its Latin letters and closing marks, or as no letters and the whole word.
+_STEM_AND_REST = re.compile(f"([{_LATIN_1_LETTERS}]++(?=[{_MARKS}]* ))?([^ ]*) ")
 _SENTENCE_END = re.compile(r"[.!?…。！？\n][\"')\]]* *$")
 
 
@@ -36,10 +37,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
         probe = " It's  one,\ttwo.\nÜber 42 (x) "
         self._ignores_space = self._ids(probe) == b"".join(map(self._ids, probe.split()))
-        self._marks = {mark: self._ids(mark) for mark in ["", *_MARKS]}
         self._letters = self._letter_table()
         pieces = self._tokenizer.decode_batch([[token] for token in range(self._tokenizer.get_vocab_size())])
         word_end = getattr(self._model, "end_of_word_suffix", None) or ""
@@ -50,30 +50,36 @@ class Encoder:
         if not self._ignores_space:
             whole = [self._ids(text.decode(errors="replace")) for text in texts]
             return arrays.unpacked(pa.array(whole, pa.large_binary()), np.uint32)
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            # Frequent words tend to come early, so the newer half goes.
-            for _ in range(len(self._remembered) - _REMEMBERED_WORDS // 2):
-                self._remembered.popitem()
         words = Words(texts, AS_WRITTEN)
-        coded, known = words.as_arrow().dictionary_encode(), self._remembered.get
-        spelled = [known(word) or self._word_ids(word) for word in corpus.as_bytes(coded.dictionary)]
-        _, offsets, data = pa.array(spelled, pa.large_binary()).take(coded.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[words.bounds] // 4
+        coded = words.as_arrow().dictionary_encode()
+        _, offsets, data = self._looked_up(coded.dictionary.cast(pa.binary())).take(coded.indices).buffers()
+        bounds = np.frombuffer(offsets, np.int32)[words.bounds] // 4
         return np.frombuffer(data, np.uint32, bounds[-1]), bounds
 
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. New ones are remembered, and when space runs out those longest unused go."""
+        place = pc.index_in(self._remembered["word"], words)
+        known = place.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        fresh = pa.table([words.take(new), self._word_ids(words.take(new), self._letters)], self._remembered.schema)
+        used, unused = self._remembered.filter(place.is_valid()), self._remembered.filter(place.is_null())
+        table = pa.concat_tables([used, fresh, unused])
+        sizes = sum(pc.binary_length(column).to_numpy() + 4 for column in table.columns)
+        self._remembered = table[: np.searchsorted(np.cumsum(sizes), _REMEMBERED_BYTES)].combine_chunks()
+        return table["ids"][: len(words)].combine_chunks().take(np.argsort(np.append(known, new)))
+
     def _ids(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word_ids(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        plain = self._letters and _PLAIN_WORD.fullmatch(text)
-        ids = self._plain_ids(plain[1], self._letters) + self._marks[plain[2]] if plain else self._ids(text)
-        if len(word) <= _LONGEST_REMEMBERED:
-            self._remembered[word] = ids
-        return ids
-
-    def _plain_ids(self, word: str, letters: list[str]) -> bytes:
-        return array("I", [token.id for token in self._model.tokenize(word.translate(letters))]).tobytes()
+    def _word_ids(self, words: pa.Array, letters: list[str] | None) -> list[bytes]:
+        text = b" ".join([*corpus.as_bytes(words), b""]).decode(errors="replace")
+        if not letters:
+            return [self._ids(word) for word in text.split(" ")[:-1]]
+        tokenize, rest_ids = self._model.tokenize, cache(self._ids)
+        return [
+            array("I", [token.id for token in tokenize(stem.translate(letters))]).tobytes() + rest_ids(rest)
+            for stem, rest in _STEM_AND_REST.findall(text)
+        ]
 
     def _letter_table(self) -> list[str] | None:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -82,9 +88,8 @@ class Encoder:
             return None
         pieces = (splitter.pre_tokenize_str(normalizer.normalize_str(chr(code))) for code in range(0x100))
         letters = ["".join(piece for piece, _ in found) for found in pieces]
-        direct = self._plain_ids(_LATIN_1_LETTERS, letters)
-        agrees = all(self._ids(_LATIN_1_LETTERS + mark) == direct + ids for mark, ids in self._marks.items())
-        return letters if agrees else None
+        probes = pa.array([_LATIN_1_LETTERS + marks for marks in ("", _MARKS, *_MARKS)], pa.binary())
+        return letters if self._word_ids(probes, letters) == self._word_ids(probes, None) else None
 
 
 @lru_cache(maxsize=1)
