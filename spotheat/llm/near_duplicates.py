@@ -166,7 +166,7 @@ def _tiled(unsettled: DataFrame, tile_shingles: int, scratch: Scratch) -> DataFr
     seated = with_position(seats, ["component_id", "doc_id"], within=["home", "size_class"])
     number = F.floor((F.col("position") - 1) * F.pow(2, "size_class") / tile_shingles)
     tiles = seated.select("doc_id", F.xxhash64("home", "size_class", number).alias("tile"))
-    return unsettled.select("bucket", "doc_id", "component_id").join(scratch.lookup(tiles), "doc_id")
+    return scratch.table(unsettled.select("bucket", "doc_id", "component_id").join(scratch.lookup(tiles), "doc_id"))
 
 
 def _tile_links(tiled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
