@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 
 from spotheat.llm import arrays, corpus
 from spotheat.llm.corpus import Columns
-from spotheat.llm.tokenizing import Encoder, encoder_for
+from spotheat.llm.tokenizing import Encoder
 
 _PIECES = "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, ids binary"
+# A small corpus is still shared among a few tasks.
+_FEWEST_RANGES, _SHORTEST_RANGE = 8, 16 << 20
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, rules: PackingRules = PackingRules(), range_bytes: int = 24 << 20
+    docs: DataFrame, tokenizer_path: str, rules: PackingRules = PackingRules(), range_bytes: int = 128 << 20
 ) -> DataFrame:
     """Cut the documents' ids, each followed by ``rules.end_id``, into sequences. Returns a row for each piece:
 
@@ -56,7 +58,7 @@ def pack_documents(
     ``doc_id``, ``start``, ``length``   which of its document's ``doc_tokens`` ids it holds
     ``ids``                             those ids as little-endian unsigned 32-bit numbers
 
-    Documents are sorted into ranges of about ``range_bytes``. A task streams through its range and solves
+    Documents are sorted into ranges of up to ``range_bytes``. A task streams through its range and solves
     the programme exactly for a few megabytes at a time, always reopening the last sequence; so only the
     last sequence of a range can be left short. A text of any length is encoded whole.
 
@@ -71,14 +73,14 @@ def pack_documents(
     total = texts.agg(F.sum(F.octet_length("text") + corpus.ROW_BYTES)).first()[0] or 1
 
     def pack(batches):
-        encoder = encoder_for(definition.value)
-        for pieces in _Stream(encoder, rules, TaskContext.get().partitionId() << 32).pack(batches):
+        stream = _Stream(Encoder(definition.value), rules, TaskContext.get().partitionId() << 32)
+        for pieces in stream.pack(batches):
             yield from table(pieces).to_batches()
 
     # A checksum orders repeated ids; the text itself would be too large a key to sample.
     order = ["doc_id", F.xxhash64("text")]
-    ranged = texts.repartitionByRange(math.ceil(total / range_bytes), *order)
-    return ranged.sortWithinPartitions(*order).mapInArrow(pack, _PIECES)
+    ranges = math.ceil(max(total / range_bytes, min(total / _SHORTEST_RANGE, _FEWEST_RANGES)))
+    return texts.repartitionByRange(ranges, *order).sortWithinPartitions(*order).mapInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, length: int = PackingRules.length, pad_id: int = 0) -> DataFrame:

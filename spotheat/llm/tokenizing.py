@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file: the library's own ids, but each distinct word is encoded only once."""
+"""Token ids from a ``tokenizers`` file: the library's own ids, without encoding a frequent word again and again."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import re
 import string
 from array import array
 from collections.abc import Sequence
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -90,9 +90,3 @@ class Encoder:
         letters = ["".join(piece for piece, _ in found) for found in pieces]
         probes = pa.array([_LATIN_1_LETTERS + marks for marks in ("", _MARKS, *_MARKS)], pa.binary())
         return letters if self._word_ids(probes, letters) == self._word_ids(probes, None) else None
-
-
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """One encoder per worker process, so that its words are remembered from task to task."""
-    return Encoder(definition)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from spotheat.llm.packing import PackingRules, assemble_sequences, cheapest_cuts, pack_documents, tokenizer_file
 from spotheat.llm.queries import TOKENIZER, read_table
-from spotheat.llm.tokenizing import encoder_for
+from spotheat.llm.tokenizing import Encoder
 from tests.llm.samples import frame, odd_docs
 
 
@@ -25,7 +25,7 @@ def path() -> str:
 
 @pytest.fixture(scope="module")
 def both_encoders(path):
-    return Tokenizer.from_file(path), encoder_for(Path(path).read_text(encoding="utf-8"))
+    return Tokenizer.from_file(path), Encoder(Path(path).read_text(encoding="utf-8"))
 
 
 def sequences_of(pieces) -> list[list]:
