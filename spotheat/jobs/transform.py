@@ -73,28 +73,36 @@ def draft_marts(
 ) -> list[Draft]:
     """Write the ``targets`` for all runs or for some, and quarantine the priced rows they leave out.
 
-    Stored staging lies by run already, so the hourly tables are projections of its scan and only the
-    daily aggregate's partial sums are shuffled. Hours from a flat input or from the archive are first
-    gathered by run, as all hours are after a join with a dimension that is too large to broadcast.
+    Stored staging lies by run already, so the fact mart is a projection of its scan, the hourly mart one of
+    the facts, and only the daily aggregate's partial sums are shuffled. Hours from a flat input or from the
+    archive are first gathered by run, as all are after a join with a dimension too large to broadcast.
     """
     names = warehouse.read(tables.LOCATIONS).select(tables.BUILT_LOCATIONS.columns)
     is_broadcast = fits_broadcast(names)
     lookup = F.broadcast(names) if is_broadcast else names
+    staged = warehouse.read(tables.STAGING, run_ids)
+    archived = archive.archived_hours(warehouse, run_ids).select(staged.columns)
 
-    def located_by_run(hours: DataFrame, lies_by_run: bool) -> DataFrame:
-        joined = marts.located_hours(hours.select(tables.STAGING.columns), lookup)
+    def by_run(hours: DataFrame, lies_by_run: bool) -> DataFrame:
+        joined = marts.located_hours(hours, lookup)
         return joined if lies_by_run and is_broadcast else warehouse.gathered(tables.STAGING, joined)
 
-    staged = located_by_run(warehouse.read(tables.STAGING, run_ids), warehouse.has(tables.STAGING))
-    located = staged.union(located_by_run(archive.archived_hours(warehouse, run_ids), lies_by_run=False))
-    rows = marts.from_located(located, rules)
+    def write_hours() -> list[Draft]:
+        source, drafts = by_run(staged, warehouse.has(tables.STAGING)).union(by_run(archived, False)), []
+        for mart in (mart for mart in (tables.FACT, tables.HOURLY) if mart in targets):
+            if drafts:
+                source = by_run(warehouse.preview(*drafts).read(tables.FACT, run_ids), True)
+            drafts.append(warehouse.replace(mart, marts.from_located(source, rules)[mart], run_ids, clustered=True))
+        return drafts
+
+    located = marts.located_hours(staged.union(archived), lookup)
     scores_hours = any(mart is not tables.FACT for mart in targets)
-    rows[tables.UNSCORED_HOURS] = marts.unscorable_hours(located, needs_temperature=scores_hours)
-    writes = (
-        partial(warehouse.replace, table, rows[table], run_ids, clustered=table is not tables.DAILY)
-        for table in (*targets, tables.UNSCORED_HOURS)
-    )
-    return side_by_side(warehouse.spark, *writes)
+    others = {tables.UNSCORED_HOURS: marts.unscorable_hours(located, needs_temperature=scores_hours)}
+    if tables.DAILY in targets:
+        others[tables.DAILY] = marts.from_located(located, rules)[tables.DAILY]
+    writes = (partial(warehouse.replace, table, rows, run_ids) for table, rows in others.items())
+    hourly, *drafts = side_by_side(warehouse.spark, write_hours, *writes)
+    return [*hourly, *drafts]
 
 
 def latest_run_ids(runs: DataFrame) -> list[str]:
