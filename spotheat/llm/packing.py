@@ -29,8 +29,6 @@ from spotheat.llm.corpus import Columns
 from spotheat.llm.tokenizing import Encoder
 
 _PIECES = "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, ids binary"
-# A small corpus is still shared among a few tasks.
-_FEWEST_RANGES, _SHORTEST_RANGE = 8, 16 << 20
 
 
 @dataclass(frozen=True)
@@ -50,7 +48,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, rules: PackingRules = PackingRules(), range_bytes: int = 128 << 20
+    docs: DataFrame, tokenizer_path: str, rules: PackingRules = PackingRules(), range_bytes: int = 80 << 20
 ) -> DataFrame:
     """Cut the documents' ids, each followed by ``rules.end_id``, into sequences. Returns a row for each piece:
 
@@ -79,7 +77,7 @@ def pack_documents(
 
     # A checksum orders repeated ids; the text itself would be too large a key to sample.
     order = ["doc_id", F.xxhash64("text")]
-    ranges = math.ceil(max(total / range_bytes, min(total / _SHORTEST_RANGE, _FEWEST_RANGES)))
+    ranges = math.ceil(total / range_bytes)
     return texts.repartitionByRange(ranges, *order).sortWithinPartitions(*order).mapInArrow(pack, _PIECES)
 
 
