@@ -10,7 +10,7 @@ from spotheat.jobs.checks import run_checks
 from spotheat.jobs.screening import screen_staging
 from spotheat.jobs.transform import draft_marts, latest_run_ids
 from spotheat.jobs.upkeep import HISTORY
-from spotheat.operators import audits, ledger, quality, reports
+from spotheat.operators import audits, quality, reports
 from spotheat.plans.common import latest_staging, warn_if_failed
 from spotheat.sources.inputs import Inputs
 
