@@ -25,10 +25,10 @@ from spotheat.llm.corpus import Columns
 
 _SCORES = "query_id long, vec_id long, score long"
 _SEEDED = "vec_id long, vector array<long>, norm double, threshold long"
-_NO_SCORE = np.iinfo(np.int64).min
-# Below this length no inner product overflows 64 bits.
-_LONGEST = 3e9
-# Lengths in one class differ by a tenth at most, so there are at most 230 classes.
+_LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+# While two lengths multiply to less than these, an inner product is exact as a double, or as a long.
+_EXACT_AS_DOUBLE, _EXACT_AS_LONG = 2**52, 2**62
+# Lengths in one class differ by a tenth at most, so vectors of longs fall into about 500 classes at most.
 _CLASS_RATIO = 1.1
 # Every bound is loosened by this much, so that rounding can prune nothing.
 _SLACK = 1e-6
@@ -48,11 +48,11 @@ class SearchPlan:
 
 
 def quantized(embedding: Column | str, scale: int) -> Column:
-    """Each component ``x`` as ``floor(scale * x)``; null where it is not finite or too large."""
+    """Each component ``x`` as ``floor(scale * x)``, held to the range of a long; null where it is not finite."""
 
     def whole(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < _LONGEST, F.floor(scaled))
+        value = component.cast("double")
+        return F.when(F.abs(value) < math.inf, F.floor(value * scale))
 
     return F.transform(embedding, whole)
 
@@ -62,8 +62,9 @@ def largest_inner_products(queries: DataFrame, items: DataFrame, k: int, plan: S
 
     Both tables have a ``vec_id`` and a ``vector`` of integers. Ties go to the smaller id, and an item with
     the query's own id is left out. A shorter vector is continued with zeros. Rows take no part if their
-    id, their vector or a component is null, or if their length is 3e9 or more. Of the rows with one id, the
-    greatest vector counts. Other columns are ignored, and an empty table gives an empty result.
+    id, their vector or a component is null. Of the rows with one id, the greatest vector counts. A product
+    beyond the range of a long counts as the nearest long. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -103,7 +104,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2)))
     return (
         vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        .where(F.col("vec_id").isNotNull() & (norm < _LONGEST))
+        .where(F.col("vec_id").isNotNull() & norm.isNotNull())
         .groupBy("vec_id")
         .agg(F.max("vector").alias("vector"))
         .withColumn("norm", norm)
@@ -125,7 +126,7 @@ def _with_threshold(queries: DataFrame, items: DataFrame, k: int, plan: SearchPl
         for batch in batches:
             for start in range(0, len(batch), plan.block_queries):
                 rows = batch.slice(start, plan.block_queries)
-                asking = table(corpus.columns_of(rows) | {"threshold": np.full(len(rows), _NO_SCORE)})
+                asking = table(corpus.columns_of(rows) | {"threshold": np.full(len(rows), _LOWEST)})
                 search = _Search(asking, seeds.value, k, plan)
                 search.run()
                 yield from table(corpus.columns_of(rows) | {"threshold": search.thresholds}).to_batches()
@@ -154,7 +155,7 @@ class _Search:
         self._focus = np.argsort(-np.abs(self._queries), axis=1)[:, :_FOCUS_COORDINATES]
         self.thresholds = queries["threshold"].to_numpy().copy()
         # An item that only equals the threshold must have a smaller id than this.
-        self._last_ids = np.full(len(queries), np.iinfo(np.int64).max)
+        self._last_ids = np.full(len(queries), _HIGHEST)
         self._best = np.empty((3, 0), np.int64)
 
     def run(self) -> Columns:
@@ -174,10 +175,13 @@ class _Search:
             return
         longest = self._norms[bucket[0]]
         bucket = bucket[self._norms[bucket] >= cosines[asking].min() * longest]
-        exact = np.float64 if self._query_norms[asking].max() * longest < 2**52 else np.int64
-        scores = (self._queries[asking].astype(exact) @ self._items[bucket].T.astype(exact)).astype(np.int64)
-        row, column = np.nonzero(scores >= self.thresholds[asking, None])
-        self._offer(asking[row], bucket[column], scores[row, column])
+        scores = self._queries[asking].astype(np.float64) @ self._items[bucket].T.astype(np.float64)
+        if self._query_norms[asking].max() * longest < _EXACT_AS_DOUBLE:
+            row, column = np.nonzero(scores >= self.thresholds[asking, None])
+            self._offer(asking[row], bucket[column], scores[row, column].astype(np.int64))
+        else:
+            at_most = scores + _SLACK * np.outer(self._query_norms[asking], self._norms[bucket])
+            self._verify(asking, bucket, at_most.clip(_LOWEST) >= self.thresholds[asking, None])
 
     def _by_coordinates(self, asking: np.ndarray, bucket: np.ndarray, cosines: np.ndarray) -> None:
         """A vector within an angle of the query is as close to it in its angle to any axis. Such pairs are verified."""
@@ -189,18 +193,27 @@ class _Search:
         for axis in self._focus[asking].T:
             own = np.arccos((self._queries[asking, axis] / self._query_norms[asking]).clip(-1, 1))
             feasible &= np.abs(angles[axis] - own[:, None]) <= allowed
+        self._verify(asking, bucket, feasible)
+
+    def _verify(self, asking: np.ndarray, bucket: np.ndarray, feasible: np.ndarray) -> None:
+        """Multiply the feasible pairs exactly; in unbounded integers where a long might overflow."""
         pairs = np.argwhere(feasible)
         for start in range(0, len(pairs), _PAIRS_AT_ONCE):
             row, column = pairs[start : start + _PAIRS_AT_ONCE].T
             query, item = asking[row], bucket[column]
-            self._offer(query, item, np.einsum("ij,ij->i", self._queries[query], self._items[item]))
+            scores = np.einsum("ij,ij->i", self._queries[query], self._items[item])
+            is_wide = self._query_norms[query] * self._norms[item] >= _EXACT_AS_LONG
+            terms = self._queries[query[is_wide]].astype(object) * self._items[item[is_wide]].astype(object)
+            scores[is_wide] = terms.sum(axis=1).clip(_LOWEST, _HIGHEST)
+            self._offer(query, item, scores)
 
     def _offer(self, query: np.ndarray, item: np.ndarray, scores: np.ndarray) -> None:
         """Keep the verified products that enter a top ``k``, and raise the thresholds."""
         ids, bar = self._item_ids[item], self.thresholds[query]
         enters = ((scores > bar) | (scores == bar) & (ids <= self._last_ids[query])) & (ids != self._query_ids[query])
         best = np.hstack([self._best, [query[enters], ids[enters], scores[enters]]])
-        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+        # The complement reverses the order of scores; a negation would overflow at the lowest.
+        best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
         rank = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
         query, last_ids, last_scores = best[:, rank == self._k]
         self.thresholds[query], self._last_ids[query] = last_scores, last_ids

@@ -16,10 +16,14 @@ def vectors(spark, rows):
     return spark.createDataFrame(rows, "vec_id long, vector array<long>").withColumns(clashing)
 
 
+def product(query, item):
+    return min(max(sum(a * b for a, b in zip(query, item)), -(2**63)), 2**63 - 1)
+
+
 def by_brute_force(queries, items, k):
     def best(query_id, query):
         others = ((vec_id, item) for vec_id, item in items if vec_id != query_id)
-        return sorted((-sum(a * b for a, b in zip(query, item)), vec_id) for vec_id, item in others)[:k]
+        return sorted((-product(query, item), vec_id) for vec_id, item in others)[:k]
 
     return sorted(
         (query_id, place, vec_id, -negated)
@@ -28,7 +32,7 @@ def by_brute_force(queries, items, k):
     )
 
 
-@pytest.mark.parametrize(("width", "spread", "scale"), [(3, 0, 40), (16, 1, 10), (2, 0, 1), (4, 0.1, 2e8)])
+@pytest.mark.parametrize(("width", "spread", "scale"), [(3, 0, 40), (16, 1, 10), (2, 0, 1), (4, 0.1, 2e8), (4, 5, 1e6)])
 def test_pruning_loses_nothing(spark, width, spread, scale):
     draw = np.random.default_rng(width)
     points = draw.normal(size=(500, width)) * draw.lognormal(0, spread, (500, 1)) * scale
@@ -40,7 +44,8 @@ def test_pruning_loses_nothing(spark, width, spread, scale):
 
 def test_odd_vectors(spark):
     usable = [(1, [0, 0]), (2, []), (3, [-5, 1, 9]), (4, [2]), (-5, [2, 3]), (6, [2, 3])]
-    rows = vectors(spark, [*usable, (6, [2, 3]), (6, [1, 9]), (None, [9, 9]), (7, None), (8, [1, None]), (9, [2**62])])
+    usable += [(9, [2**62]), (10, [2**63 - 1, 2**63 - 1]), (11, [2**62 + 1, -(2**62)]), (12, [-(2**63)]), (13, [1, 1])]
+    rows = vectors(spark, [*usable, (6, [2, 3]), (6, [1, 9]), (None, [9, 9]), (7, None), (8, [1, None])])
     assert sorted(map(tuple, largest_inner_products(rows, rows, 20).collect())) == by_brute_force(usable, usable, 20)
     nothing = vectors(spark, [])
     assert largest_inner_products(rows, nothing, 3).collect() == []
@@ -49,4 +54,4 @@ def test_odd_vectors(spark):
 
 def test_quantizing_floors_and_refuses_what_is_not_finite(spark):
     rows = spark.createDataFrame([([0.5, -0.001, float("nan"), float("-inf"), None, 1e30],)], "embedding array<float>")
-    assert rows.select(quantized("embedding", 64)).first()[0] == [32, -1, None, None, None, None]
+    assert rows.select(quantized("embedding", 64)).first()[0] == [32, -1, None, None, None, 2**63 - 1]
