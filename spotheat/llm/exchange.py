@@ -5,27 +5,41 @@ a few megabytes, and keys into as many *buckets*. A block sends each bucket its
 binary cell; the bucket answers in the same order; and the block, met again in a cogroup, works its
 positions out anew instead of having them shipped. Spark reuses one shuffle of the texts for all visits.
 
-However often a key occurs, it reaches its bucket at most once per block. Blocks and buckets depend on
-the rows' content alone, so a task that is run again sends what it sent before.
+With ``n`` blocks that makes ``n * n`` cells, and a key that is everywhere reaches its bucket ``n`` times.
+So beyond ``FAN_OUT_SETTING`` buckets, cells pass through *relays*. Each stands between ``sqrt(n)`` blocks
+and ``sqrt(n)`` buckets, holds about as much as one block sends, and passes equal entries on once. No task
+then hears from more than ``sqrt(n)`` others: about 5,000 for 100 TB. The answers are the same.
+
+Blocks, relays and buckets depend on the rows' content alone, so a task that is run again sends what it
+sent before.
 """
 
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spotheat.llm import arrays
 from spotheat.llm.corpus import ROW_BYTES, Columns, table_maker
 
-QUESTIONS = "bucket int, block int, keys binary, details binary"
+# One detail for each group of equal keys, from the cells that hold them.
+type Merge = Callable[[arrays.Groups, pa.Table], np.ndarray]
+
+FAN_OUT_SETTING = "spark.spotheat.exchangeFanOut"
+
+# About here a cell's contents become as small as its Spark row's overhead.
+_FAN_OUT = 1 << 15
 _ANSWERS = "bucket int, block int, answers binary"
 _SMALLEST_BLOCK = 256 << 10
 
@@ -48,14 +62,67 @@ def bucket_column(route: Column, buckets: int) -> Column:
     return F.shiftright(F.shiftrightunsigned(route, 32) * buckets, 32).cast("int")
 
 
-def addressed(questions: Questions, block: int, buckets: int) -> Columns:
-    """One row of ``QUESTIONS`` for each bucket that is asked anything."""
-    bucket = bucket_of(questions.route, buckets)
-    heads = arrays.run_starts(bucket)
-    bounds = np.append(heads, len(bucket))
-    details = pa.nulls(len(heads)) if questions.details is None else arrays.packed(questions.details, bounds)
-    keys = arrays.packed(questions.keys, bounds)
-    return {"bucket": bucket[heads], "block": np.full(len(heads), block), "keys": keys, "details": details}
+def _addressed(receivers: np.ndarray, sender: int) -> tuple[dict[str, object], np.ndarray]:
+    """From the ascending receivers of some entries, the address of each cell and the cells' bounds."""
+    heads = arrays.run_starts(receivers)
+    return {"bucket": receivers[heads], "block": np.full(len(heads), sender)}, np.append(heads, len(receivers))
+
+
+class Relay(ABC):
+    """The ``cells`` that ``span`` blocks sent towards ``span`` buckets. To those buckets it is one block."""
+
+    def __init__(self, cells: pa.Table, span: int) -> None:
+        self.cells = cells.sort_by("block")
+        onward, self.bounds = arrays.unpacked(self.cells["onward"], np.uint16)
+        self.buckets = cells["bucket"][0].as_py() * span + onward.astype(np.int64)
+        self._region = cells["block"][0].as_py() // span
+
+    def address(self, entries: np.ndarray) -> tuple[dict[str, object], np.ndarray]:
+        """The addresses and bounds of the cells that carry ``entries`` on, which are in the order of their buckets."""
+        return _addressed(self.buckets[entries], self._region)
+
+    @abstractmethod
+    def forward(self) -> Columns:
+        """Cells for the buckets, with one entry for all that are equal."""
+
+    @abstractmethod
+    def reply(self, replies: pa.Table) -> Columns:
+        """From the buckets' replies to those, one reply to each of the blocks' cells."""
+
+
+@dataclass(frozen=True)
+class Routing:
+    """The way from blocks to ``buckets`` and back: through relays of this ``span``, or direct if it is 1."""
+
+    buckets: int
+    span: int = 1
+
+    def schema(self, contents: str) -> str:
+        """The schema of cells with these columns."""
+        return f"bucket int, block int, {contents}" + (", onward binary" if self.span > 1 else "")
+
+    def address(self, route: np.ndarray, block: int) -> tuple[dict[str, object], np.ndarray]:
+        """The addresses and bounds of the cells that carry a block's entries, whose ``route`` is ascending."""
+        bucket = bucket_of(route, self.buckets)
+        if self.span == 1:
+            return _addressed(bucket, block)
+        address, bounds = _addressed(bucket // self.span, block)
+        return address | {"onward": arrays.packed((bucket % self.span).astype(np.uint16), bounds)}, bounds
+
+    def deliver(
+        self, cells: DataFrame, serve: Callable[[DataFrame], DataFrame], relay: Callable[[pa.Table, int], Relay]
+    ) -> DataFrame:
+        """A reply to each of the ``cells``, with its address. ``serve`` makes those of the buckets themselves."""
+        if self.span == 1:
+            return serve(cells)
+        spark, span, schema = cells.sparkSession, self.span, cells.drop("onward").schema
+        held = cells.withColumn("region", F.floor(F.col("block") / span).cast("int")).groupBy("region", "bucket")
+        cell_table = table_maker(spark, schema)
+        replies = serve(held.applyInArrow(lambda own: cell_table(relay(own, span).forward()), schema))
+        returning = replies.withColumn("district", F.floor(F.col("bucket") / span).cast("int"))
+        reply_table = table_maker(spark, replies.schema)
+        together = held.cogroup(returning.groupBy("block", "district"))
+        return together.applyInArrow(lambda own, replied: reply_table(relay(own, span).reply(replied)), replies.schema)
 
 
 def asked_keys(questions: pa.Table, dtype) -> arrays.Groups:
@@ -84,6 +151,12 @@ class Blocks:
         count = math.ceil(max(total / block_bytes, min(tasks, total / _SMALLEST_BLOCK)))
         return cls(texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count).cast("int")), count)
 
+    def routing(self, buckets: int | None = None) -> Routing:
+        """The way to ``buckets``, by default one for each block."""
+        buckets = buckets or self.count
+        fan_out = int(self.rows.sparkSession.conf.get(FAN_OUT_SETTING, str(_FAN_OUT)))
+        return Routing(buckets, 1 if buckets <= fan_out else math.ceil(math.sqrt(buckets)))
+
     def consult(
         self,
         ask: Callable[[pa.Table], Questions],
@@ -91,27 +164,36 @@ class Blocks:
         key_type: type,
         facts: DataFrame | None = None,
         buckets: int | None = None,
+        merge: Merge | None = None,
     ) -> DataFrame:
         """Send every block's questions to their buckets, which give one answer per key of ``key_type``.
 
-        ``answer`` gets a bucket's rows of ``QUESTIONS`` and, if given, its rows of ``facts``.
+        ``answer`` gets a bucket's cells of ``keys`` and ``details`` and, if given, its rows of ``facts``.
+        A relay asks once for all its blocks, with their details joined by ``merge``. So the right answer
+        must be the greater of the one that it gets and the one that its own cells give without facts.
         """
-        spark, buckets = self.rows.sparkSession, buckets or self.count
-        question_table, answer_table = table_maker(spark, QUESTIONS), table_maker(spark, _ANSWERS)
+        spark, routing = self.rows.sparkSession, self.routing(buckets)
+        schema = routing.schema("keys binary, details binary")
+        question_table, answer_table = table_maker(spark, schema), table_maker(spark, _ANSWERS)
+        no_facts = [] if facts is None else [to_arrow_schema(facts.schema).empty_table()]
 
         def send(key, rows):
-            return question_table(addressed(ask(_in_order(rows)), key[0].as_py(), buckets))
+            route, keys, details = ask(_in_order(rows))
+            return question_table(_question_cells(*routing.address(route, key[0].as_py()), keys, details))
 
         def reply(questions, *known):
             _, bounds = arrays.unpacked(questions["keys"], key_type)
-            answers = arrays.packed(answer(questions, *known), bounds)
-            return answer_table({"bucket": questions["bucket"], "block": questions["block"], "answers": answers})
+            return answer_table(_answer_cells(questions, answer(questions, *known), bounds))
+
+        def serve(cells: DataFrame) -> DataFrame:
+            asked = cells.groupBy("bucket")
+            if facts is None:
+                return asked.applyInArrow(lambda questions: reply(questions), _ANSWERS)
+            with_facts = asked.cogroup(facts.groupBy("bucket"))
+            return with_facts.applyInArrow(lambda questions, known: reply(questions, known), _ANSWERS)
 
-        asked = self.rows.groupBy("block").applyInArrow(send, QUESTIONS).groupBy("bucket")
-        if facts is None:
-            return asked.applyInArrow(lambda questions: reply(questions), _ANSWERS)
-        with_facts = asked.cogroup(facts.groupBy("bucket"))
-        return with_facts.applyInArrow(lambda questions, known: reply(questions, known), _ANSWERS)
+        relay = partial(_RelayedQuestions, key_type=key_type, merge=merge, answer=lambda own: answer(own, *no_facts))
+        return routing.deliver(self.rows.groupBy("block").applyInArrow(send, schema), serve, relay)
 
     def meet(
         self, replies: DataFrame, work: Callable[[pa.Table, pa.Table], Columns], schema: str | StructType
@@ -127,5 +209,40 @@ def answers_in_order(replies: pa.Table, dtype) -> np.ndarray:
     return arrays.unpacked(replies.sort_by("bucket")["answers"], dtype)[0]
 
 
+class _RelayedQuestions(Relay):
+    def __init__(
+        self, cells: pa.Table, span: int, key_type: type, merge: Merge | None, answer: Callable[[pa.Table], np.ndarray]
+    ) -> None:
+        super().__init__(cells, span)
+        self._key_type, self._merge, self._answer = key_type, merge, answer
+        # Equal keys that are bound for different buckets are different questions.
+        key_numbers = _numbered(asked_keys(self.cells, key_type), np.uint64)
+        self._equal = arrays.Groups(self.buckets.view(np.uint64) << np.uint64(32) | key_numbers)
+
+    def forward(self) -> Columns:
+        keys, _ = arrays.unpacked(self.cells["keys"], self._key_type)
+        details = self._merge(self._equal, self.cells) if self._merge else None
+        return _question_cells(*self.address(self._equal.first), keys[self._equal.first], details)
+
+    def reply(self, replies: pa.Table) -> Columns:
+        keys = arrays.packed(_numbered(self._equal, self._key_type), self.bounds)
+        here = self._answer(pa.table({"keys": keys, "details": self.cells["details"]}))
+        elsewhere = self._equal.spread(answers_in_order(replies, here.dtype))
+        return _answer_cells(self.cells, np.maximum(here, elsewhere), self.bounds)
+
+
+def _numbered(groups: arrays.Groups, dtype) -> np.ndarray:
+    return groups.spread(np.arange(len(groups.sizes), dtype=dtype))
+
+
+def _question_cells(address: Columns, bounds: np.ndarray, keys: np.ndarray, details: np.ndarray | None) -> Columns:
+    detail_cells = pa.nulls(len(bounds) - 1) if details is None else arrays.packed(details, bounds)
+    return {**address, "keys": arrays.packed(keys, bounds), "details": detail_cells}
+
+
+def _answer_cells(questions: pa.Table, answers: np.ndarray, bounds: np.ndarray) -> Columns:
+    return {"bucket": questions["bucket"], "block": questions["block"], "answers": arrays.packed(answers, bounds)}
+
+
 def _in_order(rows: pa.Table) -> pa.Table:
     return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])

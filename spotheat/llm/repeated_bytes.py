@@ -5,9 +5,9 @@ The suffix array of the corpus is built in independent parts. A suffix goes to t
 that agree on ``min_length`` bytes have the same minimizer, so no long match is lost between parts.
 
 1. Blocks ask which of their minimizers occur elsewhere. The other suffixes cannot match and stay home.
-2. Neighbouring suffixes with one minimizer travel together as a short *fragment* of text. A block sends
-   equal fragments once. Where a minimizer occurs in very many different fragments, its suffixes are dealt
-   by their whole first ``min_length`` bytes instead, so a stock phrase is spread over all parts.
+2. Neighbouring suffixes with one minimizer travel together as a short *fragment* of text. A block, and a
+   relay, sends equal fragments once. Where a minimizer occurs in very many different fragments, its suffixes
+   are dealt by their whole first ``min_length`` bytes instead, so a stock phrase is spread over all parts.
 3. Each part sorts its suffixes and takes their longest previous factors, where "previous" means in a
    document with a smaller id. Long factors go back to their blocks, which cut them out.
 """
@@ -29,8 +29,8 @@ from spotheat.llm.corpus import Columns
 from spotheat.llm.suffix_array import longest_previous_factors, sort_suffixes
 
 _RESULT = "doc_id long, text binary, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>"
-_FRAGMENTS = "bucket int, block int, text binary, origins binary, settled binary, twins binary"
-_FACTORS = "block int, spans binary, twins binary"
+_FRAGMENTS = "text binary, origins binary, settled binary, twins binary"
+_FACTORS = "bucket int, block int, spans binary, twins binary"
 _ORIGIN = np.dtype([("rank", "<i8"), ("suffixes", "<u2"), ("part", "u1"), ("offset", "<u4")])
 _SPAN = np.dtype([("offset", "<u4"), ("start", "<u2"), ("end", "<u4")])
 # A fragment that its document has twice loses whatever the one at ``source`` loses.
@@ -67,12 +67,17 @@ def remove_repeated_bytes(
         raise ValueError("min_length must be from 2 to 1024 bytes.")
     texts = corpus.texts_of(docs, keep)
     blocks = exchange.Blocks.of(texts, block_bytes)
+    routing, how_common = blocks.routing(), partial(_how_common, frequent=frequent)
     verdicts = blocks.consult(
-        lambda rows: _Fragments(rows, min_length).questions(), partial(_how_common, frequent=frequent), np.uint32
+        lambda rows: _Fragments(rows, min_length).questions(), how_common, np.uint32, merge=_further_fragments
     )
-    fragments = blocks.meet(verdicts, partial(_to_send, length=min_length, buckets=blocks.count), _FRAGMENTS)
+    fragments = blocks.meet(verdicts, partial(_to_send, length=min_length, routing=routing), routing.schema(_FRAGMENTS))
     table = corpus.table_maker(docs.sparkSession, _FACTORS)
-    factors = fragments.groupBy("bucket").applyInArrow(lambda sent: table(_factors(sent, min_length)), _FACTORS)
+
+    def serve(cells: DataFrame) -> DataFrame:
+        return cells.groupBy("bucket").applyInArrow(lambda sent: table(_factors(sent, min_length)), _FACTORS)
+
+    factors = routing.deliver(fragments, serve, partial(_RelayedFragments, length=min_length)).drop("bucket")
     cut = partial(_cut, whole_characters=whole_characters)
     result = blocks.meet(factors, cut, corpus.schema_carrying(_RESULT, texts))
     return corpus.with_carried_columns(result.withColumn("text", F.col("text").cast("string")))
@@ -151,14 +156,19 @@ def _divided(starts: np.ndarray, sizes: np.ndarray, limits: np.ndarray) -> tuple
     return whole, starts[whole] + skipped, np.minimum(sizes[whole] - skipped, limits[whole])
 
 
+def _further_fragments(groups: arrays.Groups, questions: pa.Table) -> np.ndarray:
+    further = groups.reduce(np.add, arrays.unpacked(questions["details"], np.uint32)[0].astype(np.int64))
+    return further.clip(max=np.iinfo(np.uint32).max).astype(np.uint32)
+
+
 def _how_common(questions: pa.Table, frequent: int) -> np.ndarray:
     groups = exchange.asked_keys(questions, np.uint32)
-    further = groups.reduce(np.add, arrays.unpacked(questions["details"], np.uint32)[0].astype(np.int64))
+    further = _further_fragments(groups, questions)
     verdicts = np.select([further > frequent, groups.sizes > 1], [_FREQUENT, _REPEATED], _ALONE)
     return groups.spread(verdicts.astype(np.uint8))
 
 
-def _to_send(rows: pa.Table, replies: pa.Table, length: int, buckets: int) -> Columns:
+def _to_send(rows: pa.Table, replies: pa.Table, length: int, routing: exchange.Routing) -> Columns:
     """The distinct fragments of a block that may match, by bucket.
 
     What the block knows of its other fragments only passes through the buckets: copies in a later
@@ -171,10 +181,8 @@ def _to_send(rows: pa.Table, replies: pa.Table, length: int, buckets: int) -> Co
     ranks, sizes = block.ranks[whole], suffixes + length - 1
     hashes = _content_hashes(block.data, starts, sizes)
 
-    equal = arrays.Groups(hashes)
-    first = equal.spread(equal.first)
+    first = _first_equal(block.data, starts, sizes, hashes)
     is_copy = first != np.arange(len(first))
-    is_copy[is_copy] = _same_bytes(block.data, starts[is_copy], starts[first[is_copy]], sizes[is_copy])
     is_later, is_twin = is_copy & (ranks > ranks[first]), is_copy & (ranks == ranks[first])
     begins, ends = arrays.merge_spans(starts[is_later], (starts + sizes)[is_later])
     known = {
@@ -185,20 +193,86 @@ def _to_send(rows: pa.Table, replies: pa.Table, length: int, buckets: int) -> Co
     route = np.where(verdicts[whole] == _FREQUENT, hashes, block.keys[whole])
     sent = np.flatnonzero(~is_copy)[arrays.hash_order(route[~is_copy])]
     origins = np.rec.fromarrays([ranks[sent], suffixes[sent], route[sent], starts[sent]], _ORIGIN)
-    bucket = exchange.bucket_of(route[sent], buckets)
-    heads = arrays.run_starts(bucket)
-    bounds = np.append(heads, len(sent))
+    address, bounds = routing.address(route[sent], rows["block"][0].as_py())
+    return {
+        **address,
+        **_fragment_cells(block.data, starts[sent], origins, bounds, length),
+        **{name: arrays.packed(own, np.linspace(0, len(own), len(bounds), dtype=int)) for name, own in known.items()},
+    }
+
+
+def _fragment_cells(data: np.ndarray, starts: np.ndarray, origins: np.ndarray, bounds: np.ndarray, length: int):
+    """The ``text`` and ``origins`` of the fragments at ``starts``, in cells with these ``bounds``."""
+    sizes = origins["suffixes"].astype(np.int64) + length - 1
     columns = np.arange(length + _fragment_suffixes(length) - 1)
-    text = sliding_window_view(block.data, len(columns))[starts[sent]][columns < sizes[sent, None]]
+    text = sliding_window_view(data, len(columns))[starts][columns < sizes[:, None]]
     return {
-        "bucket": bucket[heads],
-        "block": np.full(len(heads), rows["block"][0].as_py()),
-        "text": arrays.compressed(arrays.packed(text, arrays.bounds_of(sizes[sent])[bounds])),
+        "text": arrays.compressed(arrays.packed(text, arrays.bounds_of(sizes)[bounds])),
         "origins": arrays.compressed(arrays.packed(origins, bounds)),
-        **{name: arrays.packed(own, np.linspace(0, len(own), len(bounds), dtype=int)) for name, own in known.items()},
     }
 
 
+class _Received:
+    """The fragments in some cells: their ``origins``, and their ``bounds`` in one padded ``text``."""
+
+    def __init__(self, cells: pa.Table, length: int) -> None:
+        self._cells = cells
+        self.origins, self._cell_bounds = arrays.unpacked(cells["origins"], _ORIGIN, are_compressed=True)
+        text, _ = arrays.unpacked(cells["text"], np.uint8, are_compressed=True)
+        self.text = np.append(text, np.zeros(2 * length + 16, np.uint8))
+        self.suffixes = self.origins["suffixes"].astype(np.int64)
+        self.bounds = arrays.bounds_of(self.suffixes + length - 1)
+
+    def reply(self, fragment: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Columns:
+        """For each cell, these spans of its fragments, and what its block knew before."""
+        order = np.argsort(fragment)
+        spans = np.rec.fromarrays([self.origins["offset"][fragment], starts, ends], _SPAN)[order]
+        by_cell = arrays.packed(spans, np.searchsorted(fragment[order], self._cell_bounds))
+        with_settled = corpus.as_bytes(by_cell) + corpus.as_bytes(self._cells["settled"])
+        return corpus.columns_of(self._cells) | {"spans": with_settled}
+
+
+class _RelayedFragments(exchange.Relay):
+    """Of equal fragments the earliest goes on. Later documents lose theirs whole, and its own shares its fate."""
+
+    def __init__(self, cells: pa.Table, span: int, length: int) -> None:
+        super().__init__(cells, span)
+        self._length, self._held = length, _Received(self.cells, length)
+        by_rank = np.argsort(self._held.origins["rank"], kind="stable")
+        strings = self._held.text, self._held.bounds[by_rank], np.diff(self._held.bounds)[by_rank]
+        self._earliest = np.empty_like(by_rank)
+        self._earliest[by_rank] = by_rank[_first_equal(*strings, _content_hashes(*strings))]
+
+    def forward(self) -> Columns:
+        sent = arrays.distinct(self._earliest)
+        sent = sent[np.argsort(self.buckets[sent], kind="stable")]
+        origins = self._held.origins[sent]
+        origins["offset"] = sent
+        address, bounds = self.address(sent)
+        contents = _fragment_cells(self._held.text, self._held.bounds[sent], origins, bounds, self._length)
+        return address | contents | dict.fromkeys(("settled", "twins"), [b""] * (len(bounds) - 1))
+
+    def reply(self, replies: pa.Table) -> Columns:
+        found, _ = arrays.unpacked(replies["spans"], _SPAN)
+        spans, ranks = np.zeros(len(self._earliest), _SPAN), self._held.origins["rank"]
+        spans[found["offset"]] = found
+        is_later = ranks > ranks[self._earliest]
+        starts = np.where(is_later, 0, spans["start"][self._earliest])
+        ends = np.where(is_later, np.diff(self._held.bounds), spans["end"][self._earliest])
+        covered = np.flatnonzero(ends)
+        return self._held.reply(covered, starts[covered], ends[covered])
+
+
+def _first_equal(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each string, the first one with its hash if that has the same bytes, and else itself."""
+    equal = arrays.Groups(hashes)
+    first = equal.spread(equal.first)
+    copies = np.flatnonzero(first != np.arange(len(first)))
+    mistaken = copies[~_same_bytes(data, starts[copies], starts[first[copies]], sizes[copies])]
+    first[mistaken] = mistaken
+    return first
+
+
 def _content_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     hashes = sizes.view(np.uint64) * arrays.GOLDEN
     for word in _words_of(data, starts, sizes):
@@ -222,22 +296,13 @@ def _words_of(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
 
 def _factors(sent: pa.Table, length: int) -> Columns:
     """For each block that sent a bucket fragments, the spans of them that an earlier document holds."""
-    origins, cells = arrays.unpacked(sent["origins"], _ORIGIN, are_compressed=True)
-    text, _ = arrays.unpacked(sent["text"], np.uint8, are_compressed=True)
-    text = np.append(text, np.zeros(2 * length + 16, np.uint8))
-    suffixes = origins["suffixes"].astype(np.int64)
-    bounds = arrays.bounds_of(suffixes + length - 1)
-    found = []
-    for parts in arrays.slabs(np.bincount(origins["part"], suffixes), _SORTED_AT_ONCE):
-        chosen = np.flatnonzero((origins["part"] >= parts.start) & (origins["part"] < parts.stop))
-        fragment, start, end = _earlier_matches(text, bounds[chosen], suffixes[chosen], origins["rank"][chosen], length)
-        found.append((chosen[fragment], start, end))
-    fragment, starts, ends = map(np.concatenate, zip(*found))
-    order = np.argsort(fragment)
-    spans = np.rec.fromarrays([origins["offset"][fragment], starts, ends], _SPAN)[order]
-    by_block = arrays.packed(spans, np.searchsorted(fragment[order], cells))
-    with_settled = corpus.as_bytes(by_block) + corpus.as_bytes(sent["settled"])
-    return {"block": sent["block"], "spans": with_settled, "twins": sent["twins"]}
+    held, found = _Received(sent, length), []
+    part, ranks = held.origins["part"], held.origins["rank"]
+    for parts in arrays.slabs(np.bincount(part, held.suffixes), _SORTED_AT_ONCE):
+        chosen = np.flatnonzero((part >= parts.start) & (part < parts.stop))
+        fragment, *span = _earlier_matches(held.text, held.bounds[chosen], held.suffixes[chosen], ranks[chosen], length)
+        found.append((chosen[fragment], *span))
+    return held.reply(*map(np.concatenate, zip(*found)))
 
 
 def _earlier_matches(text: np.ndarray, starts: np.ndarray, suffixes: np.ndarray, ranks: np.ndarray, length: int):

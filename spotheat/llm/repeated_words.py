@@ -79,7 +79,9 @@ def _level(stretches: DataFrame, length: int, next_length: int, block_bytes: int
     if is_sieve:
         replies = blocks.consult(lambda rows: _Windows(rows, length).rough_questions(), _asked_twice, np.uint32)
     else:
-        replies = blocks.consult(lambda rows: _Windows(rows, length).exact_questions(), _who_was_first, np.uint64)
+        replies = blocks.consult(
+            lambda rows: _Windows(rows, length).exact_questions(), _who_was_first, np.uint64, merge=_earliest
+        )
     return blocks.meet(replies, partial(_surviving, length=length, next_length=next_length), _STRETCHES)
 
 
@@ -121,11 +123,15 @@ def _asked_twice(questions: pa.Table) -> np.ndarray:
     return groups.spread(np.where(groups.sizes > 1, _REPEATED, _ALONE).astype(np.uint8))
 
 
+def _earliest(groups: arrays.Groups, questions: pa.Table) -> np.ndarray:
+    return groups.reduce(np.minimum, arrays.unpacked(questions["details"], np.int64)[0])
+
+
 def _who_was_first(questions: pa.Table) -> np.ndarray:
     groups = exchange.asked_keys(questions, np.uint64)
     ranks, _ = arrays.unpacked(questions["details"], np.int64)
     verdicts = groups.spread(np.where(groups.sizes > 1, _REPEATED, _ALONE).astype(np.uint8))
-    verdicts[ranks > groups.spread(groups.reduce(np.minimum, ranks))] = _SEEN_EARLIER
+    verdicts[ranks > groups.spread(_earliest(groups, questions))] = _SEEN_EARLIER
     return verdicts
 
 

@@ -68,7 +68,7 @@ def patterned_docs():
 
 
 @pytest.mark.parametrize("training", [patterned_docs()[:100], odd_docs(), []])
-def test_scores_match_the_plain_tree(spark, training):
+def test_scores_match_the_plain_tree(spark, either_routing, training):
     rules, docs = TreeRules(min_count=5, min_divergence=0.05), patterned_docs() + odd_docs()
     plain, model = PlainTree([text for _, text in training], rules), learn_suffix_tree(frame(spark, training), rules)
     assert [1, *(level.num_rows for level in model.tree.states)] == [*Counter(sorted(map(len, plain.states))).values()]

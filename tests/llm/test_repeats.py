@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spotheat.llm import arrays
+from spotheat.llm.exchange import Routing
 from spotheat.llm.repeated_bytes import _Fragments, _minimizers, _to_send, remove_repeated_bytes
 from spotheat.llm.repeated_words import remove_repeated_words
 from spotheat.llm.suffix_array import longest_previous_factors, sort_suffixes
@@ -42,7 +43,7 @@ def rows_with_spans(result, *columns):
 
 
 @pytest.mark.parametrize(("docs", "window"), [(odd_docs(), 50), (overlapping_docs(), 50), (overlapping_docs(), 7)])
-def test_words_match_brute_force(spark, docs, window):
+def test_words_match_brute_force(spark, either_routing, docs, window):
     worded = [(doc_id, tuple((text or "").encode().split())) for doc_id, text in docs]
     expected = Counter(
         (doc_id, b" ".join(without(words, gone)).decode(), len(words), len(gone), spans_of(gone))
@@ -63,7 +64,7 @@ def test_doubling_goes_on_until_nothing_is_repeated(spark):
     ("docs", "length", "frequent"),
     [(odd_docs(), 50, 4096), (overlapping_docs(), 50, 4096), (overlapping_docs(), 50, 5), (overlapping_docs(), 9, 50)],
 )
-def test_bytes_match_brute_force(spark, docs, length, frequent):
+def test_bytes_match_brute_force(spark, either_routing, docs, length, frequent):
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in docs]
     expected = Counter(
         (doc_id, bytes(without(data, gone)), len(data), len(gone), spans_of(gone))
@@ -106,5 +107,5 @@ def test_neighbouring_suffixes_share_a_minimizer():
 def test_a_block_sends_a_string_once_however_often_it_holds_it():
     rows = pa.table({"doc_id": [1, 2], "text": [b"=" * (49 + 26 * 4000)] * 2, "block": [0, 0]})
     assert _Fragments(rows, 50).questions().details.tolist() == [0]
-    sent = _to_send(rows, pa.table({"bucket": [0], "answers": [b"\x01"]}), length=50, buckets=8)
+    sent = _to_send(rows, pa.table({"bucket": [0], "answers": [b"\x01"]}), length=50, routing=Routing(8))
     assert arrays.unpacked(pa.array(sent["text"]), np.uint8, are_compressed=True)[0].tobytes() == b"=" * 75
