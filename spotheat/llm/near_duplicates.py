@@ -32,6 +32,7 @@ _SETS = "doc_id long, shingles array<long>"
 _LINKS = "node long, root long"
 _SKETCHED_AT_ONCE = 1 << 20
 _MULTIPLIED_AT_ONCE = 2048
+_PARTNERS_PER_SALT = 4096
 # Smaller sets count as this large in a tile, which bounds the number of its documents.
 _SMALLEST_SIZE_CLASS = 9
 
@@ -131,18 +132,23 @@ def _bucket_members(sketched: DataFrame, scratch: Scratch) -> DataFrame:
     return members.join(scratch.lookup(pivots), "bucket").drop("company")
 
 
+def _beside_pivots(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each member's set beside that of each of its pivots. A pivot with much company is salted over many keys."""
+    salts = F.ceil(F.col("pivot.company") / _PARTNERS_PER_SALT).alias("salts")
+    pairs = members.select("doc_id", F.col("pivot.doc_id").alias("other"), salts)
+    partners = pairs.where("doc_id != other").distinct().join(sets, "doc_id")
+    pivots = pairs.where("doc_id = other").distinct().join(sets, "doc_id")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    dealt = pivots.select("other", every_salt, F.col("shingles").alias("other_shingles"))
+    return partners.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.col("salts"))).join(dealt, ["other", "salt"])
+
+
 def _pivot_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = members.select("doc_id", F.col("pivot.doc_id").alias("other")).where("doc_id != other").distinct()
     common, size, other_size = (
         F.size(shingles).cast("long")
         for shingles in (F.array_intersect("shingles", "other_shingles"), "shingles", "other_shingles")
     )
-    return (
-        pairs.join(sets, "doc_id")
-        .join(sets.toDF("other", "other_shingles"), "other")
-        .where(similarity.holds(common, size, other_size))
-        .select("doc_id", "other")
-    )
+    return _beside_pivots(members, sets).where(similarity.holds(common, size, other_size)).select("doc_id", "other")
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
