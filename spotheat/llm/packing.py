@@ -56,9 +56,10 @@ def pack_documents(
     ``doc_id``, ``start``, ``length``   which of its document's ``doc_tokens`` ids it holds
     ``ids``                             those ids as little-endian unsigned 32-bit numbers
 
-    Documents are sorted into ranges of up to ``range_bytes``. A task streams through its range and solves
+    Documents are sorted into ranges of about ``range_bytes``. A task streams through its range and solves
     the programme exactly for a few megabytes at a time, always reopening the last sequence; so only the
-    last sequence of a range can be left short. A text of any length is encoded whole.
+    last sequence of a range can be left short. A text of any length is encoded whole. Spark samples the
+    ranges' bounds anew for each action, and other bounds give other cuts: write the result once and read that.
 
     A null or empty text is just the end id. Every row is packed, also one with a null id (first) or a
     repeated id (in a fixed order). Other columns are ignored. Executors need not see ``tokenizer_path``.
