@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spotheat.llm.corpus import stored
 from spotheat.llm.decontamination import find_contamination
 from spotheat.llm.language import identify_languages, learn_languages
 from spotheat.llm.language_model import learn_suffix_tree, score_texts
@@ -59,8 +60,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pieces of all documents in sequences of at most 2,048 tokens."""
-    return piece_digests(pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER)))
+    """The pieces of all documents in sequences of at most 2,048 tokens, stored so every action sees the same cuts."""
+    return stored(piece_digests(pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER))))
 
 
 def piece_digests(pieces: DataFrame, *more: str) -> DataFrame:

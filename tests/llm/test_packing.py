@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 from itertools import accumulate, combinations, groupby, pairwise
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from spotheat.llm.packing import PackingRules, assemble_sequences, cheapest_cuts, pack_documents, tokenizer_file
-from spotheat.llm.queries import TOKENIZER, read_table
+from spotheat.llm.queries import TOKENIZER, packed_sequences, read_table
 from spotheat.llm.tokenizing import Encoder
 from tests.llm.samples import frame, odd_docs
 
@@ -66,6 +67,13 @@ def test_a_stream_of_several_batches_has_little_padding(spark, data_root, path):
     assert sum(piece.length for pieces in sequences for piece in pieces) > 0.985 * 2048 * len(sequences)
 
 
+def test_every_action_on_the_report_sees_the_same_pieces(spark, data_root, monkeypatch):
+    monkeypatch.setattr("spotheat.llm.queries.pack_documents", partial(pack_documents, range_bytes=1_500_000))
+    pieces = packed_sequences(spark, str(data_root / "sf0.01"))
+    whole, cut = pieces.where("length = doc_tokens"), pieces.where("length < doc_tokens")
+    assert Counter(whole.collect() + cut.collect()) == Counter(pieces.collect())
+
+
 def test_cuts_prefer_documents_then_sentences(spark, path):
     docs = [(1, "a b c . d e"), (2, "f g h i j k . l m n o"), (3, "p")]
     sequences = sequences_of(pack_documents(frame(spark, docs), path, PackingRules(length=10, forced_step=1)))
