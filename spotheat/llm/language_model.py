@@ -5,14 +5,15 @@ A *context* is a run of preceding words. Frequent contexts are candidates, and a
 is scored in the longest state that ends its history. The root is the add-half unigram distribution, and
 every other state is smoothed towards its suffix by absolute discounting.
 
-Only the states are collected and broadcast: at most ``1 / min_share`` of each length can exist. The
-vocabulary and the counts of next words grow with the corpus and remain a table. Words and contexts are
-64-bit hashes; a count's key is its context XOR its word, and that key, mixed, is the longer context.
+Candidates, states and counts all grow with the corpus, so they remain tables: they are joined to one
+another, and texts consult them through the key exchange. Words and contexts are 64-bit hashes; a count's
+key is its context XOR its word, and that key, mixed, is the longer context.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -27,17 +28,20 @@ from spotheat.llm.corpus import Columns, Scratch
 from spotheat.llm.words import LOWER_CASE, Words
 
 _COUNTS = "context long, token long, n long"
+_COUNT_CELLS = "context binary, token binary, n binary"
+_STATES = "depth int, key long, kinds long"
 _RESULT = "doc_id long, n_tokens long, n_known long, unigram_score double, score double, mean_depth double"
 # Ends every text, and stands for the start in the history of the next.
 _END = arrays.GOLDEN
 _ROOT = 0
-_COUNTS_PER_BUCKET = 1 << 20
 _BLOCK_BYTES = 6 << 20
+# The keys that texts ask for are several times their size, so one portion of the texts asks at a time.
+_PORTIONS = 6
 
 
 @dataclass(frozen=True)
 class TreeRules:
-    """A candidate has at most ``max_depth`` words and is seen ``min_count`` times, and at ``min_share`` of all tokens.
+    """A candidate has at most ``max_depth`` words and is seen ``min_count`` times, however large the corpus.
 
     ``min_divergence`` is in nats per token. It is estimated leaving each occurrence out in turn, because the
     plain estimate would make every sparse context look informative.
@@ -45,69 +49,68 @@ class TreeRules:
 
     max_depth: int = 3
     min_count: int = 20
-    min_share: float = 1e-4
     min_divergence: float = 0.01
     discount: float = 0.85
 
     def __post_init__(self) -> None:
-        if self.min_share < 1e-6 or self.min_count < 2 or not 0 < self.discount < 1:
-            raise ValueError("Needs min_share of 1e-6 or more, min_count of 2 or more, and a discount between 0 and 1.")
+        if self.min_count < 2 or not 0 < self.discount < 1:
+            raise ValueError("Needs min_count of 2 or more, and a discount between 0 and 1.")
 
 
 @dataclass(frozen=True)
 class Tree:
-    """``states[d - 1]`` has the states of ``d`` words, each with the ``total`` and ``kinds`` of its next words."""
+    """The few figures that every task is sent. ``depth`` is the length of the longest state."""
 
     tokens: int
     vocabulary: int
     discount: float
-    states: list[pa.Table]
+    depth: int
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
+    """``states`` has each state's ``depth``, the ``key`` of its words, and how many ``kinds`` of words follow it.
+
+    ``facts`` has the states and the counts as packed cells, for a key exchange with ``buckets`` buckets.
+    """
+
     tree: Tree
-    counts: DataFrame
+    states: DataFrame
+    facts: DataFrame
+    buckets: int
 
 
 def learn_suffix_tree(docs: DataFrame, rules: TreeRules = TreeRules()) -> SuffixTreeModel:
-    """Count all of every text, with one pass over the corpus for each length of context.
+    """Count all of every text, one length of context after another, and test every candidate.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. A null
     text is empty, a repeated row counts again, and other columns are ignored. Without rows, the model
     knows only the unknown token, to which it gives probability 1.
     """
-    spark, texts = docs.sparkSession, corpus.texts_of(docs).select("text")
-    with Scratch.open(spark, "suffix-tree") as scratch:
-        counts, candidates = [scratch.table(_count(texts, []))], []
+    # Ids only spread equal texts over the blocks here, so they may be of any type.
+    blocks = exchange.Blocks.of(corpus.texts_of(docs.withColumn("doc_id", F.xxhash64("doc_id"))), _BLOCK_BYTES)
+    with Scratch.open(docs.sparkSession, "suffix-tree") as scratch:
+        counts = [scratch.table(_count_all(blocks, 0))]
         tokens, vocabulary = counts[0].agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        shorter = counts[0].withColumn("left_out", (F.col("n") - 0.5) / (tokens - 1 + 0.5 * (vocabulary + 1)))
-        for _ in range(rules.max_depth):
-            frequent = counts[-1].where(F.col("n") >= max(rules.min_count, rules.min_share * tokens)).toArrow()
-            contexts = _extended(frequent, candidates[-1] if candidates else None)
-            if not contexts.num_rows:
+        for depth in range(1, rules.max_depth + 1):
+            frequent = _keyed(counts[-1]).where(F.col("n") >= rules.min_count)
+            if frequent.isEmpty():
                 break
-            counts.append(scratch.table(_count(texts, [*candidates, contexts])))
-            sizes = counts[-1].groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-            contexts = contexts.join(sizes.toArrow(), "context")
-            shorter = _with_left_out(counts[-1], contexts, shorter, rules.discount)
-            gain = F.sum(F.col("n") * F.ln(F.col("left_out") / F.col("in_parent"))) / F.sum("n")
-            divergences = shorter.groupBy("context").agg(gain.alias("divergence"))
-            candidates.append(contexts.join(scratch.table(divergences).toArrow(), "context"))
-
-        states = _retained(candidates, rules.min_divergence)
-        used = (
-            level.join(F.broadcast(spark.createDataFrame(kept.select(["context"]))), "context", "left_semi")
-            for level, kept in zip(counts[1:], states)
-        )
-        keyed = reduce(DataFrame.unionByName, used, counts[0]).selectExpr("context ^ token AS key", "n")
-        return SuffixTreeModel(Tree(tokens, vocabulary, rules.discount, states), corpus.stored(keyed))
+            # Nearly every token follows a frequent word, so picking those out would cost more than it saves.
+            counts.append(scratch.table(_count_all(blocks, 1) if depth == 1 else _count_after(blocks, depth, frequent)))
+
+        candidates = _tested(counts, tokens + 0.5 * (vocabulary + 1), rules, scratch)
+        no_states = docs.sparkSession.createDataFrame([], _STATES)
+        states = corpus.stored(reduce(DataFrame.unionByName, _retained(candidates, rules.min_divergence), no_states))
+        facts = corpus.stored(_facts(reduce(DataFrame.unionByName, counts), states, blocks.count))
+    tree = Tree(tokens, vocabulary, rules.discount, states.agg(F.max("depth")).first()[0] or 0)
+    return SuffixTreeModel(tree, states, facts, blocks.count)
 
 
 def score_texts(
     docs: DataFrame, model: SuffixTreeModel, keep: Sequence[str] = (), block_bytes: int = _BLOCK_BYTES
 ) -> DataFrame:
-    """Score every token of every text. Returns a row for each input row:
+    """Score every token of every text. Returns a stored table with a row for each input row:
 
     ``doc_id``, ``n_tokens``
     ``n_known``        tokens that training saw
@@ -120,15 +123,30 @@ def score_texts(
     length is handled whole, in one task.
     """
     texts = corpus.texts_of(docs, keep)
-    blocks, tree = exchange.Blocks.of(texts, block_bytes), docs.sparkSession.sparkContext.broadcast(model.tree)
-    buckets = max(blocks.count, model.counts.count() // _COUNTS_PER_BUCKET)
-    facts = model.counts.withColumn("bucket", exchange.bucket_column(F.col("key"), buckets))
-    replies = blocks.consult(lambda rows: _Reading(rows, tree.value).questions(), _look_up, np.uint64, facts, buckets)
+    schema = corpus.schema_carrying(_RESULT, texts)
+    # A token has a key for each level of the tree, so the levels share a block's bytes.
+    blocks, tree = exchange.Blocks.of(texts, math.ceil(block_bytes / (model.tree.depth + 1))), model.tree
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    portions = min(_PORTIONS, math.ceil(blocks.count / tasks))
+    count = math.ceil(blocks.count / portions)
+    # Where more blocks ask than the model has buckets, each bucket is split, and every part gets its facts.
+    parts = math.ceil(count / model.buckets)
+    first = F.col("bucket") * parts
+    facts = model.facts.withColumn("bucket", F.explode(F.sequence(first, first + parts - 1)))
+
+    def ask(rows: pa.Table) -> exchange.Questions:
+        return _Reading(rows, tree).questions()
 
     def score(rows: pa.Table, replied: pa.Table) -> Columns:
-        return corpus.columns_of(rows) | _Reading(rows, tree.value).scores(exchange.answers_in_order(replied, np.int64))
+        return corpus.columns_of(rows) | _Reading(rows, tree).scores(exchange.answers_in_order(replied, np.complex128))
 
-    return corpus.with_carried_columns(blocks.meet(replies, score, corpus.schema_carrying(_RESULT, texts)))
+    def scored(number: int) -> DataFrame:
+        rows = blocks.rows.where(F.col("block") % portions == number)
+        portion = exchange.Blocks(rows.withColumn("block", F.floor(F.col("block") / portions).cast("int")), count)
+        replies = portion.consult(ask, _look_up, np.uint64, facts, model.buckets * parts)
+        return corpus.stored(portion.meet(replies, score, schema))
+
+    return corpus.with_carried_columns(reduce(DataFrame.union, map(scored, range(portions))))
 
 
 def _tokens(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -136,84 +154,214 @@ def _tokens(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.bounds[1:], _END), arrays.bounds_of(words.counts + 1)
 
 
-def _unsigned(column: pa.ChunkedArray) -> np.ndarray:
+def _unsigned(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy().view(np.uint64)
 
 
-def _descend(tokens: np.ndarray, levels: Sequence[pa.Table]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For the root and each level: the positions whose history ends in one of its contexts, which one, and its hash."""
+def _keyed(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr("context ^ token AS key", "n")
+
+
+def _mapped(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    table = corpus.table_maker(rows.sparkSession, schema)
+    return rows.mapInArrow(lambda batches: (out for own in batches for out in table(work(own)).to_batches()), schema)
+
+
+def _histories(tokens: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 0 to ``depth``: the positions that have a context so long, and its hash."""
     at, contexts = np.arange(len(tokens)), np.full(len(tokens), _ROOT, np.uint64)
-    yield at, np.zeros(len(at), np.int32), contexts
-    for shorter, level in enumerate(levels):
+    yield at, contexts
+    for shorter in range(depth):
         if shorter:
             at = at[tokens[at - shorter] != _END]
         contexts = np.roll(arrays.mix(contexts ^ tokens), 1)
-        state = pc.index_in(contexts[at].view(np.int64), level["context"]).fill_null(-1).to_numpy()
-        at = at[state >= 0]
-        yield at, state[state >= 0], contexts[at]
+        yield at, contexts[at]
 
 
-def _count(texts: DataFrame, levels: list[pa.Table]) -> DataFrame:
-    """How often each token follows each context of the last level, or the root."""
-    contexts = [level.select(["context"]) for level in levels]
-    counted = corpus.map_texts(texts, partial(_count_batch, levels=contexts), _COUNTS, _BLOCK_BYTES)
-    return counted.groupBy("context", "token").agg(F.sum("n").alias("n"))
+def _count_all(blocks: exchange.Blocks, depth: int) -> DataFrame:
+    """How often each token follows each context of ``depth`` words. The texts are not shuffled."""
+    routing = blocks.routing()
 
+    def count(rows: pa.RecordBatch) -> Columns:
+        tokens, _ = _tokens(rows)
+        *_, (at, contexts) = _histories(tokens, depth)
+        return _Counts(contexts, tokens[at]).cells(routing, rows["block"][0].as_py())
 
-def _count_batch(rows: pa.RecordBatch, levels: list[pa.Table]) -> Columns:
-    tokens, _ = _tokens(rows)
-    *_, (at, _, contexts) = _descend(tokens, levels)
-    pairs = arrays.Groups(contexts ^ tokens[at])
-    context, token = contexts[pairs.first], tokens[at[pairs.first]]
-    return {"context": context.view(np.int64), "token": token.view(np.int64), "n": pairs.sizes}
+    return _added_up(corpus.map_texts(blocks.rows, count, routing.schema(_COUNT_CELLS), _BLOCK_BYTES), routing)
 
 
-def _extended(frequent: pa.Table, level: pa.Table | None) -> pa.Table:
-    """Each frequent pair of context and token as a longer ``context``, with its suffix as ``parent``."""
-    contexts, tokens = _unsigned(frequent["context"]), _unsigned(frequent["token"])
-    parents, goes_on = np.full(len(tokens), _ROOT, np.uint64), np.ones(len(tokens), bool)
-    if level is not None:
-        suffixes = level["parent"].take(pc.index_in(frequent["context"], level["context"]))
-        parents, goes_on = arrays.mix(_unsigned(suffixes) ^ tokens), tokens != _END
-    longer = {"context": arrays.mix(contexts ^ tokens), "parent": parents}
-    return pa.table({name: hashes[goes_on].view(np.int64) for name, hashes in longer.items()})
+def _count_after(blocks: exchange.Blocks, depth: int, frequent: DataFrame) -> DataFrame:
+    """How often each token follows the ``frequent`` keys, which have ``depth`` words, two or more.
 
+    They are recognised by their bucket and 32 more bits. That misses none, and a rare context that slips
+    through is merely counted: it does not become a candidate.
+    """
+    routing = blocks.routing()
+
+    def read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        tokens, _ = _tokens(rows)
+        *_, (at, contexts) = _histories(tokens, depth - 1)
+        goes_on = tokens[at] != _END
+        return (contexts ^ tokens[at])[goes_on], tokens[at[goes_on] + 1]
+
+    def ask(rows: pa.Table) -> exchange.Questions:
+        keys = arrays.distinct(read(rows)[0])
+        return exchange.Questions(keys, keys.astype(np.uint32))
+
+    def count(rows: pa.Table, replied: pa.Table) -> Columns:
+        keys, following = read(rows)
+        wanted = arrays.Groups(keys).spread(exchange.answers_in_order(replied, bool))
+        return _Counts(arrays.mix(keys[wanted]), following[wanted]).cells(routing, rows["block"][0].as_py())
+
+    facts = frequent.select("key", exchange.bucket_column(F.col("key"), routing.buckets).alias("bucket"))
+    replies = blocks.consult(ask, _is_frequent, np.uint32, facts)
+    return _added_up(blocks.meet(replies, count, routing.schema(_COUNT_CELLS)), routing)
 
-def _with_left_out(counts: DataFrame, contexts: pa.Table, shorter: DataFrame, discount: float) -> DataFrame:
-    """Add each token's probability, in its context and in that one's suffix, had one occurrence not been seen."""
-    nodes = counts.sparkSession.createDataFrame(contexts)
-    parents = shorter.select(F.col("context").alias("parent"), "token", F.col("left_out").alias("in_parent"))
-    parents = parents.where(F.col("parent").isin(pc.unique(contexts["parent"]).to_pylist()))
-    kinds = F.col("kinds") - (F.col("n") == 1).cast("int")
-    weight = F.greatest(F.col("n") - 1 - discount, F.lit(0)) + discount * kinds * F.col("in_parent")
-    joined = counts.join(F.broadcast(nodes), "context").join(parents, ["parent", "token"])
-    return joined.withColumn("left_out", weight / (F.col("total") - 1))
 
+def _is_frequent(questions: pa.Table, frequent: pa.Table) -> np.ndarray:
+    keys, _ = arrays.unpacked(questions["keys"], np.uint32)
+    return pc.is_in(keys, pa.array(_unsigned(frequent["key"]).astype(np.uint32))).to_numpy(zero_copy_only=False)
 
-def _retained(candidates: list[pa.Table], min_divergence: float) -> list[pa.Table]:
-    """The candidates that diverge, and the suffixes that lead to them."""
-    states, needed = [], pa.array([], pa.int64())
-    for level in reversed(candidates):
-        kept = level.filter((pc.field("divergence") >= min_divergence) | pc.field("context").isin(needed))
-        needed = pc.unique(kept["parent"])
-        if kept.num_rows:
-            states.insert(0, kept.combine_chunks())
-    return states
 
+class _Counts:
+    """The distinct pairs of context and token in the order of their keys. A pair given counts ``n`` times, or once."""
 
-def _look_up(questions: pa.Table, counts: pa.Table) -> np.ndarray:
-    keys, _ = arrays.unpacked(questions["keys"], np.int64)
-    return counts["n"].take(pc.index_in(keys, counts["key"])).fill_null(0).to_numpy()
+    def __init__(self, context: np.ndarray, token: np.ndarray, n: np.ndarray | None = None) -> None:
+        pairs = arrays.Groups(context ^ token)
+        n = pairs.sizes if n is None else pairs.reduce(np.add, n)
+        self._keys, self._columns = pairs.keys, {"context": context[pairs.first], "token": token[pairs.first], "n": n}
+
+    @classmethod
+    def of(cls, cells: pa.Table) -> _Counts:
+        names = ("context", "token", "n")
+        return cls(*(arrays.unpacked(cells[name], np.uint64, are_compressed=True)[0] for name in names))
+
+    def cells(self, routing: exchange.Routing, sender: int) -> Columns:
+        address, bounds = routing.address(self._keys, sender)
+        return address | {name: arrays.compressed(arrays.packed(own, bounds)) for name, own in self._columns.items()}
+
+    def rows(self) -> Columns:
+        """By context, so that they are small when stored."""
+        order = arrays.hash_order(self._columns["context"])
+        return {name: own[order].view(np.int64) for name, own in self._columns.items()}
+
+
+def _added_up(cells: DataFrame, routing: exchange.Routing) -> DataFrame:
+    """The counts in ``cells``, summed by relays if there are any, then by buckets. A bucket's rows lie together."""
+    spark, span, direct = cells.sparkSession, routing.span, exchange.Routing(routing.buckets)
+    schema = direct.schema(_COUNT_CELLS)
+    cell_table, count_table = corpus.table_maker(spark, schema), corpus.table_maker(spark, _COUNTS)
+    if span > 1:
+        held = cells.withColumn("region", F.floor(F.col("block") / span)).groupBy("region", "bucket")
+        cells = held.applyInArrow(lambda key, own: cell_table(_Counts.of(own).cells(direct, key[0].as_py())), schema)
+    return cells.groupBy("bucket").applyInArrow(lambda own: count_table(_Counts.of(own).rows()), _COUNTS)
+
+
+def _tested(counts: list[DataFrame], root_total: float, rules: TreeRules, scratch: Scratch) -> list[DataFrame]:
+    """The candidates of each length from 1, with their ``divergence``.
+
+    All tokens that follow a context just once gain the same, whatever its suffix says of them. So only the
+    repeated pairs, which are repeated in the suffix too, are joined.
+    """
+    n, candidates = F.col("n"), []
+    shorter = counts[0].where(n > 1).withColumn("left_out", (n - 0.5) / (root_total - 1))
+    for level in counts[1:]:
+        contexts = _mapped(shorter.where(n >= rules.min_count), _extended, "key long, context long, parent long")
+        sizes = level.groupBy("context").agg(
+            F.sum(n).alias("total"), F.count("*").alias("kinds"), F.count_if(n == 1).alias("singles")
+        )
+        nodes = scratch.table(contexts.join(sizes.where(F.col("total") >= rules.min_count), "context"))
+        shorter = scratch.table(_with_left_out(level.where(n > 1), nodes, shorter, rules.discount))
+        gains = shorter.groupBy("context").agg(F.sum("gain").alias("gain"))
+        of_singles = F.col("singles") * F.ln(rules.discount * (F.col("kinds") - 1) / (F.col("total") - 1))
+        gain = F.coalesce("gain", F.lit(0.0)) + F.when(F.col("singles") > 0, of_singles).otherwise(0.0)
+        candidates.append(nodes.join(gains, "context", "left").withColumn("divergence", gain / F.col("total")))
+    return candidates
+
+
+def _extended(frequent: pa.RecordBatch) -> Columns:
+    """Each frequent pair of context and token as a longer ``context``, with its suffix as ``parent``."""
+    contexts, tokens = _unsigned(frequent["context"]), _unsigned(frequent["token"])
+    parents, goes_on = np.full(len(tokens), _ROOT, np.uint64), np.ones(len(tokens), bool)
+    if "parent" in frequent.column_names:
+        parents, goes_on = arrays.mix(_unsigned(frequent["parent"]) ^ tokens), tokens != _END
+    longer = {"key": contexts ^ tokens, "context": arrays.mix(contexts ^ tokens), "parent": parents}
+    return {name: hashes[goes_on].view(np.int64) for name, hashes in longer.items()}
+
+
+def _with_left_out(repeated: DataFrame, nodes: DataFrame, shorter: DataFrame, discount: float) -> DataFrame:
+    """Add each token's probability had one occurrence not been seen, and the nats that all gain over the suffix."""
+    parents = shorter.select(F.col("context").alias("parent"), "token", F.col("left_out").alias("in_parent"))
+    left_out = (F.col("n") - 1 - discount + discount * F.col("kinds") * F.col("in_parent")) / (F.col("total") - 1)
+    gain = F.col("n") * F.ln(left_out / F.col("in_parent"))
+    joined = repeated.join(nodes, "context").join(parents, ["parent", "token"])
+    return joined.select("context", "token", "n", "parent", left_out.alias("left_out"), gain.alias("gain"))
+
+
+def _retained(candidates: list[DataFrame], min_divergence: float) -> Iterator[DataFrame]:
+    """The candidates that diverge, and the suffixes that lead to them, from the longest down."""
+    needed = None
+    for depth, level in reversed(list(enumerate(candidates, 1))):
+        stays = F.col("divergence") >= min_divergence
+        if needed is not None:
+            level, stays = level.join(needed, "context", "left"), stays | F.col("is_needed")
+        kept = level.where(stays)
+        needed = kept.select(F.col("parent").alias("context"), F.lit(True).alias("is_needed")).distinct()
+        yield kept.select(F.lit(depth).alias("depth"), "key", "kinds")
+
+
+def _facts(counts: DataFrame, states: DataFrame, buckets: int) -> DataFrame:
+    """Cells that give keys a number: their count or, where ``is_state``, the kinds of their next words."""
+    bucket = exchange.bucket_column(F.col("key"), buckets)
+    kinds = states.select("key", F.col("kinds").alias("n")).repartition(bucket).sortWithinPartitions(bucket)
+
+    def cells(rows: DataFrame, is_state: bool) -> DataFrame:
+        packed = _mapped(rows, partial(_pack_facts, buckets=buckets), "bucket int, entries binary")
+        return packed.withColumn("is_state", F.lit(is_state))
+
+    return cells(_keyed(counts), False).union(cells(kinds, True))
+
+
+def _pack_facts(rows: pa.RecordBatch, buckets: int) -> Columns:
+    """A cell has the gaps between its keys, and their numbers. Bytes of like rank lie together, to compress well."""
+    order = np.argsort(_unsigned(rows["key"]))
+    keys, numbers = _unsigned(rows["key"])[order], _unsigned(rows["n"])[order]
+    address, bounds = exchange.Routing(buckets).address(keys, 0)
+    cells = [
+        np.column_stack([np.diff(keys[own], prepend=np.uint64(0)), numbers[own]]).view(np.uint8).T.tobytes()
+        for own in map(slice, bounds[:-1], bounds[1:])
+    ]
+    return address | {"entries": arrays.compressed(pa.array(cells, pa.large_binary()))}
+
+
+def _numbers_of(keys: np.ndarray, facts: pa.Table) -> np.ndarray:
+    """The number that the cells of ``facts`` give each key, or 0."""
+    data, bounds = arrays.unpacked(facts["entries"], np.uint8, are_compressed=True)
+    entries = np.empty((len(data) // 16, 2), np.uint64)
+    for start, end in zip(bounds[:-1], bounds[1:]):
+        own = entries[start // 16 : end // 16]
+        own.view(np.uint8)[:] = data[start:end].reshape(16, -1).T
+        own[:, 0] = np.cumsum(own[:, 0])
+    return pa.array(entries[:, 1]).take(pc.index_in(keys, pa.array(entries[:, 0]))).fill_null(0).to_numpy()
+
+
+def _look_up(questions: pa.Table, facts: pa.Table) -> np.ndarray:
+    """Each key's count and its kinds of next words, as the two parts of one complex number: exact up to 2 ** 53."""
+    keys, _ = arrays.unpacked(questions["keys"], np.uint64)
+    answers = np.empty(len(keys), np.complex128)
+    answers.real = _numbers_of(keys, facts.filter(pc.invert(facts["is_state"])))
+    answers.imag = _numbers_of(keys, facts.filter(facts["is_state"]))
+    return answers
 
 
 class _Reading:
-    """The states that a block's tokens are read in, and the counts that this takes."""
+    """The keys that a block's tokens may need, and the scores that their answers give."""
 
     def __init__(self, rows: pa.Table, tree: Tree) -> None:
         self._tree, (tokens, self._bounds) = tree, _tokens(rows)
-        self._steps, keys = [], []
-        for at, state, contexts in _descend(tokens, tree.states):
-            self._steps.append((at, state))
+        self._positions, keys = [], []
+        for at, contexts in _histories(tokens, tree.depth):
+            self._positions.append(at)
             keys.append(contexts ^ tokens[at])
         self._needed = arrays.Groups(np.concatenate(keys))
 
@@ -222,14 +370,19 @@ class _Reading:
 
     def scores(self, answers: np.ndarray) -> dict[str, np.ndarray]:
         tree, starts, n_tokens = self._tree, self._bounds[:-1], np.diff(self._bounds)
-        level_bounds = arrays.bounds_of([len(at) for at, _ in self._steps])
-        at_root, *deeper = np.split(self._needed.spread(answers), level_bounds[1:-1])
+        level_bounds = arrays.bounds_of([len(at) for at in self._positions])
+        levels = np.zeros((tree.depth + 1, self._bounds[-1]), answers.dtype)
+        for level, at, own in zip(levels, self._positions, np.split(self._needed.spread(answers), level_bounds[1:-1])):
+            level[at] = own
+        at_root = levels[0].real
         unigram = (at_root + 0.5) / (tree.tokens + 0.5 * (tree.vocabulary + 1))
         probability, depth = unigram.copy(), np.zeros(len(unigram), np.int64)
-        for level, (at, state), counts in zip(tree.states, self._steps[1:], deeper):
-            freed = tree.discount * level["kinds"].to_numpy()[state]
-            weight = np.maximum(counts - tree.discount, 0) + freed * probability[at]
-            probability[at] = weight / level["total"].to_numpy()[state]
+        for shorter, level in zip(levels, levels[1:]):
+            # A token's context is the key that ends one position earlier, and that key's count is its total.
+            at = np.flatnonzero(np.roll(shorter.imag > 0, 1))
+            total, kinds = shorter.real[at - 1], shorter.imag[at - 1]
+            weight = np.maximum(level.real[at] - tree.discount, 0) + tree.discount * kinds * probability[at]
+            probability[at] = weight / total
             depth[at] += 1
         return {
             "n_tokens": n_tokens,

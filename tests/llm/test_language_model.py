@@ -25,7 +25,7 @@ class PlainTree:
             for skipped in range(len(history) + 1):
                 self.seen[history[skipped:]][token] += 1
         self.total = {context: counts.total() for context, counts in self.seen.items()}
-        floor = max(rules.min_count, rules.min_share * self.total.get((), 0))
+        floor = rules.min_count
         chosen = [own for own, n in self.total.items() if own and n >= floor and self.gain(own) >= rules.min_divergence]
         self.states = {context[skipped:] for context in chosen for skipped in range(len(context))} | {()}
 
@@ -62,6 +62,10 @@ class PlainTree:
         )
 
 
+def states_by_depth(model):
+    return Counter([0, *(row.depth for row in model.states.collect())])
+
+
 def patterned_docs():
     draw, phrases = random.Random(0), ["a b c d", "x b c y", "q c", "A", "r", "s", "t u"]
     return [(n, " ".join([*draw.choices(phrases, k=draw.randrange(30)), f"rare{n % 90}"])) for n in range(150)]
@@ -71,7 +75,7 @@ def patterned_docs():
 def test_scores_match_the_plain_tree(spark, either_routing, training):
     rules, docs = TreeRules(min_count=5, min_divergence=0.05), patterned_docs() + odd_docs()
     plain, model = PlainTree([text for _, text in training], rules), learn_suffix_tree(frame(spark, training), rules)
-    assert [1, *(level.num_rows for level in model.tree.states)] == [*Counter(sorted(map(len, plain.states))).values()]
+    assert states_by_depth(model) == Counter(map(len, plain.states))
     scored = score_texts(frame(spark, docs), model, block_bytes=30_000)
     found = sorted((rank(row[0]), *row[1:]) for row in scored.collect())
     expected = sorted((rank(doc_id), *plain.figures(text)) for doc_id, text in docs)
@@ -79,6 +83,19 @@ def test_scores_match_the_plain_tree(spark, either_routing, training):
     assert score_texts(frame(spark, []), model, keep=["block"]).collect() == []
 
 
+def test_the_states_grow_with_the_corpus(spark, either_routing):
+    sizes = {}
+    for phrases in (300, 30):
+        # Made-up words. Each phrase is seen 20 times, which in the larger corpus is under one in 10,000 tokens.
+        texts = [f"a{n} b{n} c{n} d{n}" + " filler" * 45 for n in range(phrases)]
+        plain, model = PlainTree(texts * 20, TreeRules()), learn_suffix_tree(frame(spark, list(enumerate(texts * 20))))
+        found = sorted(map(tuple, score_texts(frame(spark, list(enumerate(texts))), model).collect()))
+        assert found == [pytest.approx((n, *plain.figures(text))) for n, text in enumerate(texts)]
+        assert states_by_depth(model) == Counter(map(len, plain.states))
+        sizes[phrases] = model.states.count()
+    assert sizes[300] > 9 * sizes[30] > 0
+
+
 def test_the_tree_beats_its_root_on_held_out_documents(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     texts = dict(read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
