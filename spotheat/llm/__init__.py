@@ -1,6 +1,7 @@
 """Preparing a text corpus for training language models. Nothing else in the library depends on this package.
 
-The text operators take a DataFrame with an integer ``doc_id`` and a ``text``.
+The text operators take a DataFrame with an integer ``doc_id`` and a ``text``, the others one with a
+``vec_id`` and a ``vector``.
 
 ``licenses``         find licence notices despite typing errors
 ``language``         identify languages by compression
@@ -10,10 +11,13 @@ The text operators take a DataFrame with an integer ``doc_id`` and a ``text``.
 ``phrase_index``     search exact and nearby phrases
 ``decontamination``  measure overlap with a benchmark
 ``language_model``   score texts with a probabilistic suffix tree
+``quality_rules``    judge texts by rules, kept as a ledger of failure bits
 ``packing``          cut token streams into training sequences
 ``sharding``         store a corpus in shards and rebalance them
 ``top_k``            exact largest inner products between vectors
+``clustering``       cluster vectors around centroids, found with a vantage-point tree
+``whitening``        decorrelate vectors along their principal components
 
-``corpus``, ``exchange``, ``components``, ``arrays`` and ``words`` are what they share, and ``queries``
-applies each operator to a folder of tables.
+``corpus``, ``exchange``, ``components``, ``arrays``, ``words`` and ``vectors`` are what they share, and
+``queries`` applies each operator to a folder of tables.
 """

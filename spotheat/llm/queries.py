@@ -12,17 +12,21 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotheat.llm.corpus import stored
+from spotheat.llm.clustering import assign_clusters, describe_clusters, fit_centroids
+from spotheat.llm.corpus import Scratch, stored
 from spotheat.llm.decontamination import find_contamination
 from spotheat.llm.language import identify_languages, learn_languages
 from spotheat.llm.language_model import learn_suffix_tree, score_texts
 from spotheat.llm.licenses import scan_licenses
 from spotheat.llm.near_duplicates import Similarity, group_near_duplicates
 from spotheat.llm.packing import pack_documents, tokenizer_file
+from spotheat.llm.quality_rules import BASE_POLICY, CURRENT_POLICY, RuleLedger
 from spotheat.llm.repeated_bytes import remove_repeated_bytes
 from spotheat.llm.repeated_words import remove_repeated_words
 from spotheat.llm.sharding import ShardedCorpus, row_size
 from spotheat.llm.top_k import largest_inner_products, quantized
+from spotheat.llm.vectors import LARGEST_LONG, complete
+from spotheat.llm.whitening import Mean, fit_whitening, identity_error, whiten
 from spotheat.operators.scaling import with_position
 
 TOKENIZER = "word_bpe_49k.json"
@@ -154,5 +158,85 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main measurements, its verdicts under the base and the current policy, and the reasons."""
+    ledger = RuleLedger.build(read_table(spark, data_dir, "documents"))
+    return ledger.verdicts(CURRENT_POLICY).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        (~ledger.keeps(BASE_POLICY)).alias("base_failed"),
+        "kept",
+        F.col("failed").alias("rule_bits"),
+        "reasons",
+        "policy_version",
+    )
+
+
+def quality_rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each quality rule, the documents that fail it and those that the current policy drops for it alone."""
+    return RuleLedger.build(read_table(spark, data_dir, "documents")).ablation(CURRENT_POLICY)
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding of 64 components, in steps of 1/64, with its place among 16 centroids after three rounds."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    with Scratch.open(spark, "clustering") as scratch:
+        vectors = scratch.table(embeddings.select("vec_id", quantized("embedding", 64).alias("vector")))
+        centroids = fit_centroids(vectors, k=16, rounds=3, seed=1, width=64)
+        assigned = stored(assign_clusters(vectors, centroids))
+    described = stored(describe_clusters(assigned, centroids))
+    inertias = {"cluster_inertia": F.col("inertia"), "inertia": described.agg(F.sum("inertia")).scalar()}
+    clusters = described.select(
+        "cluster",
+        *(F.least(exact, F.lit(LARGEST_LONG)).cast("long").alias(name) for name, exact in inertias.items()),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    return assigned.join(F.broadcast(clusters), "cluster").select(*assigned.columns, *clusters.columns[1:])
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's value on the 16 leading components of the distinct ones, with proofs of the fit.
+
+    Entries are taken in steps of 1/64 and moved by a million, which only a careful centring survives.
+    """
+
+    def moved(step: Column) -> Column:
+        return F.when(step > LARGEST_LONG - 10**6, LARGEST_LONG).otherwise(step + 10**6)
+
+    shifted = F.transform(quantized("embedding", 64), moved)
+    vectors = complete(stored(read_table(spark, data_dir, "embeddings").select("vec_id", shifted.alias("vector"))))
+    with Scratch.open(spark, "whitening") as scratch:
+        distinct = scratch.table(vectors.select("vector").distinct())
+        whitening = fit_whitening(distinct, components=16)
+        error = identity_error(distinct, whitening)
+    whitened = whiten(vectors.withColumn("deviation", _deviation(whitening.mean)), whitening, keep=["deviation"])
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(whitening.mean.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "index").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def _deviation(mean: Mean) -> Column:
+    """A vector's squared distance from the mean times the squared count: a whole number, or null beyond a long."""
+    wholes = F.lit([total // mean.count for total in mean.sums]).cast("array<long>")
+    rests = F.lit([total % mean.count for total in mean.sums]).cast("array<long>")
+
+    def gap(entry: Column, at: Column) -> Column:
+        scaled = F.try_multiply(F.try_subtract(entry, F.get(wholes, at)), F.lit(mean.count))
+        return F.try_subtract(scaled, F.get(rests, at))
+
+    zero = F.lit(0).cast("long")
+    return F.aggregate(F.transform("vector", gap), zero, lambda total, own: F.try_add(total, F.try_multiply(own, own)))
+
+
 def _is_held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
