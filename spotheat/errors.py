@@ -25,5 +25,9 @@ class ConcurrentUpdate(JobError):
     """Another job published the same table first. Running this one again is safe."""
 
 
+class RunsTakenOver(JobError):
+    """Another load has taken runs that this one held, so this one's work on them was not published."""
+
+
 class DataWarning(UserWarning):
     """A result is valid, but the caller should know something about the data behind it."""

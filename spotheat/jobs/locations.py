@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from spotheat.errors import NoActiveLocations
+from spotheat.jobs.publishing import publish_together
 from spotheat.operators.constraints import require_constraints
 from spotheat.operators.locations import active, synced
 from spotheat.sources.warehouse import Warehouse
@@ -17,7 +18,7 @@ def sync_locations(warehouse: Warehouse, location_list: DataFrame) -> DataFrame:
     A list with nulls or repeated ids is refused before anything is written.
     """
     require_constraints(location_list, LOCATION_LIST)
-    warehouse.publish(warehouse.replace(LOCATIONS, synced(warehouse.read(LOCATIONS), location_list)))
+    publish_together(warehouse, lambda: warehouse.replace(LOCATIONS, synced(warehouse.read(LOCATIONS), location_list)))
     return warehouse.read(LOCATIONS)
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotheat import tables
+from spotheat.jobs import loads
 from spotheat.jobs.locations import sync_locations
 from spotheat.jobs.transform import define_latest_views
 from spotheat.operators.constraints import require_constraints
 from spotheat.session import side_by_side
 from spotheat.sources.database import Database
-from spotheat.sources.warehouse import Warehouse
+from spotheat.sources.warehouse import Draft, Warehouse
 from spotheat.tables import Table
 
 HISTORY = (tables.RUNS, tables.STAGING, tables.LOCATIONS)
@@ -30,11 +31,13 @@ def create_tables(warehouse: Warehouse) -> None:
 def take_over(warehouse: Warehouse, history: Mapping[Table, DataFrame]) -> None:
     """Copy existing tables in unchanged. A table that already has rows is left as it is.
 
-    If any table repeats a key or lacks a required value, nothing is written. References may dangle.
+    If any table repeats a key or lacks a required value, nothing is written. References may dangle. The
+    runs' states become their first events, once their hours are stored.
     """
     wanted = {table: rows for table, rows in history.items() if warehouse.read(table).isEmpty()}
     _require_constraints(warehouse, wanted)
     warehouse.publish(*_draft_all(warehouse, wanted))
+    loads.record(warehouse)
 
 
 def import_database(
@@ -49,6 +52,7 @@ def import_database(
     drafts = _draft_all(warehouse, {table: database.read(warehouse.spark, table) for table in missing}, clustered=True)
     _require_constraints(warehouse, {table: warehouse.preview(*drafts).read(table) for table in missing})
     warehouse.publish(*drafts)
+    loads.record(warehouse)
 
 
 def migrate(warehouse: Warehouse, table: Table) -> list[str]:
@@ -57,7 +61,7 @@ def migrate(warehouse: Warehouse, table: Table) -> list[str]:
     The added columns are typed nulls there; nothing is recomputed. ``Warehouse.read`` shows old files
     that way in any case. The rewrite is for other tools, which take the schema from the files.
     """
-    outdated = warehouse.outdated_partitions(table)
+    outdated = _outdated_partitions(warehouse, table)
     if outdated:
         warehouse.publish(warehouse.replace(table, warehouse.read(table, outdated), outdated))
     return outdated
@@ -79,7 +83,7 @@ def reclaim_space(warehouse: Warehouse, listed: Sequence[Table], retain: int = 1
 
 def reset(warehouse: Warehouse, location_list: DataFrame) -> None:
     """Empty every table but the location dimension, all at once, then sync that."""
-    warehouse.publish(*warehouse.clear(keeping=[tables.LOCATIONS]))
+    warehouse.publish(*warehouse.clear(keeping=[tables.LOCATIONS]), progress=loads.voiding_events(warehouse))
     sync_locations(warehouse, location_list)
     define_latest_views(warehouse)
 
@@ -98,6 +102,19 @@ def inventory(warehouse: Warehouse, listed: Sequence[Table] = tables.CORE_TABLES
     return reduce(DataFrame.union, map(describe, listed))
 
 
+def _outdated_partitions(warehouse: Warehouse, table: Table) -> list[str]:
+    """The partitions with files that lack one of the table's columns. One file per write is opened."""
+
+    def write_of(path: str) -> str:
+        return path.rpartition("/version=")[2].partition("/")[0]
+
+    folders, read = warehouse.folders(table), warehouse.spark.read.parquet
+    in_files = set(table.columns) - {table.partitioning and table.partitioning.column}
+    samples = {write_of(path): path for paths in folders.values() for path in paths}
+    outdated = {write for write, path in samples.items() if not in_files <= set(read(path).columns)}
+    return sorted(label for label, paths in folders.items() if outdated.intersection(map(write_of, paths)))
+
+
 def _require_constraints(warehouse: Warehouse, contents: Mapping[Table, DataFrame]) -> None:
     side_by_side(warehouse.spark, *(partial(require_constraints, rows, table) for table, rows in contents.items()))
 

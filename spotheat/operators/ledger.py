@@ -87,9 +87,36 @@ def with_run_as_of(events: DataFrame, instant: str, runs: DataFrame) -> DataFram
     return dated.join(periods, in_period, "left").select(*events.columns, "run_id")
 
 
-def add_runs(runs: DataFrame, new_runs: DataFrame) -> DataFrame:
-    """The ledger with those of ``new_runs`` that it does not know yet."""
-    return runs.unionByName(new_runs.join(runs, "run_id", "left_anti"))
+def unknown(runs: DataFrame, known: DataFrame) -> DataFrame:
+    """Those of ``runs`` that the ledger ``known`` lacks."""
+    return runs.join(known.select("run_id"), "run_id", "left_anti")
+
+
+def revised(runs: DataFrame, **changes: object) -> DataFrame:
+    """The events that take tracked ``runs`` to their next revision, with new values in some columns."""
+    revision = F.coalesce("revision", F.lit(0)) + 1
+    return runs.withColumns({name: F.lit(value) for name, value in changes.items()} | {"revision": revision})
+
+
+def current_states(events: DataFrame) -> DataFrame:
+    """Each run's event with the highest revision, and of several the one in the earliest entry.
+
+    A row without an entry is a state reduced earlier, so reducing in steps gives the same as all at once.
+    """
+    rank = F.struct(F.coalesce("revision", F.lit(-1)), -F.coalesce("entry", F.lit(0)))
+    return events.groupBy("run_id").agg(F.max_by(F.struct("*"), rank).alias("state")).select("state.*")
+
+
+def free_for(runs: DataFrame, owner: str, now: Column) -> DataFrame:
+    """The open tracked runs that a load may take: those that nobody holds any more, and those of its own name."""
+    return still_open(runs).where(F.col("holder").isNull() | (F.col("held_until") <= now) | (F.col("owner") == owner))
+
+
+def advances(runs: DataFrame, entries: DataFrame) -> DataFrame:
+    """The events by which ``entries`` from elsewhere take tracked ``runs`` further, or add to them."""
+    known = runs.select("run_id", "revision", "owner", _progress().alias("reached"))
+    is_further = F.col("reached").isNull() | (_progress() > F.col("reached"))
+    return revised(current_entries(entries).join(known, "run_id", "left").where(is_further).drop("reached"))
 
 
 def current_entries(entries: DataFrame) -> DataFrame:
@@ -97,7 +124,7 @@ def current_entries(entries: DataFrame) -> DataFrame:
 
     A closing entry outranks the opening one, and success outranks the error of an earlier try.
     """
-    progress = F.struct(F.col("status") == SUCCESS, F.col("status") != RUNNING, F.struct("*").alias("entry"))
+    progress = F.struct(_progress(), F.struct("*").alias("entry"))
     return entries.groupBy("run_id").agg(F.max(progress).alias("furthest")).select("furthest.entry.*")
 
 
@@ -125,3 +152,7 @@ def retention_decisions(runs: DataFrame, staging: DataFrame) -> DataFrame:
     every_run = runs.select("run_id").union(staging.select("run_id")).distinct()
     decided = every_run.join(kept.withColumn("decision", F.lit("keep")), "run_id", "left")
     return decided.fillna("archive", ["decision"])
+
+
+def _progress() -> Column:
+    return F.struct((F.col("status") == SUCCESS).alias("succeeded"), (F.col("status") != RUNNING).alias("closed"))

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from spotheat.session import scratch_folder
 
+# A local disk checks the target and renames in two steps, between which another thread must not come.
+_renaming = threading.Lock()
+
 
 class Folder:
     """A folder on shared storage. Names are relative to it."""
@@ -34,6 +39,11 @@ class Folder:
         finally:
             folder._storage.delete(folder._locate(""), True)
 
+    @cached_property
+    def absolute_root(self) -> str:
+        """The root with its storage scheme, as a process with another working folder would have to name it."""
+        return self._storage.makeQualified(self._hadoop.Path(self.root)).toString()
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -74,7 +84,8 @@ class Folder:
         no_overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 0)
         context = self._hadoop.FileContext.getFileContext(self._storage.getUri(), self._settings)
         try:
-            context.rename(self._locate(source), self._locate(target), no_overwrite)
+            with _renaming:
+                context.rename(self._locate(source), self._locate(target), no_overwrite)
         except Py4JJavaError as error:
             if self.exists(target):
                 raise FileExistsError(self.path(target)) from error

@@ -83,6 +83,11 @@ def optional(name: str, data_type: T.DataType) -> T.StructField:
     return T.StructField(name, data_type, nullable=True)
 
 
+def location_bucket(buckets: int) -> Column:
+    """The part that a row's location falls into. Parts of a multiple of ``buckets`` subdivide these."""
+    return F.pmod(F.xxhash64("location_id"), buckets)
+
+
 BY_RUN = Partitioning("run_id")
 BY_FORECAST_MONTH = Partitioning("month", lambda: month_of(F.col("forecast_time").cast("date")))
 BY_FORECAST_WEEK = Partitioning("week", lambda: week_of("forecast_date"))
@@ -219,6 +224,26 @@ SEQUENCED_STAGING = replace(
     fields=[*STAGING.fields, optional("first_load_seq", BIGINT), optional("last_load_seq", BIGINT)],
 )
 
+# The ledger as loads see it. ``revision`` counts a run's changes and is null until it has an event. ``owner`` names
+# the load that last took it. While that load is at work, ``holder`` is its token and ``held_until`` ends its lease.
+TRACKED_RUNS = replace(
+    RUNS,
+    fields=[
+        *RUNS.fields,
+        optional("revision", INT),
+        optional("owner", TEXT),
+        optional("holder", TEXT),
+        optional("held_until", INSTANT),
+    ],
+)
+
+# Every state that a run has had. ``entry`` numbers the appends in the order in which they took effect.
+RUN_EVENTS = Table(
+    "staging.run_events",
+    [*TRACKED_RUNS.fields, required("recorded_at", INSTANT), required("entry", BIGINT)],
+    key=["run_id", "revision", "entry"],
+)
+
 # Inputs.
 
 LOCATION_LIST = Table(
@@ -301,8 +326,21 @@ LOAD_TOTALS = Table(
 
 ARCHIVE = Table("archive.weather_hourly_raw", SEQUENCED_STAGING.fields, HOUR_KEY, BY_FORECAST_MONTH)
 
-# The runs whose hours belong in the archive, with the commit after which these last changed.
-ARCHIVED_RUNS = Table("archive.runs", [required("run_id", TEXT), required("changed_after", BIGINT)], key=["run_id"])
+# The runs whose hours belong in the archive: the ``months`` that hold these, null if unknown, and the commits
+# after which their values last changed and after which they last left staging.
+ARCHIVED_RUNS = Table(
+    "archive.runs",
+    [
+        required("run_id", TEXT),
+        optional("changed_after", BIGINT),
+        optional("moved_after", BIGINT),
+        optional("months", T.ArrayType(TEXT)),
+    ],
+    key=["run_id"],
+)
+
+# The runs that the stream of loads has built, each with the number of the pass that did so.
+BUILT_RUNS = Table("mart.built_runs", [required("run_id", TEXT), required("built_in", INT)], key=["run_id"])
 
 # The names with which the marts were last transformed.
 BUILT_LOCATIONS = Table("mart.built_locations", LOCATIONS.fields[:2], LOCATIONS.key)
