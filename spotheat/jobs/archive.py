@@ -1,38 +1,49 @@
-"""The archive of superseded runs. A run's hours lie either in staging or here, never in both."""
+"""The archive of superseded runs. A run's hours lie either in staging or here, never in both.
+
+The archive is kept by month. An index names the months of each run, so that reading a run opens no other,
+and tells hours that were merely moved from hours that changed, so that a move causes no rebuild.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotheat.jobs.publishing import Write
 from spotheat.operators import ledger
 from spotheat.operators.scaling import checkpointed
 from spotheat.session import side_by_side
-from spotheat.sources.layout import empty
+from spotheat.sources.layout import conform, empty
 from spotheat.sources.warehouse import Draft, Warehouse, partitions_of
 from spotheat.tables import ARCHIVE, ARCHIVED_RUNS, RUNS, SEQUENCED_STAGING, STAGING
 
+# The name under which the transform records the commit that the marts reflect.
+BUILT_AT = "transform"
+
 
 def prune_staging(warehouse: Warehouse) -> DataFrame:
     """Move superseded runs from staging to the monthly archive, and return the decision for each run.
 
     The rows leave one table and enter the other in the same commit, so a rerun finds nothing to move.
     The kept runs' files stay where they are, and so do the marts. Archived runs still take corrections
-    and are still part of a transform.
+    and are still part of a transform. A change that the marts have not seen yet goes along with its run.
     """
     decisions = checkpointed(ledger.retention_decisions(warehouse.read(RUNS), warehouse.read(STAGING)))
     leaving = decisions.where(F.col("decision") == "archive")
     superseded = partitions_of(STAGING, leaving)
-    hours = warehouse.read(SEQUENCED_STAGING, superseded)
+    hours, now = warehouse.read(SEQUENCED_STAGING, superseded), F.lit(warehouse.commit)
+    is_unbuilt = F.col("run_id").isin(warehouse.changed_since(STAGING, warehouse.progress(BUILT_AT)))
+    moved = _index_entries(hours, moved_after=now, changed_after=F.when(is_unbuilt, now))
+    even_if_empty = conform(leaving.withColumn("months", F.array()), ARCHIVED_RUNS)
     # Only a run that another writer has staged again can bring keys that the archive holds.
     store = warehouse.merge if archived_among(warehouse, warehouse.folders(STAGING)) else warehouse.append
     drafts = side_by_side(
         warehouse.spark,
         lambda: store(ARCHIVE, hours),
         lambda: warehouse.replace(STAGING, empty(warehouse.spark, STAGING), superseded),
-        lambda: draft_changed(warehouse, leaving.join(warehouse.read(ARCHIVED_RUNS), "run_id", "left_anti")),
+        lambda: _draft_index(warehouse, moved.union(even_if_empty)),
     )
     warehouse.publish(*drafts)
     return decisions
@@ -40,37 +51,68 @@ def prune_staging(warehouse: Warehouse) -> DataFrame:
 
 def archived_among(warehouse: Warehouse, run_ids: Collection[str]) -> list[str]:
     """Those of ``run_ids`` whose hours belong in the archive."""
-    if not warehouse.has(ARCHIVED_RUNS):
-        return []
-    return partitions_of(STAGING, warehouse.read(ARCHIVED_RUNS).where(F.col("run_id").isin(list(run_ids))))
+    return _look_up(warehouse, run_ids)[0]
 
 
 def archived_hours(warehouse: Warehouse, run_ids: Collection[str] | None = None) -> DataFrame:
-    """The archived hours of all runs or of some. The archive is not opened for runs that are not in it."""
+    """The archived hours of all runs, or of some, in which case only the months that hold them are opened."""
     if run_ids is None:
         return warehouse.read(ARCHIVE)
-    archived = archived_among(warehouse, run_ids)
-    return warehouse.read(ARCHIVE, None if archived else []).where(F.col("run_id").isin(archived))
+    archived, months = _look_up(warehouse, run_ids)
+    return warehouse.read(ARCHIVE, months).where(F.col("run_id").isin(archived))
 
 
-def changed_in_archive(warehouse: Warehouse, commit: int) -> list[str]:
-    """The runs that were archived, or corrected in the archive, after ``commit``."""
-    return partitions_of(STAGING, warehouse.read(ARCHIVED_RUNS).where(F.col("changed_after") >= commit))
+def changed_runs(warehouse: Warehouse, commit: int) -> set[str]:
+    """The runs whose hours, staged or archived, changed after the ``commit`` of the last transform."""
+    rewritten = set(warehouse.changed_since(STAGING, commit))
+    if not warehouse.has(ARCHIVED_RUNS):
+        return rewritten
+    moved, changed = (
+        set(partitions_of(STAGING, warehouse.read(ARCHIVED_RUNS).where(F.col(mark) >= commit)))
+        for mark in ("moved_after", "changed_after")
+    )
+    merely_moved = moved - warehouse.folders(STAGING).keys()
+    return (rewritten - merely_moved) | changed
 
 
-def draft_changed(warehouse: Warehouse, runs: DataFrame) -> Draft:
-    """Record that the next commit changes the archived hours of ``runs``."""
-    changed = runs.select("run_id").distinct().withColumn("changed_after", F.lit(warehouse.commit))
-    return warehouse.merge(ARCHIVED_RUNS, changed)
+def draft_changed(warehouse: Warehouse, hours: DataFrame) -> Draft:
+    """Record that the next commit changes or adds these archived ``hours``."""
+    return _draft_index(warehouse, _index_entries(hours, changed_after=F.lit(warehouse.commit)))
 
 
-def draft_release(warehouse: Warehouse, run_ids: Collection[str]) -> list[Draft]:
+def release_writes(warehouse: Warehouse, run_ids: Collection[str]) -> list[Write]:
     """Take runs out of the archive, for a job that stages their ``archived_hours`` again in the same commit."""
     archived = archived_among(warehouse, run_ids)
-    if not archived:
-        return []
-    stays, slices = ~F.col("run_id").isin(archived), warehouse.slices(ARCHIVE, archived_hours(warehouse, archived))
-    return [
-        warehouse.replace(ARCHIVE, warehouse.read(ARCHIVE, slices).where(stays), slices),
-        warehouse.replace(ARCHIVED_RUNS, warehouse.read(ARCHIVED_RUNS).where(stays)),
-    ]
+    stays = ~F.col("run_id").isin(archived)
+
+    def write_months() -> Draft:
+        _, months = _look_up(warehouse, archived)
+        return warehouse.replace(ARCHIVE, warehouse.read(ARCHIVE, months).where(stays), months)
+
+    def write_index() -> Draft:
+        return warehouse.replace(ARCHIVED_RUNS, warehouse.read(ARCHIVED_RUNS).where(stays))
+
+    return [write_months, write_index] if archived else []
+
+
+def _look_up(warehouse: Warehouse, run_ids: Collection[str]) -> tuple[list[str], list[str] | None]:
+    """The archived ones among ``run_ids`` and their months; None for all, if an older index does not name them."""
+    if not warehouse.has(ARCHIVED_RUNS):
+        return [], []
+    entries = warehouse.read(ARCHIVED_RUNS).where(F.col("run_id").isin(list(run_ids)))
+    months = dict(entries.select("run_id", "months").collect())
+    return sorted(months), None if None in months.values() else sorted(set().union(*months.values()))
+
+
+def _index_entries(hours: DataFrame, **marks: Column) -> DataFrame:
+    months = hours.groupBy("run_id").agg(F.collect_set(ARCHIVE.partitioning.label()).alias("months"))
+    return conform(months.withColumns(marks), ARCHIVED_RUNS)
+
+
+def _draft_index(warehouse: Warehouse, entries: DataFrame) -> Draft:
+    """Add ``entries`` to what the index says of their runs: months join, and the later commit counts."""
+    joined = F.array_sort(F.array_distinct(F.flatten(F.collect_list("months"))))
+    months = F.when(F.every(F.col("months").isNotNull()), joined).alias("months")
+    commits = (F.max(name).alias(name) for name in ("changed_after", "moved_after"))
+    index = warehouse.read(ARCHIVED_RUNS).union(entries).groupBy("run_id").agg(months, *commits)
+    return warehouse.replace(ARCHIVED_RUNS, index, clustered=True)

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import logging
+import math
 import zlib
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spotheat import tables
 from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.jobs import archive
+from spotheat.jobs.archive import BUILT_AT
 from spotheat.jobs.locations import sync_locations
 from spotheat.operators import ledger, marts
-from spotheat.operators.scaling import broadcast_if_small, fits_broadcast
+from spotheat.operators.scaling import BROADCAST_ROWS, broadcast_if_small, fits_broadcast
 from spotheat.session import side_by_side
+from spotheat.sources.bucketed import BucketedTables
+from spotheat.sources.layout import conform
 from spotheat.sources.warehouse import Draft, Warehouse, partitions_of
 from spotheat.tables import Table
 
@@ -30,37 +35,61 @@ LATEST_VIEWS = {
     tables.DAILY: "latest_daily_weather_summary",
 }
 
+# Without a broadcast, a task joins whole *shares*: the hours of one run at about so many locations.
+LOCATIONS_PER_SHARE = 20_000
+
+_SHARE = ["run_id", "share"]
+_BUILT_WITH, _DAILY_ROWS, _DAILY_STATE = "transform rules", "daily rows", "daily rows counted in"
+
 
 @dataclass(frozen=True)
 class MartCounts:
-    """The size of the daily mart, overall and for the latest successful run."""
+    """The size of the daily mart, overall and for the latest successful run.
+
+    ``rebuilt_runs`` is None if all were rebuilt. ``written`` has the rows that this wrote, by table name.
+    """
 
     daily_rows: int
     latest_daily_rows: int
+    rebuilt_runs: Sequence[str] | None = field(default=None, compare=False)
+    written: Mapping[str, int] = field(default_factory=dict, compare=False)
 
 
 def transform(
-    warehouse: Warehouse, location_list: DataFrame | None, incremental: bool = False, rules: Rules = DEFAULT_RULES
+    warehouse: Warehouse,
+    location_list: DataFrame | None,
+    incremental: bool = False,
+    rules: Rules = DEFAULT_RULES,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> MartCounts:
     """Sync the locations, given a list, and rebuild the three marts from all runs, staged or archived.
 
     ``incremental`` gives the same marts but rebuilds only the runs whose hours changed since the last
     transform, or that hold a location which was added or renamed. Other ``rules`` rebuild everything.
+    Rows are counted as they are written, and the total is carried from one transform to the next.
     """
     if location_list is not None:
         sync_locations(warehouse, location_list)
-    progress = {"transform": warehouse.commit, "transform rules": zlib.crc32(repr(rules).encode())}
-    follows_on = incremental and warehouse.progress("transform rules") == progress["transform rules"]
-    drafts, names = side_by_side(
+    progress = {BUILT_AT: warehouse.commit, _BUILT_WITH: _checksum(rules)}
+    follows_on = incremental and warehouse.progress(_BUILT_WITH) == progress[_BUILT_WITH]
+    run_ids = _outdated_runs(warehouse) if follows_on else None
+    latest, observations = latest_run_ids(warehouse.read(tables.RUNS)), {}
+
+    def counted(table: Table, rows: DataFrame) -> DataFrame:
+        counts = F.count("*").alias("rows"), F.count_if(F.col("run_id").isin(latest)).alias("latest")
+        return conform(rows, table).observe(observations.setdefault(table.name, Observation()), *counts)
+
+    drafts, names, (untouched, untouched_latest) = side_by_side(
         warehouse.spark,
-        lambda: draft_marts(warehouse, _outdated_runs(warehouse) if follows_on else None, rules=rules),
+        lambda: draft_marts(warehouse, run_ids, rules=rules, broadcast_rows=broadcast_rows, on_write=counted),
         lambda: warehouse.replace(tables.BUILT_LOCATIONS, warehouse.read(tables.LOCATIONS), clustered=True),
+        lambda: _untouched_daily_rows(warehouse, run_ids, latest),
     )
+    daily, written = observations[tables.DAILY.name].get, {name: own.get["rows"] for name, own in observations.items()}
+    counts = MartCounts(untouched + daily["rows"], untouched_latest + daily["latest"], run_ids, written)
+    progress |= {_DAILY_ROWS: counts.daily_rows, _DAILY_STATE: _daily_state(warehouse.preview(*drafts))}
     warehouse.publish(*drafts, names, progress=progress)
     define_latest_views(warehouse)
-    in_latest = ledger.is_run(ledger.latest_run(warehouse.read(tables.RUNS)))
-    daily = warehouse.read(tables.DAILY).select(in_latest.alias("in_latest"))
-    counts = MartCounts(*daily.agg(F.count("*"), F.count_if("in_latest")).first())
     log.info("Daily mart: %d rows, %d of the latest run.", counts.daily_rows, counts.latest_daily_rows)
     return counts
 
@@ -70,37 +99,48 @@ def draft_marts(
     run_ids: Sequence[str] | None = None,
     targets: Sequence[Table] = tables.MARTS,
     rules: Rules = DEFAULT_RULES,
+    broadcast_rows: int = BROADCAST_ROWS,
+    on_write: Callable[[Table, DataFrame], DataFrame] = lambda table, rows: rows,
 ) -> list[Draft]:
     """Write the ``targets`` for all runs or for some, and quarantine the priced rows they leave out.
 
     Stored staging lies by run already, so the fact mart is a projection of its scan, the hourly mart one of
     the facts, and only the daily aggregate's partial sums are shuffled. Hours from a flat input or from the
-    archive are first gathered by run, as all are after a join with a dimension too large to broadcast.
+    archive are first gathered by run. A dimension of more than ``broadcast_rows`` is not broadcast but met
+    in buckets, for which stored hours are not shuffled either. Each table's rows pass through ``on_write``.
     """
     names = warehouse.read(tables.LOCATIONS).select(tables.BUILT_LOCATIONS.columns)
-    is_broadcast = fits_broadcast(names)
-    lookup = F.broadcast(names) if is_broadcast else names
     staged = warehouse.read(tables.STAGING, run_ids)
     archived = archive.archived_hours(warehouse, run_ids).select(staged.columns)
+    scores_hours = any(mart is not tables.FACT for mart in targets)
+
+    def write(table: Table, rows: DataFrame) -> Draft:
+        return warehouse.replace(table, on_write(table, rows), run_ids, clustered=True)
+
+    def contents(located: DataFrame, within: Sequence[str] = ()) -> dict[Table, DataFrame]:
+        built, left_out = marts.from_located(located, rules, within), marts.unscorable_hours(located, scores_hours)
+        return {mart: built[mart] for mart in targets} | {tables.UNSCORED_HOURS: left_out}
+
+    if not fits_broadcast(names, broadcast_rows):
+        with _located_in_buckets(warehouse, staged, archived, names) as located:
+            return side_by_side(warehouse.spark, *(partial(write, *own) for own in contents(located, _SHARE).items()))
+
+    lookup, by_hour = F.broadcast(names), [mart for mart in (tables.FACT, tables.HOURLY) if mart in targets]
 
     def by_run(hours: DataFrame, lies_by_run: bool) -> DataFrame:
         joined = marts.located_hours(hours, lookup)
-        return joined if lies_by_run and is_broadcast else warehouse.gathered(tables.STAGING, joined)
+        return joined if lies_by_run else warehouse.gathered(tables.STAGING, joined)
 
     def write_hours() -> list[Draft]:
         source, drafts = by_run(staged, warehouse.has(tables.STAGING)).union(by_run(archived, False)), []
-        for mart in (mart for mart in (tables.FACT, tables.HOURLY) if mart in targets):
+        for mart in by_hour:
             if drafts:
                 source = by_run(warehouse.preview(*drafts).read(tables.FACT, run_ids), True)
-            drafts.append(warehouse.replace(mart, marts.from_located(source, rules)[mart], run_ids, clustered=True))
+            drafts.append(write(mart, marts.from_located(source, rules)[mart]))
         return drafts
 
-    located = marts.located_hours(staged.union(archived), lookup)
-    scores_hours = any(mart is not tables.FACT for mart in targets)
-    others = {tables.UNSCORED_HOURS: marts.unscorable_hours(located, needs_temperature=scores_hours)}
-    if tables.DAILY in targets:
-        others[tables.DAILY] = marts.from_located(located, rules)[tables.DAILY]
-    writes = (partial(warehouse.replace, table, rows, run_ids) for table, rows in others.items())
+    others = contents(marts.located_hours(staged.union(archived), lookup)).items()
+    writes = (partial(write, table, warehouse.gathered(table, rows)) for table, rows in others if table not in by_hour)
     hourly, *drafts = side_by_side(warehouse.spark, write_hours, *writes)
     return [*hourly, *drafts]
 
@@ -129,13 +169,55 @@ def define_latest_views(warehouse: Warehouse, prefix: str = "") -> None:
     warehouse.listeners[prefix + LATEST_RUN_VIEW] = define
 
 
+@contextmanager
+def _located_in_buckets(
+    warehouse: Warehouse, staged: DataFrame, archived: DataFrame, names: DataFrame
+) -> Iterator[DataFrame]:
+    """``located_hours`` without a broadcast: the names go to the hours, once for each run that has their location.
+
+    Hours and names are bucketed by run and share. A share lies within one folder of the marts, so these are
+    written straight from the join, and a large run is spread over as many tasks as it has shares.
+    """
+    shares = warehouse.buckets * max(math.ceil(names.count() / warehouse.buckets / LOCATIONS_PER_SHARE), 1)
+    share = tables.location_bucket(shares)
+    staged, archived = (marts.priced_hours(hours).withColumn("share", share) for hours in (staged, archived))
+    with BucketedTables.open(warehouse.spark, _SHARE) as bucketed:
+        staged = staged if warehouse.has(tables.STAGING) else bucketed.dealt(staged)
+        hours = bucketed.table(staged.union(bucketed.dealt(archived)))
+        needed = hours.select(*_SHARE, "location_id").distinct().join(names.hint("merge"), "location_id")
+        yield marts.located_hours(hours, bucketed.table(bucketed.dealt(needed)).hint("merge"), _SHARE)
+
+
 def _outdated_runs(warehouse: Warehouse) -> list[str]:
-    built_at = warehouse.progress("transform")
-    outdated = {*warehouse.changed_since(tables.STAGING, built_at), *archive.changed_in_archive(warehouse, built_at)}
+    """The runs with changed hours or changed locations. The latter are looked for only in their own buckets."""
+    outdated = archive.changed_runs(warehouse, warehouse.progress(BUILT_AT))
     then = warehouse.read(tables.BUILT_LOCATIONS)
     both = then.union(warehouse.read(tables.LOCATIONS).select(then.columns))
     changed = broadcast_if_small(both.groupBy(then.columns).count().where("count = 1").select("location_id"))
-    if not changed.isEmpty():
-        for hours in map(warehouse.read, (tables.STAGING, tables.ARCHIVE)):
+    if buckets := changed.agg(F.collect_set(tables.location_bucket(warehouse.buckets))).first()[0]:
+        for table in (tables.STAGING, tables.ARCHIVE):
+            slices = [(label, bucket) for label in warehouse.folders(table) for bucket in buckets]
+            hours = warehouse.read(table, slices if warehouse.has(table) else None)
             outdated.update(partitions_of(tables.STAGING, hours.join(changed, "location_id", "left_semi")))
     return sorted(outdated)
+
+
+def _untouched_daily_rows(warehouse: Warehouse, rebuilt: Sequence[str] | None, latest: list[str]) -> tuple[int, int]:
+    """The daily rows of the runs that are not ``rebuilt``: all, and those of the latest run.
+
+    The whole mart is counted only if another job has changed it since the last transform.
+    """
+    if rebuilt is None:
+        return 0, 0
+    is_known = warehouse.progress(_DAILY_STATE) == _daily_state(warehouse)
+    total = warehouse.progress(_DAILY_ROWS) if is_known else warehouse.read(tables.DAILY).count()
+    replaced, of_latest = (warehouse.read(tables.DAILY, runs).count() for runs in (rebuilt, {*latest} - {*rebuilt}))
+    return total - replaced, of_latest
+
+
+def _daily_state(warehouse: Warehouse) -> int:
+    return _checksum(sorted(warehouse.folders(tables.DAILY).items()))
+
+
+def _checksum(value: object) -> int:
+    return zlib.crc32(repr(value).encode())

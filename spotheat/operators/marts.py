@@ -110,10 +110,13 @@ def daily_summary(staging: DataFrame, locations: DataFrame, rules: Rules = DEFAU
     return as_daily_mart(location_days(staging, locations, rules))
 
 
-def located_hours(staging: DataFrame, locations: DataFrame) -> DataFrame:
-    """Priced hours with their location's ``current_name``, which is null if the dimension lacks it."""
-    names = locations.select("location_id", F.col("location_name").alias("current_name"))
-    return priced_hours(staging).join(names, "location_id", "left")
+def located_hours(staging: DataFrame, locations: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Priced hours with their location's ``current_name``, which is null if the dimension lacks it.
+
+    ``within`` names further columns by which both tables are already partitioned.
+    """
+    names = locations.select(*within, "location_id", F.col("location_name").alias("current_name"))
+    return priced_hours(staging).join(names, [*within, "location_id"], "left")
 
 
 def unscorable_hours(located: DataFrame, needs_temperature: bool = True) -> DataFrame:
@@ -127,17 +130,21 @@ def unscorable_hours(located: DataFrame, needs_temperature: bool = True) -> Data
     return located.withColumn("reasons", labels.names_that_apply(faults)).where(F.col("reasons") != "")
 
 
-def from_located(located: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[tables.Table, DataFrame]:
+def from_located(
+    located: DataFrame, rules: Rules = DEFAULT_RULES, within: Sequence[str] = ()
+) -> dict[tables.Table, DataFrame]:
     """The rows of all three marts, from ``located_hours``. Inactive locations stay in.
 
-    The fact mart keeps hours without a temperature; the hourly and daily marts cannot.
+    The fact mart keeps hours without a temperature; the hourly and daily marts cannot. If the hours are
+    partitioned by columns that keep each location-day together, naming them as ``within`` saves a shuffle.
     """
+    day_key = dict.fromkeys([*within, *tables.DAY_KEY, "location_name"])
     facts = located.where(F.col("current_name").isNotNull()).withColumn("location_name", F.col("current_name"))
     usable = facts.where(F.col("temperature_c").isNotNull())
     return {
         tables.FACT: facts.select(tables.FACT.columns),
         tables.HOURLY: with_decision(usable, rules).select(tables.HOURLY.columns),
-        tables.DAILY: as_daily_mart(daily_figures(usable, [*tables.DAY_KEY, "location_name"], rules)),
+        tables.DAILY: as_daily_mart(daily_figures(usable, list(day_key), rules)),
     }
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import threading
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +14,11 @@ CLUSTER_LIKE = {
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
 
+# All threads share one standard output.
+_capturing = threading.Lock()
+
 
 def physical_plan(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
+    with _capturing, contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()

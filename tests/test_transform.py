@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from spotheat import Warehouse, tables
-from spotheat.jobs.archive import prune_staging
+from spotheat.jobs.archive import archived_hours, prune_staging
 from spotheat.jobs.corrections import correct, merge_corrections, refresh_changed_days
 from spotheat.jobs.ingest import ingest
 from spotheat.jobs.transform import LATEST_RUN_VIEW, LATEST_VIEWS, MartCounts, transform
 from spotheat.operators.staging import correction_outcome
+from spotheat.sources.bucketed import BucketedTables
 from spotheat.tables import CORRECTIONS, LOCATION_LIST, MARTS, RUNS, STAGING
 from tests.physical import physical_plan
 from tests.rows import at, day, forecast, forecast_payload, frame, hour, location, prices, reopened, run, store, values
@@ -159,17 +163,105 @@ def test_an_archived_run_that_is_loaded_again_returns_to_staging(warehouse):
     assert contents(warehouse, tables.ARCHIVE, tables.ARCHIVED_RUNS) == [[], []]
 
 
-def test_stored_hours_reach_their_new_files_without_a_shuffle(filled, monkeypatch):
-    plans, write = {}, Warehouse._write
+@pytest.fixture
+def plans(monkeypatch):
+    """The plan with which each table was last written."""
+    found, write = {}, Warehouse._write
 
     def recording(self, table, rows):
-        plans[table.name] = physical_plan(rows)
+        found[table.name] = physical_plan(rows)
         return write(self, table, rows)
 
     monkeypatch.setattr(Warehouse, "_write", recording)
+    return found
+
+
+def test_stored_hours_reach_their_new_files_without_a_shuffle(filled, plans):
     rebuild(filled)
     merge_corrections(filled, frame(CORRECTIONS, BATCH))
     assert not any("rangepartitioning" in plan for plan in plans.values())
     assert not any(" Exchange" in plans[mart.name] for mart in (tables.FACT, tables.HOURLY))
     neighbours, changed_days = plans[STAGING.name].split("\n\n")[0].split("+- Exchange")
     assert "Scan parquet" in neighbours and "Scan parquet" not in changed_days
+
+
+def test_without_a_broadcast_stored_hours_are_still_not_shuffled(spark, tmp_path, cluster_like, plans, monkeypatch):
+    warehouse, sites = Warehouse(spark, str(tmp_path), buckets=2), frame(LOCATION_LIST, list(map(location, "abcdef")))
+    staged = [hour(time, run_id=name, location_id=key) for time in (0, 24) for name in ("old", "r1") for key in "bcdef"]
+    store(warehouse, {RUNS: [run("old", 0), run("r1", 1)], STAGING: STAGED + staged})
+    counts = transform(warehouse, sites)
+    expected = contents(warehouse, *MARTS, tables.UNSCORED_HOURS)
+
+    bucketed, table = [], BucketedTables.table
+
+    def recording(self, rows):
+        bucketed.append(physical_plan(rows))
+        return table(self, rows)
+
+    monkeypatch.setattr(BucketedTables, "table", recording)
+    monkeypatch.setattr("spotheat.jobs.transform.LOCATIONS_PER_SHARE", 2)
+    assert transform(warehouse, None, broadcast_rows=0) == counts
+    assert contents(warehouse, *MARTS, tables.UNSCORED_HOURS) == expected
+    assert "Exchange" not in bucketed[0] and "Broadcast" not in bucketed[1]
+    for written in (*MARTS, tables.UNSCORED_HOURS):
+        assert "Exchange" not in plans[written.name] and plans[written.name].count("Bucketed: true") == 2
+
+    prune_staging(warehouse)
+    transform(warehouse, None, broadcast_rows=0)
+    assert contents(warehouse, *MARTS, tables.UNSCORED_HOURS) == expected
+    assert len(re.findall(r"\(\d+\) Exchange", bucketed[2])) == 1
+    assert spark.sql("SHOW TABLES LIKE 'bucketed_*'").isEmpty()
+
+
+def spoil(folders):
+    """Deliberately corrupt the files in these folders, so that opening one fails the job."""
+    for file in (file for folder in folders for file in Path(folder).glob("*.parquet")):
+        file.write_text("not Parquet")
+
+
+@pytest.fixture
+def three_months(warehouse):
+    """A built warehouse in which two superseded runs lie in different months."""
+    staged = [hour(0, run_id="jan"), hour(500, run_id="spring"), hour(1200, run_id="spring"), hour()]
+    store(warehouse, {RUNS: [run("jan", 0), run("spring", 1), run("r1", 2)], STAGING: staged})
+    rebuild(warehouse)
+    return warehouse
+
+
+def test_a_transform_after_pruning_rebuilds_nothing_and_counts_without_a_rescan(three_months):
+    prune_staging(three_months)
+    spoil([*three_months.folders(tables.DAILY)["spring"], *three_months.folders(tables.ARCHIVE)["2026-01"]])
+    counts = rebuild(three_months, incremental=True)
+    assert (counts, counts.rebuilt_runs, set(counts.written.values())) == (MartCounts(4, 1), [], {0})
+
+
+def test_an_archived_run_is_corrected_and_rebuilt_from_its_own_months(three_months):
+    prune_staging(three_months)
+    spoil([folder for month in ("2026-02", "2026-03") for folder in three_months.folders(tables.ARCHIVE)[month]])
+    merge_corrections(three_months, frame(CORRECTIONS, [hour(2000, run_id="jan", load_seq=1)]))
+    assert values(three_months.read(tables.ARCHIVED_RUNS), "run_id", "months") == [
+        ("jan", ["2026-01", "2026-04"]),
+        ("spring", ["2026-02", "2026-03"]),
+    ]
+    counts = rebuild(three_months, incremental=True)
+    assert (counts, counts.rebuilt_runs, counts.written[tables.FACT.name]) == (MartCounts(5, 1), ["jan"], 2)
+
+
+def test_a_run_that_is_corrected_and_then_pruned_is_still_rebuilt(three_months):
+    merge_corrections(three_months, frame(CORRECTIONS, [hour(0, -5, run_id="jan", load_seq=1)]))
+    for _ in range(2):
+        prune_staging(three_months)
+    assert rebuild(three_months, incremental=True).rebuilt_runs == ["jan"]
+    assert values(three_months.read(tables.DAILY, ["jan"]), "max_temp_c") == [-5]
+
+
+def test_the_counts_are_right_after_another_job_changed_the_daily_mart(three_months):
+    three_months.publish(three_months.replace(tables.DAILY, frame(tables.DAILY, []), ["spring"]))
+    assert rebuild(three_months, incremental=True) == MartCounts(2, 1)
+
+
+def test_an_index_that_names_no_months_opens_them_all(warehouse):
+    store(warehouse, {tables.ARCHIVE: [hour(0), hour(500)], tables.ARCHIVED_RUNS: [{"run_id": "r1"}]})
+    store(warehouse, {STAGING: [hour(1200)]})
+    prune_staging(warehouse)
+    assert archived_hours(warehouse, ["r1"]).count() == 3
