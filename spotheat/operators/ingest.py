@@ -13,8 +13,8 @@ from spotheat.operators.locations import active, display_order, known, with_attr
 from spotheat.operators.prices import prices_by_clock
 from spotheat.operators.responses import HTTP_ERROR, NOT_JSON, OK, REQUEST_KEY, delivery_fault, fault_text
 from spotheat.operators.scaling import with_position
-from spotheat.sources.services import HORIZON_DAYS
-from spotheat.tables import LOAD_TOTALS, RUN_HOUR
+from spotheat.sources.services import FORECAST_ATTEMPTS, HORIZON_DAYS
+from spotheat.tables import LOAD_TOTALS, RUN_HOUR, location_bucket
 
 
 def has_valid_horizon() -> Column:
@@ -62,6 +62,44 @@ def fetch_requests(runs: DataFrame, locations: DataFrame, price_zone: str = UTC)
     )
 
 
+def request_progress(forecasts: DataFrame) -> DataFrame:
+    """Per request with landed responses: its ``calls``, its ``attempts_made``, and whether it ``is_settled``.
+
+    A readable answer settles a request, and so does the failure of its last attempt.
+    """
+    ends = delivery_fault().isNull() | (F.col("attempt") >= FORECAST_ATTEMPTS)
+    return forecasts.groupBy(REQUEST_KEY).agg(
+        F.count("*").alias("calls"), F.max("attempt").alias("attempts_made"), F.bool_or(ends).alias("is_settled")
+    )
+
+
+def unsettled_requests(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The forecast requests that the landed ``forecasts`` do not settle, with the ``attempts_made`` so far."""
+    progress = requests.join(request_progress(forecasts), REQUEST_KEY, "left")
+    made = F.greatest("attempts_made", F.lit(0)).alias("attempts_made")
+    return progress.where(~F.col("is_settled").eqNullSafe(True)).select(*requests.columns, made)
+
+
+def in_portions(requests: DataFrame, size: int, buckets: int = 1) -> DataFrame:
+    """Add each request's ``portion``, from 0. Each has ``size`` requests, of few runs and location buckets."""
+    planned = requests.withColumnRenamed("position", "planned")
+    numbered = with_position(planned, ["run_id", location_bucket(buckets), "planned"])
+    portions = numbered.withColumn("portion", F.floor((F.col("position") - 1) / size))
+    return portions.drop("position").withColumnRenamed("planned", "position")
+
+
+def request_outcomes(forecasts: DataFrame) -> DataFrame:
+    """Per settled request: the ``attempts`` that it took, and as ``outcome`` ``loaded``, ``invalid`` or ``gave_up``."""
+    readable = F.when(~F.col("verdict").isin(HTTP_ERROR, NOT_JSON), F.struct("attempt", "response_id", "verdict"))
+    first = responses.validate_forecasts(forecasts).groupBy(REQUEST_KEY).agg(F.min(readable).alias("answer"))
+    verdict = F.col("answer.verdict")
+    return first.select(
+        *REQUEST_KEY,
+        F.coalesce("answer.attempt", F.lit(FORECAST_ATTEMPTS)).alias("attempts"),
+        F.when(verdict.isNull(), "gave_up").when(verdict == OK, "loaded").otherwise("invalid").alias("outcome"),
+    )
+
+
 def priced_runs(runs: DataFrame, price_responses: DataFrame) -> DataFrame:
     """The open runs that can be loaded: those whose price response is readable."""
     answered = price_responses.where(delivery_fault().isNull()).select("run_id")

@@ -31,6 +31,7 @@ from spotheat.tables import FORECAST_RESPONSES, PRICE_RESPONSES, Table
 FIRST_ERROR_STATUS = 400
 FORECAST_ATTEMPTS = 3
 HORIZON_DAYS = (1, 16)
+REQUESTS_PER_PORTION = 20_000
 
 # So many requests' answers are held at once by a task.
 _REQUESTS_PER_BATCH = 256
@@ -54,7 +55,8 @@ class Services:
     """Where the two services are and how hard to press them.
 
     At most ``tasks * calls_per_task`` calls are under way at once; ``tasks`` defaults to the cluster's
-    cores. The pause before a retry grows by ``retry_pause_seconds`` with each attempt.
+    cores. The pause before a retry grows by ``retry_pause_seconds`` with each attempt. Answers are landed
+    after every ``requests_per_portion`` forecast requests, so a stop loses no more than these.
     """
 
     forecast_url: str
@@ -64,6 +66,7 @@ class Services:
     retry_pause_seconds: float = 2
     tasks: int | None = None
     calls_per_task: int = 4
+    requests_per_portion: int = REQUESTS_PER_PORTION
 
     @property
     def name(self) -> str:
@@ -98,7 +101,10 @@ class Recording:
 
 
 def fetch_forecasts(requests: DataFrame, services: Services, time_zone: str) -> DataFrame:
-    """One response per attempt. A request is repeated until its answer is JSON, three times at most."""
+    """One response per attempt. A request is repeated until its answer is JSON, three times at most.
+
+    It goes on after the ``attempts_made`` that it states, if it has that column.
+    """
 
     def call(request: dict) -> list[dict]:
         url = _with_query(
@@ -110,7 +116,7 @@ def fetch_forecasts(requests: DataFrame, services: Services, time_zone: str) ->
             forecast_days=request["forecast_days"],
         )
         responses = []
-        for attempt in range(1, FORECAST_ATTEMPTS + 1):
+        for attempt in range(request.get("attempts_made", 0) + 1, FORECAST_ATTEMPTS + 1):
             time.sleep(services.retry_pause_seconds * (attempt - 1))
             identity = _response_id(request["run_id"], request["location_id"], attempt)
             answer = _ask(services, url, request, attempt)

@@ -6,20 +6,34 @@ import io
 import urllib.error
 import urllib.request
 import urllib.response
+from collections import Counter
 from dataclasses import replace
 from unittest.mock import Mock
-from urllib.parse import urlencode
+from urllib.parse import parse_qs, urlencode, urlsplit
 
 import pytest
 
-from spotheat import Rules
+from spotheat import Rules, Warehouse
 from spotheat.errors import DataWarning, JobError, NoActiveLocations
-from spotheat.jobs.fetch import fetch, plan_requests
-from spotheat.jobs.ingest import load_open_runs
+from spotheat.jobs.fetch import fetch, fetch_portions, fetch_runs, plan_requests, start_run
+from spotheat.jobs.ingest import landed_answers, load_open_runs, load_runs
+from spotheat.jobs.loads import Load
 from spotheat.plans.loading import close_broken_loads
 from spotheat.sources.services import Services, _ask
 from spotheat.tables import FORECAST_RESPONSES, LOCATION_LIST, LOCATIONS, PRICE_RESPONSES, RUNS, STAGING
-from tests.rows import forecast, forecast_payload, frame, location, prices, run, store, utc, values, write_inputs
+from tests.rows import (
+    forecast,
+    forecast_payload,
+    frame,
+    location,
+    prices,
+    reopened,
+    run,
+    store,
+    utc,
+    values,
+    write_inputs,
+)
 from tests.stand_in import FORECAST_URL, PRICE_URL, stand_in_services, stand_in_transport
 
 
@@ -156,3 +170,66 @@ def test_recorded_answers_close_each_run_with_its_own_cause(spark, tmp_path):
     messages = dict(values(closed, "run_id", "message"))
     reasons = {"long": "17 days", "r1": "a: no_hourly", "refused": "HTTP status 400", "silent": "TimeoutError"}
     assert all(reason in messages[run_id] for run_id, reason in reasons.items())
+
+
+@pytest.fixture
+def counted(tmp_path):
+    """Services that note each call in a file, and a function that takes these out by latitude."""
+    calls = tmp_path / "calls"
+    working = stand_in_transport({"latitude=2.": [(503, "")], "latitude=4.": [(503, "")] * 3})
+
+    def transport(url, timeout_seconds):
+        with open(calls, "a") as notes:
+            notes.write(parse_qs(urlsplit(url).query).get("latitude", ["prices"])[0].partition(".")[0] + "\n")
+        return working(url, timeout_seconds)
+
+    def taken_out() -> Counter:
+        made = Counter(calls.read_text().split())
+        calls.write_text("")
+        return made
+
+    return replace(stand_in_services(), transport=transport, requests_per_portion=2), taken_out
+
+
+def test_a_stopped_fetch_keeps_its_portions_and_sends_only_the_rest(warehouse, counted):
+    store(warehouse, {LOCATIONS: [location(str(n), latitude=n) for n in range(1, 6)]})
+    (services, calls), killed = counted, Load(warehouse, "hourly")
+    start_run(killed, services, run_id="r1", now=utc(0))
+    assert next(fetch_portions(killed, services)) == (1, 3)
+    assert calls() == {"prices": 1, "1": 1, "2": 2}
+
+    assert load_open_runs(reopened(warehouse), *landed_answers(killed)).isEmpty()
+    assert values(reopened(warehouse).read(RUNS), "status") == ["running"]
+
+    with Load(reopened(warehouse), "hourly") as load:
+        load.resume()
+        fetch_runs(load, services)
+        assert calls() == {"3": 1, "4": 3, "5": 1}
+        fetch_runs(load, services)
+        assert calls() == {}
+        load_runs(load, *landed_answers(load))
+    landed = values(load.warehouse.read(FORECAST_RESPONSES), "location_id", "attempt")
+    assert len(landed) == len(set(landed)) == 8
+    assert set(values(load.warehouse.read(STAGING), "location_id")) == set("1235")
+    assert values(load.warehouse.read(RUNS), "status") == ["error"]
+
+
+def test_a_request_goes_on_from_its_last_landed_attempt(warehouse, counted):
+    failed = [forecast(attempt, "", location_id=key, attempt=attempt) for attempt, key in enumerate("145", 1)]
+    store(warehouse, {RUNS: [run(status="running")], LOCATIONS: [location(key, latitude=key) for key in "1345"]})
+    store(warehouse, {PRICE_RESPONSES: [prices({})], FORECAST_RESPONSES: [*failed, forecast(9, "{}", location_id="3")]})
+    services, calls = counted
+    with Load(warehouse) as load:
+        load.claim()
+        fetch_runs(load, services)
+    assert calls() == {"1": 1, "4": 1}
+    landed = values(warehouse.read(FORECAST_RESPONSES), "location_id", "attempt")
+    assert landed == [("1", 1), ("1", 2), ("3", 1), ("4", 2), ("4", 3), ("5", 3)]
+
+
+def test_a_portion_lands_in_few_location_buckets(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), buckets=6)
+    services = replace(stand_in_services(), requests_per_portion=30)
+    run_id = fetch(warehouse, frame(LOCATION_LIST, [location(str(n)) for n in range(60)]), services)
+    assert warehouse.read(FORECAST_RESPONSES).count() == 60
+    assert len(warehouse.folders(FORECAST_RESPONSES)[run_id]) <= 7
