@@ -6,16 +6,57 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spotheat import tables
 from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.jobs.checks import draft_checks
+from spotheat.jobs.loads import current_ledger, record, record_reports
 from spotheat.jobs.transform import define_latest_views, draft_marts
 from spotheat.operators import ledger
+from spotheat.operators.scaling import checkpointed
+from spotheat.sources.run_log import RunLog
 from spotheat.sources.warehouse import Draft, Warehouse, partitions_of
 from spotheat.streaming.runner import publish_batches
 
+_PASSES = "loads passes"
+
+
+def follow_loads(
+    warehouse: Warehouse,
+    every: str | None = None,
+    clock: Callable[[], dt.datetime | None] = lambda: None,
+    rules: Rules = DEFAULT_RULES,
+) -> StreamingQuery:
+    """Build the marts of each run once, when the warehouse's own status events show that it has succeeded.
+
+    The stream starts with the states that were taken over and needs no inbox: loads, in whichever process,
+    write the events themselves. A load closes a run only after storing its hours, so no half run is ever built.
+    Marts, checks and the entry in ``BUILT_RUNS`` are published together. Each start is one *pass*, and that
+    entry names it. ``clock`` gives the time for the checks, by default that of the ledger.
+    """
+    warehouse.refresh()
+    record(warehouse)
+    this_pass = max(warehouse.progress(_PASSES), 0) + 1
+    warehouse.publish(progress={_PASSES: this_pass})
+
+    def draft(events: DataFrame) -> list[Draft]:
+        reported = partitions_of(tables.STAGING, ledger.successful(events))
+        if not reported:
+            return []
+        # The ledger has the last word: an event may have lost against another, or date from before a reset.
+        succeeded = ledger.successful(current_ledger(warehouse)).where(F.col("run_id").isin(reported))
+        due = checkpointed(ledger.unknown(succeeded, warehouse.read(tables.BUILT_RUNS)).select("run_id"))
+        if not (run_ids := partitions_of(tables.STAGING, due)):
+            return []
+        drafts = draft_marts(warehouse, run_ids, rules=rules)
+        built = warehouse.append(tables.BUILT_RUNS, due.withColumn("built_in", F.lit(this_pass)))
+        return [*drafts, built, draft_checks(warehouse.preview(*drafts), clock(), rules)]
+
+    define_latest_views(warehouse)
+    return publish_batches(warehouse, "loads", RunLog(warehouse).stream(), draft, every)
+
 
 def follow_ledger(
     warehouse: Warehouse,
@@ -24,7 +65,7 @@ def follow_ledger(
     clock: Callable[[], dt.datetime | None] = lambda: None,
     rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Build the marts of each run that a stream of ledger entries reports as successful.
+    """Build the marts of each run that a stream of entries from another ledger reports as successful.
 
     A run's staging is complete once it has succeeded, so no half run is ever built, and a batch costs
     as much as its new runs rather than all history. The entries go into the warehouse's ledger, which
@@ -33,11 +74,9 @@ def follow_ledger(
     """
 
     def draft(batch: DataFrame) -> list[Draft]:
-        entries = ledger.current_entries(warehouse.read(tables.RUNS).unionByName(batch))
-        drafts = [warehouse.replace(tables.RUNS, entries)]
+        record_reports(warehouse, batch)
         succeeded = partitions_of(tables.STAGING, ledger.successful(batch))
-        if succeeded:
-            drafts += draft_marts(warehouse, succeeded, rules=rules)
+        drafts = draft_marts(warehouse, succeeded, rules=rules) if succeeded else []
         return [*drafts, draft_checks(warehouse.preview(*drafts), clock(), rules)]
 
     define_latest_views(warehouse)
