@@ -19,13 +19,14 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotheat.errors import ConcurrentUpdate
 from spotheat.sources.files import Folder
 from spotheat.sources.layout import conform, empty, enforce_not_null
-from spotheat.tables import Table
+from spotheat.sources.names import keep_names_current
+from spotheat.tables import Table, location_bucket
 
 # Partition label -> the folders that hold its rows. An unpartitioned table has the one label "".
 type Partitions = dict[str, list[str]]
@@ -76,7 +77,7 @@ class Warehouse:
         self.commit = 0
         self.buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, "1"))
         # Each is called with the names of the changed tables whenever this object has published.
-        self.listeners: dict[str, Callable[[set[str]], object]] = {}
+        self.listeners: dict[str, Callable[[set[str]], object]] = {"names": lambda _: keep_names_current(self)}
         # The version folders that this object wrote, with their parts, and the commit that published each.
         self._written: dict[str, set[str]] = {}
         self._published: dict[str, int] = {}
@@ -102,6 +103,10 @@ class Warehouse:
         """Whether the table was ever published here, with or without rows."""
         return table.name in self._tables
 
+    def partitions(self, name: str) -> Partitions | None:
+        """A table's current state, as a ``Draft`` names it."""
+        return self._tables.get(name)
+
     def folders(self, table: Table) -> dict[str, list[str]]:
         """The full paths that hold each partition's current rows, for tools that read the files directly."""
         stored = self._tables.get(table.name, {})
@@ -146,17 +151,6 @@ class Warehouse:
         files = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
         return files.parquet(self._path(table)).count(), self.folder.size(root)
 
-    def outdated_partitions(self, table: Table) -> list[str]:
-        """The partitions with files that lack one of the table's columns. One file per write is opened."""
-        stored = self._tables.get(table.name, {})
-        samples = {_version(name): name for names in stored.values() for name in names}
-        outdated = {
-            version
-            for version, name in samples.items()
-            if not set(table.columns) <= set(self._reader(table).parquet(self._path(table, name)).columns)
-        }
-        return sorted(label for label, names in stored.items() if outdated.intersection(map(_version, names)))
-
     def progress(self, job: str) -> int:
         """How far ``job`` said it had come when it last published, or -1."""
         return self._progress.get(job, -1)
@@ -291,7 +285,7 @@ class Warehouse:
         """The folder levels of a table, each with the expression that places a row."""
         levels = {table.partitioning.column: table.partitioning.label()} if table.partitioning else {}
         if self._is_divided(table):
-            levels["bucket"] = F.pmod(F.xxhash64("location_id"), self.buckets)
+            levels["bucket"] = location_bucket(self.buckets)
         return levels
 
     def _falls_into(self, table: Table, slices: Collection[Slice]) -> Column:
@@ -306,14 +300,12 @@ class Warehouse:
     def _path(self, table: Table, name: str = "") -> str:
         return self.folder.path(f"{_folder_of(table.name)}/{name}")
 
-    def _reader(self, table: Table) -> DataFrameReader:
-        return self.spark.read.option("basePath", self._path(table))
-
     def _scan(self, table: Table, stored: Partitions) -> DataFrame:
         paths = [self._path(table, name) for label in sorted(stored) for name in stored[label]]
         if not paths:
             return empty(self.spark, table)
-        rows = self._reader(table).schema(table.schema).parquet(*paths).select(table.columns)
+        reader = self.spark.read.schema(table.schema).option("basePath", self._path(table))
+        rows = reader.parquet(*paths).select(table.columns)
         if "" in stored and table.partitioning and not table.partitioning.derive:
             # Spark reads the folder of an empty text value back as null.
             rows = rows.fillna("", [table.partitioning.column])
