@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
+import os
 from decimal import Decimal
 from pathlib import Path
 
@@ -113,6 +115,15 @@ def write_inputs(folder: Path, contents: dict[Table, list[dict]]) -> Path:
     return folder
 
 
+def write_texts(folder: Path, contents: dict[str, str]) -> str:
+    """Write text files, compressed if their names say so, as if at three o'clock on the test day."""
+    for name, text in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+        os.utime(folder / name, (utc(3).timestamp(),) * 2)
+    return str(folder)
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The same warehouse as another process would find it."""
     return Warehouse(warehouse.spark, warehouse.folder.root)
