@@ -8,7 +8,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,26 +18,29 @@ from spotheat import tables
 from spotheat.errors import JobError
 from spotheat.functions.money import as_doubles
 from spotheat.functions.rules import DEFAULT_RULES, Rules
-from spotheat.jobs import checks, corrections, upkeep
+from spotheat.jobs import checks, corrections, screening, upkeep
 from spotheat.jobs.archive import prune_staging
-from spotheat.jobs.fetch import fetch
-from spotheat.jobs.ingest import ingest, open_runs
-from spotheat.jobs.refresh import refresh
+from spotheat.jobs.fetch import fetch_runs, start_run
+from spotheat.jobs.ingest import landed_answers, load_runs, open_runs
+from spotheat.jobs.loads import DEFAULT_LEASE, Load, current_ledger, run_events
+from spotheat.jobs.locations import require_active, sync_locations
 from spotheat.jobs.report import report_panels
 from spotheat.jobs.transform import transform
+from spotheat.operators import ledger
 from spotheat.operators.locations import fill_defaults
 from spotheat.plans.catalog import all_queries
 from spotheat.session import build_session
 from spotheat.sources.database import Database
 from spotheat.sources.inputs import Inputs
-from spotheat.sources.services import Services
+from spotheat.sources.names import give_names
+from spotheat.sources.services import REQUESTS_PER_PORTION, Services
 from spotheat.sources.sites import default_location_list, demonstration_plans
 from spotheat.sources.warehouse import Warehouse
 from spotheat.streaming.alerts import follow_demand
 from spotheat.streaming.costs import follow_costs
 from spotheat.streaming.health import follow_deliveries
 from spotheat.streaming.ingest import follow_corrections, follow_responses
-from spotheat.streaming.marts import follow_ledger
+from spotheat.streaming.marts import follow_ledger, follow_loads
 from spotheat.streaming.runner import read_inbox
 from spotheat.streaming.switching import follow_actions
 
@@ -45,7 +48,7 @@ from spotheat.streaming.switching import follow_actions
 def streaming_jobs(rules: Rules = DEFAULT_RULES) -> dict[str, tuple[tables.Table, Callable[..., StreamingQuery]]]:
     """Each streaming job by name, with the kind of rows that it reads."""
     return {
-        "marts": (tables.RUNS, partial(follow_ledger, clock=partial(dt.datetime.now, dt.UTC), rules=rules)),
+        "marts": (tables.RUNS, partial(follow_ledger, clock=_clock, rules=rules)),
         "responses": (tables.FORECAST_RESPONSES, partial(follow_responses, rules=rules)),
         "corrections": (tables.CORRECTIONS, follow_corrections),
         "costs": (tables.STAGING, partial(follow_costs, rules=rules)),
@@ -75,8 +78,34 @@ class Commands:
             upkeep.take_over(self._warehouse, {table: self._inputs.read_checked(table) for table in present})
 
     def ingest(self) -> None:
-        """Load the open runs into staging and close them."""
-        ingest(self._warehouse, self._location_list, *self._responses(), rules=self._rules)
+        """Load the open runs that no other load holds into staging, and close them."""
+        options, warehouse = self._options, self._warehouse
+        is_handed_over = options.answers or self._has_input(tables.FORECAST_RESPONSES)
+        if not (options.services or is_handed_over or warehouse.has(tables.FORECAST_RESPONSES)):
+            raise JobError(f"{options.command} needs --services, or --inputs with responses.")
+        require_active(sync_locations(warehouse, self._location_list))
+        handed_over = self._take_handed_over()
+        with Load(warehouse, options.resume, options.lease) as load:
+            if options.resume:
+                load.resume()
+            if options.services:
+                services = Services(*options.services, requests_per_portion=options.portion)
+                if not options.resume:
+                    start_run(load, services, options.forecast_days, now=options.as_of)
+                fetch_runs(load, services, rules=self._rules)
+            if not options.resume:
+                load.claim(options.runs)
+            forecasts, prices = landed_answers(load)
+            load_runs(load, reduce(DataFrame.union, handed_over, forecasts), prices, self._rules)
+
+    def loads(self) -> None:
+        """Show the open runs and the loads that hold them, or with --events all that happened to some runs."""
+        shown = ["run_id", "status", "owner", "held_until"]
+        if self._options.events:
+            events = run_events(self._warehouse).where(F.col("run_id").isin(self._options.events))
+            self._show(events.orderBy("entry", "revision").select("recorded_at", *shown, "message"))
+        else:
+            self._show(ledger.still_open(current_ledger(self._warehouse)).orderBy("fetched_at").select(shown))
 
     def transform(self) -> None:
         """Bring the three marts up to date with staging and the locations."""
@@ -100,8 +129,9 @@ class Commands:
 
     def run_all(self) -> None:
         """Ingest, transform and test."""
-        now, incremental = self._options.as_of, not self._options.full
-        self._gate(refresh(self._warehouse, self._location_list, *self._responses(), now, incremental, self._rules))
+        self.ingest()
+        transform(self._warehouse, None, not self._options.full, self._rules)
+        self.test()
 
     def report(self) -> None:
         """Show the latest run's report panels, or write them to --output."""
@@ -128,13 +158,26 @@ class Commands:
             print(folder)
 
     def follow(self) -> None:
-        """Run a streaming job on the Parquet files that arrive in --inbox."""
+        """Run a streaming job on the Parquet files that arrive in --inbox. Without one, marts follow the loads."""
+        if not self._options.inbox:
+            if self._options.stream != "marts":
+                raise JobError(f"follow {self._options.stream} needs --inbox.")
+            return follow_loads(self._warehouse, self._options.every, _clock, self._rules).awaitTermination()
         if self._options.stream == "responses" and self._options.inputs:
             open_runs(self._warehouse, self._inputs.runs, self._inputs.price_responses)
         table, start = streaming_jobs(self._rules)[self._options.stream]
         arrivals = read_inbox(self._spark, self._options.inbox, table)
         start(self._warehouse, arrivals, self._options.every).awaitTermination()
 
+    def name(self) -> None:
+        """Enter the tables and latest-run views in Spark's catalog, where every later job keeps them current."""
+        print(*give_names(self._warehouse, self._options.prefix, self._options.replace), sep="\n")
+
+    def sql(self) -> None:
+        """Name the tables, then run a SQL query on them and show it or write it to --output."""
+        give_names(self._warehouse, self._options.prefix)
+        self._deliver("result", self._spark.sql(self._options.statement))
+
     def query(self) -> None:
         """Run a ready-made query on --inputs, and show it or write it to --output."""
         name = self._options.name
@@ -161,20 +204,17 @@ class Commands:
     def _has_input(self, table: tables.Table) -> bool:
         return bool(self._options.inputs) and self._inputs.has(table)
 
-    def _responses(self) -> tuple[DataFrame, DataFrame]:
-        """Forecast and price responses: those landed in the warehouse and those handed over in --inputs."""
-        options = self._options
-        handed_over = self._has_input(tables.FORECAST_RESPONSES)
-        if not (options.services or handed_over or self._warehouse.has(tables.FORECAST_RESPONSES)):
-            raise JobError(f"{options.command} needs --services, or --inputs with responses.")
-        if options.services:
-            services, days = Services(*options.services), options.forecast_days
-            fetch(self._warehouse, self._location_list, services, days, now=options.as_of, rules=self._rules)
-        forecasts = self._warehouse.read(tables.FORECAST_RESPONSES)
-        if handed_over:
-            open_runs(self._warehouse, self._inputs.runs, self._inputs.price_responses)
-            forecasts = forecasts.union(self._inputs.forecast_responses)
-        return forecasts, self._warehouse.read(tables.PRICE_RESPONSES)
+    def _take_handed_over(self) -> list[DataFrame]:
+        """Enter the runs and land the prices that --inputs and --answers bring, and return their forecasts."""
+        deliveries = []
+        if self._has_input(tables.FORECAST_RESPONSES):
+            deliveries.append((self._inputs.forecast_responses, self._inputs.price_responses))
+        if self._options.answers:
+            deliveries.append(screening.screen_answer_files(self._warehouse, self._options.answers))
+        for _, prices in deliveries:
+            runs = self._inputs.runs if self._has_input(tables.RUNS) else self._warehouse.read(tables.RUNS)
+            open_runs(self._warehouse, runs, prices)
+        return [forecasts for forecasts, _ in deliveries]
 
     def _gate(self, report: checks.CheckReport) -> None:
         self._show(report.results)
@@ -227,7 +267,7 @@ def _add_options(command: argparse.ArgumentParser, name: str) -> None:
     add = command.add_argument
     add("--inputs", metavar="FOLDER", help="a folder of <table>.parquet inputs")
     add("--master", help="the Spark master, if not set by spark-submit")
-    preview = 50 if name in ("query", "report") else None
+    preview = 50 if name in ("query", "report", "sql") else None
     add("--rows", type=int, default=preview, help=f"how many rows to print (default: {preview or 'all'})")
     if name == "query":
         add("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
@@ -237,22 +277,35 @@ def _add_options(command: argparse.ArgumentParser, name: str) -> None:
         add("--buckets", type=int, help="for a new warehouse, into how many parts locations are divided")
     if name == "unused":
         add("--retain", type=int, default=1, help="how many of the last commits stay readable (default: %(default)s)")
-    if name in ("query", "report", "check"):
+    if name in ("query", "report", "check", "sql"):
         add("--output", metavar="FOLDER", help="write each whole result to a new Parquet folder in here")
     if name == "report":
         add("--locations", nargs="+", metavar="ID", help="the locations to compare (default: all)")
         add("--date", type=dt.date.fromisoformat, help="the date to show (default: all)")
         add("--what-if", action="store_true", help="overlay the scenario plans and the tariff")
+    if name == "loads":
+        add("--events", nargs="+", metavar="RUN_ID", help="the runs whose history to show")
+    if name in ("name", "sql"):
+        add("--prefix", default="", help="put before the namespaces staging, mart and quality")
+    if name == "name":
+        add("--replace", action="store_true", help="take the names from another warehouse that has them")
+    if name == "sql":
+        add("statement", help="such as 'SELECT * FROM mart.latest_daily_weather_summary'")
     if name == "init":
         add("--jdbc-url", help="a database that holds the tables to take over")
         add("--jdbc-table", action="append", default=[], metavar="TABLE=NAME", help="a table's name there")
     if name == "follow":
         add("stream", choices=list(streaming_jobs()), help="the job to run")
-        add("--inbox", metavar="FOLDER", required=True, help="the folder in which its rows arrive")
+        add("--inbox", metavar="FOLDER", help="the folder in which its rows arrive")
         add("--every", metavar="INTERVAL", help="keep running at this interval, such as '1 hour'")
     if name in ("ingest", "run-all"):
         add("--services", nargs=2, metavar=("FORECAST_URL", "PRICE_URL"), help="open and fetch a new run")
         add("--forecast-days", type=int, default=2, help="the new run's horizon (default: %(default)s)")
+        add("--portion", type=int, default=REQUESTS_PER_PORTION, help="land after so many requests")
+        add("--answers", metavar="FOLDER", help="raw answers, one per file, in its folders forecasts and prices")
+        add("--runs", nargs="*", metavar="RUN_ID", help="take only these of the waiting runs (default: all)")
+        add("--lease", type=_minutes, default=DEFAULT_LEASE, metavar="MINUTES", help="how long runs stay held")
+        add("--resume", metavar="LOAD", help="finish the runs of a stopped load, and open or take no other")
     if name in ("transform", "run-all"):
         add("--full", action="store_true", help="rebuild all runs, not just those that are out of date")
         add("--incremental", dest="full", action="store_false", default=False, help="the opposite, and the default")
@@ -260,6 +313,14 @@ def _add_options(command: argparse.ArgumentParser, name: str) -> None:
         add("--as-of", type=_instant, default=dt.datetime.now(dt.UTC), help="an ISO time to use as now")
 
 
+def _clock() -> dt.datetime:
+    return dt.datetime.now(dt.UTC)
+
+
+def _minutes(text: str) -> dt.timedelta:
+    return dt.timedelta(minutes=float(text))
+
+
 def _rules(text: str) -> Rules:
     try:
         return Rules(**json.loads(text))

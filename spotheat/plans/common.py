@@ -3,14 +3,36 @@
 from __future__ import annotations
 
 import warnings
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from spotheat.errors import DataWarning
 from spotheat.jobs.checks import CheckReport
+from spotheat.jobs.upkeep import HISTORY, take_over
 from spotheat.operators import history, ledger, marts
 from spotheat.operators.locations import known
 from spotheat.sources.inputs import Inputs
+from spotheat.sources.warehouse import Warehouse
+
+
+def taken_over(inputs: Inputs) -> Warehouse:
+    """A new warehouse into which the existing ledger, staging and dimension are written."""
+    warehouse = inputs.working_copy()
+    take_over(warehouse, {table: inputs.read_checked(table) for table in HISTORY})
+    return warehouse
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same warehouse as another process would find it."""
+    return Warehouse(warehouse.spark, warehouse.folder.root)
+
+
+def with_totals(runs: DataFrame, totals: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
+    """Add to each run the named aggregates of its rows in other tables; 0 where it has none."""
+    for name, (rows, total) in totals.items():
+        runs = runs.join(rows.groupBy("run_id").agg(total.alias(name)), "run_id", "left")
+    return runs.fillna(0, list(totals))
 
 
 def latest_staging(inputs: Inputs) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -10,17 +12,23 @@ from spotheat import tables
 from spotheat.functions.money import as_doubles
 from spotheat.functions.parsing import parse_decimal
 from spotheat.jobs import screening
-from spotheat.jobs.fetch import fetch_open_runs, plan_requests
-from spotheat.jobs.ingest import ingest, load_open_runs, store_open_runs
+from spotheat.jobs.fetch import fetch_portions, fetch_runs, plan_requests
+from spotheat.jobs.ingest import ingest, landed_answers, load_open_runs, load_runs, store_runs
+from spotheat.jobs.loads import Load
 from spotheat.jobs.locations import sync_locations
 from spotheat.jobs.upkeep import HISTORY
 from spotheat.operators import ledger, responses
-from spotheat.operators.ingest import fetch_outcomes
+from spotheat.operators.ingest import fetch_outcomes, has_valid_horizon, priced_runs, request_outcomes, request_progress
+from spotheat.operators.locations import active
+from spotheat.operators.responses import REQUEST_KEY
+from spotheat.plans.common import reopened, taken_over, with_totals
 from spotheat.sources.inputs import Inputs
 from spotheat.sources.landing import land
 from spotheat.sources.services import Recording, Services
 from spotheat.sources.warehouse import Warehouse
 
+_RECORDED = Services("recorded://forecasts", "recorded://prices", retry_pause_seconds=0)
+
 
 def plan_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each open run must request: one price window, and one forecast per active location."""
@@ -85,14 +93,18 @@ def resume_stopped_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging totals per run after an ingest that stops halfway and is finished by a second one.
 
     The first closes half of the runs, stores the rows of one more and stops before it closes that. The
-    second is given nothing but the warehouse's folder.
+    second is given nothing but the warehouse's folder and the name of the load to finish.
     """
     inputs = Inputs(spark, data_dir)
     stopped = inputs.working_copy(*HISTORY)
     _ingest(stopped, inputs, max_runs=ledger.still_open(inputs.runs).count() // 2)
-    store_open_runs(stopped, inputs.forecast_responses, inputs.price_responses, max_runs=1)
-    resumed = Warehouse(spark, stopped.folder.root)
-    _ingest(resumed, inputs)
+    unfinished = Load(stopped, "backlog")
+    unfinished.claim(limit=1)
+    store_runs(unfinished, inputs.forecast_responses, inputs.price_responses)
+    resumed = reopened(stopped)
+    with Load(resumed, "backlog") as load:
+        load.claim()
+        load_runs(load, inputs.forecast_responses, inputs.price_responses)
 
     totals = resumed.read(tables.STAGING).groupBy("run_id").agg(
         F.count("*").alias("staged_rows"),
@@ -108,16 +120,81 @@ def close_broken_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.working_copy(*HISTORY)
     locations = sync_locations(warehouse, inputs.location_list)
-    services = Services("recorded://forecasts", "recorded://prices", retry_pause_seconds=0)
-    recording = Recording(inputs.price_responses, inputs.forecast_responses)
-    fetch_open_runs(warehouse, warehouse.read(tables.RUNS), services, recording)
-    forecasts, prices = map(warehouse.read, (tables.FORECAST_RESPONSES, tables.PRICE_RESPONSES))
-    load_open_runs(warehouse, forecasts, prices)
+    with Load(warehouse) as load:
+        load.claim()
+        fetch_runs(load, _RECORDED, Recording(inputs.price_responses, inputs.forecast_responses))
+        forecasts, prices = landed_answers(load)
+        load_runs(load, forecasts, prices)
 
     outcomes = fetch_outcomes(inputs.runs, locations, prices, forecasts)
     closed = outcomes.join(warehouse.read(tables.RUNS), "run_id")
     return closed.select("run_id", "status", *outcomes.columns[1:], "message")
 
 
+def ingest_overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's state between and after two loads that overlap, each with every other open run.
+
+    The slow load takes its runs first. The fast one starts later, asks for all open runs, gets those that are
+    left, and finishes. The slow one then works on from the state that it saw before any of that was published.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse, answers = taken_over(inputs), (inputs.forecast_responses, inputs.price_responses)
+    newest_first = ledger.still_open(inputs.runs).orderBy(F.desc("fetched_at"), F.desc("run_id")).select("run_id")
+    with Load(reopened(warehouse), "slow") as slow:
+        sync_locations(slow.warehouse, inputs.location_list)
+        slow.claim([run.run_id for run in newest_first.collect()[::2]])
+        with Load(reopened(warehouse), "fast") as fast:
+            sync_locations(fast.warehouse, inputs.location_list)
+            fast.claim()
+            load_runs(fast, *answers)
+        between = _run_states(reopened(warehouse)).drop("owner")
+        load_runs(slow, *answers)
+
+    earlier = between.toDF("run_id", *(f"{name}_between" for name in between.columns[1:]))
+    both = _run_states(reopened(warehouse)).join(earlier, "run_id")
+    return both.select("run_id", "owner", *earlier.columns[1:], *between.columns[1:])
+
+
+def resume_stopped_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecast request of a fetch that stops midway and is restarted: how it ended, and what it cost again.
+
+    The first load lands just under half of the requests against the recorded answers and is abandoned, still
+    holding its runs. The second is given nothing but the warehouse's folder and the first one's name.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse, recording = taken_over(inputs), Recording(inputs.price_responses, inputs.forecast_responses)
+    locations = active(sync_locations(warehouse, inputs.location_list))
+    requests = locations.count() * priced_runs(inputs.runs.where(has_valid_horizon()), recording.prices).count()
+    stopped = Load(warehouse, "hourly")
+    stopped.claim()
+    next(fetch_portions(stopped, replace(_RECORDED, requests_per_portion=max((requests - 1) // 2, 1)), recording), None)
+
+    with Load(reopened(warehouse), "hourly") as load:
+        load.resume()
+        at_stop = request_progress(landed_answers(load)[0])
+        fetch_runs(load, _RECORDED, recording)
+        run_ids, (forecasts, prices) = load.run_ids, landed_answers(load)
+        load_runs(load, forecasts, prices)
+
+    staged = load.warehouse.read(tables.STAGING, run_ids).groupBy(REQUEST_KEY).agg(F.count("*").alias("staged_rows"))
+    before = at_stop.select(*REQUEST_KEY, F.col("is_settled").alias("kept"), F.col("calls").alias("calls_before"))
+    later_calls = (F.col("calls") - F.col("calls_before")).cast("int").alias("calls_after_restart")
+    return (
+        request_outcomes(forecasts)
+        .join(request_progress(forecasts), REQUEST_KEY)
+        .join(staged, REQUEST_KEY, "left")
+        .join(before, REQUEST_KEY, "left")
+        .fillna({"staged_rows": 0, "kept": False, "calls_before": 0})
+        .select(*REQUEST_KEY, "attempts", "outcome", "staged_rows", "kept", later_calls)
+    )
+
+
+def _run_states(warehouse: Warehouse) -> DataFrame:
+    runs = warehouse.read(tables.TRACKED_RUNS)
+    sizes = {"staged_rows": (warehouse.read(tables.STAGING), F.count("*"))}
+    states = with_totals(runs.select("run_id", "owner", "status"), sizes)
+    return states.withColumn("is_latest", ledger.is_run(ledger.latest_run(runs)).eqNullSafe(True))
+
+
 def _ingest(warehouse: Warehouse, inputs: Inputs, max_runs: int | None = None) -> DataFrame:
     return ingest(warehouse, inputs.location_list, inputs.forecast_responses, inputs.price_responses, max_runs)

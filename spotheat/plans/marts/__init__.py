@@ -11,7 +11,7 @@ from spotheat.jobs.refresh import refresh
 from spotheat.jobs.transform import draft_marts, transform
 from spotheat.jobs.upkeep import HISTORY, create_tables
 from spotheat.operators import audits, ledger, marts
-from spotheat.plans.common import latest_days, latest_staging, warn_if_failed
+from spotheat.plans.common import latest_days, latest_staging, taken_over, warn_if_failed
 from spotheat.sources.inputs import Inputs
 
 
@@ -31,6 +31,14 @@ def rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(warehouse.read(tables.DAILY))
 
 
+def rebuild_marts_in_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same daily mart, built as for a fleet too large to broadcast: stored hours meet their names in buckets."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = taken_over(inputs)
+    transform(warehouse, inputs.location_list, broadcast_rows=0)
+    return as_doubles(warehouse.read(tables.DAILY))
+
+
 def refresh_new_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly step on a built warehouse: ingest, transform only what that changed, and return those days."""
     inputs = Inputs(spark, data_dir)

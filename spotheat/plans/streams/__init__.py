@@ -1,4 +1,4 @@
-"""Queries that replay an input table through a streaming job and return the table that it keeps."""
+"""Queries that run a streaming job over the inputs and return the table that it keeps."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from spotheat import tables
 from spotheat.functions.money import as_doubles
+from spotheat.jobs.ingest import load_open_runs
 from spotheat.jobs.locations import sync_locations
+from spotheat.plans.common import reopened, taken_over, with_totals
 from spotheat.sources.inputs import Inputs
 from spotheat.sources.warehouse import BUCKETS_SETTING
 from spotheat.streaming import alerts, costs, health, ingest, marts, switching
@@ -25,6 +27,31 @@ def stream_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(warehouse.read(tables.DAILY))
 
 
+def stream_follow_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's mart rows and the pass that built them, when the marts follow the warehouse's own loads.
+
+    The first pass meets the history that was taken over. An ingest then closes the open runs, and the second
+    pass resumes from the first one's saved progress. The three share nothing but the warehouse's folder.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = taken_over(inputs)
+    sync_locations(warehouse, inputs.location_list)
+    marts.follow_loads(reopened(warehouse)).awaitTermination()
+    load_open_runs(reopened(warehouse), inputs.forecast_responses, inputs.price_responses)
+    marts.follow_loads(reopened(warehouse)).awaitTermination()
+
+    warehouse.refresh()
+    runs = warehouse.read(tables.RUNS).select("run_id", "status")
+    (facts, hours, days), rows = map(warehouse.read, tables.MARTS), F.count("*")
+    totals = {
+        "fact_rows": (facts, rows),
+        "hourly_rows": (hours, rows),
+        "daily_rows": (days, rows),
+        "savings_eur": (days, F.sum("estimated_savings_eur").cast("double")),
+    }
+    return with_totals(runs.join(warehouse.read(tables.BUILT_RUNS), "run_id", "left"), totals)
+
+
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open runs' priced hours, loaded as their responses land."""
     inputs = Inputs(spark, data_dir)

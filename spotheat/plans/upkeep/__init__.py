@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotheat import tables
 from spotheat.jobs import corrections, upkeep
 from spotheat.jobs.archive import prune_staging
 from spotheat.jobs.checks import draft_checks
+from spotheat.jobs.refresh import refresh
 from spotheat.jobs.transform import LATEST_VIEWS, define_latest_views, draft_marts, transform
 from spotheat.operators.locations import active
+from spotheat.plans.common import reopened, taken_over, warn_if_failed, with_totals
+from spotheat.sources import names
 from spotheat.sources.inputs import Inputs
 
 
@@ -54,7 +57,7 @@ def prune_superseded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Inputs(spark, data_dir).working_copy(tables.RUNS, tables.STAGING)
     decisions = prune_staging(warehouse)
     counted = {"kept_rows": tables.STAGING, "archived_rows": tables.ARCHIVE}
-    return _with_totals(decisions, {name: (warehouse.read(table), F.count("*")) for name, table in counted.items()})
+    return with_totals(decisions, {name: (warehouse.read(table), F.count("*")) for name, table in counted.items()})
 
 
 def correct_pruned_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +83,7 @@ def correct_pruned_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         "view_hourly_rows": (views[tables.HOURLY], rows),
         "view_savings_eur": (views[tables.DAILY], savings),
     }
-    return _with_totals(every_run, totals)
+    return with_totals(every_run, totals)
 
 
 def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +98,53 @@ def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.reclaim_space(warehouse, (tables.STAGING, tables.ARCHIVE, *tables.MARTS))
 
 
-def _with_totals(runs: DataFrame, totals: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
-    """Add to each run the named aggregates of its rows in other tables; 0 where it has none."""
-    for name, (rows, total) in totals.items():
-        runs = runs.join(rows.groupBy("run_id").agg(total.alias(name)), "run_id", "left")
-    return runs.fillna(0)
+def transform_after_prune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge corrections into a built warehouse, prune it, then transform what changed: the outcome for each run.
+
+    Only corrected runs are rebuilt, whether they were archived or not, and these from their own months alone.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = taken_over(inputs)
+    transform(warehouse, location_list=None)
+    corrections.merge_corrections(warehouse, inputs.corrections)
+    decisions = prune_staging(warehouse)
+    rebuilt = transform(warehouse, location_list=None, incremental=True).rebuilt_runs
+
+    months = warehouse.read(tables.ARCHIVED_RUNS).select("run_id", F.array_join("months", ",").alias("archive_months"))
+    runs = decisions.join(months, "run_id", "left").withColumn("rebuilt", F.col("run_id").isin(rebuilt))
+    days, savings = warehouse.read(tables.DAILY), F.sum("estimated_savings_eur").cast("double")
+    return with_totals(runs, {"daily_rows": (days, F.count("*")), "savings_eur": (days, savings)})
+
+
+def serve_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a second session reads under the eleven names of a built warehouse, before and after a full refresh.
+
+    That session is told only the names, and the refresh only the warehouse's folder. If the names show another
+    warehouse, they are taken from it.
+    """
+    inputs, reader = Inputs(spark, data_dir), spark.newSession()
+    warehouse = taken_over(inputs)
+    upkeep.create_tables(warehouse)
+    transform(warehouse, inputs.location_list)
+    served = names.give_names(warehouse, replace=True)
+
+    def read_by_name(phase: str) -> DataFrame:
+        figures = reduce(DataFrame.union, (_figures_of(reader, name) for name in served))
+        return spark.createDataFrame(figures.toArrow()).select(F.lit(phase).alias("phase"), "*")
+
+    before, answers = read_by_name("before"), (inputs.forecast_responses, inputs.price_responses)
+    warn_if_failed(refresh(reopened(warehouse), inputs.location_list, *answers, incremental=True))
+    return before.union(read_by_name("after"))
+
+
+def _figures_of(reader: SparkSession, name: str) -> DataFrame:
+    """One row that sums up a table or view."""
+    rows = reader.sql(f"SELECT * FROM {name}")
+    price = next((F.col(own) for own in ("price_eur_mwh", "avg_price_eur_mwh") if own in rows.columns), F.lit(None))
+    return rows.agg(
+        F.lit(name).alias("object_name"),
+        F.lit(len(rows.columns)).alias("column_count"),
+        F.count("*").alias("row_count"),
+        F.max("run_id" if name in names.VIEWS else F.lit(None).cast("string")).alias("run_id"),
+        F.sum(price).cast("double").alias("price_sum"),
+    )

@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 
 from spotheat import cli, tables
+from spotheat.jobs.loads import Load
 from spotheat.sources.services import Services
 from spotheat.streaming.ingest import LIVE_HOURS
 from tests.rows import (
@@ -22,6 +23,7 @@ from tests.rows import (
     values,
     write_file,
     write_inputs,
+    write_texts,
 )
 from tests.stand_in import FORECAST_URL, PRICE_URL, stand_in_transport
 
@@ -136,3 +138,30 @@ def test_unused_folders_are_listed_and_left_alone(warehouse, command, capsys):
     assert [command("unused", "--retain", "2"), command("unused")] == [0, 0]
     assert capsys.readouterr().out == f"{superseded}\n"
     assert warehouse.stored_size(tables.STAGING)[0] == 2
+
+
+def test_a_stopped_load_is_listed_resumed_followed_and_queried(spark, warehouse, command, savings, monkeypatch, capsys):
+    runs = [run("r1", 0, "running"), run("other", 1, "running")]
+    store(warehouse, {tables.RUNS: runs, tables.LOCATIONS: [location()]})
+    Load(warehouse, "killed").claim(["r1"])
+    assert command("loads") == 0
+    assert "r1\trunning\tkilled\t" in capsys.readouterr().out
+
+    monkeypatch.setattr(cli, "Services", partial(Services, transport=stand_in_transport()))
+    assert command("ingest", "--resume", "killed", "--services", FORECAST_URL, PRICE_URL) == 0
+    assert values(reopened(warehouse).read(tables.RUNS), "status") == ["running", "success"]
+    assert [command("follow", "costs"), command("follow", "marts")] == [1, 0]
+    assert savings() == [("r1", 0.2)]
+
+    statement = "SELECT concat('saves ', estimated_savings_eur) FROM cli_mart.latest_daily_weather_summary"
+    assert [command("sql", statement, "--prefix", "cli_"), command("loads", "--events", "r1")] == [0, 0]
+    printed = capsys.readouterr().out
+    assert "saves 0.20" in printed and "r1\tsuccess\tkilled\t" in printed
+
+
+def test_raw_answer_files_are_ingested_for_the_chosen_runs(warehouse, command, tmp_path):
+    runs = [run("r1", 0, "running"), run("other", 1, "running")]
+    store(warehouse, {tables.RUNS: runs, tables.LOCATIONS: [location()]})
+    answers = {"forecasts/run_id=r1/location_id=a.json": forecast_payload([2], [1]), "prices/run_id=r1.json": "{}"}
+    assert command("ingest", "--answers", write_texts(tmp_path / "answers", answers), "--runs", "r1") == 0
+    assert values(reopened(warehouse).read(tables.RUNS), "status") == ["running", "success"]
