@@ -1,11 +1,11 @@
 """A corpus stored in shards, and rebalancing it while moving as few bytes as possible.
 
-Rows move in *blocks*: those of one shard whose texts hash alike. Equal texts therefore stay together,
-unless there are so many that they would fill half a shard; such a block is split by id. Files cover
-ranges of blocks, so a transfer affects few of them. A manifest names the files of each state. A new state
-refers to the unaffected files where they lie, and the old state stays readable.
+Rows move in *blocks*: those of one shard whose texts hash alike. A large block is split by text, so equal
+texts stay together unless their copies alone are more than a shard holds; only those are split by id. Files
+cover ranges of blocks, so a transfer affects few of them. A manifest names the files of each state. A new
+state refers to the unaffected files where they lie, and the old state stays readable.
 
-Only the sizes of shards and the names of files are collected.
+Only the sizes of shards and of their few large parts, and the names of files, are collected.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,9 +27,14 @@ from spotheat.llm.corpus import Columns, Scratch
 from spotheat.llm.min_cost_flow import cheapest_flow
 from spotheat.sources.files import Folder
 
+# The cost of moving a byte from an old shard to a new one.
+type Cost = Callable[[int, int], int]
+
 _MANIFEST = "manifest.json"
 _BLOCKS_PER_SHARD = 4096
 _PARTS_PER_SHARD = 64
+# What takes more than this share of the smallest shard is large.
+_LARGE_SHARE = 1 / 16
 _UNIT = ["shard", "block", "part"]
 _MOVES = "shard int, block long, part long, target int"
 
@@ -75,14 +80,14 @@ class ShardedCorpus:
         names = [name for name in self.schema["row"].dataType.names if name.lower() != "shard"]
         return stored.select(*(stored["row"][name].alias(name) for name in names), "shard")
 
-    def reshard(
-        self, weights: Sequence[float], path: str, cost: Callable[[int, int], int] = any_move_costs_the_same
-    ) -> ShardedCorpus:
+    def reshard(self, weights: Sequence[float], path: str, cost: Cost = any_move_costs_the_same) -> ShardedCorpus:
         """Write a state to the new folder ``path`` in which shard ``j`` has room for its share of ``weights``.
 
-        A minimum-cost flow decides how many bytes each old shard sends to each new one, at ``cost`` per
-        byte. Whole blocks then fill these amounts, so a shard misses its share by a few small blocks or one
-        very long text at most. Only the files that lose a block are rewritten.
+        Large groups of copies and very long texts cannot be divided, so they get their places first. For all
+        else, a minimum-cost flow decides how many bytes each old shard sends to each new one, at ``cost`` per
+        byte; of equally cheap ways, it takes the shards with smaller numbers first. Whole blocks then fill these
+        amounts, so a shard misses its share by a few small blocks, unless something indivisible does not fit.
+        Only the files that lose a block are rewritten.
         """
         if not weights or min(weights) <= 0:
             raise ValueError("Every shard needs a positive weight.")
@@ -91,11 +96,9 @@ class ShardedCorpus:
             entries = scratch.table(_with_block(located).withColumn("size", row_size("row.text")).drop("row"))
             sizes = dict(entries.groupBy("shard").agg(F.sum("size")).orderBy("shard").collect())
             capacities = [math.floor(sum(sizes.values()) * weight / sum(weights)) + 1 for weight in weights]
-            costs = np.array([[cost(old, new) for new in range(len(weights))] for old in sizes], np.int64)
-            flow = cheapest_flow(np.array([*sizes.values()]), np.array(capacities), costs.reshape(-1, len(weights)))
-
-            splits = scratch.lookup(_oversized_blocks(entries, min(capacities)))
-            moves = scratch.lookup(_moves(_with_part(entries, splits), dict(zip(sizes, flow))))
+            splits = scratch.lookup(_large_blocks(entries, capacities, scratch))
+            units = scratch.table(_with_part(entries, splits).groupBy(_UNIT).agg(F.sum("size").alias("size")))
+            moves = scratch.lookup(_moves(units, sizes, capacities, cost))
             by_file = _with_part(entries, splits).join(moves, _UNIT, "left").groupBy("shard", "file")
             affected = by_file.agg(F.sum("size").alias("size"), F.count("target").alias("leaving")).where("leaving > 0")
             changed = {(f"in_shard={row.shard}", row.file): row.size for row in affected.collect()}
@@ -115,7 +118,7 @@ class ShardedCorpus:
         ranged = _with_block(rows).withColumn("in_shard", F.col("shard"))
         ranged = ranged.repartitionByRange(size // self.file_bytes + 1, *order).sortWithinPartitions(*order)
         with corpus.freeing_shuffles(self.spark):
-            writer = ranged.drop("block", "spread").write.partitionBy("in_shard")
+            writer = ranged.drop("digest", "block", "spread").write.partitionBy("in_shard")
             writer.parquet(folder.path("data"), compression="zstd")
         files = kept + sorted(map(unquote, self._scan([folder.path("data")]).inputFiles()))
         state = {"files": files, "schema": self.schema.jsonValue(), "file_bytes": self.file_bytes}
@@ -124,26 +127,53 @@ class ShardedCorpus:
 
 
 def _with_block(rows: DataFrame) -> DataFrame:
-    block = F.pmod(F.xxhash64("row.text"), _BLOCKS_PER_SHARD)
-    return rows.withColumns({"block": block, "spread": F.xxhash64("row.doc_id")})
+    digest = F.xxhash64("row.text")
+    return rows.withColumns(
+        {"digest": digest, "block": F.pmod(digest, _BLOCKS_PER_SHARD), "spread": F.xxhash64("row.doc_id")}
+    )
 
 
-def _oversized_blocks(entries: DataFrame, capacity: int) -> DataFrame:
-    sizes = entries.groupBy("shard", "block").agg(F.sum("size").alias("size")).where(F.col("size") > capacity / 2)
-    return sizes.select("shard", "block", F.ceil(F.col("size") / capacity * _PARTS_PER_SHARD).alias("parts"))
+def _large_blocks(entries: DataFrame, capacities: Sequence[int], scratch: Scratch) -> DataFrame:
+    """Into how many ``parts`` each large block is split, and as ``crowds`` its texts that no shard could hold."""
+    sizes = entries.groupBy("shard", "block").agg((F.sum("size") / min(capacities)).alias("share"))
+    parts = F.ceil(F.col("share") * _PARTS_PER_SHARD).alias("parts")
+    large = scratch.lookup(sizes.where(F.col("share") > _LARGE_SHARE).select("shard", "block", parts))
+    texts = entries.join(large, ["shard", "block"]).groupBy(*large.columns, "digest").agg(F.sum("size").alias("size"))
+    crowds = F.collect_list(F.when(F.col("size") > max(capacities), F.col("digest")))
+    return texts.groupBy(large.columns).agg(crowds.alias("crowds"))
 
 
 def _with_part(rows: DataFrame, splits: DataFrame) -> DataFrame:
-    part = F.pmod("spread", F.coalesce("parts", F.lit(1)))
-    return rows.join(splits, ["shard", "block"], "left").withColumn("part", part)
+    key = F.when(F.array_contains("crowds", F.col("digest")), F.col("spread")).otherwise(F.xxhash64("digest"))
+    return rows.join(splits, ["shard", "block"], "left").withColumn("part", F.pmod(key, F.coalesce("parts", F.lit(1))))
+
+
+def _moves(units: DataFrame, sizes: dict[int, int], capacities: list[int], cost: Cost) -> DataFrame:
+    """The parts of blocks that leave their shard. A task sees one old shard as a few thousand sizes."""
+    spark, is_large = units.sparkSession, F.col("size") > min(capacities) * _LARGE_SHARE
+    left, room, seated = dict(sizes), np.array(capacities), []
+    for unit in units.where(is_large).orderBy(F.desc("size"), *_UNIT).collect():
+        left[unit.shard] -= unit.size
+        target = _seat_for(unit, left, room, cost)
+        room[target] -= unit.size
+        seated.append((*unit[: len(_UNIT)], target))
+
+    costs = np.array([[cost(old, new) for new in range(len(room))] for old in left], np.int64).reshape(-1, len(room))
+    amounts = dict(zip(left, cheapest_flow(np.array([*left.values()]), room.clip(0), costs)))
+    table, others = corpus.table_maker(spark, _MOVES), units.where(~is_large).groupBy("shard")
+    placed = others.applyInArrow(lambda key, own: table(_fill(own, amounts[key[0].as_py()])), _MOVES)
+    by_column = dict(zip([*_UNIT, "target"], np.array(seated, np.int64).reshape(-1, len(_UNIT) + 1).T))
+    return placed.union(spark.createDataFrame(table(by_column))).where("target != shard")
+
+
+def _seat_for(unit: Row, left: dict[int, int], room: np.ndarray, cost: Cost) -> int:
+    """The shard where a large part overflows least; of those its own, or else the cheapest and then the emptiest."""
 
+    def rank(target: int) -> tuple[int, bool, int, int]:
+        overflow = max(unit.size - room[target], 0)
+        return overflow, target != unit.shard, cost(unit.shard, target), left.get(target, 0) - room[target]
 
-def _moves(entries: DataFrame, amounts: dict[int, np.ndarray]) -> DataFrame:
-    """The blocks that leave their shard. A task sees one old shard as a few thousand sizes."""
-    table = corpus.table_maker(entries.sparkSession, _MOVES)
-    blocks = entries.groupBy(_UNIT).agg(F.sum("size").alias("size"))
-    placed = blocks.groupBy("shard").applyInArrow(lambda key, own: table(_fill(own, amounts[key[0].as_py()])), _MOVES)
-    return placed.where("target != shard")
+    return min(range(len(room)), key=rank)
 
 
 def _fill(blocks: pa.Table, amounts: np.ndarray) -> Columns:

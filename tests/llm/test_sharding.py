@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spotheat.llm.min_cost_flow import cheapest_flow
-from spotheat.llm.queries import shard_slots
+from spotheat.llm.queries import read_table, shard_slots
 from spotheat.llm.sharding import ShardedCorpus
 from tests.llm.samples import bag, frame, odd_docs, prose
 
@@ -54,6 +54,33 @@ def test_a_third_of_all_rows_in_one_group_is_split(spark, tmp_path):
     assert sizes == pytest.approx(dict.fromkeys(range(8), sizes.total() / 8), rel=0.03)
 
 
+@pytest.mark.parametrize("old_shards", [1, 20])
+def test_groups_that_nearly_fill_a_shard_stay_whole(spark, tmp_path, old_shards):
+    rest, groups = sizes_of(defaultdict(int)).total(), {}
+    for percent in (8, 10, 12):
+        text = prose(9000 + percent, 30)
+        groups[percent] = [(percent * 10**4 + n, text) for n in range(rest * percent // 70 // (len(text.encode()) + 1))]
+    docs = DOCS + [doc for group in groups.values() for doc in group]
+    old = ShardedCorpus.create(frame(spark, docs), str(tmp_path / "old"), old_shards)
+    placed = placement(old.reshard([1] * 8, str(tmp_path / "new")))
+    assert all(len({placed[doc_id] for doc_id, _ in group}) == 1 for group in groups.values())
+    sizes = sizes_of(placed, docs)
+    assert sizes == pytest.approx(dict.fromkeys(range(8), sizes.total() / 8), rel=0.02)
+
+
+def test_the_sample_documents_come_to_lie_in_even_shards(spark, data_root, tmp_path):
+    docs = read_table(spark, str(data_root / "sf0.01"), "documents")
+    listed = shard_slots(ShardedCorpus.create(docs, f"{tmp_path}/old", 5).reshard([1] * 8, f"{tmp_path}/new"))
+    assert bag(listed, "doc_id", "text_crc32") == bag(docs, "doc_id", F.crc32("text"))
+    sizes = dict(listed.groupBy("shard").sum("size").collect())
+    assert sizes == pytest.approx(dict.fromkeys(range(8), sum(sizes.values()) / 8), rel=0.02)
+    assert len(bag(listed, "text_crc32", "shard")) == len(bag(docs, "text"))
+
+
+def test_equally_cheap_transfers_go_to_the_smaller_numbers_first():
+    assert cheapest_flow(np.array([3, 3]), np.array([4, 4]), np.ones((2, 2), int)).tolist() == [[3, 0], [1, 2]]
+
+
 def test_odd_rows_survive_two_changes_and_get_gapless_slots(spark, tmp_path):
     docs = frame(spark, odd_docs()).withColumn("shard", F.lit("extra"))
     state = ShardedCorpus.create(docs, str(tmp_path / "first folder"), 3).reshard([1] * 8, str(tmp_path / "second"))
