@@ -13,22 +13,27 @@ from __future__ import annotations
 
 import math
 import os
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotheat.llm import arrays, corpus
 from spotheat.llm.corpus import Columns
 from spotheat.llm.tokenizing import Encoder
+from spotheat.operators.scaling import checkpointed
 
 _PIECES = "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, ids binary"
+_RANGED = "range int, doc_id long, checksum long, text binary"
+_ORDER = ["doc_id", "checksum"]
 
 
 @dataclass(frozen=True)
@@ -56,30 +61,54 @@ def pack_documents(
     ``doc_id``, ``start``, ``length``   which of its document's ``doc_tokens`` ids it holds
     ``ids``                             those ids as little-endian unsigned 32-bit numbers
 
-    Documents are sorted into ranges of about ``range_bytes``. A task streams through its range and solves
-    the programme exactly for a few megabytes at a time, always reopening the last sequence; so only the
-    last sequence of a range can be left short. A text of any length is encoded whole. Spark samples the
-    ranges' bounds anew for each action, and other bounds give other cuts: write the result once and read that.
+    Documents are cut, by their running size in the order of their ids, into ranges of about ``range_bytes``.
+    A task streams through its range and solves the programme exactly for a few megabytes at a time, always
+    reopening the last sequence; so only the last sequence of a range can be left short. All of that depends
+    on the rows alone, so the same rows give the same pieces however they are partitioned. Of equally cheap
+    ways to a cut, the one whose last sequence starts latest wins. A text of any length is encoded whole.
 
     A null or empty text is just the end id. Every row is packed, also one with a null id (first) or a
-    repeated id (in a fixed order). Other columns are ignored. Executors need not see ``tokenizer_path``.
+    repeated id (in a fixed order). Other columns are ignored, and an empty table has no pieces. Executors need
+    not see ``tokenizer_path``.
     """
     if rules.length < 1 or rules.forced_step < 1:
         raise ValueError("The length and the step of forced cuts must be positive.")
-    spark, texts = docs.sparkSession, corpus.texts_of(docs)
-    table = corpus.table_maker(spark, _PIECES)
+    spark, table = docs.sparkSession, corpus.table_maker(docs.sparkSession, _PIECES)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    total = texts.agg(F.sum(F.octet_length("text") + corpus.ROW_BYTES)).first()[0] or 1
+    # A checksum orders repeated ids; the text itself would be too large a key.
+    texts = corpus.texts_of(docs).withColumn("checksum", F.xxhash64("text"))
+    ends = spark.sparkContext.broadcast(_range_ends(texts, range_bytes))
+
+    def with_range(rows: pa.RecordBatch) -> Columns:
+        keys = map(_sort_key, rows["doc_id"].to_pylist(), rows["checksum"].to_pylist())
+        return corpus.columns_of(rows) | {"range": [bisect_left(ends.value, key) for key in keys]}
 
     def pack(batches):
-        stream = _Stream(Encoder(definition.value), rules, TaskContext.get().partitionId() << 32)
-        for pieces in stream.pack(batches):
-            yield from table(pieces).to_batches()
+        for number, own in groupby(batches, lambda batch: batch["range"][0].as_py()):
+            for pieces in _Stream(Encoder(definition.value), rules, number << 32).pack(own):
+                yield from table(pieces).to_batches()
+
+    ranged = corpus.map_texts(texts, with_range, _RANGED).repartitionById(max(len(ends.value), 1), "range")
+    return ranged.sortWithinPartitions(*_ORDER).mapInArrow(pack, _PIECES)
+
+
+def _sort_key(doc_id: int | None, checksum: int) -> tuple[bool, int, int]:
+    return doc_id is not None, doc_id or 0, checksum
+
+
+def _range_ends(texts: DataFrame, range_bytes: int) -> list[tuple[bool, int, int]]:
+    """The key of each range's last row. Only sizes are sorted, and where that sort's slices end changes nothing."""
+    size = F.sum(F.octet_length("text").cast("long") + corpus.ROW_BYTES).alias("size")
+    ordered = checkpointed(texts.groupBy(_ORDER).agg(size).orderBy(_ORDER).withColumn("slice", F.spark_partition_id()))
+    total = ordered.agg(F.sum("size")).first()[0] or 1
+    even = math.ceil(total / math.ceil(total / range_bytes))
 
-    # A checksum orders repeated ids; the text itself would be too large a key to sample.
-    order = ["doc_id", F.xxhash64("text")]
-    ranges = math.ceil(total / range_bytes)
-    return texts.repartitionByRange(ranges, *order).sortWithinPartitions(*order).mapInArrow(pack, _PIECES)
+    slices = ordered.groupBy("slice").agg(F.sum("size").alias("size"))
+    offsets = slices.select("slice", (F.sum("size").over(Window.orderBy("slice")) - F.col("size")).alias("offset"))
+    running = F.col("offset") + F.sum("size").over(Window.partitionBy("slice").orderBy(*_ORDER))
+    summed = ordered.join(offsets, "slice").withColumn("running", running)
+    last = summed.where((F.col("running") % even < F.col("size")) | (F.col("running") == total))
+    return sorted(_sort_key(*row) for row in last.select(_ORDER).collect())
 
 
 def assemble_sequences(pieces: DataFrame, length: int = PackingRules.length, pad_id: int = 0) -> DataFrame:
@@ -127,11 +156,17 @@ class _Stream:
         self._bounds = np.zeros(1, np.int64)
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """The programme is solved whenever another ``BATCH_BYTES`` are read, wherever the batches end."""
+        read, stretch = 0, 0
         for batch in batches:
-            for rows in corpus.text_slabs(batch["text"]):
-                if len(self._ids) > self._rules.length:
+            bounds = read + arrays.bounds_of(pc.binary_length(batch["text"]).to_numpy() + corpus.ROW_BYTES)
+            stretches, read = bounds[:-1] // corpus.BATCH_BYTES, bounds[-1]
+            for start, end in pairwise([*arrays.run_starts(stretches), len(batch)]):
+                if stretches[start] > stretch and len(self._ids) > self._rules.length:
                     yield self._close(self._cuts(is_final=False)[:-1])
-                self._add(batch[rows])
+                stretch = stretches[start]
+                self._add(batch[start:end])
+                pa.default_memory_pool().release_unused()
         if len(self._ids):
             yield self._close(self._cuts(is_final=True))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from functools import partial
 from itertools import accumulate, combinations, groupby, pairwise
@@ -14,9 +15,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from spotheat.llm.packing import PackingRules, assemble_sequences, cheapest_cuts, pack_documents, tokenizer_file
-from spotheat.llm.queries import TOKENIZER, packed_sequences, read_table
+from spotheat.llm.queries import TOKENIZER, packed_sequences, piece_digests, read_table
 from spotheat.llm.tokenizing import Encoder
 from tests.llm.samples import frame, odd_docs
+from tests.physical import CLUSTER_LIKE
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +76,24 @@ def test_every_action_on_the_report_sees_the_same_pieces(spark, data_root, monke
     assert Counter(whole.collect() + cut.collect()) == Counter(pieces.collect())
 
 
+@pytest.mark.parametrize("range_bytes", [200_000, 80 << 20])
+def test_the_same_rows_give_the_same_pieces_however_they_are_dealt(spark, data_root, path, settings, range_bytes):
+    once = read_table(spark, str(data_root / "sf0.01"), "documents").select("doc_id", "text")
+    docs = once.union(once.selectExpr("if(doc_id % 2 = 0, 7L, NULL)", "upper(text)"))
+    first = piece_digests(pack_documents(docs, path, range_bytes=range_bytes), "ids").collect()
+    assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in first)
+    per_range = Counter(piece.sequence_id >> 32 for piece in first)
+    assert len(per_range) == 1 if range_bytes > 10**7 else max(per_range.values()) < len(first) / 10
+
+    settings(CLUSTER_LIKE | {"spark.sql.shuffle.partitions": 5, "spark.sql.execution.arrow.maxRecordsPerBatch": 77})
+    again = piece_digests(pack_documents(docs.repartition(3), path, range_bytes=range_bytes), "ids").collect()
+    assert Counter(again) == Counter(first)
+
+
+def test_of_equally_cheap_cuts_the_later_wins():
+    assert cheapest_cuts([0, 3, 5, 8], [0, 0, 0, 0], length=5) == [0, 5, 8]
+
+
 def test_cuts_prefer_documents_then_sentences(spark, path):
     docs = [(1, "a b c . d e"), (2, "f g h i j k . l m n o"), (3, "p")]
     sequences = sequences_of(pack_documents(frame(spark, docs), path, PackingRules(length=10, forced_step=1)))
