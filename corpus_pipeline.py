@@ -7,12 +7,16 @@ repeated rows and other odd input is stated in ``spotheat.llm.cleaning`` and ``s
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spotheat.llm import cleaning, corpus, queries
 from spotheat.llm.language import learn_languages
 from spotheat.llm.packing import pack_documents, tokenizer_file
 
+type Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that cannot be assigned to one."""
@@ -47,11 +51,15 @@ STAGES = [
     ("packing", pack),
 ]
 
+# In ``STAGES``, decontamination judges what the cuts have left. A cut can therefore break up a benchmark passage,
+# and a passage can be lost if the document that kept it then proves contaminated. This order avoids both.
+DECONTAMINATING_FIRST = [STAGES[place] for place in (0, 3, 1, 2, 4)]
+
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read again by the next."""
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[Stage] | None = None) -> DataFrame:
+    """Apply ``stages``, by default ``STAGES``, to ``documents``. Each reads the last one's result as Parquet."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
+    *filters, (_, last) = stages or STAGES
     with corpus.Scratch.open(spark, "pipeline") as scratch:
         for _, stage in filters:
             docs = scratch.table(stage(spark, docs, sf_dir))

@@ -15,16 +15,22 @@ from spotheat.llm.language import LanguageModels, identify_languages
 from spotheat.llm.near_duplicates import Similarity, group_near_duplicates
 from spotheat.llm.repeated_bytes import remove_repeated_bytes
 
+# What a name or a number may cost, so that one of them does not make a very short text foreign.
+_SURPRISE_BITS = 32
+
 
 def keep_identified(docs: DataFrame, models: LanguageModels, min_confidence: float = 0.5) -> DataFrame:
-    """Drop texts that are null, have no letter, or have no language as likely as ``min_confidence``.
+    """Drop texts that are null, have no letter, or are not clearly in one learned language.
 
+    That language must be as likely as ``min_confidence`` against the others, and its model must compress the
+    text: even the likeliest model spends more bits on an unlearned script or on encoded data than they have.
     A missing ``lang`` becomes the predicted one. If no language was learned, every text with a letter stays.
     """
     if not models.trees:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(_beside_others(docs), models, keep=["text", "others"])
-    accepted = judged.where(F.col("bits_per_byte").isNotNull() & (F.col("confidence") >= min_confidence))
+    excess_bits = (F.col("bits_per_byte") - models.foreign_from) * F.octet_length("text")
+    accepted = judged.where((excess_bits <= _SURPRISE_BITS) & (F.col("confidence") >= min_confidence))
     return _as_documents(accepted, docs, lang=F.coalesce("others.lang", "language"))
 
 

@@ -57,6 +57,7 @@ class ContextTree:
             totals, kinds = np.add.reduceat(own_counts, heads), np.diff(heads, append=len(own))
             contexts = own[heads] >> np.uint64(8)
             self._levels.append(_Level(own, own_counts, contexts, totals, kinds, np.add.reduceat(in_parent, heads)))
+        self.bits_per_training_byte = float(np.average(self.code_lengths(grams), weights=counts))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each gram takes after the bytes before it."""
@@ -83,6 +84,14 @@ class LanguageModels:
     order: int
     trees: dict[str, ContextTree]
 
+    @property
+    def foreign_from(self) -> float:
+        """The bits per byte from which a text is in no learned language.
+
+        That is halfway between the costliest language's own training texts and the 8 bits of no compression.
+        """
+        return (max((tree.bits_per_training_byte for tree in self.trees.values()), default=8) + 8) / 2
+
 
 def learn_languages(labelled: DataFrame, order: int = 4, sample_bytes: int = 8 << 20) -> LanguageModels:
     """Count byte contexts in the rows that have both a ``lang`` and a text.
@@ -122,7 +131,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, keep: Sequence[s
 
     A text that is null or has no letter is ``und``, with confidence 0 and no code length. So is every text
     if no language was learned. Ids are only passed on, so they may be null or repeated. Of the other
-    columns, those in ``keep`` are passed on unless the result has their name.
+    columns, those in ``keep`` are passed on unless the result has their name. An empty table stays empty.
     """
     texts = corpus.texts_of(docs, keep).withColumn("has_letter", F.col("text").cast("string").rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(models)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import base64
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from spotheat.llm import cleaning
+from spotheat.llm import cleaning, corpus
 from spotheat.llm.language import learn_languages
+from spotheat.llm.queries import read_table
 from tests.llm.samples import CLASHING, bag, edited, odd_docs, prose
 
 ITEM = prose(90, 30)
@@ -33,6 +37,15 @@ def test_texts_without_a_language_go_and_missing_labels_are_filled(spark):
     assert cleaning.keep_identified(docs, learn_languages(docs.limit(0))).count() == 3
 
 
+def test_unlearned_scripts_and_encoded_data_go_while_real_texts_stay(spark, data_root):
+    real = read_table(spark, str(data_root / "sf0.01"), "documents").select("doc_id", "text", "lang")
+    # Made-up texts: random bytes in base64, and the same sentence in Chinese and in Russian.
+    foreign = [base64.b64encode(random.Random(0).randbytes(300)).decode(), "温室今晚需要供暖。", "Теплице нужен обогрев."]
+    docs = real.union(spark.createDataFrame([(-n, text, None) for n, text in enumerate(foreign, 1)], real.schema))
+    kept = bag(corpus_pipeline.identify_language(spark, docs, ""), "doc_id")
+    assert min(kept) >= (0,) and len(kept) >= 0.998 * real.count()
+
+
 def test_one_of_each_group_stays_also_of_identical_rows(spark):
     text = prose(1, 200)
     rows = [(3, text), (3, text), (7, edited(text, 0, 1)), (8, "a"), (8, "b"), (None, text), (9, None)]
@@ -82,3 +95,37 @@ def test_every_stage_takes_effect(spark, data_dir):
     tokens = dict(corpus_pipeline.run(spark, data_dir).groupBy("doc_id").sum("length").collect())
     assert tokens.keys() == {1, 4, 5, 7}
     assert tokens[5] == 3
+
+
+def test_decontaminating_first_hides_no_item_and_loses_no_clean_passage(spark, data_dir):
+    passage, item = prose(2, 60), ITEM.split()
+    texts = {
+        1: f"{prose(3, 300)} {' '.join(item[7:17])}",
+        2: f"{prose(4, 10)} {' '.join(item[:24])}",
+        3: f"{passage} {ITEM}",
+        4: passage,
+    }
+    documents(spark, [(*doc, "en") for doc in texts.items()]).write.parquet(f"{data_dir}/documents.parquet")
+    packed = corpus_pipeline.run(spark, data_dir, corpus_pipeline.DECONTAMINATING_FIRST)
+    assert bag(packed, "doc_id").keys() == {(1,), (4,)}
+
+
+@pytest.mark.parametrize("has_rows", [True, False])
+def test_the_whole_pipeline_takes_odd_rows_a_text_longer_than_a_batch_and_none(spark, data_dir, has_rows):
+    longest = prose(7, 450_000, 10**9) if has_rows else ""
+    rows = [*((*doc, "en") for doc in odd_docs()), (99, longest, "en")] if has_rows else []
+    documents(spark, rows).write.parquet(f"{data_dir}/documents.parquet")
+    packed = corpus_pipeline.run(spark, data_dir)
+    sizes = bag(packed.where("doc_id = 99").groupBy("doc_tokens").sum("length"), "*")
+    assert packed.isEmpty() != has_rows
+    assert [whole == summed > 450_000 for whole, summed in sizes] == [len(longest) > corpus.BATCH_BYTES] * has_rows
+
+
+def test_overlapping_jobs_leave_the_session_as_they_found_it(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    first, second = corpus.freeing_shuffles(spark), corpus.freeing_shuffles(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
