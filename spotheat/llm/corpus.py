@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import uuid
 import weakref
 import zipfile
@@ -33,6 +34,9 @@ CARRIED = "carried"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _contexts_with_package = weakref.WeakSet()
+# For each session that is freeing shuffles: how many threads want that, and the setting before the first did.
+_freeing: dict[SparkSession, tuple[int, str]] = {}
+_freeing_lock = threading.Lock()
 
 
 def texts_of(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -111,13 +115,23 @@ def prepare_executors(spark: SparkSession) -> None:
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files when it ends, so that the steps of a long job do not add up."""
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    """Have Spark drop each action's shuffle files when it ends, so that the steps of a long job do not add up.
+
+    The setting is the session's, so the last thread to leave such a block restores it.
+    """
+    with _freeing_lock:
+        users, before = _freeing.get(spark) or (0, spark.conf.get(_FREE_SHUFFLE_FILES))
+        _freeing[spark] = users + 1, before
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        with _freeing_lock:
+            users, before = _freeing.pop(spark)
+            if users > 1:
+                _freeing[spark] = users - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:

@@ -27,7 +27,8 @@ def benchmark_overlap(
     ``contaminated``  whether any words are hit, and at least ``percent`` of them
 
     A null text has no words. A repeated item counts once. An item without an id hits words but is not
-    listed. Against an empty benchmark everything is clean. Other columns are ignored.
+    listed. Against an empty benchmark everything is clean, and an empty corpus gives an empty result. Other
+    columns are ignored.
     """
     items = benchmark.select(F.col("item_id").alias("query_id"), terms_of("text").alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))

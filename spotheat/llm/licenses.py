@@ -68,7 +68,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES, keep: Se
                  ``first_word``, and ``start`` and ``end`` in characters of the original text, all from 0
 
     A null text is empty. Ids are only passed on, so they may be null or repeated. Of the other columns,
-    those in ``keep`` are passed on unless the result has their name. Texts of any length are read whole.
+    those in ``keep`` are passed on unless the result has their name. Texts of any length are read whole,
+    and an empty table gives an empty result.
     """
     notices = tuple(notices)
     if any(not 0 <= notice.max_edits < len(_spelling(notice.phrase)) for notice in notices):

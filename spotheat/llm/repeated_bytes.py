@@ -61,7 +61,8 @@ def remove_repeated_bytes(
 
     A null text is empty. Rows with the same id are one document and take nothing from each other; rows
     without an id are one document that comes last. Of the other columns, those in ``keep`` are passed
-    on unless the result has their name. A text of any length is handled whole, in one task.
+    on unless the result has their name. A text of any length is handled whole, in one task. An empty
+    table gives an empty result.
     """
     if not 2 <= min_length <= 1024:
         raise ValueError("min_length must be from 2 to 1024 bytes.")

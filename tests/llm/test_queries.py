@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
 from hashlib import sha256
 
 import pytest
 
 from spotheat.llm import queries
 from tests.comparison import assert_matches_sql
-from tests.llm.samples import covered_by_earlier
+from tests.llm.samples import bag, covered_by_earlier
 
 
 @pytest.mark.parametrize(
@@ -35,3 +36,24 @@ def test_the_digests_of_the_kept_bytes(spark, data_root):
         spans = sum(at - 1 not in gone for at in gone)
         expected.append((doc_id, len(data), len(gone), spans, sha256(kept).hexdigest()))
     assert sorted(queries.repeated_byte_removal(spark, data_dir).collect()) == expected
+
+
+def documents_in(spark, folder, rows) -> str:
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{folder}/documents.parquet")
+    return str(folder)
+
+
+def test_a_misspelt_notice_counts_in_the_labels_but_not_in_the_base(spark, tmp_path):
+    texts = ["All rihgts reserved", "x " * 2_200_000 + "CC-BY, or the General Public Licence", None]
+    report = queries.license_notices(spark, documents_in(spark, tmp_path, [(*doc, "en") for doc in enumerate(texts)]))
+    assert sorted(report.collect()) == [
+        (0, 3, 0, None, None, "", "reserved", pytest.approx(1 - 2 / 19)),
+        (1, 2_200_007, 1, 2_200_000, 2_200_000, "cc-by", "cc-by,gpl", 1),
+        (2, 0, 0, None, None, "", "", 0),
+    ]
+
+
+def test_no_language_is_learned_from_the_held_out_documents(spark, tmp_path):
+    rows = [(n, *(("zz", "z") if zlib.crc32(b"%d" % n) % 3 == 1 else ("aa", "a"))) for n in range(30)]
+    predicted = queries.predicted_languages(spark, documents_in(spark, tmp_path, rows))
+    assert bag(predicted, "held_out", "lang_pred").keys() == {(True, "a"), (False, "a")}
