@@ -8,6 +8,9 @@ every other state is smoothed towards its suffix by absolute discounting.
 Candidates, states and counts all grow with the corpus, so they remain tables: they are joined to one
 another, and texts consult them through the key exchange. Words and contexts are 64-bit hashes; a count's
 key is its context XOR its word, and that key, mixed, is the longer context.
+
+Most contexts are neither frequent nor states. Where a sieve of those that are fits a broadcast, the others
+are not even asked about. The tree and the scores are the same either way.
 """
 
 from __future__ import annotations
@@ -25,18 +28,19 @@ from pyspark.sql import functions as F
 
 from spotheat.llm import arrays, corpus, exchange
 from spotheat.llm.corpus import Columns, Scratch
+from spotheat.llm.sieve import Sieve
 from spotheat.llm.words import LOWER_CASE, Words
 
 _COUNTS = "context long, token long, n long"
 _COUNT_CELLS = "context binary, token binary, n binary"
-_STATES = "depth int, key long, kinds long"
+_STATES = "depth int, key long, context long, kinds long"
 _RESULT = "doc_id long, n_tokens long, n_known long, unigram_score double, score double, mean_depth double"
 # Ends every text, and stands for the start in the history of the next.
 _END = arrays.GOLDEN
 _ROOT = 0
 _BLOCK_BYTES = 6 << 20
 # The keys that texts ask for are several times their size, so one portion of the texts asks at a time.
-_PORTIONS = 6
+_PORTIONS, _SIFTED_PORTIONS = 6, 3
 
 
 @dataclass(frozen=True)
@@ -71,13 +75,15 @@ class Tree:
 class SuffixTreeModel:
     """``states`` has each state's ``depth``, the ``key`` of its words, and how many ``kinds`` of words follow it.
 
-    ``facts`` has the states and the counts as packed cells, for a key exchange with ``buckets`` buckets.
+    ``facts`` has the states and their counts as packed cells, for a key exchange with ``buckets`` buckets.
+    The ``sieve``, if there is one, passes the context of every state.
     """
 
     tree: Tree
     states: DataFrame
     facts: DataFrame
     buckets: int
+    sieve: Sieve | None
 
 
 def learn_suffix_tree(docs: DataFrame, rules: TreeRules = TreeRules()) -> SuffixTreeModel:
@@ -97,14 +103,16 @@ def learn_suffix_tree(docs: DataFrame, rules: TreeRules = TreeRules()) -> Suffix
             if frequent.isEmpty():
                 break
             # Nearly every token follows a frequent word, so picking those out would cost more than it saves.
-            counts.append(scratch.table(_count_all(blocks, 1) if depth == 1 else _count_after(blocks, depth, frequent)))
+            level = _count_all(blocks, 1) if depth == 1 else _count_after(blocks, depth, scratch.table(frequent))
+            counts.append(scratch.table(level))
 
         candidates = _tested(counts, tokens + 0.5 * (vocabulary + 1), rules, scratch)
         no_states = docs.sparkSession.createDataFrame([], _STATES)
         states = corpus.stored(reduce(DataFrame.unionByName, _retained(candidates, rules.min_divergence), no_states))
-        facts = corpus.stored(_facts(reduce(DataFrame.unionByName, counts), states, blocks.count))
+        sieve = Sieve.of(states, "context")
+        facts = corpus.stored(_facts(reduce(DataFrame.unionByName, counts), states, blocks.count, sieve))
     tree = Tree(tokens, vocabulary, rules.discount, states.agg(F.max("depth")).first()[0] or 0)
-    return SuffixTreeModel(tree, states, facts, blocks.count)
+    return SuffixTreeModel(tree, states, facts, blocks.count, sieve)
 
 
 def score_texts(
@@ -120,14 +128,14 @@ def score_texts(
 
     A null text is empty and has just its end. Ids are only passed on, so they may be null or repeated.
     Of the other columns, those in ``keep`` are passed on unless the result has their name. A text of any
-    length is handled whole, in one task.
+    length is handled whole, in one task. An empty table gives an empty result.
     """
     texts = corpus.texts_of(docs, keep)
     schema = corpus.schema_carrying(_RESULT, texts)
     # A token has a key for each level of the tree, so the levels share a block's bytes.
     blocks, tree = exchange.Blocks.of(texts, math.ceil(block_bytes / (model.tree.depth + 1))), model.tree
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    portions = min(_PORTIONS, math.ceil(blocks.count / tasks))
+    tasks, sieve = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), model.sieve
+    portions = min(_SIFTED_PORTIONS if sieve else _PORTIONS, math.ceil(blocks.count / tasks))
     count = math.ceil(blocks.count / portions)
     # Where more blocks ask than the model has buckets, each bucket is split, and every part gets its facts.
     parts = math.ceil(count / model.buckets)
@@ -135,10 +143,11 @@ def score_texts(
     facts = model.facts.withColumn("bucket", F.explode(F.sequence(first, first + parts - 1)))
 
     def ask(rows: pa.Table) -> exchange.Questions:
-        return _Reading(rows, tree).questions()
+        return _Reading(rows, tree, sieve).questions()
 
     def score(rows: pa.Table, replied: pa.Table) -> Columns:
-        return corpus.columns_of(rows) | _Reading(rows, tree).scores(exchange.answers_in_order(replied, np.complex128))
+        answers = exchange.answers_in_order(replied, np.complex128)
+        return corpus.columns_of(rows) | _Reading(rows, tree, sieve).scores(answers)
 
     def scored(number: int) -> DataFrame:
         rows = blocks.rows.where(F.col("block") % portions == number)
@@ -193,12 +202,12 @@ def _count_all(blocks: exchange.Blocks, depth: int) -> DataFrame:
 def _count_after(blocks: exchange.Blocks, depth: int, frequent: DataFrame) -> DataFrame:
     """How often each token follows the ``frequent`` keys, which have ``depth`` words, two or more.
 
-    They are recognised by their bucket and 32 more bits. That misses none, and a rare context that slips
-    through is merely counted: it does not become a candidate.
+    They are recognised by a sieve, or else in the key exchange by their bucket and 32 more bits. Neither misses
+    one, and a rare context that slips through is merely counted: it does not become a candidate.
     """
-    routing = blocks.routing()
+    routing, sieve = blocks.routing(), Sieve.of(frequent, "key")
 
-    def read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def read(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         tokens, _ = _tokens(rows)
         *_, (at, contexts) = _histories(tokens, depth - 1)
         goes_on = tokens[at] != _END
@@ -208,11 +217,13 @@ def _count_after(blocks: exchange.Blocks, depth: int, frequent: DataFrame) -> Da
         keys = arrays.distinct(read(rows)[0])
         return exchange.Questions(keys, keys.astype(np.uint32))
 
-    def count(rows: pa.Table, replied: pa.Table) -> Columns:
+    def count(rows: pa.Table | pa.RecordBatch, replied: pa.Table | None = None) -> Columns:
         keys, following = read(rows)
-        wanted = arrays.Groups(keys).spread(exchange.answers_in_order(replied, bool))
+        wanted = sieve.passes(keys) if sieve else arrays.Groups(keys).spread(exchange.answers_in_order(replied, bool))
         return _Counts(arrays.mix(keys[wanted]), following[wanted]).cells(routing, rows["block"][0].as_py())
 
+    if sieve:
+        return _added_up(corpus.map_texts(blocks.rows, count, routing.schema(_COUNT_CELLS), _BLOCK_BYTES), routing)
     facts = frequent.select("key", exchange.bucket_column(F.col("key"), routing.buckets).alias("bucket"))
     replies = blocks.consult(ask, _is_frequent, np.uint32, facts)
     return _added_up(blocks.meet(replies, count, routing.schema(_COUNT_CELLS)), routing)
@@ -307,25 +318,36 @@ def _retained(candidates: list[DataFrame], min_divergence: float) -> Iterator[Da
             level, stays = level.join(needed, "context", "left"), stays | F.col("is_needed")
         kept = level.where(stays)
         needed = kept.select(F.col("parent").alias("context"), F.lit(True).alias("is_needed")).distinct()
-        yield kept.select(F.lit(depth).alias("depth"), "key", "kinds")
+        yield kept.select(F.lit(depth).alias("depth"), "key", "context", "kinds")
 
 
-def _facts(counts: DataFrame, states: DataFrame, buckets: int) -> DataFrame:
+def _facts(counts: DataFrame, states: DataFrame, buckets: int, sieve: Sieve | None) -> DataFrame:
     """Cells that give keys a number: their count or, where ``is_state``, the kinds of their next words."""
     bucket = exchange.bucket_column(F.col("key"), buckets)
     kinds = states.select("key", F.col("kinds").alias("n")).repartition(bucket).sortWithinPartitions(bucket)
 
+    def of_states(rows: pa.RecordBatch) -> Columns:
+        return _pack_facts(_unsigned(rows["key"]), _unsigned(rows["n"]), buckets)
+
+    def of_counts(rows: pa.RecordBatch) -> Columns:
+        """Scoring needs a count only if its context is a state, or if it is itself the total of one."""
+        contexts, needed = _unsigned(rows["context"]), slice(None)
+        keys = contexts ^ _unsigned(rows["token"])
+        if sieve:
+            needed = (contexts == _ROOT) | sieve.passes(contexts) | sieve.passes(arrays.mix(keys))
+        return _pack_facts(keys[needed], _unsigned(rows["n"])[needed], buckets)
+
     def cells(rows: DataFrame, is_state: bool) -> DataFrame:
-        packed = _mapped(rows, partial(_pack_facts, buckets=buckets), "bucket int, entries binary")
+        packed = _mapped(rows, of_states if is_state else of_counts, "bucket int, entries binary")
         return packed.withColumn("is_state", F.lit(is_state))
 
-    return cells(_keyed(counts), False).union(cells(kinds, True))
+    return cells(counts, False).union(cells(kinds, True))
 
 
-def _pack_facts(rows: pa.RecordBatch, buckets: int) -> Columns:
+def _pack_facts(keys: np.ndarray, numbers: np.ndarray, buckets: int) -> Columns:
     """A cell has the gaps between its keys, and their numbers. Bytes of like rank lie together, to compress well."""
-    order = np.argsort(_unsigned(rows["key"]))
-    keys, numbers = _unsigned(rows["key"])[order], _unsigned(rows["n"])[order]
+    order = np.argsort(keys)
+    keys, numbers = keys[order], numbers[order]
     address, bounds = exchange.Routing(buckets).address(keys, 0)
     cells = [
         np.column_stack([np.diff(keys[own], prepend=np.uint64(0)), numbers[own]]).view(np.uint8).T.tobytes()
@@ -357,12 +379,17 @@ def _look_up(questions: pa.Table, facts: pa.Table) -> np.ndarray:
 class _Reading:
     """The keys that a block's tokens may need, and the scores that their answers give."""
 
-    def __init__(self, rows: pa.Table, tree: Tree) -> None:
+    def __init__(self, rows: pa.Table, tree: Tree, sieve: Sieve | None) -> None:
         self._tree, (tokens, self._bounds) = tree, _tokens(rows)
-        self._positions, keys = [], []
-        for at, contexts in _histories(tokens, tree.depth):
-            self._positions.append(at)
-            keys.append(contexts ^ tokens[at])
+        self._positions, keys, behind_longer = [], [], np.empty(0, np.int64)
+        for depth, (at, contexts) in reversed(list(enumerate(_histories(tokens, tree.depth)))):
+            if sieve and depth:
+                # A key matters behind a state, or where it is itself the state that the next token is behind.
+                behind, matters = at[sieve.passes(contexts)], np.zeros(len(tokens), bool)
+                matters[behind] = matters[behind_longer - 1] = True
+                at, contexts, behind_longer = at[matters[at]], contexts[matters[at]], behind
+            self._positions.insert(0, at)
+            keys.insert(0, contexts ^ tokens[at])
         self._needed = arrays.Groups(np.concatenate(keys))
 
     def questions(self) -> exchange.Questions:

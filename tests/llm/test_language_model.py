@@ -7,10 +7,12 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from spotheat.llm.language_model import TreeRules, learn_suffix_tree, score_texts
 from spotheat.llm.queries import language_model_scores, read_table
+from spotheat.llm.sieve import SIEVE_BYTES_SETTING, Sieve
 from tests.llm.samples import frame, odd_docs, rank
 
 
@@ -71,8 +73,27 @@ def patterned_docs():
     return [(n, " ".join([*draw.choices(phrases, k=draw.randrange(30)), f"rare{n % 90}"])) for n in range(150)]
 
 
+@pytest.fixture(params=["sifted", "sifted and relayed", "unsifted", "unsifted and relayed"])
+def any_scale(request, spark):
+    """Run a test in each of the ways that corpora of different sizes take."""
+    if "relayed" in request.param:
+        request.getfixturevalue("relayed")
+    if "unsifted" in request.param:
+        spark.conf.set(SIEVE_BYTES_SETTING, 0)
+    yield
+    spark.conf.unset(SIEVE_BYTES_SETTING)
+
+
+def test_a_sieve_passes_all_of_its_keys_and_few_others(spark):
+    hashes = spark.range(8000).selectExpr("id < 4000 AS is_member", "xxhash64(id) AS key")
+    members, others = np.split(hashes.toArrow()["key"].to_numpy().view(np.uint64), 2)
+    sieve = Sieve.of(hashes.where("is_member"), "key")
+    assert sieve.passes(members).all() and sieve.passes(others).mean() < 0.14
+    assert not Sieve.of(hashes.limit(0), "key").passes(members).any()
+
+
 @pytest.mark.parametrize("training", [patterned_docs()[:100], odd_docs(), []])
-def test_scores_match_the_plain_tree(spark, either_routing, training):
+def test_scores_match_the_plain_tree(spark, any_scale, training):
     rules, docs = TreeRules(min_count=5, min_divergence=0.05), patterned_docs() + odd_docs()
     plain, model = PlainTree([text for _, text in training], rules), learn_suffix_tree(frame(spark, training), rules)
     assert states_by_depth(model) == Counter(map(len, plain.states))
