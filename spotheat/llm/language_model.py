@@ -18,12 +18,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotheat.llm import arrays, corpus, exchange
@@ -31,16 +31,18 @@ from spotheat.llm.corpus import Columns, Scratch
 from spotheat.llm.sieve import Sieve
 from spotheat.llm.words import LOWER_CASE, Words
 
-_COUNTS = "context long, token long, n long"
+# A table of counts has three kinds of rows: a pair of ``context`` and ``token`` that was seen ``n`` times, twice or
+# more; a ``context`` alone, after which ``n`` tokens were seen once; and all pairs of one ``bucket`` as ``entries``.
+_COUNTS = "context long, token long, n long, bucket int, entries binary"
 _COUNT_CELLS = "context binary, token binary, n binary"
-_STATES = "depth int, key long, context long, kinds long"
+_STATES = "depth int, key long, context long, total long, kinds long"
 _RESULT = "doc_id long, n_tokens long, n_known long, unigram_score double, score double, mean_depth double"
 # Ends every text, and stands for the start in the history of the next.
 _END = arrays.GOLDEN
 _ROOT = 0
 _BLOCK_BYTES = 6 << 20
 # The keys that texts ask for are several times their size, so one portion of the texts asks at a time.
-_PORTIONS, _SIFTED_PORTIONS = 6, 3
+_PORTIONS_PER_LEVEL = 1.5
 
 
 @dataclass(frozen=True)
@@ -63,19 +65,23 @@ class TreeRules:
 
 @dataclass(frozen=True)
 class Tree:
-    """The few figures that every task is sent. ``depth`` is the length of the longest state."""
+    """The few figures that every task is sent.
+
+    ``depth`` is the length of the longest state, and ``mean_depth`` that of a training token's on average.
+    """
 
     tokens: int
     vocabulary: int
     discount: float
     depth: int
+    mean_depth: float
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
     """``states`` has each state's ``depth``, the ``key`` of its words, and how many ``kinds`` of words follow it.
 
-    ``facts`` has the states and their counts as packed cells, for a key exchange with ``buckets`` buckets.
+    ``facts`` has the states and the counts as packed cells, for a key exchange with ``buckets`` buckets.
     The ``sieve``, if there is one, passes the context of every state.
     """
 
@@ -97,22 +103,21 @@ def learn_suffix_tree(docs: DataFrame, rules: TreeRules = TreeRules()) -> Suffix
     blocks = exchange.Blocks.of(corpus.texts_of(docs.withColumn("doc_id", F.xxhash64("doc_id"))), _BLOCK_BYTES)
     with Scratch.open(docs.sparkSession, "suffix-tree") as scratch:
         counts = [scratch.table(_count_all(blocks, 0))]
-        tokens, vocabulary = counts[0].agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        tokens, vocabulary, _ = counts[0].agg(*_sizes()).fillna(0).first()
         for depth in range(1, rules.max_depth + 1):
-            frequent = _keyed(counts[-1]).where(F.col("n") >= rules.min_count)
+            seen_often = _repeated(counts[-1]).where(F.col("n") >= rules.min_count)
+            frequent = scratch.table(seen_often.selectExpr("context ^ token AS key"))
             if frequent.isEmpty():
                 break
-            # Nearly every token follows a frequent word, so picking those out would cost more than it saves.
-            level = _count_all(blocks, 1) if depth == 1 else _count_after(blocks, depth, scratch.table(frequent))
-            counts.append(scratch.table(level))
+            counts.append(scratch.table(_count_after(blocks, depth, frequent)))
 
         candidates = _tested(counts, tokens + 0.5 * (vocabulary + 1), rules, scratch)
         no_states = docs.sparkSession.createDataFrame([], _STATES)
         states = corpus.stored(reduce(DataFrame.unionByName, _retained(candidates, rules.min_divergence), no_states))
-        sieve = Sieve.of(states, "context")
-        facts = corpus.stored(_facts(reduce(DataFrame.unionByName, counts), states, blocks.count, sieve))
-    tree = Tree(tokens, vocabulary, rules.discount, states.agg(F.max("depth")).first()[0] or 0)
-    return SuffixTreeModel(tree, states, facts, blocks.count, sieve)
+        facts = corpus.stored(_facts(reduce(DataFrame.union, counts), states, blocks.count))
+    depth, behind_states = states.agg(F.max("depth"), F.sum("total")).fillna(0).first()
+    tree = Tree(tokens, vocabulary, rules.discount, depth, behind_states / max(tokens, 1))
+    return SuffixTreeModel(tree, states, facts, blocks.count, Sieve.of(states, "context"))
 
 
 def score_texts(
@@ -132,10 +137,12 @@ def score_texts(
     """
     texts = corpus.texts_of(docs, keep)
     schema = corpus.schema_carrying(_RESULT, texts)
-    # A token has a key for each level of the tree, so the levels share a block's bytes.
-    blocks, tree = exchange.Blocks.of(texts, math.ceil(block_bytes / (model.tree.depth + 1))), model.tree
-    tasks, sieve = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), model.sieve
-    portions = min(_SIFTED_PORTIONS if sieve else _PORTIONS, math.ceil(blocks.count / tasks))
+    tree, sieve = model.tree, model.sieve
+    # A token has a key for each level of the tree that it asks about, so these levels share a block's bytes.
+    levels = 1 + (tree.mean_depth if sieve else tree.depth)
+    blocks = exchange.Blocks.of(texts, math.ceil(block_bytes / levels))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    portions = math.ceil(min(_PORTIONS_PER_LEVEL * levels, blocks.count / tasks))
     count = math.ceil(blocks.count / portions)
     # Where more blocks ask than the model has buckets, each bucket is split, and every part gets its facts.
     parts = math.ceil(count / model.buckets)
@@ -167,8 +174,14 @@ def _unsigned(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy().view(np.uint64)
 
 
-def _keyed(counts: DataFrame) -> DataFrame:
-    return counts.selectExpr("context ^ token AS key", "n")
+def _repeated(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("token").isNotNull()).select("context", "token", "n")
+
+
+def _sizes() -> list[Column]:
+    """Of some counts: their ``total``, their ``kinds`` of tokens, and how many of these are ``singles``."""
+    singles = F.coalesce(F.sum(F.when(F.col("token").isNull(), F.col("n"))), F.lit(0))
+    return [F.sum("n").alias("total"), (F.count("token") + singles).alias("kinds"), singles.alias("singles")]
 
 
 def _mapped(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -200,18 +213,21 @@ def _count_all(blocks: exchange.Blocks, depth: int) -> DataFrame:
 
 
 def _count_after(blocks: exchange.Blocks, depth: int, frequent: DataFrame) -> DataFrame:
-    """How often each token follows the ``frequent`` keys, which have ``depth`` words, two or more.
+    """How often each token follows the ``frequent`` keys, which have ``depth`` words.
 
     They are recognised by a sieve, or else in the key exchange by their bucket and 32 more bits. Neither misses
     one, and a rare context that slips through is merely counted: it does not become a candidate.
     """
     routing, sieve = blocks.routing(), Sieve.of(frequent, "key")
+    if depth == 1 and not sieve:
+        # Nearly every token follows a frequent word, so asking about these would cost more than it saves.
+        return _count_all(blocks, 1)
 
     def read(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         tokens, _ = _tokens(rows)
         *_, (at, contexts) = _histories(tokens, depth - 1)
-        goes_on = tokens[at] != _END
-        return (contexts ^ tokens[at])[goes_on], tokens[at[goes_on] + 1]
+        goes_on = (tokens[at] != _END) | (depth == 1)
+        return (contexts ^ tokens[at])[goes_on], tokens.take(at[goes_on] + 1, mode="wrap")
 
     def ask(rows: pa.Table) -> exchange.Questions:
         keys = arrays.distinct(read(rows)[0])
@@ -251,10 +267,16 @@ class _Counts:
         address, bounds = routing.address(self._keys, sender)
         return address | {name: arrays.compressed(arrays.packed(own, bounds)) for name, own in self._columns.items()}
 
-    def rows(self) -> Columns:
-        """By context, so that they are small when stored."""
-        order = arrays.hash_order(self._columns["context"])
-        return {name: own[order].view(np.int64) for name, own in self._columns.items()}
+    def rows(self, buckets: int) -> Columns:
+        """One bucket's part of a table of counts. Most pairs are seen just once, and get no row of their own."""
+        context, token, n = (self._columns[name].view(np.int64) for name in ("context", "token", "n"))
+        followed_once, singles = np.unique(context[n == 1], return_counts=True)
+        parts = (
+            {"context": context[n > 1], "token": token[n > 1], "n": n[n > 1]},
+            {"context": followed_once, "n": singles},
+            _packed_facts(self._keys, n.view(np.uint64), buckets),
+        )
+        return corpus.columns_of(pa.concat_tables(map(pa.table, parts), promote_options="default"))
 
 
 def _added_up(cells: DataFrame, routing: exchange.Routing) -> DataFrame:
@@ -265,7 +287,7 @@ def _added_up(cells: DataFrame, routing: exchange.Routing) -> DataFrame:
     if span > 1:
         held = cells.withColumn("region", F.floor(F.col("block") / span)).groupBy("region", "bucket")
         cells = held.applyInArrow(lambda key, own: cell_table(_Counts.of(own).cells(direct, key[0].as_py())), schema)
-    return cells.groupBy("bucket").applyInArrow(lambda own: count_table(_Counts.of(own).rows()), _COUNTS)
+    return cells.groupBy("bucket").applyInArrow(lambda own: count_table(_Counts.of(own).rows(direct.buckets)), _COUNTS)
 
 
 def _tested(counts: list[DataFrame], root_total: float, rules: TreeRules, scratch: Scratch) -> list[DataFrame]:
@@ -275,14 +297,12 @@ def _tested(counts: list[DataFrame], root_total: float, rules: TreeRules, scratc
     repeated pairs, which are repeated in the suffix too, are joined.
     """
     n, candidates = F.col("n"), []
-    shorter = counts[0].where(n > 1).withColumn("left_out", (n - 0.5) / (root_total - 1))
+    shorter = _repeated(counts[0]).withColumn("left_out", (n - 0.5) / (root_total - 1))
     for level in counts[1:]:
         contexts = _mapped(shorter.where(n >= rules.min_count), _extended, "key long, context long, parent long")
-        sizes = level.groupBy("context").agg(
-            F.sum(n).alias("total"), F.count("*").alias("kinds"), F.count_if(n == 1).alias("singles")
-        )
+        sizes = level.groupBy("context").agg(*_sizes())
         nodes = scratch.table(contexts.join(sizes.where(F.col("total") >= rules.min_count), "context"))
-        shorter = scratch.table(_with_left_out(level.where(n > 1), nodes, shorter, rules.discount))
+        shorter = scratch.table(_with_left_out(_repeated(level), nodes, shorter, rules.discount))
         gains = shorter.groupBy("context").agg(F.sum("gain").alias("gain"))
         of_singles = F.col("singles") * F.ln(rules.discount * (F.col("kinds") - 1) / (F.col("total") - 1))
         gain = F.coalesce("gain", F.lit(0.0)) + F.when(F.col("singles") > 0, of_singles).otherwise(0.0)
@@ -318,36 +338,25 @@ def _retained(candidates: list[DataFrame], min_divergence: float) -> Iterator[Da
             level, stays = level.join(needed, "context", "left"), stays | F.col("is_needed")
         kept = level.where(stays)
         needed = kept.select(F.col("parent").alias("context"), F.lit(True).alias("is_needed")).distinct()
-        yield kept.select(F.lit(depth).alias("depth"), "key", "context", "kinds")
+        yield kept.select(F.lit(depth).alias("depth"), "key", "context", "total", "kinds")
 
 
-def _facts(counts: DataFrame, states: DataFrame, buckets: int, sieve: Sieve | None) -> DataFrame:
+def _facts(counts: DataFrame, states: DataFrame, buckets: int) -> DataFrame:
     """Cells that give keys a number: their count or, where ``is_state``, the kinds of their next words."""
-    bucket = exchange.bucket_column(F.col("key"), buckets)
-    kinds = states.select("key", F.col("kinds").alias("n")).repartition(bucket).sortWithinPartitions(bucket)
-
-    def of_states(rows: pa.RecordBatch) -> Columns:
-        return _pack_facts(_unsigned(rows["key"]), _unsigned(rows["n"]), buckets)
 
-    def of_counts(rows: pa.RecordBatch) -> Columns:
-        """Scoring needs a count only if its context is a state, or if it is itself the total of one."""
-        contexts, needed = _unsigned(rows["context"]), slice(None)
-        keys = contexts ^ _unsigned(rows["token"])
-        if sieve:
-            needed = (contexts == _ROOT) | sieve.passes(contexts) | sieve.passes(arrays.mix(keys))
-        return _pack_facts(keys[needed], _unsigned(rows["n"])[needed], buckets)
+    def pack(rows: pa.RecordBatch) -> Columns:
+        order = np.argsort(_unsigned(rows["key"]))
+        return _packed_facts(_unsigned(rows["key"])[order], _unsigned(rows["kinds"])[order], buckets)
 
-    def cells(rows: DataFrame, is_state: bool) -> DataFrame:
-        packed = _mapped(rows, of_states if is_state else of_counts, "bucket int, entries binary")
-        return packed.withColumn("is_state", F.lit(is_state))
-
-    return cells(counts, False).union(cells(kinds, True))
+    bucket = exchange.bucket_column(F.col("key"), buckets)
+    kinds = states.select("key", "kinds").repartition(bucket).sortWithinPartitions(bucket)
+    of_states = _mapped(kinds, pack, "bucket int, entries binary")
+    of_counts = counts.where(F.col("bucket").isNotNull()).select(of_states.columns)
+    return of_counts.withColumn("is_state", F.lit(False)).union(of_states.withColumn("is_state", F.lit(True)))
 
 
-def _pack_facts(keys: np.ndarray, numbers: np.ndarray, buckets: int) -> Columns:
-    """A cell has the gaps between its keys, and their numbers. Bytes of like rank lie together, to compress well."""
-    order = np.argsort(keys)
-    keys, numbers = keys[order], numbers[order]
+def _packed_facts(keys: np.ndarray, numbers: np.ndarray, buckets: int) -> Columns:
+    """A cell has the gaps between ascending keys, and their numbers. Bytes of like rank lie together, to compress."""
     address, bounds = exchange.Routing(buckets).address(keys, 0)
     cells = [
         np.column_stack([np.diff(keys[own], prepend=np.uint64(0)), numbers[own]]).view(np.uint8).T.tobytes()

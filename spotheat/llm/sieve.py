@@ -27,8 +27,9 @@ class Sieve:
     @classmethod
     def of(cls, rows: DataFrame, hashes: str) -> Sieve | None:
         """A sieve for a column of 64-bit hashes, or None if a byte for each is more than ``SIEVE_BYTES_SETTING``."""
-        spark, size = rows.sparkSession, max(1 << rows.count().bit_length(), 8)
-        if size > int(spark.conf.get(SIEVE_BYTES_SETTING, str(BROADCAST_BYTES))):
+        spark, least = rows.sparkSession, max(1 << rows.count().bit_length(), 8)
+        limit = int(spark.conf.get(SIEVE_BYTES_SETTING, str(BROADCAST_BYTES)))
+        if not (size := next((size for size in (4 * least, 2 * least, least) if size <= limit), 0)):
             return None
         bits = rows.select(F.col(hashes).bitwiseAND(8 * size - 1).alias("bit"))
         filled = bits.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(F.expr("shiftleft(1L, bit % 64)"))).toArrow()
