@@ -6,30 +6,35 @@ the bucket is skipped. A high cosine confines the query's largest coordinates to
 prunes by *coordinate*; otherwise only vectors that are too short are pruned, by *length*. The products of
 what remains are computed exactly.
 
-On the cluster, the longest vectors first give every query a threshold. Blocks of queries then go only to
-the shards whose length can still beat it, and the shards' best rows are merged.
+On the cluster, the items are stored once, each file from long to short, and stay there. The longest give
+every query a first threshold. Queries then pass the files in broadcast batches of bounded size; a scan
+skips the items too short for any query of the batch, and only each task's best rows are shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotheat.llm import corpus
-from spotheat.llm.corpus import Columns
+from spotheat.llm.corpus import Columns, Scratch
+from spotheat.session import scratch_folder
 
 _SCORES = "query_id long, vec_id long, score long"
+_RANKED = "query_id long, rank int, vec_id long, score long"
 _SEEDED = "vec_id long, vector array<long>, norm double, threshold long"
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 # While two lengths multiply to less than these, an inner product is exact as a double, or as a long.
 _EXACT_AS_DOUBLE, _EXACT_AS_LONG = 2**52, 2**62
-# Lengths in one class differ by a tenth at most, so vectors of longs fall into about 500 classes at most.
-_CLASS_RATIO = 1.1
+# What a query takes in a broadcast besides its components.
+_QUERY_BYTES = 32
 # Every bound is loosened by this much, so that rounding can prune nothing.
 _SLACK = 1e-6
 _FOCUS_COORDINATES = 3
@@ -40,6 +45,7 @@ _PAIRS_AT_ONCE = 1 << 14
 class SearchPlan:
     """Sizes of the work's parts, and the local cosine from which coordinates prune. None changes a result."""
 
+    batch_bytes: int = 32 << 20
     shard_vectors: int = 16384
     block_queries: int = 2048
     bucket_vectors: int = 512
@@ -68,34 +74,39 @@ def largest_inner_products(queries: DataFrame, items: DataFrame, k: int, plan: S
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    spark = items.sparkSession
-    norm_class = F.floor(F.log(_CLASS_RATIO, F.col("norm") + 1))
-    items = corpus.stored(_usable(items).withColumn("norm_class", norm_class))
-    seeded = corpus.stored(_with_threshold(_usable(queries), items, k, plan))
-    blocks = max(math.ceil(seeded.count() / plan.block_queries), 1)
-    shards = F.ceil(F.count("*") / plan.shard_vectors)
-    classes = items.groupBy("norm_class").agg(shards.alias("shards"), F.max("norm").alias("longest")).collect()
-    if not classes:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-
-    described = F.array(*(F.struct(*(F.lit(row[name]).alias(name) for name in row.asDict())) for row in classes))
-    visits = (
-        seeded.select("*", F.inline(described))
-        .where(F.col("norm") * F.col("longest") * (1 + _SLACK) >= F.col("threshold"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
-    )
-    offered = (
-        items.join(F.broadcast(spark.range(1).select(F.inline(described))), "norm_class")
-        .withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.col("shards")))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    )
-    table = corpus.table_maker(spark, _SCORES)
-    scores = (
-        _by_meeting(visits, "threshold")
-        .cogroup(_by_meeting(offered))
-        .applyInArrow(lambda asking, held: table(_Search(asking, held, k, plan).run()), _SCORES)
-    )
+    spark, results = items.sparkSession, scratch_folder(items.sparkSession, "top-k")
+    with Scratch.open(spark, "vector-search") as scratch:
+        items = scratch.table(_usable(items).sortWithinPartitions(F.desc("norm"), "vec_id"))
+        seeded = scratch.table(_with_threshold(_usable(queries), items, k, plan))
+        size = seeded.agg(F.sum(8 * F.size("vector").cast("long") + _QUERY_BYTES)).first()[0] or 1
+        batches = math.ceil(size / plan.batch_bytes)
+        dealt = seeded.withColumn("batch", F.pmod(F.xxhash64("vec_id"), batches))
+        dealt = scratch.table(dealt.hint("rebalance", "batch").sortWithinPartitions("batch"))
+        for number in range(batches):
+            batch = spark.sparkContext.broadcast(dealt.where(F.col("batch") == number).toArrow())
+            corpus.stored(_ranked(_scores(batch, items, k, plan), k), f"{results}/{number}")
+            batch.destroy()
+    return spark.read.schema(_RANKED).parquet(results, recursiveFileLookup=True)
+
+
+def _scores(batch: Broadcast[pa.Table], items: DataFrame, k: int, plan: SearchPlan) -> DataFrame:
+    """Each task's best items for every query of a batch. The thresholds rise from one shard of a task to the next."""
+    table = corpus.table_maker(items.sparkSession, _SCORES)
+    shortest = batch.value["threshold"].to_numpy() / (batch.value["norm"].to_numpy() * (1 + _SLACK) + _SLACK)
+
+    def search(batches):
+        searches = [_Search(block, k, plan) for block in _pieces([batch.value], plan.block_queries)]
+        for shard in map(_Vectors, _pieces(batches, plan.shard_vectors)):
+            for block in searches:
+                block.visit(shard)
+        for block in searches:
+            yield from table(block.best()).to_batches()
+
+    long_enough = items.where(F.col("norm") >= float(shortest.min(initial=math.inf)))
+    return long_enough.select("vec_id", "vector").mapInArrow(search, _SCORES)
+
+
+def _ranked(scores: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -111,11 +122,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _by_meeting(rows: DataFrame, *more: str):
-    meeting = ["norm_class", "shard", "block"]
-    return rows.select(*(F.col(name).cast("long") for name in meeting), "vec_id", "vector", *more).groupBy(meeting)
-
-
 def _with_threshold(queries: DataFrame, items: DataFrame, k: int, plan: SearchPlan) -> DataFrame:
     """Add each query's ``k``-th best score among the longest items, which its final one cannot be below."""
     spark = items.sparkSession
@@ -123,49 +129,58 @@ def _with_threshold(queries: DataFrame, items: DataFrame, k: int, plan: SearchPl
     seeds, table = spark.sparkContext.broadcast(longest.toArrow()), corpus.table_maker(spark, _SEEDED)
 
     def seed(batches):
-        for batch in batches:
-            for start in range(0, len(batch), plan.block_queries):
-                rows = batch.slice(start, plan.block_queries)
-                asking = table(corpus.columns_of(rows) | {"threshold": np.full(len(rows), _LOWEST)})
-                search = _Search(asking, seeds.value, k, plan)
-                search.run()
-                yield from table(corpus.columns_of(rows) | {"threshold": search.thresholds}).to_batches()
+        for rows in _pieces(batches, plan.block_queries):
+            search = _Search(table(corpus.columns_of(rows) | {"threshold": np.full(len(rows), _LOWEST)}), k, plan)
+            search.visit(_Vectors(seeds.value))
+            yield from table(corpus.columns_of(rows) | {"threshold": search.thresholds}).to_batches()
 
     return queries.mapInArrow(seed, _SEEDED)
 
 
-def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    vectors = [rows["vector"].combine_chunks() for rows in tables]
-    sizes = [column.value_lengths().to_numpy() for column in vectors]
-    width = max(size.max(initial=1) for size in sizes)
-    matrices = [np.zeros((len(size), width), np.int64) for size in sizes]
-    for matrix, column, size in zip(matrices, vectors, sizes):
-        matrix[np.arange(width) < size[:, None]] = column.flatten().to_numpy()
-    return matrices
+def _pieces(batches: Iterable[pa.RecordBatch | pa.Table], size: int) -> Iterator[pa.Table]:
+    return (pa.table(batch.slice(start, size)) for batch in batches for start in range(0, len(batch), size))
+
+
+def _widened(matrix: np.ndarray, width: int) -> np.ndarray:
+    return np.pad(matrix, [(0, 0), (0, width - matrix.shape[1])]) if width > matrix.shape[1] else matrix
+
+
+class _Vectors:
+    """Rows as one matrix, in which shorter vectors are continued with zeros."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        vectors = rows["vector"].combine_chunks()
+        sizes = vectors.value_lengths().to_numpy()
+        self.matrix = np.zeros((len(sizes), sizes.max(initial=1)), np.int64)
+        self.matrix[np.arange(self.matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
+        self.ids, self.norms = rows["vec_id"].to_numpy(), np.linalg.norm(self.matrix, axis=1)
+        self.by_length = np.lexsort((self.ids, -self.norms))
 
 
 class _Search:
-    """One block of queries against one shard of items."""
-
-    def __init__(self, queries: pa.Table, items: pa.Table, k: int, plan: SearchPlan) -> None:
-        self._k, self._plan = k, plan
-        self._queries, self._items = _matrices(queries, items)
-        self._query_ids, self._item_ids = queries["vec_id"].to_numpy(), items["vec_id"].to_numpy()
-        self._query_norms, self._norms = np.linalg.norm(self._queries, axis=1), np.linalg.norm(self._items, axis=1)
-        self._focus = np.argsort(-np.abs(self._queries), axis=1)[:, :_FOCUS_COORDINATES]
+    """One block of queries, and the best items that it has met so far."""
+
+    def __init__(self, queries: pa.Table, k: int, plan: SearchPlan) -> None:
+        self._k, self._plan, asking = k, plan, _Vectors(queries)
+        self._queries, self._query_ids, self._query_norms = asking.matrix, asking.ids, asking.norms
+        self._focus = np.argsort(-np.abs(self._queries), axis=1)[:, :_FOCUS_COORDINATES].copy()
         self.thresholds = queries["threshold"].to_numpy().copy()
         # An item that only equals the threshold must have a smaller id than this.
         self._last_ids = np.full(len(queries), _HIGHEST)
         self._best = np.empty((3, 0), np.int64)
 
-    def run(self) -> Columns:
-        by_length = np.lexsort((self._item_ids, -self._norms))
-        for start in range(0, len(by_length), self._plan.bucket_vectors):
-            bucket = by_length[start : start + self._plan.bucket_vectors]
+    def visit(self, shard: _Vectors) -> None:
+        self._queries = _widened(self._queries, shard.matrix.shape[1])
+        self._items = _widened(shard.matrix, self._queries.shape[1])
+        self._item_ids, self._norms = shard.ids, shard.norms
+        for start in range(0, len(shard.ids), self._plan.bucket_vectors):
+            bucket = shard.by_length[start : start + self._plan.bucket_vectors]
             cosines = self.thresholds / (self._query_norms * self._norms[bucket[0]] * (1 + _SLACK) + _SLACK)
             is_narrow = cosines >= max(self._plan.coordinate_cosine, _SLACK)
             self._by_length(np.flatnonzero(~is_narrow & (cosines <= 1)), bucket, cosines)
             self._by_coordinates(np.flatnonzero(is_narrow & (cosines <= 1)), bucket, cosines)
+
+    def best(self) -> Columns:
         query, ids, scores = self._best
         return {"query_id": self._query_ids[query], "vec_id": ids, "score": scores}
 
@@ -211,6 +226,8 @@ class _Search:
         """Keep the verified products that enter a top ``k``, and raise the thresholds."""
         ids, bar = self._item_ids[item], self.thresholds[query]
         enters = ((scores > bar) | (scores == bar) & (ids <= self._last_ids[query])) & (ids != self._query_ids[query])
+        if not enters.any():
+            return
         best = np.hstack([self._best, [query[enters], ids[enters], scores[enters]]])
         # The complement reverses the order of scores; a negation would overflow at the lowest.
         best = best[:, np.lexsort((best[1], ~best[2], best[0]))]

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spotheat.llm import top_k
 from spotheat.llm.top_k import SearchPlan, largest_inner_products, quantized
+from tests.physical import physical_plan
 
-SMALL_PARTS = SearchPlan(shard_vectors=60, block_queries=25, bucket_vectors=8, seed_vectors=12, coordinate_cosine=0.5)
+SMALL_PARTS = SearchPlan(
+    batch_bytes=4000, shard_vectors=60, block_queries=25, bucket_vectors=8, seed_vectors=12, coordinate_cosine=0.5
+)
 
 
 def vectors(spark, rows):
@@ -42,6 +48,16 @@ def test_pruning_loses_nothing(spark, width, spread, scale):
     assert sorted(map(tuple, found.collect())) == by_brute_force(items[::7], items, 5)
 
 
+def test_items_stay_in_place_for_every_batch_and_short_ones_are_not_even_read(spark, cluster_like, monkeypatch):
+    items = [(n, [1000 + n, 1000 - n] if n < 20 else [1 + n % 7, 1 + n % 5]) for n in range(200)]
+    plans, ranked = [], top_k._ranked
+    monkeypatch.setattr(top_k, "_ranked", lambda scores, k: plans.append(physical_plan(scores)) or ranked(scores, k))
+    found = largest_inner_products(vectors(spark, items), vectors(spark, items), 5, SMALL_PARTS)
+    assert sorted(map(tuple, found.collect())) == by_brute_force(items, items, 5)
+    assert len(plans) == 3 and not any(re.search("Exchange|Generate|Join", plan) for plan in plans)
+    assert all(float(re.search(r"GreaterThanOrEqual\(norm,(.*?)\)", plan)[1]) > 1000 for plan in plans)
+
+
 def test_odd_vectors(spark):
     usable = [(1, [0, 0]), (2, []), (3, [-5, 1, 9]), (4, [2]), (-5, [2, 3]), (6, [2, 3])]
     usable += [(9, [2**62]), (10, [2**63 - 1, 2**63 - 1]), (11, [2**62 + 1, -(2**62)]), (12, [-(2**63)]), (13, [1, 1])]
