@@ -5,9 +5,11 @@ Documents that share a band are in one *bucket*. Its pairs are never listed, how
 1. Equal sets are linked at once, and only the first of them goes on.
 2. Every member is verified against one *pivot*, the member with the fullest buckets. That joins up a
    group of near copies with about one comparison per document.
-3. What is left are buckets whose other members still lie in several components. These are cut into
-   *tiles* of bounded size, and two tiles meet only if they can add a link between components. A meeting
-   compares exactly and returns just a spanning forest. So no verified link is lost, and none is capped.
+3. What is left are buckets whose other members still lie in several components. Exact bounds on their rarest
+   shingles rule out those that can have no further link, such as pages that share only a template.
+4. The rest are cut into *tiles* of bounded size, and two tiles meet only if they can add a link between
+   components. A meeting compares exactly and returns just a spanning forest. So no verified link is lost,
+   and none is capped.
 """
 
 from __future__ import annotations
@@ -75,7 +77,8 @@ def group_near_duplicates(
     Words are what ASCII white space separates, with A-Z lower-cased, from the whole text. Links are
     confirmed on the full sets of 64-bit shingle hashes. A text that is null or has no word links with
     nothing. Rows with the same id are one document with the links of all their texts. A row without an
-    id takes no part: it is kept and has no component. Other columns are ignored.
+    id takes no part: it is kept and has no component. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     texts = corpus.texts_of(docs)
     with Scratch.open(docs.sparkSession, "near-duplicates") as scratch:
@@ -89,8 +92,9 @@ def group_near_duplicates(
         roots = smallest_reachable(equal_links.union(_pivot_links(members, sets, similarity)), scratch)
 
         unsettled = _unsettled(members, roots, scratch)
-        if not unsettled.isEmpty():
-            tiled = _tiled(unsettled, tile_shingles, scratch)
+        hopeful = unsettled if unsettled.isEmpty() else _within_reach(unsettled, sets, similarity, scratch)
+        if not hopeful.isEmpty():
+            tiled = _tiled(hopeful, tile_shingles, scratch)
             roots = smallest_reachable(roots.union(_tile_links(tiled, sets, similarity)), scratch)
         named = _with_component(sketched.select("doc_id", "n_shingles"), roots)
         return corpus.stored(named.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
@@ -163,28 +167,65 @@ def _unsettled(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFr
     return scratch.table(others.join(scratch.lookup(spread.where("is_mixed").select("bucket")), "bucket", "left_semi"))
 
 
+def _within_reach(unsettled: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The members that may still link to another component, by prefix and position (Xiao et al., 2008).
+
+    With all sets in one order from rare to common, two have at most as many shingles in common as *remain* in
+    either from the first that they share. For the smaller set that must suffice against a partner of its own
+    size, which makes it an *anchor*; for the larger, against one that holds nothing else. So every link has a
+    shingle that lies this early in both sets, and at least one end ``is_anchor``.
+    """
+    documents = scratch.lookup(unsettled.select("doc_id", "component_id").distinct())
+    described = F.xxhash64("shingles").alias("text"), F.size("shingles").cast("long").alias("size")
+    entries = sets.join(documents, "doc_id").select("*", *described).withColumn("shingle", F.explode("shingles"))
+    holders = scratch.lookup(entries.groupBy("shingle").count().where("count > 1"))
+
+    from_commonest = Window.partitionBy("doc_id", "text").orderBy(F.desc("count"), "shingle")
+    shared = entries.drop("shingles").join(holders, "shingle")
+    remain, size = F.col("remain").cast("long"), F.col("size")
+    early = scratch.table(
+        shared.withColumn("remain", F.dense_rank().over(from_commonest))
+        .where(similarity.holds(remain, size, remain))
+        .select("doc_id", "component_id", "shingle", similarity.holds(remain, size, size).alias("is_anchor"))
+    )
+    joins_components = F.bool_or("is_anchor") & (F.min("component_id") < F.max("component_id"))
+    promising = early.groupBy("shingle").agg(joins_components.alias("joins")).where("joins").select("shingle")
+    ends = early.join(scratch.lookup(promising), "shingle", "left_semi").groupBy("doc_id")
+    return unsettled.join(scratch.lookup(ends.agg(F.bool_or("is_anchor").alias("is_anchor"))), "doc_id")
+
+
 def _tiled(unsettled: DataFrame, tile_shingles: int, scratch: Scratch) -> DataFrame:
-    """Give each document one ``tile``. Tiles hold documents of like size near one pivot, sorted by component."""
+    """Give each document one ``tile``. Tiles hold documents of like size near one pivot, sorted by component.
+
+    Anchors have tiles of their own.
+    """
     size_class = F.greatest(F.ceil(F.log2(F.max("n_shingles"))), F.lit(_SMALLEST_SIZE_CLASS))
-    seats = unsettled.groupBy("doc_id", "component_id").agg(
+    seats = unsettled.groupBy("doc_id", "component_id", "is_anchor").agg(
         F.max("pivot")["doc_id"].alias("home"), size_class.alias("size_class")
     )
-    seated = with_position(seats, ["component_id", "doc_id"], within=["home", "size_class"])
+    alike = ["home", "size_class", "is_anchor"]
+    seated = with_position(seats, ["component_id", "doc_id"], within=alike)
     number = F.floor((F.col("position") - 1) * F.pow(2, "size_class") / tile_shingles)
-    tiles = seated.select("doc_id", F.xxhash64("home", "size_class", number).alias("tile"))
+    tiles = seated.select("doc_id", "is_anchor", F.xxhash64(*alike, number).alias("tile"))
     return scratch.table(unsettled.select("bucket", "doc_id", "component_id").join(scratch.lookup(tiles), "doc_id"))
 
 
-def _tile_links(tiled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send each document to the tiles that share a bucket with it and hold another component there."""
+def _tile_pairs(tiled: DataFrame) -> DataFrame:
+    """Each bucket's tiles that must meet: they hold different components there, and one of them holds anchors."""
     only_component = F.when(F.min("component_id") == F.max("component_id"), F.min("component_id"))
-    shares = tiled.groupBy("bucket", "tile").agg(only_component.alias("only"))
+    shares = tiled.groupBy("bucket", "is_anchor", "tile").agg(only_component.alias("only"))
     # Tiles that hold nothing but a bucket's commonest component need not even be paired to be ruled out.
     commonest = F.mode("only", deterministic=True).over(Window.partitionBy("bucket"))
     outsiders = shares.withColumn("commonest", commonest).where("only IS NULL OR only != commonest")
-    pairs = outsiders.join(shares.toDF("bucket", "partner", "partner_only"), "bucket").where(
-        F.coalesce(F.col("only") != F.col("partner_only"), F.lit(True))
-    )
+    sought = F.explode(F.when(F.col("is_anchor"), F.lit([True, False])).otherwise(F.lit([True])))
+    partners = shares.toDF("bucket", "partner_is_anchor", "partner", "partner_only")
+    paired = outsiders.withColumn("partner_is_anchor", sought).join(partners, ["bucket", "partner_is_anchor"])
+    return paired.where(F.coalesce(F.col("only") != F.col("partner_only"), F.lit(True)))
+
+
+def _tile_links(tiled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send each document to the tiles that its own must meet in one of its buckets."""
+    pairs = _tile_pairs(tiled)
     both_ways = pairs.select("bucket", "tile", "partner").union(pairs.select("bucket", "partner", "tile"))
     partners = both_ways.groupBy("bucket", "tile").agg(F.collect_set("partner").alias("partners"))
     visits = (
