@@ -20,7 +20,7 @@ from spotheat.functions.money import as_doubles
 from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.jobs import checks, corrections, screening, upkeep
 from spotheat.jobs.archive import prune_staging
-from spotheat.jobs.fetch import fetch_runs, start_run
+from spotheat.jobs.fetch import fetch_runs, start_run, take_unfinished
 from spotheat.jobs.ingest import landed_answers, load_runs, open_runs
 from spotheat.jobs.loads import DEFAULT_LEASE, Load, current_ledger, run_events
 from spotheat.jobs.locations import require_active, sync_locations
@@ -92,6 +92,7 @@ class Commands:
                 services = Services(*options.services, requests_per_portion=options.portion)
                 if not options.resume:
                     start_run(load, services, options.forecast_days, now=options.as_of)
+                    take_unfinished(load, services, options.runs, options.as_of, self._rules)
                 fetch_runs(load, services, rules=self._rules)
             if not options.resume:
                 load.claim(options.runs)

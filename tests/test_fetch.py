@@ -13,9 +13,9 @@ from urllib.parse import parse_qs, urlencode, urlsplit
 
 import pytest
 
-from spotheat import Rules, Warehouse
+from spotheat import Rules, Warehouse, cli
 from spotheat.errors import DataWarning, JobError, NoActiveLocations
-from spotheat.jobs.fetch import fetch, fetch_portions, fetch_runs, plan_requests, start_run
+from spotheat.jobs.fetch import fetch, fetch_portions, fetch_runs, plan_requests, start_run, take_unfinished
 from spotheat.jobs.ingest import landed_answers, load_open_runs, load_runs
 from spotheat.jobs.loads import Load
 from spotheat.plans.loading import close_broken_loads
@@ -214,6 +214,35 @@ def test_a_stopped_fetch_keeps_its_portions_and_sends_only_the_rest(warehouse, c
     assert values(load.warehouse.read(RUNS), "status") == ["error"]
 
 
+def test_the_next_scheduled_ingest_completes_an_interrupted_fetch(spark, warehouse, counted, monkeypatch):
+    store(warehouse, {LOCATIONS: [location(key, latitude=key) for key in "135"]})
+    services, calls = counted
+    with pytest.raises(KeyboardInterrupt), Load(warehouse) as stopped:
+        start_run(stopped, services, run_id="r1", now=utc(0))
+        next(fetch_portions(stopped, services))
+        raise KeyboardInterrupt
+    assert calls() == {"prices": 1, "1": 1, "3": 1}
+
+    monkeypatch.setattr(cli, "Services", Mock(return_value=replace(services, requests_per_portion=10)))
+    options = ["--warehouse", warehouse.folder.root, "--as-of", utc(1).isoformat()]
+    assert cli.main(["ingest", "--services", FORECAST_URL, PRICE_URL, *options], spark) == 0
+    assert calls() == {"prices": 1, "1": 1, "3": 1, "5": 2}
+    assert values(reopened(warehouse).read(RUNS), "status") == ["success"] * 2
+    assert set(values(reopened(warehouse).read(STAGING, ["r1"]), "location_id")) == set("135")
+
+
+def test_only_free_runs_of_the_same_services_and_local_day_are_completed(warehouse):
+    services, starts = stand_in_services(), {"yesterday": -2.5, "after midnight": -1.5, "held": 0, "later": 1}
+    runs = [run(name, started, "running", source_name=services.name) for name, started in starts.items()]
+    store(warehouse, {RUNS: [*runs, run("handed over", 0, "running"), run("closed", source_name=services.name)]})
+    Load(reopened(warehouse)).claim(["held"])
+    load = Load(warehouse)
+    take_unfinished(load, services, ["later", "handed over"], utc(2))
+    assert load.run_ids == ["later"]
+    take_unfinished(load, services, now=utc(2))
+    assert load.run_ids == ["after midnight", "later"]
+
+
 def test_a_request_goes_on_from_its_last_landed_attempt(warehouse, counted):
     failed = [forecast(attempt, "", location_id=key, attempt=attempt) for attempt, key in enumerate("145", 1)]
     store(warehouse, {RUNS: [run(status="running")], LOCATIONS: [location(key, latitude=key) for key in "1345"]})
