@@ -10,8 +10,9 @@ Most thresholds follow the MassiveText filters (Rae et al., 2021), widened to su
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,6 +72,34 @@ CURRENT_POLICY = Policy(
 )
 
 
+class PolicyBook:
+    """Policies in a shared folder. A version never changes, so a verdict's ``policy_version`` explains it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+
+    def add(self, policy: Policy) -> None:
+        """Adding a policy again changes nothing. Another one under the same version is refused."""
+        if policy.version not in self.versions():
+            with suppress(FileExistsError):
+                self._folder.create_text(f"{policy.version}.json", json.dumps(asdict(policy)))
+        if json.dumps(asdict(self.get(policy.version))) != json.dumps(asdict(policy)):
+            raise ValueError(f"Version {policy.version} is another policy. A changed one needs a new version.")
+
+    def versions(self) -> list[int]:
+        files = self._folder.children("") if self._folder.exists("") else []
+        return sorted(int(name.removesuffix(".json")) for name in files if name.endswith(".json"))
+
+    def get(self, version: int | None = None) -> Policy:
+        """The policy of this version, by default the newest."""
+        versions = self.versions()
+        version = max(versions, default=None) if version is None else version
+        if version not in versions:
+            raise LookupError(f"The book has the versions {versions}.")
+        entry = json.loads(self._folder.read_text(f"{version}.json"))
+        return Policy(version, tuple(entry["hard"]), tuple(entry["soft"]), entry["tolerated"])
+
+
 @dataclass(frozen=True)
 class RuleLedger:
     """Stored ``entries`` of ``doc_id``, the measurements and the mask ``failed``, whose bit ``i`` is rule ``i``.
@@ -102,15 +131,18 @@ class RuleLedger:
 
     def with_rules(self, added: Mapping[str, str], path: str | None = None) -> RuleLedger:
         """A new ledger with further rules in the next bits. No text is read, and no old rule is evaluated again."""
-        rules, spark = {**self.rules, **added}, self.entries.sparkSession
-        if len(rules) < len(self.rules) + len(added) or len(rules) > _MASK_BITS:
-            raise ValueError(f"A ledger holds up to {_MASK_BITS} rules, and a changed rule needs a new name.")
-        bits = (F.when(F.expr(condition), _mask(rules, [name])).otherwise(0) for name, condition in added.items())
-        path = path or scratch_folder(spark, "rule-ledger")
-        failed = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits, F.col("failed"))
-        entries = corpus.stored(self.entries.withColumn("failed", failed), path)
-        Folder(spark, path).create_text(_RULE_BOOK, json.dumps(rules))
-        return RuleLedger(entries, rules)
+        rules = _joined_rules(self.rules, added)
+        return _stored_ledger(self._entries_under(rules), rules, path)
+
+    def union(self, other: RuleLedger, path: str | None = None) -> RuleLedger:
+        """A new ledger with the entries and the rules of both, such as of an older and a newer crawl.
+
+        No text is read. Stored bits move to their new places, and a rule that one side lacks is evaluated on
+        its measurements. A kept column that one side lacks is null there, and an id in both has both entries.
+        """
+        rules = _joined_rules(self.rules, other.rules)
+        entries = self._entries_under(rules).unionByName(other._entries_under(rules), allowMissingColumns=True)
+        return _stored_ledger(entries, rules, path)
 
     def keeps(self, policy: Policy, failed: Column | None = None) -> Column:
         """Whether ``policy`` keeps a document with the mask ``failed``, by default an entry's own."""
@@ -125,35 +157,56 @@ class RuleLedger:
             {"policy_version": F.lit(policy.version), "kept": self.keeps(policy), "reasons": self._names(counted)}
         )
 
-    def ablation(self, policy: Policy = CURRENT_POLICY) -> DataFrame:
+    def ablation(self, policy: Policy = CURRENT_POLICY, by: Sequence[str] = ()) -> DataFrame:
         """What each rule contributes to ``policy``. Returns a row for each rule, or none for an empty ledger:
 
         ``rule``, ``bit``
         ``failing_docs``                   the documents that fail it
         ``rescued_docs``, ``rescued_words``  what the policy would keep in addition if this rule alone were dropped
         ``always_with``, ``ever_with``     the other rules that all of its documents fail, and that any does
+
+        With kept columns to go ``by``, such as source or language, each of their groups gets these rows, which
+        shows a rule that hits one group alone. Null is a group too, and a column named like one above gives way.
         """
         own = F.expr("shiftleft(1L, bit)")
         fails, others = F.col("failed").bitwiseAND(own) != 0, F.col("failed").bitwiseAND(F.bitwise_not(own))
         is_rescued = self.keeps(policy, others) & ~self.keeps(policy)
-        by_rule = self._patterns().select("*", F.posexplode(self._rule_names()).alias("bit", "rule"))
-        return by_rule.groupBy("rule", "bit").agg(
+        patterns, group = self._patterns(by)
+        by_rule = patterns.select("*", F.posexplode(self._rule_names()).alias("bit", "rule"))
+        report = by_rule.groupBy("rule", "bit", *group).agg(
             _sum_where(fails, "docs").alias("failing_docs"),
             _sum_where(is_rescued, "docs").alias("rescued_docs"),
             _sum_where(is_rescued, "words").alias("rescued_words"),
             self._names(F.bit_and(F.when(fails, others))).alias("always_with"),
             self._names(F.bit_or(F.when(fails, others))).alias("ever_with"),
         )
+        return corpus.with_carried_columns(report)
+
+    def policy_change(self, old: Policy, new: Policy, by: Sequence[str] = ()) -> DataFrame:
+        """``docs`` and ``words`` by ``kept_before`` and ``kept_after``, with the ``rules`` that any of them fails.
 
-    def policy_change(self, old: Policy, new: Policy) -> DataFrame:
-        """``docs`` and ``words`` by ``kept_before`` and ``kept_after``, with the ``rules`` that any of them fails."""
+        ``by`` divides them further, as in ``ablation``.
+        """
+        patterns, group = self._patterns(by)
         verdicts = self.keeps(old).alias("kept_before"), self.keeps(new).alias("kept_after")
         totals = (F.sum(name).alias(name) for name in ("docs", "words"))
-        return self._patterns().groupBy(*verdicts).agg(*totals, self._names(F.bit_or("failed")).alias("rules"))
+        report = patterns.groupBy(*verdicts, *group).agg(*totals, self._names(F.bit_or("failed")).alias("rules"))
+        return corpus.with_carried_columns(report)
+
+    def _patterns(self, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        """Each group's distinct masks with their totals, and the column that holds the group, if any.
 
-    def _patterns(self) -> DataFrame:
-        """Each distinct mask with its totals. Tasks add up their own first, so a mask that most have is no hot key."""
-        return self.entries.groupBy("failed").agg(F.count("*").alias("docs"), F.sum("n_words").alias("words"))
+        Tasks add up their own first, so a mask or a source that most documents have is no hot key.
+        """
+        group = {corpus.CARRIED: F.struct(*by)} if by else {}
+        masks = self.entries.withColumns(group).groupBy("failed", *group)
+        return masks.agg(F.count("*").alias("docs"), F.sum("n_words").alias("words")), list(group)
+
+    def _entries_under(self, rules: Mapping[str, str]) -> DataFrame:
+        """The entries with a mask for ``rules``, of which only those that this ledger lacks are evaluated."""
+        known = {name: F.getbit("failed", F.lit(bit)) == 1 for bit, name in enumerate(self.rules)}
+        failures = (known[name] if name in known else F.expr(condition) for name, condition in rules.items())
+        return self.entries.withColumn("failed", _as_bits(failures))
 
     def _rule_names(self) -> Column:
         return F.lit(list(self.rules)).cast("array<string>")
@@ -163,6 +216,25 @@ class RuleLedger:
         return F.concat_ws(",", *(F.when(F.getbit(mask, F.lit(bit)) == 1, name) for bit, name in enumerate(self.rules)))
 
 
+def _joined_rules(first: Mapping[str, str], second: Mapping[str, str]) -> dict[str, str]:
+    rules = {**first, **second}
+    if len(rules) > _MASK_BITS or not first.items() <= rules.items():
+        raise ValueError(f"A ledger holds up to {_MASK_BITS} rules, and a changed rule needs a new name.")
+    return rules
+
+
+def _stored_ledger(entries: DataFrame, rules: Mapping[str, str], path: str | None) -> RuleLedger:
+    path = path or scratch_folder(entries.sparkSession, "rule-ledger")
+    written = corpus.stored(entries, path)
+    Folder(entries.sparkSession, path).create_text(_RULE_BOOK, json.dumps(rules))
+    return RuleLedger(written, rules)
+
+
+def _as_bits(conditions: Iterable[Column]) -> Column:
+    bits = (F.shiftleft(own.eqNullSafe(True).cast("long"), bit) for bit, own in enumerate(conditions))
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits, F.lit(0).cast("long"))
+
+
 def _mask(rules: Mapping[str, str], names: Collection[str]) -> Column:
     if unknown := sorted(set(names) - set(rules)):
         raise ValueError(f"The ledger has no rule called {', '.join(unknown)}.")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spotheat.llm import queries
-from spotheat.llm.quality_rules import BASE_POLICY, CURRENT_POLICY, RULES, Policy, RuleLedger
+from spotheat.llm.quality_rules import BASE_POLICY, CURRENT_POLICY, RULES, Policy, PolicyBook, RuleLedger
 from spotheat.llm.text_measures import MEASURES, measure_texts
 from tests.comparison import assert_matches_sql
 from tests.llm.samples import bag, frame, odd_docs, prose
@@ -147,6 +147,41 @@ def test_a_stored_ledger_takes_new_rules_up_to_the_last_bit(spark, tmp_path):
         ledger.verdicts(BASE_POLICY)
 
 
+def test_an_ablation_by_source_equals_that_of_each_source_alone(ledger):
+    source = F.when(F.col("doc_id") % 3 == 0, "hot").when(F.col("doc_id") % 3 == 1, "other")
+    sourced = replace(ledger, entries=ledger.entries.withColumns({"source": source, "rule": F.lit("extra")}))
+    ablation, change = Counter(), Counter()
+    for name in ("hot", "other", None):
+        alone = replace(sourced, entries=sourced.entries.where(F.col("source").eqNullSafe(name)))
+        ablation.update((*row, name) for row in alone.ablation().collect())
+        change.update((*row, name) for row in alone.policy_change(BASE_POLICY, CURRENT_POLICY).collect())
+    assert bag(sourced.ablation(by=["source", "rule"]), "*") == ablation and len(ablation) == 3 * len(RULES)
+    assert bag(sourced.policy_change(BASE_POLICY, CURRENT_POLICY, by=["source"]), "*") == change
+
+
+def test_two_ledgers_with_other_rules_join_into_that_of_all_texts(spark):
+    docs, rules = DOCS[:13], list(RULES.items())
+    older = RuleLedger.build(frame(spark, docs[:7]), rules=dict(rules[:9]))
+    newer = RuleLedger.build(frame(spark, docs[6:]), rules=dict(rules[:4:-1]), keep=["block"])
+    joined = older.union(newer)
+    found = bag(joined.verdicts(Policy(3, tuple(RULES))), "doc_id", "reasons", "block")
+    expected = [(doc_id, name) for (doc_id, _), name in zip(docs, RULES)]
+    assert found == Counter([*((*own, None) for own in expected[:7]), *((*own, "extra") for own in expected[6:])])
+    with pytest.raises(ValueError, match="a changed rule needs a new name"):
+        joined.union(replace(older, rules={"too_few_words": "n_words < 50"}))
+
+
+def test_a_stored_policy_never_changes(spark, tmp_path):
+    book = PolicyBook(spark, f"{tmp_path}/policies")
+    with pytest.raises(LookupError):
+        book.get()
+    for policy in (replace(BASE_POLICY, version=10), CURRENT_POLICY, CURRENT_POLICY):
+        book.add(policy)
+    with pytest.raises(ValueError, match="needs a new version"):
+        book.add(replace(CURRENT_POLICY, tolerated=0))
+    assert (book.versions(), book.get(2), book.get().version) == ([2, 10], CURRENT_POLICY, 10)
+
+
 def test_kept_columns_give_way_and_an_empty_table_gives_an_empty_ledger(spark):
     docs = frame(spark, [(1, "two words")]).withColumn("failed", F.lit("extra"))
     verdicts = RuleLedger.build(docs, keep=["block", "n_words", "failed", "kept"]).verdicts(BASE_POLICY)
