@@ -42,7 +42,17 @@ def fit_centroids(vectors: DataFrame, k: int, rounds: int, seed: int = 1, width:
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     starts = usable.withColumn("draw", draw).orderBy(F.asc_nulls_last("draw"), "vector").limit(k).collect()
     centroids = np.array([start.vector for start in starts], np.int64).reshape(len(starts), width)
-    for _ in range(rounds if starts else 0):
+    return refine_centroids(vectors, centroids, rounds)
+
+
+def refine_centroids(vectors: DataFrame, centroids: np.ndarray, rounds: int) -> np.ndarray:
+    """Go on from given ``centroids`` for up to ``rounds``, with vectors and means as in ``fit_centroids``.
+
+    Rounds made in several calls give the same as in one, so a long fit can be stored and resumed. On other
+    vectors the centroids keep their numbers; without any they stay as they are.
+    """
+    usable = _usable(vectors, centroids.shape[1])
+    for _ in range(rounds if len(centroids) else 0):
         centroids, before = _moved(usable, centroids), centroids
         if np.array_equal(centroids, before):
             break
@@ -71,11 +81,26 @@ def assign_clusters(vectors: DataFrame, centroids: np.ndarray, keep: Sequence[st
 
 def describe_clusters(assigned: DataFrame, centroids: np.ndarray) -> DataFrame:
     """One row per centroid: ``cluster``, ``centroid``, its ``size``, and as ``inertia`` its exact sum of distances."""
-    components = pa.array(centroids.tolist(), pa.list_(pa.int64()))
-    listed = pa.table({"cluster": np.arange(len(centroids), dtype=np.int32), "centroid": components})
     inertia = F.sum(F.col("distance").cast(_EXACT_SUM)).alias("inertia")
     totals = assigned.groupBy("cluster").agg(F.count("*").alias("size"), inertia)
-    return assigned.sparkSession.createDataFrame(listed).join(totals, "cluster", "left").fillna(0)
+    return centroid_table(assigned.sparkSession, centroids).join(totals, "cluster", "left").fillna(0)
+
+
+def centroid_table(spark: SparkSession, centroids: np.ndarray) -> DataFrame:
+    """``cluster`` and ``centroid``, to be stored or joined."""
+    components = pa.array(centroids.tolist(), pa.list_(pa.int64()))
+    numbers = np.arange(len(centroids), dtype=np.int32)
+    return spark.createDataFrame(pa.table({"cluster": numbers, "centroid": components}))
+
+
+def centroids_in(table: DataFrame) -> np.ndarray:
+    """The centroids in a ``centroid_table`` or a description of clusters, collected once their size is checked."""
+    k, width = table.agg(F.count("*"), F.max(F.array_size("centroid"))).fillna(0).first()
+    _require_broadcastable(k, width)
+    rows = table.select("cluster", "centroid").toArrow().sort_by("cluster")
+    if rows["cluster"].to_pylist() != list(range(k)):
+        raise ValueError("Clusters must be numbered from 0, without gaps or repeats.")
+    return np.array(rows["centroid"].to_pylist(), np.int64).reshape(k, width)
 
 
 def _usable(vectors: DataFrame, width: int) -> DataFrame:
