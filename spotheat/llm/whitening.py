@@ -13,7 +13,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotheat.llm.corpus import Columns
@@ -66,6 +66,27 @@ class Whitening:
     def project(self, matrix: np.ndarray) -> np.ndarray:
         return self.mean.subtracted_from(matrix) @ self.components / np.sqrt(self.variances)
 
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the fit in a new Parquet folder, so that later vectors, such as queries, get the same projection."""
+        doubles = pa.list_(pa.float64())
+        fit = {
+            "count": [self.mean.count],
+            # Fractions in text are exact for doubles as well as for sums beyond a long.
+            "sums": pa.array([[str(Fraction(total)) for total in self.mean.sums]], pa.list_(pa.string())),
+            "variances": pa.array([self.variances], doubles),
+            "components": pa.array([self.components.ravel()], doubles),
+            "total_variance": [self.total_variance],
+        }
+        spark.createDataFrame(pa.table(fit)).write.parquet(path)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Whitening:
+        fit = spark.read.parquet(path).limit(1).toArrow()
+        sums = [int(own) if own.is_integer() else float(own) for own in map(Fraction, fit["sums"][0].as_py())]
+        variances, components = (fit[name][0].values.to_numpy() for name in ("variances", "components"))
+        count, total_variance = (fit[name][0].as_py() for name in ("count", "total_variance"))
+        return cls(Mean(count, sums), variances, components.reshape(len(sums), len(variances)), total_variance)
+
 
 def fit_whitening(vectors: DataFrame, components: int, width: int | None = None) -> Whitening:
     """Learn up to ``components`` principal components from the covariance of all rows, with their count as divisor.
@@ -88,7 +109,7 @@ def fit_whitening(vectors: DataFrame, components: int, width: int | None = None)
         raise OverflowError("The vectors are too large to be multiplied as doubles.")
     variances, directions = leading_eigenpairs(covariance, components)
     varies = variances > max(variances[0] * _SMALLEST_SHARE, mean.rounding**2)
-    return Whitening(mean, variances[varies], directions[:, varies], float(np.trace(covariance)))
+    return Whitening(mean, variances[varies], directions[:, varies].copy(), float(np.trace(covariance)))
 
 
 def whiten(vectors: DataFrame, whitening: Whitening, keep: Sequence[str] = ()) -> DataFrame:
