@@ -11,7 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotheat.jobs.publishing import Write
+from spotheat.jobs.publishing import Write, redone_on_conflict
 from spotheat.operators import ledger
 from spotheat.operators.scaling import checkpointed
 from spotheat.session import side_by_side
@@ -23,6 +23,7 @@ from spotheat.tables import ARCHIVE, ARCHIVED_RUNS, RUNS, SEQUENCED_STAGING, STA
 BUILT_AT = "transform"
 
 
+@redone_on_conflict
 def prune_staging(warehouse: Warehouse) -> DataFrame:
     """Move superseded runs from staging to the monthly archive, and return the decision for each run.
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from contextlib import suppress
+from functools import wraps
+from typing import Concatenate
 
 from spotheat.errors import ConcurrentUpdate
 from spotheat.session import side_by_side
 from spotheat.sources.warehouse import Draft, Warehouse
 
+log = logging.getLogger(__name__)
+
 # Writes one table's next state. It reads that table only when called, so it can be called again.
 type Write = Callable[[], Draft]
 
@@ -36,6 +41,26 @@ def publish_together(warehouse: Warehouse, *writes: Write, confirm: Callable[[],
     raise ConcurrentUpdate(f"Other jobs got ahead of this one {_TRIES} times in a row.")
 
 
+def redone_on_conflict[**P, T](job: Callable[Concatenate[Warehouse, P], T]) -> Callable[Concatenate[Warehouse, P], T]:
+    """Have a job start again from the newest commit if another publishes one of its tables first.
+
+    This is for jobs whose writes follow from one another, or from what the tables held, so that none can be
+    kept alone. The job must read the warehouse anew each time. What a lost try wrote is never published.
+    """
+
+    @wraps(job)
+    def patient(warehouse: Warehouse, *arguments: P.args, **options: P.kwargs) -> T:
+        for _ in range(_TRIES - 1):
+            try:
+                return job(warehouse, *arguments, **options)
+            except ConcurrentUpdate as conflict:
+                log.info("%s Starting again.", conflict)
+                warehouse.refresh()
+        return job(warehouse, *arguments, **options)
+
+    return patient
+
+
 def _brought_forward(warehouse: Warehouse, draft: Draft) -> Draft | None:
     """The same change on top of the table as it is now, or None if someone else changed the same partitions."""
     now, own = warehouse.partitions(draft.name), set(draft.changed_partitions)

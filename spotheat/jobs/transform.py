@@ -18,6 +18,7 @@ from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.jobs import archive
 from spotheat.jobs.archive import BUILT_AT
 from spotheat.jobs.locations import sync_locations
+from spotheat.jobs.publishing import redone_on_conflict
 from spotheat.operators import ledger, marts
 from spotheat.operators.scaling import BROADCAST_ROWS, broadcast_if_small, fits_broadcast
 from spotheat.session import side_by_side
@@ -55,6 +56,7 @@ class MartCounts:
     written: Mapping[str, int] = field(default_factory=dict, compare=False)
 
 
+@redone_on_conflict
 def transform(
     warehouse: Warehouse,
     location_list: DataFrame | None,
