@@ -2,7 +2,8 @@
 
 One pass over the vectors gives their mean, and a second the products of the centred vectors, so a large
 common offset costs no digits. Tasks add these up where the rows lie. Only the covariance matrix reaches
-the driver, where ``spectral`` splits it into components; the projection is then broadcast.
+the driver, where ``spectral`` splits it into components; the projection is then broadcast. Mean and covariance
+can be stored and merged as ``Moments``, so a growing collection is refitted without reading its older vectors.
 """
 
 from __future__ import annotations
@@ -44,6 +45,19 @@ class Mean:
         """In two steps, because the nearest double may be far from the mean compared with the vectors' spread."""
         return matrix.astype(np.float64) - self._nearest - self._rest
 
+    def added_to(self, centred: np.ndarray) -> np.ndarray:
+        return centred + self._rest + self._nearest
+
+    def as_columns(self) -> Columns:
+        """One row to store. Fractions in text are exact for doubles as well as for sums beyond a long."""
+        sums = [str(Fraction(total)) for total in self.sums]
+        return {"count": [self.count], "sums": pa.array([sums], pa.list_(pa.string()))}
+
+    @classmethod
+    def from_columns(cls, row: pa.Table) -> Mean:
+        sums = [int(own) if own.is_integer() else float(own) for own in map(Fraction, row["sums"][0].as_py())]
+        return cls(row["count"][0].as_py(), sums)
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -66,13 +80,13 @@ class Whitening:
     def project(self, matrix: np.ndarray) -> np.ndarray:
         return self.mean.subtracted_from(matrix) @ self.components / np.sqrt(self.variances)
 
+    def restore(self, whitened: np.ndarray) -> np.ndarray:
+        return self.mean.added_to(whitened * np.sqrt(self.variances) @ self.components.T)
+
     def write(self, spark: SparkSession, path: str) -> None:
         """Store the fit in a new Parquet folder, so that later vectors, such as queries, get the same projection."""
         doubles = pa.list_(pa.float64())
-        fit = {
-            "count": [self.mean.count],
-            # Fractions in text are exact for doubles as well as for sums beyond a long.
-            "sums": pa.array([[str(Fraction(total)) for total in self.mean.sums]], pa.list_(pa.string())),
+        fit = self.mean.as_columns() | {
             "variances": pa.array([self.variances], doubles),
             "components": pa.array([self.components.ravel()], doubles),
             "total_variance": [self.total_variance],
@@ -82,10 +96,65 @@ class Whitening:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Whitening:
         fit = spark.read.parquet(path).limit(1).toArrow()
-        sums = [int(own) if own.is_integer() else float(own) for own in map(Fraction, fit["sums"][0].as_py())]
         variances, components = (fit[name][0].values.to_numpy() for name in ("variances", "components"))
-        count, total_variance = (fit[name][0].as_py() for name in ("count", "total_variance"))
-        return cls(Mean(count, sums), variances, components.reshape(len(sums), len(variances)), total_variance)
+        mean, total_variance = Mean.from_columns(fit), fit["total_variance"][0].as_py()
+        return cls(mean, variances, components.reshape(len(mean.sums), len(variances)), total_variance)
+
+
+@dataclass(frozen=True)
+class Moments:
+    """All that a fit needs to know of some vectors: their mean, and their covariance with the count as divisor."""
+
+    mean: Mean
+    covariance: np.ndarray
+
+    def merged(self, other: Moments) -> Moments:
+        """The moments of both sets together (Chan, Golub and LeVeque, 1979). A vector in both counts twice.
+
+        The gap between the means comes from the exact sums, so here too a common offset costs no digits.
+        """
+        own, others = self.mean.count, other.mean.count
+        if not own or not others:
+            return self if own else other
+        if self.covariance.shape != other.covariance.shape:
+            raise ValueError("Only vectors of one width can be fitted together.")
+        sums, count = list(zip(self.mean.sums, other.mean.sums)), own + others
+        gap = np.array([float(Fraction(first) / own - Fraction(second) / others) for first, second in sums])
+        within = own / count * self.covariance + others / count * other.covariance
+        return Moments(Mean(count, list(map(sum, sums))), within + own * others / count**2 * np.outer(gap, gap))
+
+    def whitening(self, components: int) -> Whitening:
+        """What ``fit_whitening`` gives for the vectors that were measured."""
+        if components < 1:
+            raise ValueError("Needs at least one component.")
+        if not self.mean.count:
+            return Whitening(self.mean, np.empty(0), np.empty((0, 0)), 0.0)
+        if not np.isfinite(self.covariance).all():
+            raise OverflowError("The vectors are too large to be multiplied as doubles.")
+        variances, directions = leading_eigenpairs(self.covariance, components)
+        varies = variances > max(variances[0] * _SMALLEST_SHARE, self.mean.rounding**2)
+        return Whitening(self.mean, variances[varies], directions[:, varies].copy(), float(np.trace(self.covariance)))
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the moments in a new Parquet folder."""
+        covariance = pa.array([self.covariance.ravel()], pa.list_(pa.float64()))
+        spark.createDataFrame(pa.table(self.mean.as_columns() | {"covariance": covariance})).write.parquet(path)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Moments:
+        row = spark.read.parquet(path).limit(1).toArrow()
+        mean = Mean.from_columns(row)
+        return cls(mean, row["covariance"][0].values.to_numpy().reshape(len(mean.sums), len(mean.sums)))
+
+
+def measure_moments(vectors: DataFrame, width: int | None = None) -> Moments:
+    """The moments of the rows that ``fit_whitening`` would use. Those of an empty table change no merge."""
+    width = commonest_width(vectors) if width is None else width
+    if width > MAX_WIDTH:
+        raise ValueError(f"Needs vectors of at most {MAX_WIDTH} entries.")
+    usable = complete(vectors, width)
+    mean = _mean(usable)
+    return Moments(mean, _covariance(usable, mean.subtracted_from, width) if mean.count else np.empty((0, 0)))
 
 
 def fit_whitening(vectors: DataFrame, components: int, width: int | None = None) -> Whitening:
@@ -97,19 +166,7 @@ def fit_whitening(vectors: DataFrame, components: int, width: int | None = None)
     empty table or a single vector gives no component. Equal variances get some orthonormal basis of their
     space. Each component's largest entry is positive.
     """
-    width = commonest_width(vectors) if width is None else width
-    if components < 1 or width > MAX_WIDTH:
-        raise ValueError(f"Needs at least one component, and vectors of at most {MAX_WIDTH} entries.")
-    usable = complete(vectors, width)
-    mean = _mean(usable)
-    if not mean.count:
-        return Whitening(mean, np.empty(0), np.empty((0, 0)), 0.0)
-    covariance = _covariance(usable, mean.subtracted_from, width)
-    if not np.isfinite(covariance).all():
-        raise OverflowError("The vectors are too large to be multiplied as doubles.")
-    variances, directions = leading_eigenpairs(covariance, components)
-    varies = variances > max(variances[0] * _SMALLEST_SHARE, mean.rounding**2)
-    return Whitening(mean, variances[varies], directions[:, varies].copy(), float(np.trace(covariance)))
+    return measure_moments(vectors, width).whitening(components)
 
 
 def whiten(vectors: DataFrame, whitening: Whitening, keep: Sequence[str] = ()) -> DataFrame:
@@ -121,12 +178,27 @@ def whiten(vectors: DataFrame, whitening: Whitening, keep: Sequence[str] = ()) -
     shared = vectors.sparkSession.sparkContext.broadcast(whitening)
 
     def project(matrix: np.ndarray) -> Columns:
-        values = shared.value.project(matrix)
-        return {"whitened": pa.ListArray.from_arrays(np.arange(len(values) + 1) * values.shape[1], values.ravel())}
+        return {"whitened": _as_lists(shared.value.project(matrix))}
 
     return map_vectors(complete(vectors, whitening.width), project, "whitened array<double>", keep)
 
 
+def unwhiten(rows: DataFrame, whitening: Whitening, keep: Sequence[str] = ()) -> DataFrame:
+    """``vec_id`` and the array ``restored`` for the rows that ``whiten`` gave, without a shuffle.
+
+    With all components that is the vector again; with fewer, the nearest point that these can express. Rows
+    whose ``whitened`` is incomplete are left out, as are all rows if there is no component. Ids, ``keep`` and
+    an empty table are treated as in ``whiten``, except that a column named ``vector`` cannot be kept.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(whitening)
+    usable = complete(complete(rows.withColumn("vector", F.col("whitened"))), len(whitening.variances))
+
+    def restore(matrix: np.ndarray) -> Columns:
+        return {"restored": _as_lists(shared.value.restore(matrix))}
+
+    return map_vectors(usable, restore, "restored array<double>", [name for name in keep if name != "vector"])
+
+
 def identity_error(vectors: DataFrame, whitening: Whitening) -> float:
     """The largest absolute entry of the whitened vectors' covariance less the identity, measured over all of them.
 
@@ -142,6 +214,10 @@ def identity_error(vectors: DataFrame, whitening: Whitening) -> float:
     return float(np.abs(covariance - np.eye(size)).max())
 
 
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def _mean(vectors: DataFrame) -> Mean:
     kind, number = ("decimal(38, 0)", int) if has_integers(vectors) else ("double", float)
     entries = vectors.select(F.posexplode("vector").alias("dimension", "entry"))
