@@ -2,9 +2,10 @@
 
 The seven tables and four latest-run views appear in the namespaces ``staging``, ``mart`` and ``quality``.
 Nothing is copied. Behind each table stands an external table, in the namespace ``warehouse_files``, that has
-a partition for every folder published so far. The table's name is a view of the current ones. A publication
-adds its new folders, which no view shows yet, and then replaces the view. So a query sees a table either
-before or after a change, and no reader ever has to refresh anything.
+a partition for every published folder. The table's name is a view of the current ones. A publication adds its
+new folders, which no view shows yet, and then replaces the view. So a query sees a table either before or after
+a change, and no reader ever has to refresh anything. Long superseded partitions are taken out of the catalog,
+so a DataFrame made from a name is good for ``RETAINED_COMMITS``; after that, query the name again.
 
 With Spark's built-in catalog, the names reach all sessions of one application; with a shared metastore, all
 applications.
@@ -18,6 +19,7 @@ import re
 import threading
 import warnings
 from typing import TYPE_CHECKING
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -38,6 +40,11 @@ LATEST_ROWS = {
 VIEWS = (LATEST_RUN, *LATEST_ROWS.values())
 ALL_NAMES = (*(table.name for table in tables.CORE_TABLES), *VIEWS)
 
+# A reader that is fewer commits behind loses neither a partition from the catalog nor a file to a running stream.
+RETAINED_COMMITS = 24
+
+# With fewer superseded partitions than this, a table's folders are not searched for those to forget.
+_TOLERATED_PARTITIONS = 256
 _FILES = "warehouse_files"
 # The warehouse has a folder in here for each prefix under which it was named.
 _PREFIXES = "_names"
@@ -97,23 +104,26 @@ class _Names:
         warehouse.refresh()
         while since != warehouse.commit:
             changed = [table for table in tables.CORE_TABLES if since is None or warehouse.changed_since(table, since)]
+            entered = {table: self._add_folders(table) for table in changed}
             for table in changed:
-                self._add_folders(table)
                 self._define_view(table.name, table, warehouse.folders(table))
             if {tables.RUNS, *tables.MARTS}.intersection(changed):
                 self._define_latest_views()
+            for table, partitions in entered.items():
+                self._forget_superseded(table, partitions)
             since = warehouse.commit
             shown = json.dumps({"warehouse": warehouse.folder.absolute_root, "commit": since})
             self._sql(f"COMMENT ON NAMESPACE {self._prefix}{_FILES} IS {_literal(shown)}")
             warehouse.refresh()
 
-    def _add_folders(self, table: Table) -> None:
+    def _add_folders(self, table: Table) -> dict[str, str]:
+        """Enter the table's current folders, and return the partitions that were there before, by their digests."""
         files, levels = self._files_of(table), [table.partitioning.column] if table.partitioning else []
         self._sql(
             f"CREATE TABLE IF NOT EXISTS {files} ({table.schema.toNullable().toDDL()}, folder STRING) USING parquet"
             f" PARTITIONED BY ({', '.join([*levels, 'folder'])}) LOCATION {self._empty_folder(table.name)}"
         )
-        known = {row.partition.rpartition("=")[2] for row in self._sql(f"SHOW PARTITIONS {files}").collect()}
+        known = {name.rpartition("=")[2]: name for (name,) in self._sql(f"SHOW PARTITIONS {files}").collect()}
         clauses = []
         for label, paths in self._warehouse.folders(table).items():
             values = "".join(f"{level} = {_literal(label) if label else 'NULL'}, " for level in levels)
@@ -121,6 +131,19 @@ class _Names:
             clauses += [f"PARTITION ({values}folder = '{_digest(path)}') LOCATION {self._uri(path)}" for path in new]
         if clauses:
             self._sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(clauses)}")
+        return known
+
+    def _forget_superseded(self, table: Table, partitions: dict[str, str]) -> None:
+        """Drop those of ``partitions`` that no retained commit names. The table is external, so their files stay."""
+        newest = self._warehouse.preview()
+        # Another process may have entered some of them for a later commit than the one that is shown here.
+        newest.refresh()
+        superseded = partitions.keys() - {_digest(path) for paths in newest.folders(table).values() for path in paths}
+        if len(superseded) <= _TOLERATED_PARTITIONS:
+            return
+        recent = set(newest.unused_folders(table)).difference(newest.unused_folders(table, RETAINED_COMMITS))
+        if clauses := [_clause(partitions[digest]) for digest in superseded.difference(map(_digest, recent))]:
+            self._sql(f"ALTER TABLE {self._files_of(table)} DROP IF EXISTS {', '.join(clauses)}")
 
     def _define_view(self, name: str, table: Table, folders: dict[str, list[str]]) -> None:
         columns = {column: column for column in table.columns}
@@ -160,6 +183,12 @@ class _Names:
         return _literal(folder.absolute_root + path.removeprefix(folder.root))
 
 
+def _clause(partition: str) -> str:
+    """The SQL for a partition as ``SHOW PARTITIONS`` lists it. Not every catalog finds one by its last level alone."""
+    levels = (level.split("=") for level in partition.split("/"))
+    return f"PARTITION ({', '.join(f'{name} = {_literal(unquote(value))}' for name, value in levels)})"
+
+
 def _digest(text: str) -> str:
     return hashlib.blake2b(text.encode(), digest_size=8).hexdigest()
 

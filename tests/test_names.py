@@ -74,6 +74,22 @@ def test_a_reader_sees_whole_published_states_only(warehouse, prefix, named):
     assert warehouse.reclaim() == 1 and values(named(STAGING.name), "temperature_c") == [2]
 
 
+def test_the_catalog_forgets_long_superseded_folders_and_removes_no_file(spark, warehouse, prefix, named, monkeypatch):
+    monkeypatch.setattr("spotheat.sources.names._TOLERATED_PARTITIONS", 0)
+    monkeypatch.setattr("spotheat.sources.names.RETAINED_COMMITS", 2)
+    give_names(warehouse, prefix)
+    for number in range(4):
+        held = named(STAGING.name), named(RUNS.name)
+        staged = [hour(temperature=number, run_id=run_id) for run_id in ("", "it's a/b=50%ü")]
+        store(warehouse, {STAGING: staged, RUNS: [run(forecast_days=number)]})
+
+    assert (values(held[0], "temperature_c"), values(held[1], "forecast_days")) == ([2, 2], [2])
+    assert (values(named(STAGING.name), "temperature_c"), values(named(LATEST_RUN), "forecast_days")) == ([3, 3], [3])
+    external = values(spark.sql(f"SHOW TABLES IN {prefix}warehouse_files").where("NOT isTemporary"), "tableName")
+    assert sum(len(spark.sql(f"SHOW PARTITIONS {prefix}warehouse_files.{name}").collect()) for name in external) == 6
+    assert [warehouse.stored_size(table)[0] for table in (STAGING, RUNS)] == [8, 4]
+
+
 def test_any_run_id_and_any_folder_can_be_named(spark, tmp_path, prefix, named):
     run_ids = ["", "007", "a/b=c", "50% [x] {y}*", "it's", "back\\slash", "${env:HOME}", "küte"]
     warehouse = Warehouse(spark, f"{tmp_path}/it's here", buckets=2)
