@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import threading
 import uuid
 from collections.abc import Collection
 from contextlib import suppress
@@ -29,6 +30,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_LEASE = dt.timedelta(hours=2)
 
+# A lease is due for renewal when half used, so a renewal that fails has several more tries.
+_HEARTBEATS_PER_LEASE = 16
 # The last entry of the log that the ledger table reflects, and the last one that a reset made void.
 _REDUCED, _VOID = "ledger entries", "ledger reset"
 
@@ -80,9 +83,10 @@ class Load:
     Use it in a ``with`` block. If an exception leaves the block, the runs that it still holds are closed as
     errors with the exception's text. If the block ends, or is interrupted, they are let go and stay open.
 
-    A process that is killed can do neither. Its runs become free when the ``lease`` ends, which a working load
-    renews whenever it publishes; or at once for a new load of the same ``name``. Should the old one still be
-    alive, it raises ``RunsTakenOver`` instead of publishing. Give each load a ``Warehouse`` object of its own.
+    A process that is killed can do neither. Its runs become free when the ``lease`` ends, or at once for a new
+    load of the same ``name``. Should the old one still be alive, it raises ``RunsTakenOver`` instead of publishing.
+    Inside the block the lease is renewed in the background, so it may be far shorter than the longest step.
+    Give each load a ``Warehouse`` object of its own.
     """
 
     def __init__(self, warehouse: Warehouse, name: str | None = None, lease: dt.timedelta = DEFAULT_LEASE) -> None:
@@ -92,11 +96,18 @@ class Load:
         self.run_ids: list[str] = []
         self._renewal_due = _now() + lease / 2
         self._ledger_seen = warehouse.folders(RUNS)
+        # Held from reading a run's revision to writing the next, or a renewal could void a closing.
+        self._revising = threading.Lock()
 
     def __enter__(self) -> Load:
+        self._leaving = threading.Event()
+        self._heartbeat = threading.Thread(target=self._keep_renewing, name=f"lease of {self.name}", daemon=True)
+        self._heartbeat.start()
         return self
 
     def __exit__(self, kind: type[BaseException] | None, error: BaseException | None, trace: object) -> None:
+        self._leaving.set()
+        self._heartbeat.join()
         if error is None:
             return self.release() if self.run_ids else None
         try:
@@ -110,20 +121,23 @@ class Load:
 
     def open(self, runs: DataFrame) -> None:
         """Enter the open ones among ``runs`` as this load's. Those that the ledger knows are claimed instead."""
-        known = current_ledger(self.warehouse)
-        new = conform(ledger.unknown(ledger.still_open(runs), known), TRACKED_RUNS)
-        self._hold(new.union(self._free(known).join(runs.select("run_id"), "run_id", "left_semi")))
+        with self._revising:
+            known = current_ledger(self.warehouse)
+            new = conform(ledger.unknown(ledger.still_open(runs), known), TRACKED_RUNS)
+            self._hold(new.union(self._free(known).join(runs.select("run_id"), "run_id", "left_semi")))
 
     def claim(self, run_ids: Collection[str] | None = None, limit: int | None = None) -> None:
         """Take those open runs, of ``run_ids`` or of all, that no other load holds; with a ``limit``, the oldest."""
-        free = self._free(current_ledger(self.warehouse))
-        if run_ids is not None:
-            free = free.where(F.col("run_id").isin(list(run_ids)))
-        self._hold(free if limit is None else free.orderBy("fetched_at", "run_id").limit(limit))
+        with self._revising:
+            free = self._free(current_ledger(self.warehouse))
+            if run_ids is not None:
+                free = free.where(F.col("run_id").isin(list(run_ids)))
+            self._hold(free if limit is None else free.orderBy("fetched_at", "run_id").limit(limit))
 
     def resume(self) -> None:
         """Take back the runs that a stopped load of this name left open."""
-        self._hold(ledger.still_open(current_ledger(self.warehouse)).where(F.col("owner") == self.name))
+        with self._revising:
+            self._hold(ledger.still_open(current_ledger(self.warehouse)).where(F.col("owner") == self.name))
 
     def publish(self, *writes: Write) -> None:
         """Publish ``writes`` in one commit, provided that all runs are still this load's."""
@@ -131,19 +145,35 @@ class Load:
 
     def close(self, outcomes: DataFrame) -> None:
         """Give this load's runs the ``status`` and ``message`` in ``outcomes``. Any other run is left as it is."""
-        self._let_go(ledger.close_runs(self._held(), outcomes).where(F.col("status") != RUNNING))
+        with self._revising:
+            self._let_go(ledger.close_runs(self._held(), outcomes).where(F.col("status") != RUNNING))
 
     def release(self) -> None:
         """Leave the runs open, for any load to take."""
-        self._let_go(self._held())
+        with self._revising:
+            self._let_go(self._held())
+
+    def _keep_renewing(self) -> None:
+        """Renewals go through a second ``Warehouse``, so that the load's own view does not move in mid-step."""
+        while self._lease and not self._leaving.wait(self._lease.total_seconds() / _HEARTBEATS_PER_LEASE):
+            try:
+                with self._revising:
+                    if self.run_ids and (now := _now()) >= self._renewal_due:
+                        aside = Warehouse(self.warehouse.spark, self.warehouse.folder.root)
+                        held = current_ledger(aside).where(F.col("holder") == self._token)
+                        record(aside, ledger.revised(held, held_until=now + self._lease))
+                        self._renewal_due = now + self._lease / 2
+            except Exception:
+                log.exception("Load %s could not renew its lease, and will try again.", self.name)
 
     def _confirm(self) -> None:
-        expected, held = set(self.run_ids), self._held()
-        if _now() >= self._renewal_due:
-            self._renewal_due = _now() + self._lease / 2
-            self._hold(held)
-        elif self.warehouse.folders(RUNS) != self._ledger_seen:
-            self._remember(held)
+        with self._revising:
+            expected, held = set(self.run_ids), self._held()
+            if _now() >= self._renewal_due:
+                self._renewal_due = _now() + self._lease / 2
+                self._hold(held)
+            elif self.warehouse.folders(RUNS) != self._ledger_seen:
+                self._remember(held)
         if lost := sorted(expected - set(self.run_ids)):
             raise RunsTakenOver(f"Load {self.name} no longer holds {', '.join(lost)}.")
 

@@ -107,6 +107,36 @@ def current_states(events: DataFrame) -> DataFrame:
     return events.groupBy("run_id").agg(F.max_by(F.struct("*"), rank).alias("state")).select("state.*")
 
 
+def holds(events: DataFrame) -> DataFrame:
+    """One row for each time that a load held a run, numbered as the run's ``hold`` from 1.
+
+    It has the load as ``owner``, ``taken_at``, ``ended_at``, the lease's ``renewals`` and the ``ending``: the status
+    with which the run was closed, ``released``, ``resumed`` by a load of the same name, ``expired`` and taken by
+    another, or null while it lasts. A claim that lost against an earlier entry is no hold.
+    """
+    counted = events.groupBy("run_id", "revision").agg(F.min_by(F.struct("*"), "entry").alias("event"))
+    in_order = Window.partitionBy("run_id").orderBy("revision")
+    begins = F.col("holder").isNotNull() & ~F.col("holder").eqNullSafe(F.lag("holder").over(in_order))
+    steps = counted.select("event.*").select(
+        "*",
+        F.count_if(begins).over(in_order).cast("int").alias("hold"),
+        F.lead(F.struct("status", "owner", "holder", "recorded_at")).over(in_order).alias("next"),
+    )
+    spans = steps.where(F.col("holder").isNotNull()).groupBy("run_id", "hold", "owner").agg(
+        F.min("recorded_at").alias("taken_at"),
+        (F.count("*") - 1).alias("renewals"),
+        F.max_by("next", "revision").alias("next"),
+    )
+    ending = (
+        F.when(F.col("next.status") != RUNNING, F.col("next.status"))
+        .when(F.col("next").isNotNull() & F.col("next.holder").isNull(), "released")
+        .when(F.col("next.owner") == F.col("owner"), "resumed")
+        .when(F.col("next").isNotNull(), "expired")
+    )
+    ended_at = F.col("next.recorded_at").alias("ended_at")
+    return spans.select("run_id", "hold", "owner", "taken_at", ended_at, "renewals", ending.alias("ending"))
+
+
 def free_for(runs: DataFrame, owner: str, now: Column) -> DataFrame:
     """The open tracked runs that a load may take: those that nobody holds any more, and those of its own name."""
     return still_open(runs).where(F.col("holder").isNull() | (F.col("held_until") <= now) | (F.col("owner") == owner))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from spotheat.functions.parsing import parse_decimal
 from spotheat.jobs import screening
 from spotheat.jobs.fetch import fetch_portions, fetch_runs, plan_requests
 from spotheat.jobs.ingest import ingest, landed_answers, load_open_runs, load_runs, store_runs
-from spotheat.jobs.loads import Load
+from spotheat.jobs.loads import Load, run_events
 from spotheat.jobs.locations import sync_locations
 from spotheat.jobs.upkeep import HISTORY
 from spotheat.operators import ledger, responses
@@ -155,6 +156,27 @@ def ingest_overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("run_id", "owner", *earlier.columns[1:], *between.columns[1:])
 
 
+def recover_abandoned_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who held each open run, how each hold ended and what it staged, after two loads died and a third took over.
+
+    The hourly load dies holding the older half of the runs, and a backfill whose lease has run out the rest.
+    The next hourly load gets the former by its name and the latter because they are free, and finishes all.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.working_copy(tables.RUNS)
+    sync_locations(warehouse, inputs.location_list)
+    Load(warehouse, "hourly").claim(limit=ledger.still_open(inputs.runs).count() // 2)
+    Load(warehouse, "backfill", lease=dt.timedelta(0)).claim()
+    with Load(reopened(warehouse), "hourly") as load:
+        load.claim()
+        load_runs(load, inputs.forecast_responses, inputs.price_responses)
+
+    sizes = {"staged_rows": (load.warehouse.read(tables.STAGING), F.count("*"))}
+    staged_rows = F.when(F.col("ending").isin("resumed", "expired"), 0).otherwise(F.col("staged_rows"))
+    holds = with_totals(ledger.holds(run_events(load.warehouse)), sizes)
+    return holds.select("run_id", "hold", "owner", "ending", staged_rows.alias("staged_rows"))
+
+
 def resume_stopped_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast request of a fetch that stops midway and is restarted: how it ended, and what it cost again.
 

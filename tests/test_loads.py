@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from threading import Barrier
+import threading
 from unittest.mock import Mock
 
 import pytest
@@ -19,7 +19,20 @@ from spotheat.operators import ledger
 from spotheat.session import side_by_side
 from spotheat.sources.run_log import RunLog
 from spotheat.tables import LOCATIONS, RUNS, STAGING, TRACKED_RUNS
-from tests.rows import forecast, forecast_payload, frame, hour, listed, location, prices, reopened, run, store, values
+from tests.rows import (
+    forecast,
+    forecast_payload,
+    frame,
+    hour,
+    listed,
+    location,
+    prices,
+    reopened,
+    run,
+    store,
+    utc,
+    values,
+)
 
 OPEN = ("old", "new")
 
@@ -50,7 +63,7 @@ def statuses(warehouse) -> dict[str, str]:
 
 
 def test_two_loads_at_once_each_store_and_close_their_own_run_and_write_its_hours_once(spark, waiting, monkeypatch):
-    both_have_written, written, write = Barrier(2, timeout=120), [], Warehouse._write
+    both_have_written, written, write = threading.Barrier(2, timeout=120), [], Warehouse._write
 
     def in_step(self, table, rows):
         folders = write(self, table, rows)
@@ -132,6 +145,58 @@ def test_publishing_renews_a_lease_that_is_half_used(waiting, monkeypatch):
     assert holding(waiting).run_ids == ["new"]
 
 
+def test_a_step_longer_than_the_lease_keeps_its_runs_although_one_renewal_fails(waiting, monkeypatch):
+    start, failures, renewed = dt.datetime.now(dt.UTC), [OSError("storage is away")], threading.Event()
+
+    def unreliable(*arguments):
+        if failures:
+            raise failures.pop()
+        runs = record(*arguments)
+        renewed.set()
+        return runs
+
+    monkeypatch.setattr("spotheat.jobs.loads._HEARTBEATS_PER_LEASE", 72_000)
+    with holding(waiting, "old", name="patient", lease=dt.timedelta(hours=2)) as load:
+        commit = load.warehouse.commit
+        monkeypatch.setattr("spotheat.jobs.loads.record", unreliable)
+        monkeypatch.setattr("spotheat.jobs.loads._now", lambda: start + dt.timedelta(hours=1.5))
+        assert renewed.wait(120) and load.warehouse.commit == commit
+        monkeypatch.setattr("spotheat.jobs.loads._now", lambda: start + dt.timedelta(hours=2.25))
+        assert holding(waiting).run_ids == ["new"]
+        # The next renewal falls due while the run is being closed.
+        monkeypatch.setattr("spotheat.jobs.loads._now", lambda: start + dt.timedelta(hours=3))
+        load.close(frame(RUNS, [run("old")]))
+    assert statuses(waiting)["old"] == "success"
+    assert "lease of patient" not in [thread.name for thread in threading.enumerate()]
+
+
+def test_holds_tell_who_had_a_run_and_how_that_ended(spark):
+    steps = [
+        (0, None, None, "running"),
+        (1, "first", "a", "running"),
+        (1, "too late", "x", "running"),
+        (2, "first", "a", "running"),
+        (3, "first", None, "running"),
+        (4, "first", "a", "running"),
+        (5, "first", "b", "running"),
+        (6, "second", "c", "running"),
+        (7, "second", None, "error"),
+    ]
+    events = [
+        run(status=status, revision=revision, owner=owner, holder=holder, entry=entry, recorded_at=utc(entry))
+        for entry, (revision, owner, holder, status) in enumerate(steps)
+    ]
+    events += [events[0] | {"run_id": "never held"}, events[1] | {"run_id": "still held"}]
+    assert values(ledger.holds(frame(tables.RUN_EVENTS, events[::-1] * 2))) == [
+        ("r1", 1, "first", utc(1), utc(4), 1, "released"),
+        ("r1", 2, "first", utc(5), utc(6), 0, "resumed"),
+        ("r1", 3, "first", utc(6), utc(7), 0, "expired"),
+        ("r1", 4, "second", utc(7), utc(8), 0, "error"),
+        ("still held", 1, "first", utc(1), None, 0, None),
+    ]
+    assert ledger.holds(frame(tables.RUN_EVENTS, [])).isEmpty()
+
+
 def test_the_next_job_takes_up_events_that_a_stopped_one_appended(waiting):
     closing = ledger.revised(waiting.read(TRACKED_RUNS).where("run_id = 'old'"), status="success")
     RunLog(waiting).append(closing)
