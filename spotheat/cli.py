@@ -37,6 +37,7 @@ from spotheat.sources.services import REQUESTS_PER_PORTION, Services
 from spotheat.sources.sites import default_location_list, demonstration_plans
 from spotheat.sources.warehouse import Warehouse
 from spotheat.streaming.alerts import follow_demand
+from spotheat.streaming.answers import follow_answer_files
 from spotheat.streaming.costs import follow_costs
 from spotheat.streaming.health import follow_deliveries
 from spotheat.streaming.ingest import follow_corrections, follow_responses
@@ -100,11 +101,13 @@ class Commands:
             load_runs(load, reduce(DataFrame.union, handed_over, forecasts), prices, self._rules)
 
     def loads(self) -> None:
-        """Show the open runs and the loads that hold them, or with --events all that happened to some runs."""
+        """Show the open runs and the loads that hold them, or the --events of some runs, or all past --holds."""
         shown = ["run_id", "status", "owner", "held_until"]
         if self._options.events:
             events = run_events(self._warehouse).where(F.col("run_id").isin(self._options.events))
             self._show(events.orderBy("entry", "revision").select("recorded_at", *shown, "message"))
+        elif self._options.holds:
+            self._show(ledger.holds(run_events(self._warehouse)).orderBy("taken_at", "run_id"))
         else:
             self._show(ledger.still_open(current_ledger(self._warehouse)).orderBy("fetched_at").select(shown))
 
@@ -159,11 +162,15 @@ class Commands:
             print(folder)
 
     def follow(self) -> None:
-        """Run a streaming job on the Parquet files that arrive in --inbox. Without one, marts follow the loads."""
+        """Run a streaming job on the files that arrive in --inbox. Without one, marts follow the loads."""
         if not self._options.inbox:
             if self._options.stream != "marts":
                 raise JobError(f"follow {self._options.stream} needs --inbox.")
             return follow_loads(self._warehouse, self._options.every, _clock, self._rules).awaitTermination()
+        if self._options.stream == "answers":
+            if self._has_input(tables.RUNS):
+                open_runs(self._warehouse, self._inputs.runs)
+            return follow_answer_files(self._warehouse, self._options.inbox, self._options.every).awaitTermination()
         if self._options.stream == "responses" and self._options.inputs:
             open_runs(self._warehouse, self._inputs.runs, self._inputs.price_responses)
         table, start = streaming_jobs(self._rules)[self._options.stream]
@@ -286,6 +293,7 @@ def _add_options(command: argparse.ArgumentParser, name: str) -> None:
         add("--what-if", action="store_true", help="overlay the scenario plans and the tariff")
     if name == "loads":
         add("--events", nargs="+", metavar="RUN_ID", help="the runs whose history to show")
+        add("--holds", action="store_true", help="show each time that a load held a run, and how that ended")
     if name in ("name", "sql"):
         add("--prefix", default="", help="put before the namespaces staging, mart and quality")
     if name == "name":
@@ -296,7 +304,7 @@ def _add_options(command: argparse.ArgumentParser, name: str) -> None:
         add("--jdbc-url", help="a database that holds the tables to take over")
         add("--jdbc-table", action="append", default=[], metavar="TABLE=NAME", help="a table's name there")
     if name == "follow":
-        add("stream", choices=list(streaming_jobs()), help="the job to run")
+        add("stream", choices=[*streaming_jobs(), "answers"], help="the job to run")
         add("--inbox", metavar="FOLDER", help="the folder in which its rows arrive")
         add("--every", metavar="INTERVAL", help="keep running at this interval, such as '1 hour'")
     if name in ("ingest", "run-all"):

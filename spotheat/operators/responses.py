@@ -153,6 +153,12 @@ def fault_text() -> Column:
     )
 
 
+def first_readable(price_responses: DataFrame) -> DataFrame:
+    """One price response per run: the readable one that was received first, or else the first of all."""
+    rank = F.struct(delivery_fault().isNotNull(), F.struct("*").alias("answer"))
+    return price_responses.groupBy("run_id").agg(F.min(rank).alias("first")).select("first.answer.*")
+
+
 def validate_prices(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Price responses with a ``verdict``. Complete JSON without a series for the home area is ``ok``.
 
