@@ -205,6 +205,7 @@ def test_without_a_broadcast_stored_hours_are_still_not_shuffled(spark, tmp_path
     assert "Exchange" not in bucketed[0] and "Broadcast" not in bucketed[1]
     for written in (*MARTS, tables.UNSCORED_HOURS):
         assert "Exchange" not in plans[written.name] and plans[written.name].count("Bucketed: true") == 2
+        assert "SortMergeJoin" not in plans[written.name]
 
     prune_staging(warehouse)
     transform(warehouse, None, broadcast_rows=0)
