@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 from pyspark.sql import functions as F
 
 from spotheat import Warehouse
+from spotheat.streaming.replay import replay
 from spotheat.tables import STAGING
 from tests.rows import hour
 
@@ -30,3 +33,9 @@ def test_a_warehouse_writes_without_sorting_into_files_of_bounded_length(spark,
     warehouse.publish(warehouse.replace(STAGING, hours_in(session, 25)))
     assert not sorts_partitioned_writes(session, tmp_path / "probe")
     assert len(warehouse.read(STAGING).inputFiles()) == 3 and warehouse.read(STAGING).count() == 25
+
+
+def test_history_is_dealt_into_deliveries_without_sorting(spark, tmp_path):
+    session = spark.newSession()
+    replay(hours_in(session), STAGING, Mock())
+    assert not sorts_partitioned_writes(session, tmp_path)
