@@ -24,6 +24,21 @@ def key_counts(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias("row_count"))
 
 
+def repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The ``key_counts`` of the keys that occur more than once.
+
+    Hourly keys are first summed up by day, as a count and one bit per hour. Only a day with more rows than
+    bits can repeat a key, and only the keys of such days are shuffled and counted.
+    """
+    if "forecast_time" in key:
+        day = F.xxhash64(*(F.col(name).cast("date") if name == "forecast_time" else name for name in key))
+        hours = F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(forecast_time))")))
+        days = rows.groupBy(day.alias("_day")).agg(F.count("*").eqNullSafe(hours).alias("is_clear"))
+        suspect = broadcast_if_small(days.where(~F.col("is_clear")).select("_day"))
+        rows = rows.withColumn("_day", day).join(suspect, "_day", "left_semi")
+    return key_counts(rows, key).where(F.col("row_count") > 1)
+
+
 def violations(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """How often ``rows`` break each rule of ``table``; 0 for the rules that hold.
 
@@ -31,10 +46,10 @@ def violations(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame] |
     key rule counts repeated keys, not surplus rows. A null is counted only by its not-null rule.
     """
     nulls = {f"not_null_{column}": F.count_if(F.col(column).isNull()) for column in table.required_columns}
-    keys = key_counts(rows.dropna(subset=table.key), table.key)
+    repeated = repeated_keys(rows.dropna(subset=table.key), table.key)
     counts = [
         tally(rows, nulls),
-        tally(keys, {"key_unique_in_batch": F.count_if(F.col("row_count") > 1)}),
+        tally(repeated, {"key_unique_in_batch": F.count("*")}),
         *(_orphans(rows, name, parent) for name, parent in (parents or {}).items()),
     ]
     return reduce(DataFrame.union, counts)
