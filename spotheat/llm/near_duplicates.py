@@ -168,12 +168,14 @@ def _unsettled(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFr
 
 
 def _within_reach(unsettled: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The members that may still link to another component, by prefix and position (Xiao et al., 2008).
+    """The documents that may still link to another component, by prefix and position (Xiao et al., 2008).
 
     With all sets in one order from rare to common, two have at most as many shingles in common as *remain* in
     either from the first that they share. For the smaller set that must suffice against a partner of its own
     size, which makes it an *anchor*; for the larger, against one that holds nothing else. So every link has a
     shingle that lies this early in both sets, and at least one end ``is_anchor``.
+
+    Each has one row, which lists its unsettled ``buckets`` and names the best of their pivots as its ``home``.
     """
     documents = scratch.lookup(unsettled.select("doc_id", "component_id").distinct())
     described = F.xxhash64("shingles").alias("text"), F.size("shingles").cast("long").alias("size")
@@ -191,23 +193,26 @@ def _within_reach(unsettled: DataFrame, sets: DataFrame, similarity: Similarity,
     joins_components = F.bool_or("is_anchor") & (F.min("component_id") < F.max("component_id"))
     promising = early.groupBy("shingle").agg(joins_components.alias("joins")).where("joins").select("shingle")
     ends = early.join(scratch.lookup(promising), "shingle", "left_semi").groupBy("doc_id")
-    return unsettled.join(scratch.lookup(ends.agg(F.bool_or("is_anchor").alias("is_anchor"))), "doc_id")
+    memberships = unsettled.groupBy("doc_id", "component_id").agg(
+        F.max("pivot")["doc_id"].alias("home"),
+        F.max("n_shingles").alias("n_shingles"),
+        F.collect_set("bucket").alias("buckets"),
+    )
+    anchors = scratch.lookup(ends.agg(F.bool_or("is_anchor").alias("is_anchor")))
+    return scratch.table(memberships.join(anchors, "doc_id"))
 
 
-def _tiled(unsettled: DataFrame, tile_shingles: int, scratch: Scratch) -> DataFrame:
+def _tiled(hopeful: DataFrame, tile_shingles: int, scratch: Scratch) -> DataFrame:
     """Give each document one ``tile``. Tiles hold documents of like size near one pivot, sorted by component.
 
     Anchors have tiles of their own.
     """
-    size_class = F.greatest(F.ceil(F.log2(F.max("n_shingles"))), F.lit(_SMALLEST_SIZE_CLASS))
-    seats = unsettled.groupBy("doc_id", "component_id", "is_anchor").agg(
-        F.max("pivot")["doc_id"].alias("home"), size_class.alias("size_class")
-    )
+    seats = hopeful.withColumn("size_class", F.greatest(F.ceil(F.log2("n_shingles")), F.lit(_SMALLEST_SIZE_CLASS)))
     alike = ["home", "size_class", "is_anchor"]
     seated = with_position(seats, ["component_id", "doc_id"], within=alike)
     number = F.floor((F.col("position") - 1) * F.pow(2, "size_class") / tile_shingles)
-    tiles = seated.select("doc_id", "is_anchor", F.xxhash64(*alike, number).alias("tile"))
-    return scratch.table(unsettled.select("bucket", "doc_id", "component_id").join(scratch.lookup(tiles), "doc_id"))
+    bucket, tile = F.explode("buckets").alias("bucket"), F.xxhash64(*alike, number).alias("tile")
+    return scratch.table(seated.select("doc_id", bucket, "component_id", "is_anchor", tile))
 
 
 def _tile_pairs(tiled: DataFrame) -> DataFrame:
