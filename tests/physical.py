@@ -6,6 +6,7 @@ import contextlib
 import io
 import threading
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 # As with large inputs, nothing is broadcast unasked and no shuffle shrinks to a single task.
@@ -22,3 +23,7 @@ def physical_plan(rows: DataFrame) -> str:
     with _capturing, contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def codecs(files: list) -> set[str]:
+    return {pq.read_metadata(file).row_group(0).column(0).compression for file in files}
