@@ -74,6 +74,14 @@ class KeyFilter:
         return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
 
 
+def split_by_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their ``key`` with another, and those that do not. Only the keys are shuffled.
+
+    Where few keys repeat, choosing one row per key then moves and sorts few rows, however wide they are.
+    """
+    return KeyFilter(rows.groupBy(*key).count().where("count > 1").select(*key)).split(rows)
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, counting from 1 in ``order``, overall or within each group.
 

@@ -25,5 +25,22 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """Compute ``rows`` and count the rows of all shuffles that carry ``column``, also inside another value."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        carries = kind == "ShuffleExchangeExec" and f"{column}:" in node.schema().catalogString()
+        own, children = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0, node.children()
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def codecs(files: list) -> set[str]:
     return {pq.read_metadata(file).row_group(0).column(0).compression for file in files}
