@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 
+from spotheat.jobs.ingest import ingest
 from spotheat.operators import responses
+from spotheat.operators.ingest import loadable_answers
 from spotheat.operators.scaling import checkpointed
-from spotheat.tables import FORECAST_RESPONSES
+from spotheat.tables import FORECAST_RESPONSES, LOCATION_LIST, PRICE_RESPONSES, RUNS, STAGING
 from tests.physical import shuffled_rows
-from tests.rows import forecast, forecast_payload, frame, values
+from tests.rows import forecast, forecast_payload, frame, hour, location, prices, run, store, values
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
 # The services' answers are made up for these tests.
 PAYLOAD = forecast_payload([2, 3], [1, 2])
 ANSWERS = [forecast(number, PAYLOAD, location_id=f"{number:02}", attempt=2) for number in range(20)]
+SITES = [location(answer["location_id"]) for answer in ANSWERS]
 
 
 def validated(rows):
@@ -25,3 +30,13 @@ def test_only_answers_that_have_a_rival_are_shuffled_to_choose_one():
     accepted = responses.accepted_answers(validated([*ANSWERS, forecast(20, PAYLOAD, location_id="00")]))
     assert 1 <= shuffled_rows(accepted, "hours") <= 2
     assert values(accepted, "response_id") == list(range(1, 21))
+
+
+def test_no_answer_is_shuffled_to_learn_whether_its_location_is_staged(warehouse, monkeypatch):
+    loading = Mock(wraps=loadable_answers)
+    monkeypatch.setattr("spotheat.operators.ingest.loadable_answers", loading)
+    store(warehouse, {RUNS: [run(status="running")], STAGING: [hour(time, location_id="00") for time in (1, 2)]})
+    sent = frame(FORECAST_RESPONSES, ANSWERS), frame(PRICE_RESPONSES, [prices({0: 100})])
+    ingest(warehouse, frame(LOCATION_LIST, SITES), *sent)
+    assert shuffled_rows(loading.call_args.args[0], "hours") == 0
+    assert warehouse.read(STAGING).count() == 41
