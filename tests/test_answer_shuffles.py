@@ -40,3 +40,11 @@ def test_no_answer_is_shuffled_to_learn_whether_its_location_is_staged(warehouse
     ingest(warehouse, frame(LOCATION_LIST, SITES), *sent)
     assert shuffled_rows(loading.call_args.args[0], "hours") == 0
     assert warehouse.read(STAGING).count() == 41
+
+
+def test_no_answer_is_shuffled_to_meet_its_location():
+    runs = frame(RUNS, [run()]).select("run_id", "fetched_at").hint("broadcast")
+    sites = frame(LOCATION_LIST, [*SITES[:2], SITES[2] | {"is_active": False}])
+    answers = loadable_answers(validated(ANSWERS), runs, sites)
+    assert shuffled_rows(answers, "hours") == 0
+    assert values(answers, "response_id", "location_name", "latitude") == [(0, "00", 58), (1, "01", 58)]
