@@ -12,3 +12,16 @@ def test_warehouse_tables_are_densely_compressed(warehouse):
     store(warehouse, {STAGING: hours})
     assert codecs(warehouse.read(STAGING).inputFiles()) == {"ZSTD"}
     assert values(warehouse.read(STAGING)) == values(frame(STAGING, hours))
+
+
+def test_appending_merges_small_folders_and_leaves_large_ones_alone(warehouse, monkeypatch):
+    monkeypatch.setattr("spotheat.sources.warehouse.MAX_APPENDED_FOLDERS", 2)
+    monkeypatch.setattr("spotheat.sources.warehouse.SMALL_FOLDER_BYTES", 10_000, raising=False)
+    many, few = [hour(time, price=time) for time in range(10_000)], [hour(location_id=key) for key in "bcd"]
+    store(warehouse, {STAGING: many})
+    (large,) = warehouse.folders(STAGING)["r1"]
+    for row in few:
+        warehouse.publish(warehouse.append(STAGING, frame(STAGING, [row])))
+    first, _ = warehouse.folders(STAGING)["r1"]
+    assert first == large
+    assert values(warehouse.read(STAGING)) == values(frame(STAGING, many + few))
