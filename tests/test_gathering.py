@@ -31,3 +31,10 @@ def test_batches_keep_nulls_copies_and_odd_labels(spark, tmp_path, settings, mon
     for some in (rows, rows.where("run_id = 'none'")):
         warehouse.publish(warehouse.replace(STAGING, some))
         assert values(warehouse.read(STAGING)) == values(some)
+
+
+def test_a_task_gets_its_largest_folders_first(warehouse, monkeypatch):
+    monkeypatch.setattr("spotheat.sources.gathering.COMPRESSED_FROM_BYTES", 0)
+    rows = frame(STAGING, [hour(time, run_id=f"r{size}") for size in range(1, 7) for time in range(100 * size)])
+    arrived = [row.run_id for row in warehouse.gathered(STAGING, rows.coalesce(1)).collect()]
+    assert arrived == values(rows, "run_id")[::-1]
