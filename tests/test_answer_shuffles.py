@@ -10,6 +10,7 @@ from spotheat.jobs.ingest import ingest
 from spotheat.operators import responses
 from spotheat.operators.ingest import loadable_answers
 from spotheat.operators.scaling import checkpointed
+from spotheat.sources.services import Recording
 from spotheat.tables import FORECAST_RESPONSES, LOCATION_LIST, PRICE_RESPONSES, RUNS, STAGING
 from tests.physical import shuffled_rows
 from tests.rows import forecast, forecast_payload, frame, hour, location, prices, run, store, values
@@ -48,3 +49,12 @@ def test_no_answer_is_shuffled_to_meet_its_location():
     answers = loadable_answers(validated(ANSWERS), runs, sites)
     assert shuffled_rows(answers, "hours") == 0
     assert values(answers, "response_id", "location_name", "latitude") == [(0, "00", 58), (1, "01", 58)]
+
+
+def test_recorded_payloads_are_shuffled_once_and_only_for_their_own_service():
+    sent = frame(FORECAST_RESPONSES, [*ANSWERS, forecast(20, "later", location_id="00", attempt=2)])
+    recording = Recording(frame(PRICE_RESPONSES, [prices({0: 100})]), sent)
+    assert shuffled_rows(recording.attached_to(frame(RUNS, [run()]), "price"), "payload") == 1
+    requests = recording.attached_to(frame(FORECAST_RESPONSES, ANSWERS).select(responses.REQUEST_KEY), "forecast")
+    assert shuffled_rows(requests, "payload") == 21
+    assert [request.recorded for request in requests.collect()] == [[(2, 200, PAYLOAD)]] * 20
