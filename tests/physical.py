@@ -43,4 +43,4 @@ def shuffled_rows(rows: DataFrame, column: str) -> int:
 
 
 def codecs(files: list) -> set[str]:
-    return {pq.read_metadata(file).row_group(0).column(0).compression for file in files}
+    return {file.row_group(0).column(0).compression for file in map(pq.read_metadata, files) if file.num_rows}

@@ -12,7 +12,7 @@ from spotheat.operators.ingest import loadable_answers
 from spotheat.operators.scaling import checkpointed
 from spotheat.sources.services import Recording
 from spotheat.tables import FORECAST_RESPONSES, LOCATION_LIST, PRICE_RESPONSES, RUNS, STAGING
-from tests.physical import shuffled_rows
+from tests.physical import codecs, shuffled_rows
 from tests.rows import forecast, forecast_payload, frame, hour, location, prices, run, store, values
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -58,3 +58,12 @@ def test_recorded_payloads_are_shuffled_once_and_only_for_their_own_service():
     requests = recording.attached_to(frame(FORECAST_RESPONSES, ANSWERS).select(responses.REQUEST_KEY), "forecast")
     assert shuffled_rows(requests, "payload") == 21
     assert [request.recorded for request in requests.collect()] == [[(2, 200, PAYLOAD)]] * 20
+
+
+def test_a_load_keeps_its_priced_hours_in_lean_files(spark, warehouse):
+    store(warehouse, {RUNS: [run(status="running")]})
+    sent = frame(FORECAST_RESPONSES, ANSWERS), frame(PRICE_RESPONSES, [prices({0: 100})])
+    files = ingest(warehouse, frame(LOCATION_LIST, SITES), *sent).inputFiles()
+    kept = spark.read.parquet(*files)
+    assert kept.count() == 40 and not {"attempt", "response_id", "verdict"} & set(kept.columns)
+    assert codecs(files) == {"ZSTD"}
