@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,9 +14,8 @@ from spotheat.functions.money import sum_where
 from spotheat.functions.rules import DEFAULT_RULES, Rules
 from spotheat.operators.locations import fill_defaults, with_attributes
 from spotheat.operators.marts import usable_hours
-from spotheat.operators.scaling import checkpointed
+from spotheat.operators.scaling import checkpointed, fits_broadcast
 from spotheat.session import side_by_side
-from spotheat.sources.layout import conform
 from spotheat.sources.warehouse import Draft, Warehouse, partitions_of
 from spotheat.streaming.runner import has_changed, publish_batches
 from spotheat.tables import Table, required
@@ -45,11 +46,11 @@ UNPLACED_COSTS = Table(
 )
 
 
-def location_costs(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def location_costs(staging: DataFrame, rules: Rules = DEFAULT_RULES, also_by: Sequence[str] = ()) -> DataFrame:
     """Hours and exact costs per run, location and date. Those of several batches can be added up."""
     return (
         usable_hours(staging)
-        .groupBy(tables.DAY_KEY)
+        .groupBy(*tables.DAY_KEY, *also_by)
         .agg(
             F.count("*").alias("forecast_hours"),
             F.count_if(rules.heats()).alias("heating_hours"),
@@ -66,17 +67,21 @@ def follow_costs(
     """Keep ``COUNTY_COSTS`` current from a stream of staged rows, adding each batch to the stored totals.
 
     Hours count for the county that their location has when they arrive. Those of an unknown location wait
-    in ``UNPLACED_COSTS`` until the dimension has it.
+    in ``UNPLACED_COSTS`` until the dimension has it. While the counties can be broadcast, each task sums its hours
+    by county at once, so what it holds and shuffles does not grow with the locations.
     """
 
     def draft(batch: DataFrame) -> list[Draft]:
-        days, keep_unplaced = conform(location_costs(batch, rules), UNPLACED_COSTS), warehouse.append
+        counties = fill_defaults(warehouse.read(tables.LOCATIONS)).select("location_id", "county")
+        if fits_broadcast(counties):
+            days = location_costs(_placed(batch, F.broadcast(counties)), rules, also_by=["county"])
+        else:
+            days = _placed(location_costs(batch, rules), counties)
+        days = days.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in _FIGURES})
+        keep_unplaced = warehouse.append
         if has_changed(warehouse, "costs", [tables.LOCATIONS]):
-            days, keep_unplaced = days.union(warehouse.read(UNPLACED_COSTS)), warehouse.replace
-        counties = fill_defaults(warehouse.read(tables.LOCATIONS))
-        located = with_attributes(days, counties, "county", how="left")
-        unknown_id = F.when(F.col("county").isNull(), F.col("location_id"))
-        sums = checkpointed(_added_up(located.withColumn("location_id", unknown_id), "location_id"))
+            days, keep_unplaced = days.unionByName(_placed(warehouse.read(UNPLACED_COSTS), counties)), warehouse.replace
+        sums = checkpointed(_added_up(days, "location_id"))
 
         added = sums.where(F.col("county").isNotNull()).drop("location_id")
         weeks = partitions_of(COUNTY_COSTS, added)
@@ -90,5 +95,11 @@ def follow_costs(
     return publish_batches(warehouse, "costs", staged, draft, every, waits_for=[tables.LOCATIONS])
 
 
+def _placed(rows: DataFrame, counties: DataFrame) -> DataFrame:
+    """Rows with their ``county``. Only those that have none keep their ``location_id``."""
+    located = with_attributes(rows, counties, "county", how="left")
+    return located.withColumn("location_id", F.when(F.col("county").isNull(), F.col("location_id")))
+
+
 def _added_up(shares: DataFrame, *also_by: str) -> DataFrame:
     return shares.groupBy(*COUNTY_COSTS.key, *also_by).agg(*(F.sum(field.name).alias(field.name) for field in _FIGURES))

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
 from unittest.mock import Mock
 
+import pytest
+
 from spotheat.jobs.transform import draft_marts
+from spotheat.operators.scaling import checkpointed
+from spotheat.streaming import costs
+from spotheat.streaming.replay import replay
 from spotheat.tables import DAILY, LOCATIONS, STAGING
 from tests.physical import shuffled_rows
-from tests.rows import hour, location, store, values
+from tests.rows import frame, hour, location, store, values
 
 
 def test_partial_sums_of_the_daily_mart_carry_no_names(warehouse, monkeypatch):
@@ -18,3 +24,23 @@ def test_partial_sums_of_the_daily_mart_carry_no_names(warehouse, monkeypatch):
     warehouse.publish(*draft_marts(warehouse, targets=[DAILY], on_write=seen))
     assert shuffled_rows(dict(call.args for call in seen.call_args_list)[DAILY], "location_name") == 0
     assert values(warehouse.read(DAILY), "location_name", "forecast_hours") == [("A", 2), ("B", 2)]
+
+
+@pytest.mark.parametrize("is_small", [True, False])
+def test_county_costs_shuffle_no_row_per_location_while_counties_can_be_broadcast(warehouse, monkeypatch, is_small):
+    shuffled = []
+
+    def measured(rows):
+        shuffled.append(shuffled_rows(rows, "run_id"))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(costs, "checkpointed", measured)
+    if not is_small:
+        monkeypatch.setattr(costs, "fits_broadcast", lambda counties: False)
+    store(warehouse, {LOCATIONS: [location(str(number)) for number in range(50)]})
+    hours = frame(STAGING, [hour(location_id=str(number)) for number in range(51)]).coalesce(1)
+    replay(hours, STAGING, partial(costs.follow_costs, warehouse), deliveries=1)
+    assert (sum(shuffled) < 10) == is_small
+    totals = warehouse.read(costs.COUNTY_COSTS)
+    assert values(totals, "county", "forecast_hours", "continuous_cost_eur") == [("North", 50, 12.5)]
+    assert values(warehouse.read(costs.UNPLACED_COSTS), "location_id") == ["50"]
