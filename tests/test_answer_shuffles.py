@@ -67,3 +67,9 @@ def test_a_load_keeps_its_priced_hours_in_lean_files(spark, warehouse):
     kept = spark.read.parquet(*files)
     assert kept.count() == 40 and not {"attempt", "response_id", "verdict"} & set(kept.columns)
     assert codecs(files) == {"ZSTD"}
+
+
+def test_only_responses_that_have_a_copy_are_shuffled_to_drop_it():
+    verdicts = responses.validate_forecasts(frame(FORECAST_RESPONSES, [*ANSWERS, ANSWERS[0]]))
+    assert 1 <= shuffled_rows(verdicts, "response_id") <= 2
+    assert values(verdicts, "response_id", "verdict") == [(number, "ok") for number in range(20)]
