@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+_STRIP = 1 << 14
+
+
+def strips(length: int) -> Iterator[slice]:
+    """Consecutive slices so short that a chain of operations on one stays in the processor's cache."""
+    return (slice(start, start + _STRIP) for start in range(0, length, _STRIP))
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one (the SplitMix64 finaliser)."""
@@ -44,12 +53,22 @@ def eight_bytes(data: bytes | np.ndarray, dtype: str = "<u8") -> np.ndarray:
 
 def hash_order(keys: np.ndarray) -> np.ndarray:
     """A stable argsort for evenly spread 64-bit keys: the index rides in the low bits of a plain sort."""
-    low = np.uint64((1 << len(keys).bit_length()) - 1)
-    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
-    ordered = keys[order]
+    return _sorted_hashes(keys)[0]
+
+
+def _sorted_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``hash_order``, and the keys in that order."""
+    low, tagged = np.uint64((1 << len(keys).bit_length()) - 1), np.arange(len(keys), dtype=np.uint64)
+    for own in strips(len(keys)):
+        tagged[own] |= keys[own] & ~low
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    ordered = keys.take(order)
     if (ordered[1:] < ordered[:-1]).any():
-        return order[np.argsort(ordered, kind="stable")]
-    return order
+        mended = np.argsort(ordered, kind="stable")
+        return order.take(mended), ordered.take(mended)
+    return order, ordered
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -68,11 +87,17 @@ class Groups:
     """The entries of an array of 64-bit hashes, grouped by value. Groups are in ascending order."""
 
     def __init__(self, keys: np.ndarray) -> None:
-        self.order = hash_order(keys)
-        self._heads = run_starts(keys[self.order])
-        self.sizes = np.diff(self._heads, append=len(keys))
-        self.first = self.order[self._heads]
-        self.keys = keys[self.first]
+        self.order, ordered = _sorted_hashes(keys)
+        self._heads = run_starts(ordered)
+        self.keys = ordered.take(self._heads)
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self._heads, append=len(self.order))
+
+    @cached_property
+    def first(self) -> np.ndarray:
+        return self.order.take(self._heads)
 
     @property
     def last(self) -> np.ndarray:
@@ -129,6 +154,27 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return index, table[index] == keys
 
 
+def look_up(keys: np.ndarray, table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """For each 64-bit hash, the number that stands beside it in the ``table`` of distinct hashes, or 0.
+
+    A hash's lowest bits pick its slot. Only the few that find theirs taken need a general hash table.
+    """
+    if not len(table):
+        return np.zeros(len(keys), numbers.dtype)
+    mask, places = (2 << len(table).bit_length()) - 1, np.arange(len(table), dtype=np.min_scalar_type(len(table)))
+    slots, asked = table.view(np.int64) & mask, keys.view(np.int64) & mask
+    holders, is_shared = np.zeros(mask + 1, places.dtype), np.zeros(mask + 1, bool)
+    holders[slots] = places
+    displaced = np.flatnonzero(holders.take(slots) != places)
+    is_shared[slots[displaced]] = True
+    held = holders.take(asked).astype(np.int64)
+    is_there = table.take(held) == keys
+    found, unsure = numbers.take(held) * is_there, np.flatnonzero(is_shared.take(asked) & ~is_there)
+    elsewhere = pc.index_in(keys[unsure], pa.array(table[displaced]))
+    found[unsure] = pa.array(numbers[displaced]).take(elsewhere).fill_null(0).to_numpy()
+    return found
+
+
 def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The parts of an array as one binary cell each, which Spark moves without looking at the items."""
     buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))]
@@ -147,3 +193,24 @@ def unpacked(cells: pa.Array | pa.ChunkedArray, dtype, are_compressed: bool = Fa
         parts = list(map(zstandard.ZstdDecompressor().decompress, parts))
     values = np.frombuffer(b"".join(parts), dtype)
     return values, bounds_of([len(part) for part in parts]) // values.itemsize
+
+
+def narrowed(numbers: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Compressed cells of numbers from 0 that are mostly small. Bytes of like rank lie together, unused ones go."""
+    compress, cells = zstandard.ZstdCompressor(level=1).compress, []
+    for own in map(numbers.__getitem__, map(slice, bounds[:-1], bounds[1:])):
+        shifts = range(0, int(own.max(initial=0)).bit_length(), 8)
+        cells.append(compress(b"".join((own >> shift).astype(np.uint8) for shift in shifts)))
+    return cells
+
+
+def widened(cells: pa.Array | pa.ChunkedArray, bounds: np.ndarray) -> np.ndarray:
+    """The inverse of ``narrowed``, given the bounds of the cells."""
+    decompress, numbers = zstandard.ZstdDecompressor().decompress, np.zeros(bounds[-1], np.int64)
+    for cell, start, end in zip(cells.to_numpy(zero_copy_only=False), bounds[:-1], bounds[1:]):
+        if data := decompress(cell):
+            own = numbers[start:end]
+            for rank in np.frombuffer(data, np.uint8).reshape(-1, len(own))[::-1]:
+                own <<= 8
+                own |= rank
+    return numbers

@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +31,13 @@ from spotheat.llm.corpus import Columns, Scratch
 from spotheat.llm.sieve import Sieve
 from spotheat.llm.words import LOWER_CASE, Words
 
-# A table of counts has three kinds of rows: a pair of ``context`` and ``token`` that was seen ``n`` times, twice or
-# more; a ``context`` alone, after which ``n`` tokens were seen once; and all pairs of one ``bucket`` as ``entries``.
-_COUNTS = "context long, token long, n long, bucket int, entries binary"
 _COUNT_CELLS = "context binary, token binary, n binary"
+_FACTS = "bucket int, lows binary, gaps binary, numbers binary"
+# How many tokens follow a context, of how many kinds, and how many of these just once.
+_SIZES = ("total", "kinds", "singles")
+# A table of counts has one row of cells for each bucket: all its pairs as facts, the pairs seen twice or more,
+# and its share in the sizes of each context that is ``followed`` there.
+_COUNTS = f"{_FACTS}, {_COUNT_CELLS}, followed binary, total binary, kinds binary, singles binary"
 _STATES = "depth int, key long, context long, total long, kinds long"
 _RESULT = "doc_id long, n_tokens long, n_known long, unigram_score double, score double, mean_depth double"
 # Ends every text, and stands for the start in the history of the next.
@@ -43,6 +46,7 @@ _ROOT = 0
 _BLOCK_BYTES = 6 << 20
 # The keys that texts ask for are several times their size, so one portion of the texts asks at a time.
 _PORTIONS_PER_LEVEL = 1.5
+_HASHED_ROWS_PER_TASK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -103,16 +107,16 @@ def learn_suffix_tree(docs: DataFrame, rules: TreeRules = TreeRules()) -> Suffix
     blocks = exchange.Blocks.of(corpus.texts_of(docs.withColumn("doc_id", F.xxhash64("doc_id"))), _BLOCK_BYTES)
     with Scratch.open(docs.sparkSession, "suffix-tree") as scratch:
         counts = [scratch.table(_count_all(blocks, 0))]
-        tokens, vocabulary, _ = counts[0].agg(*_sizes()).fillna(0).first()
+        tokens, vocabulary = _sizes(counts[0]).groupBy().sum("total", "kinds").fillna(0).first()
         for depth in range(1, rules.max_depth + 1):
-            seen_often = _repeated(counts[-1]).where(F.col("n") >= rules.min_count)
-            frequent = scratch.table(seen_often.selectExpr("context ^ token AS key"))
+            frequent = scratch.table(_repeated(counts[-1], rules.min_count).selectExpr("context ^ token AS key"))
             if frequent.isEmpty():
                 break
             counts.append(scratch.table(_count_after(blocks, depth, frequent)))
 
         candidates = _tested(counts, tokens + 0.5 * (vocabulary + 1), rules, scratch)
-        no_states = docs.sparkSession.createDataFrame([], _STATES)
+        # The limit tells Spark that there are no rows, so that it starts no Python workers to find out.
+        no_states = docs.sparkSession.createDataFrame([], _STATES).limit(0)
         states = corpus.stored(reduce(DataFrame.unionByName, _retained(candidates, rules.min_divergence), no_states))
         facts = corpus.stored(_facts(reduce(DataFrame.union, counts), states, blocks.count))
     depth, behind_states = states.agg(F.max("depth"), F.sum("total")).fillna(0).first()
@@ -153,13 +157,13 @@ def score_texts(
         return _Reading(rows, tree, sieve).questions()
 
     def score(rows: pa.Table, replied: pa.Table) -> Columns:
-        answers = exchange.answers_in_order(replied, np.complex128)
+        answers = exchange.answers_in_order(replied, _Answers(tree).dtype)
         return corpus.columns_of(rows) | _Reading(rows, tree, sieve).scores(answers)
 
     def scored(number: int) -> DataFrame:
         rows = blocks.rows.where(F.col("block") % portions == number)
         portion = exchange.Blocks(rows.withColumn("block", F.floor(F.col("block") / portions).cast("int")), count)
-        replies = portion.consult(ask, _look_up, np.uint64, facts, model.buckets * parts)
+        replies = portion.consult(ask, partial(_look_up, tree), np.uint64, facts, model.buckets * parts)
         return corpus.stored(portion.meet(replies, score, schema))
 
     return corpus.with_carried_columns(reduce(DataFrame.union, map(scored, range(portions))))
@@ -174,14 +178,26 @@ def _unsigned(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy().view(np.uint64)
 
 
-def _repeated(counts: DataFrame) -> DataFrame:
-    return counts.where(F.col("token").isNotNull()).select("context", "token", "n")
+def _repeated(counts: DataFrame, times: int = 2) -> DataFrame:
+    """A row for each pair of ``context`` and ``token`` whose count ``n`` is at least ``times``, which is 2 or more."""
 
+    def rows(cells: pa.RecordBatch) -> Columns:
+        pairs = _pairs_in(cells)
+        return {name: own[pairs["n"] >= times].view(np.int64) for name, own in pairs.items()}
 
-def _sizes() -> list[Column]:
-    """Of some counts: their ``total``, their ``kinds`` of tokens, and how many of these are ``singles``."""
-    singles = F.coalesce(F.sum(F.when(F.col("token").isNull(), F.col("n"))), F.lit(0))
-    return [F.sum("n").alias("total"), (F.count("token") + singles).alias("kinds"), singles.alias("singles")]
+    return _mapped(counts.select("context", "token", "n"), rows, "context long, token long, n long")
+
+
+def _sizes(counts: DataFrame) -> DataFrame:
+    """Rows that add up to the sizes of each ``context``."""
+
+    def rows(cells: pa.RecordBatch) -> Columns:
+        followed, bounds = arrays.unpacked(cells["followed"], np.uint64)
+        contexts = arrays.Groups(followed)
+        sizes = {name: contexts.reduce(np.add, arrays.widened(cells[name], bounds)) for name in _SIZES}
+        return sizes | {"context": contexts.keys.view(np.int64)}
+
+    return _mapped(counts.select("followed", *_SIZES), rows, "context long, total long, kinds long, singles long")
 
 
 def _mapped(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -190,14 +206,17 @@ def _mapped(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema:
 
 
 def _histories(tokens: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 0 to ``depth``: the positions that have a context so long, and its hash."""
-    at, contexts = np.arange(len(tokens)), np.full(len(tokens), _ROOT, np.uint64)
-    yield at, contexts
+    """For each length from 0 to ``depth``: whether each position has a context so long, and its hash if so."""
+    has_context, contexts = np.ones(len(tokens), bool), np.broadcast_to(np.uint64(_ROOT), len(tokens))
+    yield has_context, contexts
     for shorter in range(depth):
         if shorter:
-            at = at[tokens[at - shorter] != _END]
-        contexts = np.roll(arrays.mix(contexts ^ tokens), 1)
-        yield at, contexts[at]
+            has_context = np.roll(has_context & (tokens != _END), 1)
+        longer = np.empty(len(tokens) + 1, np.uint64)
+        for own in arrays.strips(len(tokens)):
+            longer[1:][own] = arrays.mix(contexts[own] ^ tokens[own])
+        longer[0], contexts = longer[-1], longer[:-1]
+        yield has_context, contexts
 
 
 def _count_all(blocks: exchange.Blocks, depth: int) -> DataFrame:
@@ -206,8 +225,13 @@ def _count_all(blocks: exchange.Blocks, depth: int) -> DataFrame:
 
     def count(rows: pa.RecordBatch) -> Columns:
         tokens, _ = _tokens(rows)
-        *_, (at, contexts) = _histories(tokens, depth)
-        return _Counts(contexts, tokens[at]).cells(routing, rows["block"][0].as_py())
+        if depth:
+            *_, (has_context, contexts) = _histories(tokens, depth)
+            counts = _Counts(contexts[has_context], tokens[has_context])
+        else:
+            words, n = np.unique(tokens, return_counts=True)
+            counts = _Counts(np.full_like(words, _ROOT), words, n)
+        return counts.cells(routing, rows["block"][0].as_py())
 
     return _added_up(corpus.map_texts(blocks.rows, count, routing.schema(_COUNT_CELLS), _BLOCK_BYTES), routing)
 
@@ -223,20 +247,23 @@ def _count_after(blocks: exchange.Blocks, depth: int, frequent: DataFrame) -> Da
         # Nearly every token follows a frequent word, so asking about these would cost more than it saves.
         return _count_all(blocks, 1)
 
-    def read(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def read(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         tokens, _ = _tokens(rows)
-        *_, (at, contexts) = _histories(tokens, depth - 1)
-        goes_on = (tokens[at] != _END) | (depth == 1)
-        return (contexts ^ tokens[at])[goes_on], tokens.take(at[goes_on] + 1, mode="wrap")
+        *_, (has_context, contexts) = _histories(tokens, depth - 1)
+        return tokens, contexts ^ tokens, has_context & ((tokens != _END) | (depth == 1))
 
     def ask(rows: pa.Table) -> exchange.Questions:
-        keys = arrays.distinct(read(rows)[0])
+        _, keys, goes_on = read(rows)
+        keys = arrays.distinct(keys[goes_on])
         return exchange.Questions(keys, keys.astype(np.uint32))
 
     def count(rows: pa.Table | pa.RecordBatch, replied: pa.Table | None = None) -> Columns:
-        keys, following = read(rows)
-        wanted = sieve.passes(keys) if sieve else arrays.Groups(keys).spread(exchange.answers_in_order(replied, bool))
-        return _Counts(arrays.mix(keys[wanted]), following[wanted]).cells(routing, rows["block"][0].as_py())
+        tokens, keys, goes_on = read(rows)
+        if sieve:
+            at = np.flatnonzero(goes_on & sieve.passes(keys))
+        else:
+            at = np.flatnonzero(goes_on)[arrays.Groups(keys[goes_on]).spread(exchange.answers_in_order(replied, bool))]
+        return _Counts(arrays.mix(keys[at]), tokens.take(at + 1, mode="wrap")).cells(routing, rows["block"][0].as_py())
 
     if sieve:
         return _added_up(corpus.map_texts(blocks.rows, count, routing.schema(_COUNT_CELLS), _BLOCK_BYTES), routing)
@@ -250,33 +277,46 @@ def _is_frequent(questions: pa.Table, frequent: pa.Table) -> np.ndarray:
     return pc.is_in(keys, pa.array(_unsigned(frequent["key"]).astype(np.uint32))).to_numpy(zero_copy_only=False)
 
 
+def _pair_cells(context: np.ndarray, token: np.ndarray, n: np.ndarray, bounds: np.ndarray) -> Columns:
+    """Hashes are left to the shuffle's codec, since all there is to find in them are repeats."""
+    hashes = {"context": arrays.packed(context, bounds), "token": arrays.packed(token, bounds)}
+    return hashes | {"n": arrays.narrowed(n, bounds)}
+
+
+def _pairs_in(cells: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
+    (context, bounds), (token, _) = (arrays.unpacked(cells[name], np.uint64) for name in ("context", "token"))
+    return {"context": context, "token": token, "n": arrays.widened(cells["n"], bounds)}
+
+
 class _Counts:
     """The distinct pairs of context and token in the order of their keys. A pair given counts ``n`` times, or once."""
 
     def __init__(self, context: np.ndarray, token: np.ndarray, n: np.ndarray | None = None) -> None:
         pairs = arrays.Groups(context ^ token)
-        n = pairs.sizes if n is None else pairs.reduce(np.add, n)
-        self._keys, self._columns = pairs.keys, {"context": context[pairs.first], "token": token[pairs.first], "n": n}
+        self._keys, self._context = pairs.keys, context.take(pairs.first)
+        self._n = pairs.sizes if n is None else pairs.reduce(np.add, n)
 
     @classmethod
     def of(cls, cells: pa.Table) -> _Counts:
-        names = ("context", "token", "n")
-        return cls(*(arrays.unpacked(cells[name], np.uint64, are_compressed=True)[0] for name in names))
+        return cls(**_pairs_in(cells))
 
     def cells(self, routing: exchange.Routing, sender: int) -> Columns:
         address, bounds = routing.address(self._keys, sender)
-        return address | {name: arrays.compressed(arrays.packed(own, bounds)) for name, own in self._columns.items()}
-
-    def rows(self, buckets: int) -> Columns:
-        """One bucket's part of a table of counts. Most pairs are seen just once, and get no row of their own."""
-        context, token, n = (self._columns[name].view(np.int64) for name in ("context", "token", "n"))
-        followed_once, singles = np.unique(context[n == 1], return_counts=True)
-        parts = (
-            {"context": context[n > 1], "token": token[n > 1], "n": n[n > 1]},
-            {"context": followed_once, "n": singles},
-            _packed_facts(self._keys, n.view(np.uint64), buckets),
-        )
-        return corpus.columns_of(pa.concat_tables(map(pa.table, parts), promote_options="default"))
+        return address | _pair_cells(self._context, self._context ^ self._keys, self._n, bounds)
+
+    def row(self, buckets: int) -> Columns:
+        """One bucket's row in a table of counts."""
+        again = np.flatnonzero(self._n > 1)
+        context, n = self._context[again], self._n[again]
+        repeated = _pair_cells(context, context ^ self._keys[again], n, arrays.bounds_of([len(again)]))
+        followed, kinds = np.unique(self._context, return_counts=True)
+        of_repeated, bounds = arrays.Groups(context), arrays.bounds_of([len(followed)])
+        at, total, singles = np.searchsorted(followed, of_repeated.keys), kinds.copy(), kinds.copy()
+        total[at] += of_repeated.reduce(np.add, n - 1)
+        singles[at] -= of_repeated.sizes
+        sizes = {name: arrays.narrowed(own, bounds) for name, own in zip(_SIZES, (total, kinds, singles))}
+        facts = _packed_facts(self._keys, self._n, buckets)
+        return facts | repeated | sizes | {"followed": arrays.packed(followed, bounds)}
 
 
 def _added_up(cells: DataFrame, routing: exchange.Routing) -> DataFrame:
@@ -287,7 +327,7 @@ def _added_up(cells: DataFrame, routing: exchange.Routing) -> DataFrame:
     if span > 1:
         held = cells.withColumn("region", F.floor(F.col("block") / span)).groupBy("region", "bucket")
         cells = held.applyInArrow(lambda key, own: cell_table(_Counts.of(own).cells(direct, key[0].as_py())), schema)
-    return cells.groupBy("bucket").applyInArrow(lambda own: count_table(_Counts.of(own).rows(direct.buckets)), _COUNTS)
+    return cells.groupBy("bucket").applyInArrow(lambda own: count_table(_Counts.of(own).row(direct.buckets)), _COUNTS)
 
 
 def _tested(counts: list[DataFrame], root_total: float, rules: TreeRules, scratch: Scratch) -> list[DataFrame]:
@@ -297,12 +337,14 @@ def _tested(counts: list[DataFrame], root_total: float, rules: TreeRules, scratc
     repeated pairs, which are repeated in the suffix too, are joined.
     """
     n, candidates = F.col("n"), []
-    shorter = _repeated(counts[0]).withColumn("left_out", (n - 0.5) / (root_total - 1))
+    # A pair has the key of its ``suffix`` only if it is itself a candidate. The root is its own key.
+    in_root = {"left_out": (n - 0.5) / (root_total - 1), "suffix": F.when(n >= rules.min_count, F.col("context"))}
+    shorter = scratch.table(_repeated(counts[0]).withColumns(in_root).selectExpr("context ^ token AS key", *in_root))
     for level in counts[1:]:
-        contexts = _mapped(shorter.where(n >= rules.min_count), _extended, "key long, context long, parent long")
-        sizes = level.groupBy("context").agg(*_sizes())
+        contexts = _mapped(shorter.select("key", "suffix").dropna(), _extended, "key long, context long, parent long")
+        sizes = _sizes(level).groupBy("context").agg(*(F.sum(name).alias(name) for name in _SIZES))
         nodes = scratch.table(contexts.join(sizes.where(F.col("total") >= rules.min_count), "context"))
-        shorter = scratch.table(_with_left_out(_repeated(level), nodes, shorter, rules.discount))
+        shorter = scratch.table(_with_left_out(_repeated(level), nodes, shorter, rules))
         gains = shorter.groupBy("context").agg(F.sum("gain").alias("gain"))
         of_singles = F.col("singles") * F.ln(rules.discount * (F.col("kinds") - 1) / (F.col("total") - 1))
         gain = F.coalesce("gain", F.lit(0.0)) + F.when(F.col("singles") > 0, of_singles).otherwise(0.0)
@@ -312,21 +354,30 @@ def _tested(counts: list[DataFrame], root_total: float, rules: TreeRules, scratc
 
 def _extended(frequent: pa.RecordBatch) -> Columns:
     """Each frequent pair of context and token as a longer ``context``, with its suffix as ``parent``."""
-    contexts, tokens = _unsigned(frequent["context"]), _unsigned(frequent["token"])
-    parents, goes_on = np.full(len(tokens), _ROOT, np.uint64), np.ones(len(tokens), bool)
-    if "parent" in frequent.column_names:
-        parents, goes_on = arrays.mix(_unsigned(frequent["parent"]) ^ tokens), tokens != _END
-    longer = {"key": contexts ^ tokens, "context": arrays.mix(contexts ^ tokens), "parent": parents}
-    return {name: hashes[goes_on].view(np.int64) for name, hashes in longer.items()}
+    keys = _unsigned(frequent["key"])
+    longer = {"key": keys, "context": arrays.mix(keys), "parent": arrays.mix(_unsigned(frequent["suffix"]))}
+    return {name: hashes.view(np.int64) for name, hashes in longer.items()}
 
 
-def _with_left_out(repeated: DataFrame, nodes: DataFrame, shorter: DataFrame, discount: float) -> DataFrame:
+def _with_left_out(repeated: DataFrame, nodes: DataFrame, shorter: DataFrame, rules: TreeRules) -> DataFrame:
     """Add each token's probability had one occurrence not been seen, and the nats that all gain over the suffix."""
-    parents = shorter.select(F.col("context").alias("parent"), "token", F.col("left_out").alias("in_parent"))
-    left_out = (F.col("n") - 1 - discount + discount * F.col("kinds") * F.col("in_parent")) / (F.col("total") - 1)
-    gain = F.col("n") * F.ln(left_out / F.col("in_parent"))
-    joined = repeated.join(nodes, "context").join(parents, ["parent", "token"])
-    return joined.select("context", "token", "n", "parent", left_out.alias("left_out"), gain.alias("gain"))
+    n, token, discount = F.col("n"), F.col("token"), rules.discount
+    parents = shorter.select(F.col("key").alias("suffix"), F.col("left_out").alias("in_parent"))
+    left_out = (n - 1 - discount + discount * F.col("kinds") * F.col("in_parent")) / (F.col("total") - 1)
+    pairs = repeated.join(_hashed(nodes), "context").withColumn("suffix", F.col("parent").bitwiseXOR(token))
+    return pairs.join(_hashed(parents), "suffix").select(
+        "context",
+        F.col("context").bitwiseXOR(token).alias("key"),
+        F.when((n >= rules.min_count) & (token != int(_END.view(np.int64))), F.col("suffix")).alias("suffix"),
+        left_out.alias("left_out"),
+        (n * F.ln(left_out / F.col("in_parent"))).alias("gain"),
+    )
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Join a stored table of distinct keys without sorting, if a task's share fits its memory; else sort-merge it."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.hint("shuffle_hash" if rows.count() <= tasks * _HASHED_ROWS_PER_TASK else "merge")
 
 
 def _retained(candidates: list[DataFrame], min_divergence: float) -> Iterator[DataFrame]:
@@ -350,39 +401,55 @@ def _facts(counts: DataFrame, states: DataFrame, buckets: int) -> DataFrame:
 
     bucket = exchange.bucket_column(F.col("key"), buckets)
     kinds = states.select("key", "kinds").repartition(bucket).sortWithinPartitions(bucket)
-    of_states = _mapped(kinds, pack, "bucket int, entries binary")
-    of_counts = counts.where(F.col("bucket").isNotNull()).select(of_states.columns)
+    of_states = _mapped(kinds, pack, _FACTS)
+    of_counts = counts.select(of_states.columns)
     return of_counts.withColumn("is_state", F.lit(False)).union(of_states.withColumn("is_state", F.lit(True)))
 
 
 def _packed_facts(keys: np.ndarray, numbers: np.ndarray, buckets: int) -> Columns:
-    """A cell has the gaps between ascending keys, and their numbers. Bytes of like rank lie together, to compress."""
+    """Of ascending keys, the lower halves as they are, the gaps between the upper halves, and their numbers."""
     address, bounds = exchange.Routing(buckets).address(keys, 0)
-    cells = [
-        np.column_stack([np.diff(keys[own], prepend=np.uint64(0)), numbers[own]]).view(np.uint8).T.tobytes()
-        for own in map(slice, bounds[:-1], bounds[1:])
-    ]
-    return address | {"entries": arrays.compressed(pa.array(cells, pa.large_binary()))}
+    highs = keys >> np.uint64(32)
+    gaps = np.diff(highs, prepend=np.uint64(0))
+    gaps[bounds[:-1]] = highs[bounds[:-1]]
+    cells = {"gaps": arrays.narrowed(gaps, bounds), "numbers": arrays.narrowed(numbers, bounds)}
+    return address | cells | {"lows": arrays.packed(keys.astype(np.uint32), bounds)}
 
 
 def _numbers_of(keys: np.ndarray, facts: pa.Table) -> np.ndarray:
     """The number that the cells of ``facts`` give each key, or 0."""
-    data, bounds = arrays.unpacked(facts["entries"], np.uint8, are_compressed=True)
-    entries = np.empty((len(data) // 16, 2), np.uint64)
-    for start, end in zip(bounds[:-1], bounds[1:]):
-        own = entries[start // 16 : end // 16]
-        own.view(np.uint8)[:] = data[start:end].reshape(16, -1).T
-        own[:, 0] = np.cumsum(own[:, 0])
-    return pa.array(entries[:, 1]).take(pc.index_in(keys, pa.array(entries[:, 0]))).fill_null(0).to_numpy()
+    lows, bounds = arrays.unpacked(facts["lows"], np.uint32)
+    known = arrays.widened(facts["gaps"], bounds).view(np.uint64)
+    for own in np.split(known, bounds[1:-1]):
+        np.cumsum(own, out=own)
+    known <<= np.uint64(32)
+    known |= lows
+    return arrays.look_up(keys, known, arrays.widened(facts["numbers"], bounds))
+
+
+class _Answers:
+    """A key's count and its kinds of next words as one number.
+
+    They share 63 bits if the tree's figures allow it. Else they are the parts of a complex number: exact up to 2 ** 53.
+    """
+
+    def __init__(self, tree: Tree) -> None:
+        self._bits = tree.tokens.bit_length()
+        self.dtype = np.int64 if self._bits + tree.vocabulary.bit_length() < 64 else np.complex128
+
+    def joined(self, counts: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        return counts | kinds << self._bits if self.dtype is np.int64 else counts + 1j * kinds
+
+    def split(self, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if self.dtype is np.int64:
+            return answers & (1 << self._bits) - 1, answers >> self._bits
+        return answers.real, answers.imag
 
 
-def _look_up(questions: pa.Table, facts: pa.Table) -> np.ndarray:
-    """Each key's count and its kinds of next words, as the two parts of one complex number: exact up to 2 ** 53."""
+def _look_up(tree: Tree, questions: pa.Table, facts: pa.Table) -> np.ndarray:
     keys, _ = arrays.unpacked(questions["keys"], np.uint64)
-    answers = np.empty(len(keys), np.complex128)
-    answers.real = _numbers_of(keys, facts.filter(pc.invert(facts["is_state"])))
-    answers.imag = _numbers_of(keys, facts.filter(facts["is_state"]))
-    return answers
+    counts, kinds = (_numbers_of(keys, facts.filter(own)) for own in (pc.invert(facts["is_state"]), facts["is_state"]))
+    return _Answers(tree).joined(counts, kinds)
 
 
 class _Reading:
@@ -390,15 +457,17 @@ class _Reading:
 
     def __init__(self, rows: pa.Table, tree: Tree, sieve: Sieve | None) -> None:
         self._tree, (tokens, self._bounds) = tree, _tokens(rows)
-        self._positions, keys, behind_longer = [], [], np.empty(0, np.int64)
-        for depth, (at, contexts) in reversed(list(enumerate(_histories(tokens, tree.depth)))):
-            if sieve and depth:
+        self._positions, keys, behind_longer = [], [], np.zeros(len(tokens), bool)
+        _, *histories = _histories(tokens, tree.depth)
+        for matters, contexts in reversed(histories):
+            if sieve:
                 # A key matters behind a state, or where it is itself the state that the next token is behind.
-                behind, matters = at[sieve.passes(contexts)], np.zeros(len(tokens), bool)
-                matters[behind] = matters[behind_longer - 1] = True
-                at, contexts, behind_longer = at[matters[at]], contexts[matters[at]], behind
-            self._positions.insert(0, at)
-            keys.insert(0, contexts ^ tokens[at])
+                behind = matters & sieve.passes(contexts)
+                matters, behind_longer = behind | matters & np.roll(behind_longer, -1), behind
+            self._positions.insert(0, np.flatnonzero(matters))
+            keys.insert(0, contexts.take(self._positions[0]) ^ tokens.take(self._positions[0]))
+        self._positions.insert(0, np.arange(len(tokens)))
+        keys.insert(0, tokens)
         self._needed = arrays.Groups(np.concatenate(keys))
 
     def questions(self) -> exchange.Questions:
@@ -407,23 +476,23 @@ class _Reading:
     def scores(self, answers: np.ndarray) -> dict[str, np.ndarray]:
         tree, starts, n_tokens = self._tree, self._bounds[:-1], np.diff(self._bounds)
         level_bounds = arrays.bounds_of([len(at) for at in self._positions])
-        levels = np.zeros((tree.depth + 1, self._bounds[-1]), answers.dtype)
-        for level, at, own in zip(levels, self._positions, np.split(self._needed.spread(answers), level_bounds[1:-1])):
-            level[at] = own
-        at_root = levels[0].real
+        levels = map(_Answers(tree).split, np.split(self._needed.spread(answers), level_bounds[1:-1]))
+        at_root, kinds = next(levels)
         unigram = (at_root + 0.5) / (tree.tokens + 0.5 * (tree.vocabulary + 1))
-        probability, depth = unigram.copy(), np.zeros(len(unigram), np.int64)
-        for shorter, level in zip(levels, levels[1:]):
+        counts, probability, depth = at_root, unigram.copy(), np.zeros(len(unigram), np.min_scalar_type(tree.depth))
+        for shorter, positions, level in zip(self._positions, self._positions[1:], levels):
             # A token's context is the key that ends one position earlier, and that key's count is its total.
-            at = np.flatnonzero(np.roll(shorter.imag > 0, 1))
-            total, kinds = shorter.real[at - 1], shorter.imag[at - 1]
-            weight = np.maximum(level.real[at] - tree.discount, 0) + tree.discount * kinds * probability[at]
-            probability[at] = weight / total
+            states = np.flatnonzero(kinds > 0)
+            at, total, freed = shorter.take(states) + 1, counts.take(states), tree.discount * kinds.take(states)
+            at[-1:] %= len(unigram)
+            (counts, kinds), seen = level, np.zeros(len(unigram))
+            seen[positions] = counts
+            probability[at] = (np.maximum(seen.take(at) - tree.discount, 0) + freed * probability.take(at)) / total
             depth[at] += 1
         return {
             "n_tokens": n_tokens,
             "n_known": np.add.reduceat(at_root > 0, starts, dtype=np.int64),
             "unigram_score": np.add.reduceat(np.log10(unigram), starts),
             "score": np.add.reduceat(np.log10(probability), starts),
-            "mean_depth": np.add.reduceat(depth, starts) / n_tokens,
+            "mean_depth": np.add.reduceat(depth, starts, dtype=np.int64) / n_tokens,
         }

@@ -13,6 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spotheat.llm import arrays
 from spotheat.operators.scaling import BROADCAST_BYTES
 
 SIEVE_BYTES_SETTING = "spark.spotheat.sieveBytes"
@@ -38,6 +39,8 @@ class Sieve:
         return cls(spark.sparkContext.broadcast(words.view(np.uint8)))
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        bitmap = self.bitmap.value
-        bits = keys.view(np.int64) & (8 * len(bitmap) - 1)
-        return (bitmap[bits >> 3] >> (bits.astype(np.uint8) & 7) & 1).view(bool)
+        bitmap, passed = self.bitmap.value, np.empty(len(keys), np.uint8)
+        for own in arrays.strips(len(keys)):
+            bits = keys[own].view(np.int64) & (8 * len(bitmap) - 1)
+            passed[own] = bitmap.take(bits >> 3) >> (bits.astype(np.uint8) & 7) & 1
+        return passed.view(bool)

@@ -13,6 +13,7 @@ from spotheat.llm import arrays
 
 _SPACE = ord(" ")
 _SHORT_WORD = 32
+_SEED_OF_SIZE = arrays.mix(np.arange(_SHORT_WORD + 1, dtype=np.uint64) * arrays.GOLDEN)
 
 
 def _rule(separators: bytes) -> bytes:
@@ -39,9 +40,12 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         loads, sizes = arrays.eight_bytes(self.data), self.ends - self.starts
-        hashes = arrays.mix(sizes.view(np.uint64) * arrays.GOLDEN)
-        longer = np.arange(len(sizes))
-        for done in range(0, _SHORT_WORD, 8):
+        hashes = np.empty(len(sizes), np.uint64)
+        for own in arrays.strips(len(sizes)):
+            piece = loads[self.starts[own]] & arrays.LOW_BYTES.take(sizes[own], mode="clip")
+            hashes[own] = arrays.mix(_SEED_OF_SIZE.take(sizes[own], mode="clip") ^ piece)
+        longer = np.flatnonzero(sizes > 8)
+        for done in range(8, _SHORT_WORD, 8):
             left = sizes[longer] - done
             piece = loads[self.starts[longer] + done] & arrays.LOW_BYTES[np.minimum(left, 8)]
             hashes[longer] = arrays.mix(hashes[longer] ^ piece)

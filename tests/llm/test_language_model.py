@@ -6,14 +6,17 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from spotheat.llm import corpus, language_model
 from spotheat.llm.language_model import TreeRules, learn_suffix_tree, score_texts
 from spotheat.llm.queries import language_model_scores, read_table
 from spotheat.llm.sieve import SIEVE_BYTES_SETTING, Sieve
 from tests.llm.samples import frame, odd_docs, rank
+from tests.physical import physical_plan
 
 
 def tokens_of(text):
@@ -117,6 +120,42 @@ def test_the_states_grow_with_the_corpus(spark, either_routing):
     assert sizes[300] > 9 * sizes[30] > 0
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The plan and the number of rows of every table that is stored during one test."""
+    tables, stored = [], corpus.stored
+
+    def recording(rows, path=None):
+        table = stored(rows, path)
+        tables.append((physical_plan(rows), table.count()))
+        return table
+
+    monkeypatch.setattr(corpus, "stored", recording)
+    return tables
+
+
+def test_counts_are_stored_packed_and_their_pairs_are_joined_unsorted(spark, cluster_like, written):
+    learn_suffix_tree(frame(spark, patterned_docs()), TreeRules(max_depth=1))
+    assert [rows for plan, rows in written if "FlatMapGroupsInArrow" in plan] == [1, 1]
+    assert ["Sort" in plan for plan, _ in written if "in_parent" in plan] == [False]
+
+
+def test_pairs_too_many_to_hash_are_sorted_and_give_the_same_states(spark, cluster_like, written, monkeypatch):
+    monkeypatch.setattr(language_model, "_HASHED_ROWS_PER_TASK", 0)
+    rules, docs = TreeRules(max_depth=2), patterned_docs()
+    plain, model = PlainTree([text for _, text in docs], rules), learn_suffix_tree(frame(spark, docs), rules)
+    assert not any("ShuffledHashJoin" in plan for plan, _ in written)
+    assert states_by_depth(model) == Counter(map(len, plain.states))
+
+
+def test_a_tree_whose_figures_do_not_share_one_integer_scores_as_exactly(spark):
+    rules, docs = TreeRules(max_depth=2), patterned_docs()
+    plain, model = PlainTree([text for _, text in docs], rules), learn_suffix_tree(frame(spark, docs), rules)
+    plain.total[()], model = 2**60, replace(model, tree=replace(model.tree, tokens=2**60))
+    found = sorted(map(tuple, score_texts(frame(spark, docs), model).collect()))
+    assert found == [pytest.approx((doc_id, *plain.figures(text))) for doc_id, text in docs]
+
+
 def test_the_tree_beats_its_root_on_held_out_documents(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     texts = dict(read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
